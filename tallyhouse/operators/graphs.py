@@ -1,0 +1,138 @@
+"""Connected components and PageRank on graphs whose nodes are 64-bit ids."""
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
+from tallyhouse.workspace import checkpoint, stage
+
+# How many Arrow batches of edges, by default 10,000 each, one task holds in memory at a time.
+BATCHES_IN_MEMORY = 200
+# A node with more outgoing edges than this has them divided among several tasks.
+EDGES_PER_SHARD = 100_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` to its ``component``: the highest node that chains of edges lead to.
+
+    ``edges`` has two id columns. A node that is the highest of its component has no row.
+
+    Every task first joins up the edges that it holds, so the work is least when related edges
+    share a partition. What is left is merged with the alternating star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), which take a number of passes that is
+    polylogarithmic in the length of a chain. Finished components leave the loop.
+    """
+    finished = []
+    links = checkpoint(_link_within_tasks(edges))
+    while not (tangled := checkpoint(_tangled_nodes(links))).isEmpty():
+        open_stars = stage(_stars_touching(links, tangled))
+        finished.append(links.join(open_stars, "high", "left_anti"))
+        unfinished = links.join(open_stars, "high", "left_semi")
+        links = checkpoint(_link_within_tasks(_small_star(stage(_large_star(unfinished)))))
+    stars = union_all([*finished, links])
+    return stars.select(F.col("low").alias("node"), F.col("high").alias("component"))
+
+
+def _link_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each task's edges with links from every ``low`` node to the ``high``-est it meets."""
+    batches_in_memory = BATCHES_IN_MEMORY
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, batches_in_memory)):
+            ends = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+            nodes, positions = np.unique(np.concatenate(ends), return_inverse=True)
+            left, right = np.split(positions, 2)
+            root = np.arange(len(nodes))
+            while not np.array_equal(left, right):
+                np.maximum.at(root, np.minimum(left, right), np.maximum(left, right))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+                left, right = root[left], root[right]
+            linked = nodes != nodes[root]
+            yield pa.record_batch({"low": nodes[linked], "high": nodes[root][linked]})
+
+    return edges.mapInArrow(link, "low bigint, high bigint")
+
+
+def _tangled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that keep ``links`` from being separate stars: low ends that have another link."""
+    uses = _both_ways(links).groupBy("node").agg(
+        F.count("*").alias("degree"), F.max("neighbour").alias("highest")
+    )
+    return uses.where((F.col("degree") > 1) & (F.col("highest") > F.col("node"))).select("node")
+
+
+def _stars_touching(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``high`` ends of the links that have one of ``nodes`` at either end."""
+    touching = _both_ways(links).join(nodes, "node", "left_semi")
+    return touching.select(F.greatest("node", "neighbour").alias("high")).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every node's lower neighbours to the highest node around it."""
+    above = links.groupBy("low").agg(F.max("high")).toDF("high", "highest")
+    moved = lookup(links, above, "high", "left")
+    return moved.select("low", F.coalesce("highest", "high").alias("high")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its higher neighbours to the highest of them."""
+    above = links.groupBy("low").agg(F.max("high").alias("highest"))
+    low = F.when(F.col("high") == F.col("highest"), F.col("low")).otherwise(F.col("high"))
+    return lookup(links, above, "low").select(low, "highest").toDF("low", "high").distinct()
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select("low", "high").union(links.select("high", "low")).toDF("node", "neighbour")
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The ``score`` of each ``node`` after a fixed number of steps from an even start.
+
+    ``edges`` has one row per ``source`` and ``target``, with a ``weight``. A node passes
+    ``damping`` of its score along its edges in proportion to their weight. All other score,
+    including that of nodes without edges, is shared evenly, so the scores add up to 1.
+
+    The edges are partitioned once and stay in place; a step moves only scores.
+    """
+    outgoing = edges.groupBy("source").agg(
+        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
+    )
+    sharded = stage(nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left"))
+    node_count = max(sharded.count(), 1)
+    routes = (
+        edges.withColumnRenamed("source", "node")
+        .join(sharded, "node")
+        .select(
+            "node",
+            F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
+            "target",
+            (damping * F.col("weight") / F.col("out_weight")).alias("fraction"),
+        )
+        .repartition("node", "shard")
+        .sortWithinPartitions("node", "shard")
+        .persist()
+    )
+    idle = sharded.select("node", "shards", F.lit(0.0).alias("inflow"))
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    flow = [F.col("target").alias("node"), (F.col("score") * F.col("fraction")).alias("inflow")]
+    totals = [F.max("shards").alias("shards"), F.sum("inflow").alias("inflow")]
+
+    state, even_share = idle, 1 / node_count
+    try:
+        for _ in range(iterations):
+            scores = state.select("node", shard, (F.col("inflow") + even_share).alias("score"))
+            flows = routes.join(scores, ["node", "shard"]).select(*flow)
+            arrived = idle.unionByName(flows, allowMissingColumns=True).groupBy("node").agg(*totals)
+            passed = Observation()
+            state = checkpoint(arrived.observe(passed, F.sum("inflow").alias("total")))
+            even_share = (1 - (passed.get.get("total") or 0)) / node_count
+    finally:
+        routes.unpersist()
+    return state.select("node", (F.col("inflow") + even_share).alias("score"))
