@@ -12,7 +12,7 @@ from tallyhouse.concurrency import map_concurrently
 from tallyhouse.console.assistant import unwrap_sql
 from tallyhouse.console.queries import QueryRefused, SqlConsole, first_line
 from tallyhouse.functions.text import WHITE_SPACE
-from tallyhouse.operators.frames import status_frame
+from tallyhouse.operators.frames import frame_of
 from tallyhouse.sources.tables import save
 from tallyhouse.workspace import scratch_folder
 
@@ -49,7 +49,7 @@ def answer_requests(console: SqlConsole, requests: DataFrame, output: str) -> Da
     while True:
         portion = list(islice(waiting, _REQUESTS_IN_MEMORY))
         outcomes = map_concurrently(spark, lambda row: _answer(console, row, output), portion)
-        status_frame(spark, outcomes, _OUTCOME_DDL).write.parquet(log, mode="append")
+        frame_of(spark, outcomes, _OUTCOME_DDL).write.parquet(log, mode="append")
         if len(portion) < _REQUESTS_IN_MEMORY:
             return save(spark.read.schema(_OUTCOME_DDL).parquet(log), output, "outcomes")
 

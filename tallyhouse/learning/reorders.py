@@ -1,7 +1,7 @@
 """The chance that a customer orders again, by logistic regression on their buying rhythm."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +24,23 @@ def reorder_prediction(
     from; ``reordered`` tells what then happened. Pass 0 to predict from the latest order on.
     """
     snapshots = checkpoint(_snapshots(orders, horizon, held_out_days))
-    training = snapshots.where(F.col("cutoff") > held_out_days)
-    current = snapshots.where(F.col("cutoff") == held_out_days)
+    probability = _learn(snapshots.where(F.col("cutoff") > held_out_days))
+    return snapshots.where(F.col("cutoff") == held_out_days).select(
+        "customer_id", "recency_days", "reordered", probability.alias("probability")
+    )
+
+
+def _learn(training: DataFrame) -> Column:
+    """The fitted model, as an expression over ``features``."""
     examples, positives = training.select(F.count("*"), F.count_if("reordered")).first()
-    if 0 < positives < examples:
-        regression = LogisticRegression(regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS)
-        model = regression.fit(training.withColumn("label", F.col("reordered").cast("double")))
-        scored = model.transform(current).withColumn("probability", vector_to_array("probability")[1])
-    else:
+    if positives in (0, examples):
         # With one outcome or none there is nothing to tell apart; use its smoothed rate.
-        scored = current.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    return scored.select("customer_id", "recency_days", "reordered", "probability")
+        return F.lit((positives + 1) / (examples + 2))
+    labelled = training.select(array_to_vector("features"), F.col("reordered").cast("double"))
+    regression = LogisticRegression(regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS)
+    model = regression.fit(labelled.toDF("features", "label"))
+    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _snapshots(orders: DataFrame, horizon: int, held_out_days: int) -> DataFrame:
@@ -63,10 +69,5 @@ def _features() -> Column:
     daily_rate = (F.col("order_days") - 1) / (F.col("tenure_days") - recency + 30)
     orders_missed = recency * daily_rate
     counts = ["recency_days", "tenure_days", "order_days", "days_in_horizon", "days_in_year"]
-    return array_to_vector(
-        F.array(
-            *map(F.log1p, [*counts, orders_missed]),
-            F.sqrt(recency),
-            (F.col("order_days") == 1).cast("double"),
-        )
-    )
+    single_order = (F.col("order_days") == 1).cast("double")
+    return F.array(*map(F.log1p, [*counts, orders_missed]), F.sqrt(recency), single_order)

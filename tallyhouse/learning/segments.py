@@ -43,7 +43,8 @@ def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     profile = F.array(*(F.sum(F.when(on, F.col("share")).otherwise(0.0)) for on in on_axis))
     profiles = shares.groupBy("customer_id").agg(array_to_vector(profile).alias("features"))
     profiles = checkpoint(profiles.sortWithinPartitions("customer_id"))
-    model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS).fit(profiles)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, solver="row").fit(profiles)
     segment = F.col("prediction").cast("long").alias("segment")
     return model.transform(profiles).select("customer_id", segment)
 

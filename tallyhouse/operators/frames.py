@@ -24,7 +24,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def status_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+def frame_of(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few Python tuples as a DataFrame. Going through Arrow starts no Python workers."""
     schema = StructType.fromDDL(ddl)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}

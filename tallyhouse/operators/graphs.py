@@ -5,7 +5,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
@@ -130,9 +130,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             scores = state.select("node", shard, (F.col("inflow") + even_share).alias("score"))
             flows = routes.join(scores, ["node", "shard"]).select(*flow)
             arrived = idle.unionByName(flows, allowMissingColumns=True).groupBy("node").agg(*totals)
-            passed = Observation()
-            state = checkpoint(arrived.observe(passed, F.sum("inflow").alias("total")))
-            even_share = (1 - (passed.get.get("total") or 0)) / node_count
+            state = checkpoint(arrived)
+            even_share = (1 - (state.select(F.sum("inflow")).first()[0] or 0)) / node_count
     finally:
         routes.unpersist()
     return state.select("node", (F.col("inflow") + even_share).alias("score"))

@@ -17,17 +17,18 @@ def customer_names(tables: SalesTables) -> DataFrame:
     return tables.customers.select(full_name().alias("name")).distinct().orderBy("name")
 
 
-def find_customer(tables: SalesTables, name: str | None = None) -> Row:
+def find_customer(tables: SalesTables, name: str | None = None) -> Row | None:
     """The ``name`` and ``customer_id`` of the highest id with exactly this full name.
 
-    The default is the first of :func:`customer_names`. An unknown name raises ``KeyError``.
+    The default is the first of :func:`customer_names`, if there is one. An unknown name raises
+    ``KeyError``.
     """
     candidates = tables.customers.select(full_name().alias("name"), "customer_id")
     if name is not None:
         candidates = candidates.where(F.col("name") == name)
     customer = candidates.orderBy("name", F.desc("customer_id")).first()
-    if customer is None:
-        raise KeyError("there are no customers" if name is None else f"unknown customer {name!r}")
+    if customer is None and name is not None:
+        raise KeyError(f"unknown customer {name!r}")
     return customer
 
 
@@ -90,9 +91,9 @@ def longest_order_gap(tables: SalesTables) -> DataFrame:
 
 def _lines_of(tables: SalesTables, name: str | None) -> DataFrame:
     # Resolving the name first turns the id into a constant that the order scan can filter on.
-    customer = find_customer(tables, name)
-    orders = tables.orders.where(F.col("customer_id") == customer.customer_id)
-    return sales.priced(orders, tables.products).withColumn("name", F.lit(customer.name))
+    found, customer_id = find_customer(tables, name) or ("", None)
+    orders = tables.orders.where(F.col("customer_id") == customer_id)
+    return sales.priced(orders, tables.products).withColumn("name", F.lit(found))
 
 
 def _named_totals(tables: SalesTables) -> DataFrame:

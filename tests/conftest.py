@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.session import build_session
 from tests.odd_tables import ODD_TABLES
-from tests.support import AS_IF_LARGE, sample_folder, settings, write_tables
+from tests.support import AS_IF_LARGE, sample_folder, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,10 +22,9 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
-        yield
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

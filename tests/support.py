@@ -2,10 +2,10 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -93,6 +93,15 @@ def feed_rows(*files: Sequence[str]) -> list[tuple]:
     )
 
 
+def write_feed(folder: Path, lines: Sequence[tuple]) -> str:
+    """Lay ``feed_lines`` rows out as text files."""
+    folder.mkdir(exist_ok=True)
+    for file_id, rows in groupby(lines, lambda line: line[1]):
+        text = "".join(f"{row[3]}\n" for row in rows)
+        (folder / f"{file_id:03}.tsv").write_bytes(text.encode())
+    return str(folder)
+
+
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in the order in which they come."""
     table = frame.toArrow() if isinstance(frame, DataFrame) else frame
@@ -104,6 +113,11 @@ def sorted_rows(frame: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows_of(frame), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def stored_rows(folder: Path | str, name: str) -> list[tuple]:
+    """The sorted rows of a table that a job has written, read without Spark."""
+    return sorted_rows(pq.read_table(f"{folder}/{name}.parquet"))
+
+
 def run_duckdb(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
@@ -117,10 +131,10 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str, ordered: bool =
     actual, expected = frame.toArrow(), run_duckdb(folder, sql)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, folder
     listed = rows_of if ordered else sorted_rows
     for found, wanted in zip(listed(actual), listed(expected)):
-        assert found == wanted or all(map(_same_cell, found, wanted)), f"{found} != {wanted}"
+        assert found == wanted or all(map(_same_cell, found, wanted)), folder
 
 
 def _same_cell(found: object, wanted: object) -> bool:
@@ -129,17 +143,9 @@ def _same_cell(found: object, wanted: object) -> bool:
     return found == wanted
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session that differs in ``settings``."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
