@@ -66,12 +66,9 @@ def frequent_product_sets(
 def next_purchase_rank(orders: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank in the graph of steps from one purchase to the customer's next."""
     bought = sales.purchases(orders).drop("quantity_ordered")
-    steps = with_previous(bought, ["customer_id"], ["order_date", "order_id"], "product_id", "source")
-    counts = stage(
-        steps.groupBy("source", F.col("product_id").alias("target")).agg(
-            F.count("*").alias("weight")
-        )
-    )
+    in_time = ["order_date", "order_id"]
+    steps = with_previous(bought, ["customer_id"], in_time, "product_id", "source")
+    counts = stage(steps.groupBy("source", "product_id").count().toDF("source", "target", "weight"))
     products = counts.select(F.col("target").alias("node")).distinct()
     edges = counts.where(F.col("source") != F.col("target"))
     return page_rank(products, edges, iterations, damping).withColumnRenamed("node", "product_id")

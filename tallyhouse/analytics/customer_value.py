@@ -10,6 +10,7 @@ from tallyhouse import sales
 from tallyhouse.functions.dates import days_between
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.text import full_name
+from tallyhouse.operators.frames import spread
 from tallyhouse.operators.ordering import running_sums
 from tallyhouse.operators.ranking import rank_all, value_positions
 from tallyhouse.reports.periods import label_quarters
@@ -21,7 +22,8 @@ SCORE_LEVELS = 5
 
 def customer_statements(tables: SalesTables) -> DataFrame:
     """Every order line with its customer's running balance, by date and id, and final total."""
-    lines = sales.priced(tables.orders, tables.products).join(tables.customers, "customer_id")
+    orders = spread(tables.orders, "order_id")
+    lines = sales.priced(orders, tables.products).join(tables.customers, "customer_id")
     shown = ["order_id", "customer_id", "name", "order_date", "product_name"]
     entries = lines.withColumn("name", full_name()).select(*shown, "amount")
     return running_sums(entries, ["customer_id"], ["order_date", "order_id"], ["amount"]).select(
@@ -54,14 +56,15 @@ def rank_movement(tables: SalesTables) -> DataFrame:
     ranked = rank_all(rounded, ["quarter_start"], "amount", "customer_rank")
     history = Window.partitionBy("customer_id").orderBy("quarter_start")
     adjacent = F.lag("quarter_start").over(history) == F.add_months("quarter_start", -3)
-    moves = ranked.withColumn("previous_rank", F.when(adjacent, F.lag("customer_rank").over(history)))
+    previous_rank = F.when(adjacent, F.lag("customer_rank").over(history))
+    moves = ranked.withColumn("previous_rank", previous_rank)
     return label_quarters(moves, "customer_rank", "previous_rank").withColumn(
         "places_gained", F.col("previous_rank") - F.col("customer_rank")
     )
 
 
 def rfm_scores(tables: SalesTables) -> DataFrame:
-    """Scores from 1 to 5 for recency, frequency and money, by the share of customers doing worse."""
+    """Scores from 1 to 5 for recency, frequency and money, by how many customers do worse."""
     daily = sales.sum_amounts(
         sales.priced(tables.orders, tables.products), "customer_id", "order_date"
     )

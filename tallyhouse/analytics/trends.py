@@ -87,7 +87,8 @@ def monthly_sales_growth(tables: SalesTables) -> DataFrame:
         }
     )
     year_before = F.col("previous_year_total")
-    return compared.withColumn("yearly_ratio", F.when(year_before > 0, F.col("total") / year_before))
+    ratio = F.when(year_before > 0, F.col("total") / year_before)
+    return compared.withColumn("yearly_ratio", ratio)
 
 
 def trailing_product_demand(orders: DataFrame) -> DataFrame:

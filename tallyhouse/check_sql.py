@@ -15,7 +15,7 @@ def stripped(text: str) -> str:
 def valid_price(text: str) -> str:
     """``text`` as a price, or null."""
     form = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN TRY_CAST({text} AS DECIMAL(18,4)) END"
+    return f"if(regexp_full_match({text}, '{form}'), TRY_CAST({text} AS DECIMAL(18,4)), NULL)"
 
 
 def valid_quantity(text: str) -> str:
@@ -140,7 +140,7 @@ regions AS (
     ) USING (first_name, last_name)
     LEFT JOIN (SELECT product_name, max(product_id) AS product_id FROM products GROUP BY ALL)
     USING (product_name)
-), judged_items AS (
+), screened_items AS (
     SELECT *, CASE WHEN customer_id IS NULL THEN 'unknown_customer'
                    WHEN product_id IS NULL THEN 'unknown_product'
                    WHEN quantity_ordered IS NULL THEN 'bad_quantity'
@@ -156,5 +156,6 @@ latest AS (
     WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND quantity_ordered IS NOT NULL
       AND customer_id IN (SELECT customer_id FROM dim_customer)
       AND product_id IN (SELECT product_id FROM dim_product)
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, delivery_id DESC) = 1
+    WINDOW latest_first AS (PARTITION BY order_id ORDER BY received_at DESC, delivery_id DESC)
+    QUALIFY row_number() OVER latest_first = 1
 )"""

@@ -57,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("folder", help="the folder to read")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        command.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet folder")
+        command.add_argument("--save", metavar="PATH", help="a new Parquet folder for all rows")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     return parser
 

@@ -23,3 +23,8 @@ def map_concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Call unrelated functions as :func:`map_concurrently` does."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -1,6 +1,6 @@
 """Running SQL text that must be a single read-only query over the six stored tables.
 
-Spark's own parser and analyzer judge the text, so words in comments and strings never matter.
+Spark's own parser and analyzer check the text, so words in comments and strings never matter.
 This guards against mistakes and careless models. It does not limit what a query may cost, and it
 is no substitute for read-only permissions on the storage.
 """

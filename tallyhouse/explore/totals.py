@@ -67,7 +67,8 @@ def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Total the sales of each calendar quarter."""
     period = year_of().alias("year"), quarter_label().alias("quarter")
-    totals = sales.sum_amounts(_product_sales(open_tables(spark, folder), *period), "year", "quarter")
+    sold = _product_sales(open_tables(spark, folder), *period)
+    totals = sales.sum_amounts(sold, "year", "quarter")
     return totals.select("year", "quarter", to_cents("amount").alias("total"))
 
 

@@ -20,6 +20,8 @@ HELD_OUT_DAYS = 90
 # A customer's own taste starts out as if they had bought this many products of the general mix.
 PRIOR_PRODUCTS = 10
 
+_CANDIDATE = ("customer_id", "product_id", "buyers", "own_total")
+
 
 def product_recommendations(
     tables: SalesTables, k: int = OFFERS, held_out_days: int = HELD_OUT_DAYS
@@ -30,8 +32,9 @@ def product_recommendations(
     measure the offers. Pass 0 to learn from everything.
     """
     history = sales.purchases(sales.with_age(tables.orders)).where(F.col("age") >= held_out_days)
-    categories = tables.products.select("product_id", F.col("product_category_id").alias("category"))
-    bought = stage(history.select("customer_id", "product_id").distinct().join(categories, "product_id"))
+    pairs = history.select("customer_id", "product_id").distinct()
+    category = F.col("product_category_id").alias("category")
+    bought = stage(pairs.join(tables.products, "product_id").select(*pairs.columns, category))
     popularity = stage(bought.groupBy("product_id", "category").agg(F.count("*").alias("buyers")))
     tastes = (
         bought.groupBy("customer_id", "category")
@@ -63,9 +66,7 @@ def _from_own_categories(tastes: DataFrame, popularity: DataFrame, k: int) -> Da
     last = F.least("last", F.col("first") + F.col("own") + (k - 1))
     slots = explode_range(lookup(tastes, shelves, "category"), F.col("first"), last, "slot")
     affinity = (F.col("own") / F.col("demand")).alias("affinity")
-    return slots.join(listed.drop("category"), "slot").select(
-        "customer_id", "product_id", "buyers", "own_total", affinity
-    )
+    return slots.join(listed.drop("category"), "slot").select(*_CANDIDATE, affinity)
 
 
 def _from_other_categories(tastes: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
@@ -76,4 +77,4 @@ def _from_other_categories(tastes: DataFrame, popularity: DataFrame, k: int) ->
     new = slots.join(listed, "slot").join(
         tastes.select("customer_id", "category"), ["customer_id", "category"], "left_anti"
     )
-    return new.select("customer_id", "product_id", "buyers", "own_total", F.lit(0.0).alias("affinity"))
+    return new.select(*_CANDIDATE, F.lit(0.0).alias("affinity"))

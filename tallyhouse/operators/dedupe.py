@@ -1,7 +1,9 @@
-"""One row per key. These are aggregates, so every task thins out a hot key before the shuffle."""
+"""One row per key. Every task thins out a hot key before the shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,20 @@ def last_per_key(
     return _one_per_key(rows, keys, order, F.max, totals)
 
 
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """The first arrival of each row of a stream in which rows with one ``key`` are equal.
+
+    Spark's streaming deduplication would send all copies of a row to one task, so each Arrow batch
+    is rid of its own copies first.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates([key])
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

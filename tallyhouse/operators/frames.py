@@ -14,6 +14,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan's rows out by their unique ``key`` if it has too few partitions for all cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute.
 

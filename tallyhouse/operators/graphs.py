@@ -1,7 +1,8 @@
 """Connected components and PageRank on graphs whose nodes are 64-bit ids."""
 
+import math
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tallyhouse.workspace import checkpoint, stage
 BATCHES_IN_MEMORY = 200
 # A node with more outgoing edges than this has them divided among several tasks.
 EDGES_PER_SHARD = 100_000
+_STEPS_PER_CHECKPOINT = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -99,39 +101,53 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``damping`` of its score along its edges in proportion to their weight. All other score,
     including that of nodes without edges, is shared evenly, so the scores add up to 1.
 
-    The edges are partitioned once and stay in place; a step moves only scores.
+    The evenly shared score travels through one extra node, the *pool*. A step is then a single
+    join and sum that waits for no global total, and it moves only scores: the routes between the
+    nodes are partitioned once and stay in place.
     """
-    outgoing = edges.groupBy("source").agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
-    )
-    sharded = stage(nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left"))
-    node_count = max(sharded.count(), 1)
-    routes = (
-        edges.withColumnRenamed("source", "node")
-        .join(sharded, "node")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
-            "target",
-            (damping * F.col("weight") / F.col("out_weight")).alias("fraction"),
-        )
-        .repartition("node", "shard")
-        .sortWithinPartitions("node", "shard")
-        .persist()
-    )
-    idle = sharded.select("node", "shards", F.lit(0.0).alias("inflow"))
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    flow = [F.col("target").alias("node"), (F.col("score") * F.col("fraction")).alias("inflow")]
-    totals = [F.max("shards").alias("shards"), F.sum("inflow").alias("inflow")]
+    pool = next(free for free in count(-(2**63)) if nodes.where(F.col("node") == free).isEmpty())
+    routes = stage(_routes(nodes, edges, damping, pool))
+    scores = routes.where(F.col("target") == pool).limit(1)
+    scores = scores.select(F.col("target").alias("node"), "shards", F.lit(1.0).alias("score"))
 
-    state, even_share = idle, 1 / node_count
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    inflow = F.sum(F.col("score") * F.col("fraction")).alias("score")
+    placed = routes.repartition("node", "shard").sortWithinPartitions("node", "shard").persist()
     try:
-        for _ in range(iterations):
-            scores = state.select("node", shard, (F.col("inflow") + even_share).alias("score"))
-            flows = routes.join(scores, ["node", "shard"]).select(*flow)
-            arrived = idle.unionByName(flows, allowMissingColumns=True).groupBy("node").agg(*totals)
-            state = checkpoint(arrived)
-            even_share = (1 - (state.select(F.sum("inflow")).first()[0] or 0)) / node_count
+        # All score starts in the pool, so step 0 gives the even start.
+        for step in range(iterations + 1):
+            copies = scores.select("node", shard, "score")
+            flows = placed.join(copies.hint("merge"), ["node", "shard"])
+            scores = flows.groupBy(F.col("target").alias("node"), "shards").agg(inflow)
+            if (iterations - step) % _STEPS_PER_CHECKPOINT == 0:
+                scores = checkpoint(scores)
     finally:
-        routes.unpersist()
-    return state.select("node", (F.col("inflow") + even_share).alias("score"))
+        placed.unpersist()
+    return scores.where(F.col("node") != pool).drop("shards")
+
+
+def _routes(nodes: DataFrame, edges: DataFrame, damping: float, pool: int) -> DataFrame:
+    """The ``fraction`` of a ``node``'s score that goes to a ``target`` in one step.
+
+    A route lies in one ``shard`` of its node, and tells the number of ``shards`` of its target.
+    """
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
+    )
+    known = stage(nodes.join(outgoing, "node", "left"))
+    node_count = max(known.count(), 1)
+    pool_shards = F.lit(math.ceil(node_count / EDGES_PER_SHARD))
+
+    fraction = (damping * F.col("weight") / F.col("out_weight")).alias("fraction")
+    along_edges = edges.withColumnRenamed("source", "node").join(known, "node")
+    from_pool = known.select(F.lit(pool), pool_shards, "node", F.lit(1 / node_count))
+    to_nodes = (
+        along_edges.select("node", "shards", "target", fraction)
+        .union(from_pool)
+        .select("node", F.pmod(F.xxhash64("target"), "shards").alias("shard"), "target", "fraction")
+        .join(known.select(F.col("node").alias("target"), "shards"), "target")
+    )
+    # The pool is paid a step ahead: whatever a target will not pass on, as it reaches the target.
+    unpassed = F.col("fraction") * F.nvl2("shards", F.lit(1 - damping), F.lit(1.0))
+    to_pool = to_nodes.groupBy("node", "shard").agg(F.sum(unpassed).alias("fraction"))
+    return to_nodes.unionByName(to_pool.withColumns({"target": F.lit(pool), "shards": pool_shards}))

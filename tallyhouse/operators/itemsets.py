@@ -32,29 +32,30 @@ def frequent_sets(
     basket = [column for column in contents.columns if column != "item"]
     is_frequent = F.col("basket_count") >= min_count
     singles = stage(_count(contents, ["item"]).where(is_frequent))
-    kept = contents.join(singles, "item")
 
-    outsized, outsized_count = _outsized_baskets(kept, basket, min_count // 2, ordinary_size)
-    if outsized_count:
-        outsized_contents = stage(kept.join(outsized, basket, "left_semi").select(*basket, "item"))
-        kept = kept.join(outsized, basket, "left_anti")
+    # Only frequent items are gathered, and there are at most (all rows / min_count) of them.
     rarest_first = F.sort_array(F.collect_list(F.struct("basket_count", "item")))["item"]
-    tails = kept.groupBy(*basket).agg(rarest_first.alias("rest")).select("rest")
+    gathered = contents.join(singles, "item").groupBy(*basket).agg(rarest_first.alias("rest"))
+    baskets = checkpoint(gathered.where(F.size("rest") > 1))
+    size_limit, outsized_count = _size_limit(baskets, ordinary_size, min_count // 2)
+    outsized = baskets.where(F.size("rest") > size_limit)
+    tails = baskets.where(F.size("rest") <= size_limit).select("rest")
 
     levels = [singles.withColumnRenamed("item", "item_1")]
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
         *prefix, last = items
-        stems = _take_next(checkpoint(tails.where(F.size("rest") > 1)), prefix[-1])
+        stems = _take_next(tails, prefix[-1])
         counts = _count(stems.select(*prefix, F.explode("rest").alias(last)), items)
         if outsized_count:
             hopeful = stage(counts.where(F.col("basket_count") >= min_count - outsized_count))
-            counts = _add_containing(hopeful, items, outsized_contents, basket)
+            counts = _add_containing(hopeful, items, outsized, basket)
         levels.append(stage(counts.where(is_frequent)))
-
-        partners = levels[-1].groupBy(*prefix).agg(F.collect_list(last).alias("partners"))
-        rest = F.array_intersect("rest", "partners").alias("rest")
-        tails = lookup(stems, partners, prefix).select(*prefix, rest)
+        if size < max_size:
+            partners = levels[-1].groupBy(*prefix).agg(F.collect_list(last).alias("partners"))
+            rest = F.array_intersect("rest", "partners").alias("rest")
+            narrowed = lookup(stems, partners, prefix).select(*prefix, rest)
+            tails = checkpoint(narrowed.where(F.size("rest") > 1))
     return levels
 
 
@@ -69,29 +70,25 @@ def _take_next(tails: DataFrame, name: str) -> DataFrame:
     return taken.withColumn("rest", after).drop("_index")
 
 
-def _outsized_baskets(
-    contents: DataFrame, basket: Sequence[str], at_most: int, ordinary_size: int
-) -> tuple[DataFrame, int]:
-    """Up to ``at_most`` of the largest baskets beyond ``ordinary_size``, and their number."""
-    sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
-    large = checkpoint(sizes.where(F.col("size") > ordinary_size))
-    limit, count = ordinary_size, 0
-    # One row per distinct size, and no size exceeds the number of frequent items.
-    for size, baskets in sorted(large.groupBy("size").count().collect(), reverse=True):
-        if count + baskets > at_most:
-            limit = size
-            break
-        count += baskets
-    return large.where(F.col("size") > limit), count
+def _size_limit(baskets: DataFrame, ordinary_size: int, at_most: int) -> tuple[int, int]:
+    """The least size from ``ordinary_size`` on that ``at_most`` baskets exceed, and how many do."""
+    sizes = baskets.groupBy(F.size("rest").alias("size")).count()
+    larger = 0
+    for size, count in sorted(sizes.where(F.col("size") > ordinary_size).collect(), reverse=True):
+        if larger + count > at_most:
+            return size, larger
+        larger += count
+    return ordinary_size, larger
 
 
 def _add_containing(
-    counts: DataFrame, items: Sequence[str], contents: DataFrame, basket: Sequence[str]
+    counts: DataFrame, items: Sequence[str], baskets: DataFrame, basket: Sequence[str]
 ) -> DataFrame:
-    """Add to each set's count the baskets of ``contents`` that hold all of its items."""
+    """Add to each set's count those of ``baskets`` that hold all of its items."""
     rarest, *others = items
-    found = counts.join(contents.withColumnRenamed("item", rarest), rarest)
+    contents = stage(baskets.select(*basket, F.explode("rest")))
+    found = counts.join(contents.toDF(*basket, rarest), rarest)
     for item in others:
-        found = found.join(contents.withColumnRenamed("item", item), [*basket, item], "left_semi")
+        found = found.join(contents.toDF(*basket, item), [*basket, item], "left_semi")
     both = counts.unionByName(_count(found, items))
     return both.groupBy(*items).agg(F.sum("basket_count").alias("basket_count"))

@@ -35,8 +35,9 @@ def number_rows(
     placed = checkpoint(
         rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), name: row_in_partition()})
     )
-    slice_sizes = dict(placed.groupBy(_SLICE).count().collect())
-    sizes_in_order = (slice_sizes.get(index, 0) for index in range(max(slice_sizes, default=0)))
+    cuts = placed.rdd.getNumPartitions() - 1
+    slice_sizes = dict(placed.groupBy(_SLICE).count().collect()) if cuts else {}
+    sizes_in_order = (slice_sizes.get(index, 0) for index in range(cuts))
     firsts = ", ".join(f"{first}L" for first in accumulate(sizes_in_order, initial=start))
     number = F.expr(f"array({firsts})")[F.col(_SLICE)] + F.col(name)
     return placed.select(number.alias(name), *rows.columns)
@@ -98,5 +99,7 @@ def _with_carried(
     """
     is_cut = F.count("*").over(Window.partitionBy(*keys)) > 1
     cut_groups = parts.withColumns({**carried, "_is_cut": is_cut}).where("_is_cut")
-    summary = cut_groups.select(_SLICE, *keys, *carried)
+    # Few rows make a single slice. Spark then drops the summary and its join from the plan.
+    has_cuts = F.lit(sliced.rdd.getNumPartitions() > 1)
+    summary = cut_groups.where(has_cuts).select(_SLICE, *keys, *carried)
     return sliced.join(F.broadcast(summary), [_SLICE, *keys], "left")

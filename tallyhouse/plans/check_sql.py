@@ -35,7 +35,7 @@ FROM categories
 FEED_PRODUCTS = f"WITH {LOADED_FEED} SELECT * EXCLUDE (category) FROM products"
 
 FEED_ORDER_LINES = f"""
-WITH {LOADED_FEED} SELECT {_NUMBERED_ORDER} FROM judged_items WHERE reason IS NULL
+WITH {LOADED_FEED} SELECT {_NUMBERED_ORDER} FROM screened_items WHERE reason IS NULL
 """
 
 ITEMS_WITH_STORED_IDS = f"""
@@ -56,7 +56,7 @@ dim_region AS (FROM regions),
 dim_country AS (FROM countries),
 dim_customer AS (SELECT customer_id, country_id FROM customers),
 dim_product AS (FROM products),
-order_detail AS (SELECT {_ORDER_VALUES} FROM judged_items WHERE reason IS NULL)
+order_detail AS (SELECT {_ORDER_VALUES} FROM screened_items WHERE reason IS NULL)
 {COUNTRY_RANK_IN_REGION}
 """
 
@@ -160,12 +160,12 @@ def _list(value: str) -> str:
 
 EXPORTED_FEED = f"""
 WITH pieces AS (
-    SELECT *, (row_number() OVER (PARTITION BY customer_id ORDER BY order_id) + 9999) // 10000 AS cut
+    SELECT *, (row_number() OVER (PARTITION BY customer_id ORDER BY order_id) - 1) // 10000 AS cut
     FROM order_detail
     JOIN dim_product USING (product_id)
     LEFT JOIN dim_category USING (product_category_id)
 )
-SELECT customer_id, coalesce(cut, 1) AS piece,
+SELECT customer_id, coalesce(cut, 0) + 1 AS piece,
        concat_ws(
            chr(9), {_field(FULL_NAME)}, {_field("address")}, {_field("city")},
            {_field("country_name")}, {_field("region_name")},

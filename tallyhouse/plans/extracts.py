@@ -3,20 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import sales
 from tallyhouse.functions.dates import quarter_label, year_of
 from tallyhouse.functions.money import amount, to_cents
 from tallyhouse.functions.text import LIST_SEPARATOR, full_name
+from tallyhouse.operators.frames import spread
 from tallyhouse.operators.ordering import running_sums
+from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, PRODUCT, REGION
 from tallyhouse.sources.feed import FIELD_SEPARATOR, LIST_FIELDS
 from tallyhouse.sources.tables import SalesTables
+from tallyhouse.workspace import stage
 
 ITEMS_PER_LINE = 10_000
 
 
 def wide_table(tables: SalesTables) -> DataFrame:
     """Every order line with its customer, place, product and total; null beyond a broken key."""
-    lines = tables.orders.join(_placed_customers(tables), "customer_id", "left")
-    return lines.join(_categorized_products(tables), "product_id", "left").select(
+    parents = CUSTOMER, COUNTRY, REGION, PRODUCT, CATEGORY
+    return sales.with_any_parents(spread(tables.orders, "order_id"), tables, *parents).select(
         "order_id",
         "order_date",
         year_of().alias("year"),
@@ -42,7 +46,7 @@ def feed_lines(tables: SalesTables, items_per_line: int = ITEMS_PER_LINE) -> Dat
     of a line and what one task gathers. A customer without orders has one line of empty lists.
     """
     customer_fields = (full_name(), "address", "city", "country_name", "region_name")
-    customers = _placed_customers(tables).select(
+    customers = sales.with_any_parents(tables.customers, tables, COUNTRY, REGION).select(
         "customer_id", F.concat_ws(FIELD_SEPARATOR, *map(_field, customer_fields)).alias("customer")
     )
     empty_lists = F.lit(FIELD_SEPARATOR * (len(LIST_FIELDS) - 1))
@@ -56,18 +60,19 @@ def feed_lines(tables: SalesTables, items_per_line: int = ITEMS_PER_LINE) -> Dat
 def _packed_lists(tables: SalesTables, items_per_line: int) -> DataFrame:
     """The six ``lists`` of each customer's piece, joined into one text."""
     known = tables.orders.join(tables.products, "product_id", "left_semi")
-    counted = running_sums(known.withColumn("one", F.lit(1)), ["customer_id"], ["order_id"], ["one"])
+    ones = known.withColumn("one", F.lit(1))
+    counted = running_sums(ones, ["customer_id"], ["order_id"], ["one"])
     piece = F.expr(f"(running_one - 1) div {items_per_line:d} + 1")
 
     # Product text is joined only now, so that the numbering moves narrow rows.
-    products = _categorized_products(tables).select(
+    products = sales.with_any_parents(tables.products, tables, CATEGORY).select(
         "product_id",
         _item("product_name").alias("product_names"),
         _item("product_category").alias("categories"),
         _item("product_category_description").alias("descriptions"),
         F.col("product_unit_price").cast("string").alias("unit_prices"),
     )
-    items = counted.join(products, "product_id").withColumns(
+    items = counted.join(stage(products), "product_id").withColumns(
         {
             "quantities": F.col("quantity_ordered").cast("string"),
             "order_dates": F.date_format("order_date", "yyyyMMdd"),
@@ -88,12 +93,3 @@ def _field(value: Column | str) -> Column:
 def _item(value: Column | str) -> Column:
     """Text that cannot be taken for the end of a list item either."""
     return F.translate(_field(value), LIST_SEPARATOR, ",")
-
-
-def _placed_customers(tables: SalesTables) -> DataFrame:
-    places = tables.countries.join(tables.regions, "region_id", "left")
-    return tables.customers.join(places, "country_id", "left")
-
-
-def _categorized_products(tables: SalesTables) -> DataFrame:
-    return tables.products.join(tables.categories, "product_category_id", "left")

@@ -45,11 +45,14 @@ def known_countries(lines: DataFrame) -> DataFrame:
     return place_lines(lines).where(F.col("region_name") != "").select("country_name").distinct()
 
 
-def customer_lines(lines: DataFrame, countries: DataFrame) -> DataFrame:
+def customer_lines(lines: DataFrame, countries: DataFrame | None = None) -> DataFrame:
     """The lines that name a customer: a name of several words and a country in ``countries``.
 
-    ``countries`` has one row per ``country_name``; its other columns are added.
+    ``countries`` has one row per ``country_name``; its other columns are added. By default it
+    holds the feed's own :func:`known_countries`.
     """
+    if countries is None:
+        countries = known_countries(lines)
     first_name, last_name = split_name("name")
     named = reaching(lines, "country").where(F.col("name").contains(" "))
     customers = named.select(

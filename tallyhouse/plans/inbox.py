@@ -34,9 +34,10 @@ def verdicts(inbox: DataFrame, tables: SalesTables) -> DataFrame:
 
 
 def accepted(inbox: DataFrame, tables: SalesTables) -> DataFrame:
-    """The rows, copies included, that are complete and whose customer and product are stored."""
+    """Each message, once, that is complete and whose customer and product are stored."""
     return (
         inbox.where(~is_incomplete())
+        .distinct()
         .join(tables.customers, "customer_id", "left_semi")
         .join(tables.products, "product_id", "left_semi")
     )

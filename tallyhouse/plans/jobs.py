@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schema
 from tallyhouse.plans import extracts, feed_items, inbox, load, merge_feed, normalize, refresh
 from tallyhouse.reports.geography import country_rank_in_region
-from tallyhouse.sources.feed import open_feed, write_feed_files
+from tallyhouse.sources.feed import CUSTOMER_FIELDS, open_feed, stage_feed, write_feed_files
 from tallyhouse.sources.tables import open_tables, read_table, require_separate, save, write_table
-from tallyhouse.workspace import checkpoint, output_folder, stage
+from tallyhouse.workspace import checkpoint, output_folder
 
 
 def normalize_feed(
@@ -36,7 +36,7 @@ def build_country(
     spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the feed's countries with their region ids; strict refuses an empty region."""
-    lines = open_feed(spark, folder)
+    lines = stage_feed(spark, folder, ["country", "region"])
     if strict:
         normalize.require_regions(lines)
     countries = normalize.countries(lines, normalize.regions(lines))
@@ -45,7 +45,7 @@ def build_country(
 
 def build_customer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a customer for each usable feed line, numbered by name."""
-    lines = open_feed(spark, folder)
+    lines = stage_feed(spark, folder, CUSTOMER_FIELDS)
     customers = normalize.customers(lines, normalize.countries(lines, normalize.regions(lines)))
     return write_table(customers, output_folder(spark, output), schema.CUSTOMER)
 
@@ -67,7 +67,7 @@ def build_product(spark: SparkSession, folder: str, output: str | None = None) -
 
 def build_order_detail(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the feed's order lines under the customer and product ids of the same feed."""
-    orders = normalize.order_lines_alone(open_feed(spark, folder))
+    orders = normalize.order_lines_alone(stage_feed(spark, folder))
     return write_table(orders, output_folder(spark, output), schema.ORDER_DETAIL)
 
 
@@ -83,7 +83,7 @@ def feed_to_country_ranking(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Store all six tables from the feed, then rank their countries within each region."""
-    lines = stage(open_feed(spark, folder).drop("line_text"))
+    lines = stage_feed(spark, folder)
     return country_rank_in_region(load.store_tables(lines, output_folder(spark, output)))
 
 

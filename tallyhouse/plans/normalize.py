@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import keys, schema
-from tallyhouse.concurrency import map_concurrently
+from tallyhouse.concurrency import run_concurrently
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup, require_resolved
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans import feed_items
 from tallyhouse.plans.feed_items import FEED_ORDER
+from tallyhouse.workspace import stage
 
 
 def require_regions(lines: DataFrame) -> None:
@@ -55,22 +56,25 @@ def products(lines: DataFrame, categories: DataFrame) -> DataFrame:
 
 def order_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One order line per usable list item, numbered in feed order. A bad item drops alone."""
-    items = feed_items.loadable_items(
-        lines, keys.customer_ids(customers), keys.product_ids(products)
-    )
-    return number_rows(items, FEED_ORDER, "order_id").select(*schema.ORDER_DETAIL.columns)
+    return _number_orders(lines, keys.customer_ids(customers), keys.product_ids(products))
 
 
 def order_lines_alone(lines: DataFrame) -> DataFrame:
     """The order lines of a full load, without numbering regions, countries or categories."""
-    parents = (
-        lambda: _number_customers(lines, feed_items.known_countries(lines)),
-        lambda: _number_products(lines),
+    customer_ids, product_ids = run_concurrently(
+        lines.sparkSession,
+        lambda: stage(keys.customer_ids(_number_customers(lines))),
+        lambda: stage(keys.product_ids(_number_products(lines))),
     )
-    return order_lines(lines, *map_concurrently(lines.sparkSession, lambda build: build(), parents))
+    return _number_orders(lines, customer_ids, product_ids)
+
+
+def _number_orders(lines: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+    items = feed_items.loadable_items(lines, customer_ids, product_ids)
+    return number_rows(items, FEED_ORDER, "order_id").select(*schema.ORDER_DETAIL.columns)
 
 
-def _number_customers(lines: DataFrame, countries: DataFrame) -> DataFrame:
+def _number_customers(lines: DataFrame, countries: DataFrame | None = None) -> DataFrame:
     named = feed_items.customer_lines(lines, countries)
     return number_rows(named, ["first_name", "last_name", "line_id"], "customer_id")
 

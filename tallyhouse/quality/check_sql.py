@@ -40,7 +40,7 @@ WHERE field_count < 11 OR line_id NOT IN (SELECT line_id FROM customers)
 REJECTED_ITEMS = f"""
 WITH {LOADED_FEED}
 SELECT line_id, position, product_name, quantity_text, date_text, reason
-FROM judged_items
+FROM screened_items
 WHERE reason IS NOT NULL
 """
 
@@ -64,7 +64,7 @@ SELECT file_id,
        coalesce({cents("sum(product_unit_price * quantity_ordered) FILTER (reason IS NULL)")}, 0)
        AS loaded_total
 FROM (SELECT DISTINCT file_id FROM feed_lines) files
-LEFT JOIN judged_items USING (file_id)
+LEFT JOIN screened_items USING (file_id)
 LEFT JOIN products USING (product_id)
 GROUP BY file_id
 """

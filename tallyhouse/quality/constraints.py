@@ -55,8 +55,8 @@ def _own_violations(rows: DataFrame, table: Table) -> DataFrame:
 
 def _orphans(rows: DataFrame, table: Table, parent: DataFrame, key: str) -> DataFrame:
     uses = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    orphaned = F.coalesce(F.sum("count"), F.lit(0))
-    return _tally(uses.join(parent, key, "left_anti"), _finding(table, "foreign_key", key, orphaned))
+    finding = _finding(table, "foreign_key", key, F.coalesce(F.sum("count"), F.lit(0)))
+    return _tally(uses.join(parent, key, "left_anti"), finding)
 
 
 def _finding(table: Table, rule: str, column: str, violations: Column) -> Column:

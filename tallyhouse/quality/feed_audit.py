@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import keys
+from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.money import amount, to_cents
 from tallyhouse.functions.text import full_name, list_length
 from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.joins import lookup, require_resolved
 from tallyhouse.plans import feed_items
 from tallyhouse.plans.feed_items import FEED_ORDER, PRODUCT_KEY
-from tallyhouse.sources.feed import FIELDS, parse_lines, reaching
+from tallyhouse.sources.feed import FIELDS, reaching
 from tallyhouse.workspace import checkpoint, stage
 
 _LIST_COUNTS = {
@@ -38,15 +39,15 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("has_country").isNull(), "unknown_country")
         .when(F.col("field_count") < len(FIELDS), "no_order_fields")
     )
-    judged = lookup(lines, stage(countries), "country", "left").withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).select(
+    screened = lookup(lines, stage(countries), "country", "left").withColumn("reason", reason)
+    return screened.where(F.col("reason").isNotNull()).select(
         "line_id", "file_id", "field_count", "reason", "line_text"
     )
 
 
 def rejected_items(lines: DataFrame) -> DataFrame:
     """The order items that the load drops, with the first reason that applies."""
-    dropped = _judged_items(lines).where(F.col("reason").isNotNull())
+    dropped = _screened_items(lines).where(F.col("reason").isNotNull())
     return dropped.select(*FEED_ORDER, "product_name", "quantity_text", "date_text", "reason")
 
 
@@ -59,20 +60,22 @@ def list_mismatches(lines: DataFrame) -> DataFrame:
     return uneven.withColumn("items_cut", _spread("product_count", "quantity_count", "date_count"))
 
 
-def load_reconciliation(feed_lines: DataFrame) -> DataFrame:
-    """Per file of the unparsed ``feed_lines``: what a load reads, loads and rejects."""
-    lines = parse_lines(feed_lines)
-    loaded = F.col("reason").isNull()
-    files = feed_lines.groupBy("file_id").agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
-    customers = _customer_lines(lines).groupBy("file_id").agg(F.count("*").alias("customers_loaded"))
-    items = _judged_items(lines).groupBy("file_id")
-    item_totals = items.agg(
-        F.count("*").alias("items_read"),
+def load_reconciliation(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """For each ``file_id`` in ``files``: what a load reads, loads and rejects."""
+    loaded, count = F.col("reason").isNull(), F.count("*")
+    item_totals = (
+        count.alias("items_read"),
         F.count_if(loaded).alias("items_loaded"),
         F.count_if(~loaded).alias("items_rejected"),
         to_cents(F.sum(F.when(loaded, amount()))).alias("loaded_total"),
     )
-    return files.join(customers, "file_id", "left").join(item_totals, "file_id", "left").fillna(0)
+    for rows, totals in (
+        (lines, [count.alias("data_lines")]),
+        (feed_items.customer_lines(lines), [count.alias("customers_loaded")]),
+        (_screened_items(lines), item_totals),
+    ):
+        files = files.join(rows.groupBy("file_id").agg(*totals), "file_id", "left")
+    return files.fillna(0)
 
 
 def price_conflicts(lines: DataFrame) -> DataFrame:
@@ -114,17 +117,16 @@ def resolve_regions(lines: DataFrame, regions: DataFrame, strict: bool = False)
     return resolved
 
 
-def _customer_lines(lines: DataFrame) -> DataFrame:
-    return feed_items.customer_lines(lines, feed_items.known_countries(lines))
-
-
-def _judged_items(lines: DataFrame) -> DataFrame:
+def _screened_items(lines: DataFrame) -> DataFrame:
     """All order items, with the price that the load gives them or the ``reason`` it drops them."""
-    names = _customer_lines(lines).select(full_name().alias("name")).distinct()
-    customers = names.withColumn("has_customer", F.lit(True))
+    names = feed_items.customer_lines(lines).select(full_name().alias("name")).distinct()
     # Namesake products are numbered in feed order, so the last to appear has the winning id.
     winners = last_per_key(feed_items.feed_products(lines), ["product_name"], FEED_ORDER)
-    prices = winners.select("product_name", "product_unit_price")
+    maps = [
+        names.withColumn("has_customer", F.lit(True)),
+        winners.select("product_name", "product_unit_price"),
+    ]
+    customers, prices = map_concurrently(lines.sparkSession, stage, maps)
     reason = (
         F.when(F.col("has_customer").isNull(), "unknown_customer")
         .when(F.col("product_unit_price").isNull(), "unknown_product")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import inbox
 from tallyhouse.quality import constraints, feed_audit, table_audit
 from tallyhouse.schema import FEED_LINES, ORDER_DETAIL, ORDER_INBOX, REGION
-from tallyhouse.sources.feed import open_feed
+from tallyhouse.sources.feed import open_feed, stage_feed
 from tallyhouse.sources.tables import open_tables, read_table, save
 from tallyhouse.workspace import checkpoint, output_folder
 
@@ -25,7 +25,7 @@ def feed_rejected_lines(spark: SparkSession, folder: str, output: str | None = N
 
 def feed_rejected_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the order items that a load drops, each with its reason."""
-    rejected = feed_audit.rejected_items(open_feed(spark, folder))
+    rejected = feed_audit.rejected_items(stage_feed(spark, folder))
     return save(rejected, output_folder(spark, output), "rejected_items")
 
 
@@ -36,7 +36,8 @@ def feed_list_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Trace the lines, items and money of a load back to the feed's files."""
-    return feed_audit.load_reconciliation(read_table(spark, folder, FEED_LINES))
+    files = read_table(spark, folder, FEED_LINES).select("file_id").distinct()
+    return feed_audit.load_reconciliation(stage_feed(spark, folder), files)
 
 
 def feed_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:

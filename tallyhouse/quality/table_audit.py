@@ -11,8 +11,9 @@ from tallyhouse.functions.text import name_key
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import quantile, value_positions
-from tallyhouse.schema import COUNTRY, CUSTOMER, PRODUCT, Table
+from tallyhouse.schema import COUNTRY, CUSTOMER, PRODUCT, REGION, Table
 from tallyhouse.sources.tables import SalesTables
+from tallyhouse.workspace import stage
 
 OUTLIER_FACTOR = 10
 
@@ -47,22 +48,19 @@ def shadowed_names(tables: SalesTables) -> DataFrame:
 
 def orphan_order_lines(tables: SalesTables) -> DataFrame:
     """The order lines that regional reports lose, with the first missing parent as the reason."""
-    regions = tables.regions.select("region_id", F.lit(True).alias("has_region"))
-    countries = tables.countries.withColumn("has_country", F.lit(True))
-    customers = tables.customers.withColumn("has_customer", F.lit(True)).join(
-        countries.join(regions, "region_id", "left"), "country_id", "left"
-    )
-    products = tables.products.withColumn("has_product", F.lit(True))
+    reasons = {
+        PRODUCT: "no_product",
+        CUSTOMER: "no_customer",
+        COUNTRY: "no_country",
+        REGION: "no_region",
+    }
     reason = F.coalesce(
-        *(
-            F.when(F.col(f"has_{parent}").isNull(), f"no_{parent}")
-            for parent in ("product", "customer", "country", "region")
-        )
+        *(F.when(F.col(f"has_{parent.name}").isNull(), text) for parent, text in reasons.items())
     )
-    lines = tables.orders.join(products, "product_id", "left").join(customers, "customer_id", "left")
+    lines = sales.with_any_parents(tables.orders, tables, *reasons)
     total = to_cents(amount()).alias("total")
-    judged = lines.select("order_id", "customer_id", "product_id", reason.alias("reason"), total)
-    return judged.where(F.col("reason").isNotNull())
+    screened = lines.select("order_id", "customer_id", "product_id", reason.alias("reason"), total)
+    return screened.where(F.col("reason").isNotNull())
 
 
 def repeated_order_lines(orders: DataFrame) -> DataFrame:
@@ -84,5 +82,5 @@ def quantity_outliers(orders: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFr
         .agg(quantile("quantity_ordered", Fraction(1, 2)).alias("median_quantity"))
     )
     limit = F.col("median_quantity").cast("decimal(20,0)") * factor
-    outliers = lookup(purchases, medians, "product_id").where(F.col("quantity_ordered") > limit)
+    outliers = purchases.join(stage(medians), "product_id").where(F.col("quantity_ordered") > limit)
     return outliers.select("order_id", "product_id", "quantity_ordered", "median_quantity")

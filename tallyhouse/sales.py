@@ -1,8 +1,8 @@
 """The joins and rollups of the sales tables that many jobs share.
 
-All joins are inner joins, so a line drops out of a rollup when a parent that the rollup needs is
-missing. None carries a broadcast hint: customers and products grow with the business, so Spark
-broadcasts them while their size allows and otherwise shuffles and splits the hot keys.
+No join carries a broadcast hint: customers and products grow with the business, so Spark
+broadcasts them while their size allows and otherwise shuffles and splits the hot keys. Parents are
+joined one at a time, because Spark knows the size of a stored table but not that of a join.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between, quarter_start
 from tallyhouse.functions.money import amount
+from tallyhouse.schema import Table
 from tallyhouse.sources.tables import SalesTables
 
 
 def priced(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines with their product's columns and their exact ``amount``."""
+    """The order lines that have a product, with its columns and their exact ``amount``."""
     return orders.join(products, "product_id").withColumn("amount", amount())
 
 
@@ -35,15 +36,26 @@ def quarter_amounts(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def with_country(rows: DataFrame, tables: SalesTables) -> DataFrame:
-    """Add the columns of each row's customer and of that customer's country."""
+    """The rows whose customer and country exist, with the columns of both."""
     return rows.join(tables.customers, "customer_id").join(tables.countries, "country_id")
 
 
 def with_region(rows: DataFrame, tables: SalesTables) -> DataFrame:
-    """Add the columns of each row's customer, country and region."""
+    """The rows whose customer, country and region exist, with the columns of all three."""
     return with_country(rows, tables).join(tables.regions, "region_id")
 
 
+def with_any_parents(rows: DataFrame, tables: SalesTables, *parents: Table) -> DataFrame:
+    """All rows, with the columns of each parent in turn; null from a broken key onwards.
+
+    A column ``has_<parent's name>`` is true where the parent was found, and otherwise null.
+    """
+    for parent in parents:
+        found = tables[parent].withColumn(f"has_{parent.name}", F.lit(True))
+        rows = rows.join(found, parent.key, "left")
+    return rows
+
+
 def purchases(orders: DataFrame) -> DataFrame:
     """The order lines that sell something, without returns and zero quantities."""
     return orders.where(F.col("quantity_ordered") > 0)

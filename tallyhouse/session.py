@@ -18,6 +18,8 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide that skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles more than the 100 generated classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,11 +4,13 @@ The readers return *parsed lines*: one row per data line, with its place in the
 ``file_id``, ``line_no``), its ``field_count`` and the stripped :data:`FIELDS`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.frames import with_computed
+from tallyhouse.operators.frames import spread, with_computed
 from tallyhouse.operators.ordering import row_in_partition
 from tallyhouse.schema import FEED_LINES
 from tallyhouse.sources.tables import read_table
@@ -40,7 +42,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return split.select(
         *lines.columns,
         F.array_size("_fields").cast("long").alias("field_count"),
-        *(strip(F.get("_fields", index)).alias(name) for index, name in enumerate(FIELDS)),
+        *(strip(f"get(_fields, {index})").alias(name) for index, name in enumerate(FIELDS)),
     )
 
 
@@ -56,7 +58,16 @@ def reaching(lines: DataFrame, field: str) -> DataFrame:
 
 def open_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed lines from the ``feed_lines`` table stored in ``folder``."""
-    return parse_lines(read_table(spark, folder, FEED_LINES))
+    return parse_lines(spread(read_table(spark, folder, FEED_LINES), "line_id"))
+
+
+def stage_feed(spark: SparkSession, folder: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Like :func:`open_feed`, for work that passes over the lines many times.
+
+    The lines are split once and ``fields`` are stored, so that each pass reads only its own.
+    """
+    lines = open_feed(spark, folder)
+    return stage(lines.select("line_id", "file_id", "line_no", "field_count", *fields))
 
 
 def read_feed_files(spark: SparkSession, folder: str, id_pattern: str | None = None) -> DataFrame:

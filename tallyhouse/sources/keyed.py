@@ -53,7 +53,7 @@ class KeyedTable:
         if all(kind == _SNAPSHOT for _, kind in live):
             return snapshot
         changes = scan(_CHANGES, f"{self.ddl}, _version bigint, _deleted boolean")
-        return self._overlay(snapshot, last_per_key(changes, self.keys, ["_version"]))
+        return self._overlay(snapshot, changes)
 
     def commit(self, version: int, rows: DataFrame, deleted: str = "false") -> None:
         """Store ``rows``, at most one per key, as version ``version``.
@@ -65,19 +65,20 @@ class KeyedTable:
         if latest is not None and version < latest:
             raise ValueError(f"{self.path} is at version {latest}, past version {version}")
         earlier = self._live_versions(before=version)
-        changes = rows.withColumn("_deleted", F.expr(deleted))
+        number = F.lit(version).cast("long")
+        changes = rows.withColumns({"_version": number, "_deleted": F.expr(deleted)})
         if not earlier:
-            kind, content = _SNAPSHOT, changes.where("NOT _deleted").drop("_deleted")
+            kind, content = _SNAPSHOT, changes.where("NOT _deleted").select(*rows.columns)
         elif len(earlier) >= self.snapshot_every:
             kind, content = _SNAPSHOT, self._overlay(self.read(before=version), changes)
         else:
-            kind, content = _CHANGES, changes.withColumn("_version", F.lit(version).cast("long"))
+            kind, content = _CHANGES, changes
         content.write.parquet(self._folder(version, kind), mode="overwrite")
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        current = untouched.unionByName(changes.where("NOT _deleted").select(*base.columns))
-        return current.select(*base.columns)
+        untouched = base.join(changes, list(self.keys), "left_anti")
+        latest = last_per_key(changes, self.keys, ["_version"]).where("NOT _deleted")
+        return latest.select(*base.columns).unionByName(untouched)
 
     def _live_versions(self, before: int | None = None) -> list[tuple[int, str]]:
         """The complete versions from the newest back to the nearest snapshot."""

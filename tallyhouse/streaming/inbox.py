@@ -1,14 +1,14 @@
 """Live tables that follow the order inbox, whose messages come repeated and out of order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import sales
 from tallyhouse.functions.dates import days_between
 from tallyhouse.functions.money import AMOUNT_TYPE, to_cents
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.dedupe import drop_copies
 from tallyhouse.plans.inbox import accepted, is_incomplete, latest_versions
-from tallyhouse.schema import ORDER_DETAIL, ORDER_INBOX
+from tallyhouse.schema import COUNTRY, ORDER_DETAIL, ORDER_INBOX, REGION
 from tallyhouse.streaming.live import LiveTable
 
 
@@ -20,7 +20,7 @@ class OrderVersions(LiveTable):
     keys = ("order_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(~is_incomplete()).dropDuplicates(["delivery_id"])
+        return drop_copies(stream.where(~is_incomplete()), "delivery_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         messages = self.hold(batch)
@@ -58,29 +58,33 @@ class RegionDailySales(LiveTable):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         bookings = self.keyed("bookings", self._BOOKING_DDL, ("order_id",))
         old = bookings.read(batch_id, matching=batch.select("order_id").distinct())
-        offered = self._book(batch).select(*old.columns)
-        new = self.hold(latest_versions(old.unionByName(offered)))
-        bookings.commit(batch_id, new)
-
-        moves = union_all(
-            rows.where(F.col("region").isNotNull()).select(
-                *self.keys, F.lit(sign).alias("line_count"), (F.col("amount") * sign).alias("amount")
-            )
-            for rows, sign in ((new, 1), (old, -1))
+        offered = self._book(batch.distinct()).select(*old.columns)
+        candidates = old.withColumn("reversal", self._entry(-1)).unionByName(
+            offered, allowMissingColumns=True
         )
-        stored = self.current.read(batch_id, matching=moves.select(*self.keys).distinct())
+        latest = self.hold(latest_versions(candidates, F.max("reversal").alias("taken_back")))
+        bookings.commit(batch_id, latest.select(*old.columns))
+
+        entries = latest.select(F.inline(F.array(self._entry(1), "taken_back"))).dropna()
+        stored = self.current.read(batch_id, matching=entries.select(*self.keys).distinct())
         sums = (F.sum(column).alias(column) for column in ("line_count", "amount"))
-        totals = stored.unionByName(moves).groupBy(*self.keys).agg(*sums)
+        totals = stored.unionByName(entries).groupBy(*self.keys).agg(*sums)
         self.current.commit(batch_id, totals, deleted="line_count = 0")
 
     def read(self) -> DataFrame:
         return self.current.read().withColumn("total", to_cents("amount")).drop("amount")
 
+    def _entry(self, sign: int) -> Column:
+        """What a booking adds to the totals, or with a ``sign`` of -1 what takes it back."""
+        amount = F.col("amount") * sign
+        return F.struct(*self.keys, F.lit(sign).alias("line_count"), amount.alias("amount"))
+
     def _book(self, messages: DataFrame) -> DataFrame:
         """The accepted messages with their ``amount`` and ``region``, which may be null."""
-        regions = self.tables.countries.join(self.tables.regions, "region_id")
-        known = sales.priced(messages, self.tables.products).join(self.tables.customers, "customer_id")
-        return known.join(regions, "country_id", "left").withColumnRenamed("region_name", "region")
+        priced = sales.priced(messages, self.tables.products)
+        known = priced.join(self.tables.customers, "customer_id")
+        located = sales.with_any_parents(known, self.tables, COUNTRY, REGION)
+        return located.withColumnRenamed("region_name", "region")
 
 
 class HourlyArrivals(LiveTable):
@@ -98,7 +102,7 @@ class HourlyArrivals(LiveTable):
         delay = days_between("order_date", day)
         days_late = F.when(delay > 0, delay)
         return (
-            stream.dropDuplicates(["delivery_id"])
+            drop_copies(stream, "delivery_id")
             .groupBy(day.alias("received_date"), hour.alias("received_hour"))
             .agg(
                 F.count("*").alias("message_count"),

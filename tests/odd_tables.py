@@ -13,7 +13,8 @@ _pick = _random.choice
 BIG = 2**40
 
 _NO_BREAK = "\N{NO-BREAK SPACE}"
-_FIRST_NAMES = ["Ann", "ann", "Anna", " Ann", "Mary Ann", "Mary", "Zoë", "Zoe\N{COMBINING DIAERESIS}"]
+_FIRST_NAMES = ["Ann", "ann", "Anna", " Ann", "Mary Ann", "Mary"]
+_FIRST_NAMES += ["Zoë", "Zoe\N{COMBINING DIAERESIS}"]
 _FIRST_NAMES += ["\N{FULLWIDTH LATIN CAPITAL LETTER A}nn", "\N{MATHEMATICAL BOLD CAPITAL A}nn"]
 _LAST_NAMES = ["Lee", " Lee", "Le", "Ann Lee", "van der Berg", f"Lee{_NO_BREAK}", "O'Ne\til"]
 _ADDRESSES = ["", "", "1 Mill Lane", "2 Mill Lane", '"Yard\\', "3 Quay;\r\nDoor 4", "#5\0"]
@@ -58,9 +59,9 @@ def _orders() -> list[tuple]:
 
 
 def _inbox(orders: list[tuple]) -> list[tuple]:
-    messages = []
+    messages, start = [], datetime(2025, 3, 30, 1, 59, 59, 999_999)
     for delivery_id in _random.sample(range(-20, 500), 220):
-        received = datetime(2025, 3, 30, 1, 59, 59, 999_999) + timedelta(hours=_pick([0, 1, 22, 190]))
+        received = start + timedelta(hours=_pick([0, 1, 22, 190]))
         stored = _pick(orders[-60:])
         line = _pick([stored, (stored[0], *_order_values()), (_pick([1, 2, 4]), *_order_values())])
         damaged = [None if _random.random() < 0.04 else value for value in line]
@@ -113,7 +114,12 @@ ODD_TABLES = {
         (BIG, "Corvo", 3),
     ],
     "dim_customer": _CUSTOMERS,
-    "dim_category": [(1, "Drinks", "Hot; cold"), (2, "Drinks", ""), (3, "", "?"), (BIG, "Épices", "")],
+    "dim_category": [
+        (1, "Drinks", "Hot; cold"),
+        (2, "Drinks", ""),
+        (3, "", "?"),
+        (BIG, "Épices", ""),
+    ],
     "dim_product": _PRODUCT_ROWS,
     "order_detail": _ORDERS,
     "order_inbox": _inbox(_ORDERS),

@@ -31,7 +31,8 @@ def test_the_first_line_is_skipped_whatever_it_holds(spark, tmp_path):
     (tmp_path / "a.tsv").write_bytes(b"\nfirst\r\r\n\nno final break")
     (tmp_path / "b.tsv").write_text("\N{ZERO WIDTH NO-BREAK SPACE}header\nheader\n", "utf-8")
     (tmp_path / "c.tsv.gz").write_bytes(gzip.compress(b"header\npacked\n"))
-    assert sorted_rows(read_feed_files(spark, str(tmp_path)).select("file_id", "line_no", "name")) == [
+    lines = read_feed_files(spark, str(tmp_path))
+    assert sorted_rows(lines.select("file_id", "line_no", "name")) == [
         (1, 2, "first"),
         (1, 3, ""),
         (1, 4, "no final break"),

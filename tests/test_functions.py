@@ -21,7 +21,7 @@ def evaluate(spark, function, values, kind="string"):
 
 def test_strip_removes_exactly_unicode_white_space(spark):
     characters = [chr(code) for code in range(1, 0x3100)] + ["\N{ZERO WIDTH NO-BREAK SPACE}"]
-    stripped = evaluate(spark, text.strip, [f"{c}a{c}b{c}" for c in characters])
+    stripped = evaluate(spark, lambda _: text.strip("value"), [f"{c}a{c}b{c}" for c in characters])
     removed = {padded[0] for padded, result in stripped.items() if result == padded[1:-1]}
     # Python also counts the four information separators as space; Unicode does not.
     assert removed == {c for c in characters if c.isspace()} - set("\x1c\x1d\x1e\x1f")
@@ -31,7 +31,7 @@ def test_strip_removes_exactly_unicode_white_space(spark):
 def test_strip_handles_runs_one_sided_padding_and_nothing(spark):
     cases = {"": "", " ": "", f"\t{NO_BREAK} \r": "", f" \ta {NO_BREAK}": "a", None: None}
     cases |= {"é\t": "é", "\té": "é", f"a{NO_BREAK}": "a", f"{NO_BREAK}a": "a", "à": "à"}
-    assert evaluate(spark, text.strip, cases) == cases
+    assert evaluate(spark, lambda _: text.strip("value"), cases) == cases
 
 
 def test_names_split_at_the_first_plain_space(spark):
@@ -43,7 +43,7 @@ def test_names_split_at_the_first_plain_space(spark):
         f"Ann{NO_BREAK}Lee": [f"Ann{NO_BREAK}Lee", None],
         "": ["", None],
     }
-    assert evaluate(spark, lambda name: F.array(*text.split_name(name)), cases) == cases
+    assert evaluate(spark, lambda _: F.array(*text.split_name("value")), cases) == cases
 
 
 def test_empty_list_items_count(spark):

@@ -92,10 +92,8 @@ def test_offers_equal_those_from_scoring_the_whole_catalog(large_spark, odd, k):
     offers = sorted_rows(jobs.product_recommendations(large_spark, odd, k))
     for customer, own in history.items():
         taste = Counter(category[product] for product in own)
-        chance = {
-            name: (taste[name] + PRIOR_PRODUCTS * count / demand.total()) / (len(own) + PRIOR_PRODUCTS)
-            for name, count in demand.items()
-        }
+        taste.update({name: PRIOR_PRODUCTS * n / demand.total() for name, n in demand.items()})
+        chance = {name: weight / taste.total() for name, weight in taste.items()}
         scores = {
             product: chance[category[product]] * buyers[product] / demand[category[product]]
             for product in buyers.keys() - own

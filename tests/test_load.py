@@ -90,7 +90,8 @@ def test_a_stopped_load_resumes_from_its_finished_tables(spark, tmp_path, monkey
     lines = jobs.normalize_feed(session, feed, output)
 
     assert stored_tables(output) == FLAWED_TABLES
-    assert sorted_rows(lines.select("order_id", "last_name", "region_name", "product_category")) == [
+    described = lines.select("order_id", "last_name", "region_name", "product_category")
+    assert sorted_rows(described) == [
         (1, "Lee", "West", "Drinks"),
         (2, "Lee", "West", "Drinks"),
         (3, "van Dam", "West", "Drinks"),
@@ -125,8 +126,9 @@ def test_strict_mode_names_the_country_and_writes_nothing(spark, tmp_path):
     output = tmp_path / "out"
     with pytest.raises(UnresolvedKeyError, match="Limbo"):
         jobs.normalize_feed(spark, write_feed(tmp_path / "feed", lines), str(output), strict=True)
+    folder = write_tables(tmp_path, feed_lines=lines)
     with pytest.raises(UnresolvedKeyError, match="Limbo"):
-        jobs.build_country(spark, write_tables(tmp_path, feed_lines=lines), str(output), strict=True)
+        jobs.build_country(spark, folder, str(output), strict=True)
     assert not output.exists()
 
 

@@ -64,7 +64,8 @@ def test_previous_rows_carry_across_slices(rows):
 
 def test_ties_share_a_rank_and_all_stay_at_the_top(rows):
     ranked = [(key, place, value, rank_of(key, value)) for key, place, value in ROWS]
-    assert sorted_rows(rank_all(rows, ["key"], "value", "rank").select(*rows.columns, "rank")) == ranked
+    everyone = rank_all(rows, ["key"], "value", "rank")
+    assert sorted_rows(everyone.select(*rows.columns, "rank")) == ranked
     leaders = top_per_group(rows, ["key"], "value", 2, "rank")
     assert sorted_rows(leaders) == [row for row in ranked if row[3] <= 2]
 
@@ -150,7 +151,7 @@ def test_frequent_sets_count_outsized_baskets_exactly(spark, huge_baskets):
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     frame = frame_of(spark, contents, "basket bigint, item bigint")
     for size, found in enumerate(frequent_sets(frame, 6, max_size=4, ordinary_size=5), 1):
-        counts = Counter(items for basket in baskets for items in combinations(sorted(basket), size))
+        counts = Counter(part for basket in baskets for part in combinations(sorted(basket), size))
         expected = sorted((items, count) for items, count in counts.items() if count >= 6)
         assert expected
         assert sorted((tuple(sorted(items)), count) for *items, count in rows_of(found)) == expected
@@ -167,7 +168,7 @@ def edit_distance(one, other):
 
 def test_one_edit_pairs_miss_nothing(large_spark):
     alphabet = ["a", "é", "\N{MATHEMATICAL BOLD CAPITAL A}"]
-    words = ["".join(letters) for size in (1, 2, 3, 4) for letters in product(alphabet, repeat=size)]
+    words = ["".join(word) for size in (1, 2, 3, 4) for word in product(alphabet, repeat=size)]
     long = "".join(random.Random(4).choices(alphabet, k=150))
     words += [long, long[1:], long + "z", long[:75] + "z" + long[76:], long[:74] + "z" + long[74:]]
     texts = [(1, word) for word in words] + [(2, "a"), (2, "ééé")]

@@ -29,7 +29,7 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     with pytest.raises(ConstraintError, match="region_name has 1 not_null"):
         replace([(1, None)])
     with pytest.raises(ConstraintError, match="needs region_id bigint"):
-        replace([("1", "North")], schema.Table("", {"region_id": "string", "region_name": "string"}))
+        replace([("1", "North")], schema.Table("", dict.fromkeys(schema.REGION.columns, "string")))
     assert stored_rows(output, "dim_region") == [(2, "")]
 
 

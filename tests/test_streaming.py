@@ -68,7 +68,8 @@ def hourly_arrivals(folder):
     messages = set(ODD_TABLES["order_inbox"])
     for (day, hour), found in grouped(((m[1].date(), m[1].hour), m) for m in messages):
         late = [(day - m[5]).days for m in found if m[5] is not None and m[5] < day]
-        yield day, hour, len(found), sum(None in m for m in found), len(late), max(late, default=None)
+        incomplete = sum(None in m for m in found)
+        yield day, hour, len(found), incomplete, len(late), max(late, default=None)
 
 
 def longest_gaps(folder):
