@@ -15,10 +15,14 @@ from tallyhouse.workspace import output_folder
 
 
 def run_sql(
-    spark: SparkSession, folder: str, text: str, parameters: dict[str, Any] | None = None
+    spark: SparkSession,
+    folder: str,
+    text: str,
+    parameters: dict[str, Any] | None = None,
+    camel_case: bool = False,
 ) -> DataFrame:
     """Run one read-only query, with parameters bound to its :name markers."""
-    return SqlConsole(spark, folder).query(text, parameters)
+    return SqlConsole(spark, folder, camel_case).query(text, parameters)
 
 
 def yearly_category_sales(spark: SparkSession, folder: str, min_quantity: int = 1) -> DataFrame:

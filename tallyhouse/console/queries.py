@@ -25,6 +25,9 @@ _SESSION_LIMITS = {
 # The plan nodes by which a query can run outside code: TRANSFORM ... USING, and reflect().
 _CODE_RUNNERS = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
 
+# The camel-case names that do not follow from the stored ones.
+_IRREGULAR_NAMES = {"dim_category": "ProductCategory", "region_name": "Region"}
+
 
 class QueryRefused(ValueError):
     """The text is not one valid read-only query over the stored tables."""
@@ -34,9 +37,11 @@ class SqlConsole:
     """SQL over the sales tables in ``folder``, under their own names.
 
     The console has a session to itself, so it neither sees nor replaces the caller's views.
+    ``camel_case`` adds a second set of views, such as ``Customer(CustomerID, FirstName, ...)``,
+    for SQL that was written in that style.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, camel_case: bool = False):
         self.session = spark.newSession()
         for key, value in spark.conf.getAll.items() - self.session.conf.getAll.items():
             self.session.conf.set(key, value)
@@ -46,7 +51,10 @@ class SqlConsole:
             table for table in SALES_TABLES if files.exists(spark, table_path(folder, table.name))
         ]
         for table in self.tables:
-            read_table(self.session, folder, table).createTempView(table.name)
+            rows = read_table(self.session, folder, table)
+            rows.createTempView(table.name)
+            if camel_case:
+                rows.toDF(*map(_camel_case, rows.columns)).createTempView(_camel_case(table.name))
 
     def query(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """The query's rows, not yet computed, with ``parameters`` bound to its ``:name`` markers.
@@ -69,6 +77,12 @@ def first_line(error: Exception) -> str:
     return str(error).strip().partition("\n")[0]
 
 
+def _camel_case(name: str) -> str:
+    words = name.removeprefix("dim_").split("_")
+    regular = "".join("ID" if word == "id" else word.title() for word in words)
+    return _IRREGULAR_NAMES.get(name, regular)
+
+
 def _inspect(node: dict[str, Any]) -> None:
     """Refuse a node of a resolved plan that reaches beyond the console's own views."""
     if node.get("class", "").rpartition(".")[2] in _CODE_RUNNERS:

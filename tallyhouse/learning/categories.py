@@ -1,11 +1,14 @@
-"""Categories for products from the words of their names, by cross-fitted naive Bayes.
+"""Categories for products from the words of their names.
+
+Each word has one vote, which it divides among the categories in which it has been seen. A word
+that occurs everywhere cancels itself out, and one that marks a category decides.
 
 Names are dealt into folds, and each is classified with the counts of the other folds only. A
 product's own label thus never shapes its suggestion, and a disagreement hints at misfiling. The
-model is a table of word counts that is joined, so the vocabulary can grow with the catalog.
+model is a table that is joined, so the vocabulary can grow with the catalog.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
@@ -15,8 +18,8 @@ from tallyhouse.sources.tables import SalesTables
 from tallyhouse.workspace import checkpoint, stage
 
 FOLDS = 10
-# Each word counts as seen this often in every category, so rare words are weak evidence.
-SMOOTHING = 0.5
+# A word withholds as much of its vote as this many sightings, so a rare word is weak evidence.
+DOUBT = 1
 
 _WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
@@ -36,15 +39,19 @@ def suggest_categories(tables: SalesTables) -> DataFrame:
         )
     )
     words = products.withColumn("word", F.explode("words"))
-    sizes = stage(_count_outside_folds(products, "size"))
-    evidence = _count_outside_folds(words, "uses", "word").join(sizes, ["fold", "category"])
-
+    sightings = F.sum("uses").over(Window.partitionBy("fold", "word"))
+    # Decimal votes add up the same in any order, so that ties fall the same way in every run.
+    vote = (F.col("uses") / (sightings + DOUBT)).cast("decimal(8,7)")
+    votes = stage(_count_outside_folds(words, "uses", "word").withColumn("vote", vote))
     scores = (
         words.select("product_id", "fold", "word")
-        .join(evidence, ["fold", "word"])
+        .join(votes, ["fold", "word"])
         .groupBy("product_id", F.col("category").alias("by_words"))
-        .agg(F.sum(F.log1p(F.col("uses") / SMOOTHING).cast("decimal(18,9)")).alias("score"))
+        .agg(F.sum("vote").alias("score"))
     )
+
+    # A name without any known word gets the largest category.
+    sizes = _count_outside_folds(products, "size")
     by_words = last_per_key(scores, ["product_id"], ["score", "by_words"])
     by_size = last_per_key(sizes.withColumnRenamed("category", "by_size"), ["fold"], ["size"])
     any_category = known.select(F.min("category")).scalar()

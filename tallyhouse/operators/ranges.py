@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RUN_LENGTH = 10_000
+RUN_LENGTH = 250_000
 
 
 def explode_range(
@@ -11,10 +11,12 @@ def explode_range(
 ) -> DataFrame:
     """Repeat each row for every number ``name`` from ``first`` to ``last``; never if reversed.
 
-    A range is cut into runs that are spread over the tasks before they are expanded, so neither
+    A range is cut into runs that are dealt out to the tasks before they are expanded, so neither
     one array nor one task has to hold a long range.
     """
     starts = F.sequence(first.cast("long"), last.cast("long"), F.lit(run_length))
-    runs = rows.where(first <= last).withColumn("_start", F.explode(starts)).hint("rebalance")
-    end = F.least(F.col("_start") + (run_length - 1), last)
-    return runs.withColumn(name, F.explode(F.sequence("_start", end))).drop("_start")
+    runs = rows.where(first <= last).withColumn("_start", F.explode(starts))
+    # The number is stated because Spark would merge partitions that look small before expanding.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.sequence("_start", F.least(F.col("_start") + (run_length - 1), last))
+    return runs.repartition(tasks).withColumn(name, F.explode(numbers)).drop("_start")

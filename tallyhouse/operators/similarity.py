@@ -1,38 +1,74 @@
-"""Finding texts that are one edit apart without comparing all pairs."""
+"""Finding texts that are one edit apart without comparing all pairs.
+
+A text's *signature* is the XOR of the hashes of its characters at their positions. Two texts differ
+by a replacement when they have the same signature with one position left blank, and by an insertion
+when one has the signature of the other with a character removed. A join on signatures therefore
+yields only true pairs, however large a group is, and the work is linear in a text's length.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.workspace import stage
+
 
 def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str, row_id: str) -> DataFrame:
     """Within each group, the pairs of texts that differ by one inserted or replaced code point.
 
     ``rows`` holds each non-empty text of a group once, under a unique ``row_id``, and is read
     several times. The result has the keys, ``<text>_a`` and the greater ``<text>_b``.
-
-    Each text is written once for every place at which a wildcard can replace a character or
-    stand between two. Two texts share such a pattern exactly when they are one edit apart, so
-    the join yields only true pairs however large a group is. Patterns travel as hashes, and a
-    last comparison of the texts rules out collisions.
     """
+    signatures = stage(_signatures(rows, keys, text, row_id))
 
-    def patterns(replaced: int, side: str) -> DataFrame:
-        cuts = F.explode(F.sequence(F.lit(0), F.length(text) - replaced)).alias("_cut")
-        cut = F.col("_cut")
-        pattern = F.xxhash64(*keys, F.left(text, cut), F.substr(text, cut + replaced + 1))
-        return rows.select("*", cuts).select(pattern.alias("_pattern"), F.col(row_id).alias(side))
-
-    others = patterns(1, "_b").unionByName(patterns(0, "_b"))
-    matches = patterns(1, "_a").join(others, "_pattern").where(F.col("_a") != F.col("_b"))
-    ids = matches.select(*_in_order("_a", "_b", "")).distinct()
-    paired = ids.join(rows.withColumnsRenamed({row_id: "_a", text: "_text_a"}), "_a").join(
-        rows.withColumnsRenamed({row_id: "_b", text: "_text_b"}), ["_b", *keys]
+    def matching(left: str, right: str) -> DataFrame:
+        one = signatures.select(left, row_id).toDF("signature", "_a")
+        other = signatures.select(right, row_id, "at").toDF("signature", "_b", "at")
+        return one.join(other, "signature")
+
+    replaced = matching("blanked", "blanked").where(F.col("_a") < F.col("_b"))
+    # Removing any one of several equal neighbours gives the same text, hence the same pair.
+    inserted = matching("whole", "shortened").groupBy("_a", "_b").agg(F.min("at").alias("at"))
+    paired = (
+        inserted.unionByName(replaced.drop("signature"))
+        .join(rows.withColumnsRenamed({row_id: "_a", text: "_text_a"}), "_a")
+        .join(rows.withColumnsRenamed({row_id: "_b", text: "_text_b"}), ["_b", *keys])
+    )
+    # Cutting the edit out of the texts themselves rules out hash collisions.
+    equally_long = (F.length("_text_a") == F.length("_text_b")).cast("int")
+    rest_a = F.overlay("_text_a", F.lit(""), F.col("at") + 1, equally_long)
+    rest_b = F.overlay("_text_b", F.lit(""), F.col("at") + 1, 1)
+    return paired.where(rest_a == rest_b).select(
+        *keys,
+        F.least("_text_a", "_text_b").alias(f"{text}_a"),
+        F.greatest("_text_a", "_text_b").alias(f"{text}_b"),
     )
-    confirmed = paired.where(F.levenshtein("_text_a", "_text_b", 1) == 1)
-    return confirmed.select(*keys, *_in_order("_text_a", "_text_b", text))
 
 
-def _in_order(one: str, other: str, stem: str) -> tuple[Column, Column]:
-    return F.least(one, other).alias(f"{stem}_a"), F.greatest(one, other).alias(f"{stem}_b")
+def _signatures(rows: DataFrame, keys: Sequence[str], text: str, row_id: str) -> DataFrame:
+    """Per character, its text's signature with it ``blanked`` and with it removed (``shortened``).
+
+    The row of the first character also has the signature of the ``whole`` text.
+    """
+    texts = rows.repartition(row_id).withColumn("group", F.xxhash64(*keys))
+    characters = texts.select(row_id, "group", F.posexplode(F.split(text, "")).alias("at", "char"))
+    in_order = Window.partitionBy(row_id).orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_over = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    in_place, moved_left = F.xxhash64("char", "at"), F.xxhash64("char", F.col("at") - 1)
+    whole = F.bit_xor(in_place).over(all_over)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_left).over(all_over).bitwiseXOR(F.bit_xor(moved_left).over(so_far))
+
+    def in_group(signature: Column) -> Column:
+        return F.xxhash64("group", signature)
+
+    return characters.select(
+        row_id,
+        "at",
+        in_group(whole.bitwiseXOR(in_place)).alias("blanked"),
+        in_group(before.bitwiseXOR(after)).alias("shortened"),
+        F.when(F.col("at") == 0, in_group(whole)).alias("whole"),
+    )

@@ -21,7 +21,7 @@ class KeyedTable:
     whole table (``snapshot-<n>``), which bounds what a reader has to merge. Folders before the
     second-latest snapshot are never read again and can be left to a retention rule.
 
-    A version counts once Spark has marked its folder complete, and is built from earlier
+    A version counts once its folder is marked as complete, and is built from earlier
     versions only. Writing it again after a stop therefore changes nothing twice.
     """
 
@@ -74,6 +74,7 @@ class KeyedTable:
         else:
             kind, content = _CHANGES, changes
         content.write.parquet(self._folder(version, kind), mode="overwrite")
+        files.touch(self.spark, self._marker(version, kind))
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = base.join(changes, list(self.keys), "left_anti")
@@ -87,7 +88,7 @@ class KeyedTable:
         live = []
         for version, kind in sorted(stored, reverse=True):
             wanted = before is None or version < before
-            if wanted and files.exists(self.spark, f"{self._folder(version, kind)}/_SUCCESS"):
+            if wanted and files.exists(self.spark, self._marker(version, kind)):
                 live.append((version, kind))
                 if kind == _SNAPSHOT:
                     break
@@ -95,3 +96,6 @@ class KeyedTable:
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{kind}-{version}"
+
+    def _marker(self, version: int, kind: str) -> str:
+        return f"{self._folder(version, kind)}/_COMPLETE"

@@ -73,6 +73,16 @@ def test_everything_else_is_refused_without_effect(console, folder, text):
     assert sorted_rows(console.query("SELECT * FROM dim_region")) == REGIONS
 
 
+def test_camel_case_names_are_there_only_on_request(spark, console, folder):
+    text = """
+        SELECT RegionID, Region FROM Region
+        UNION ALL SELECT ProductCategoryID, ProductCategoryDescription FROM ProductCategory
+        UNION ALL SELECT OrderID, FirstName FROM OrderDetail JOIN Customer USING (CustomerID)"""
+    assert sorted_rows(jobs.run_sql(spark, folder, text, camel_case=True)) == REGIONS
+    with pytest.raises(QueryRefused):
+        console.query(text)
+
+
 def test_parameters_and_literals_are_only_data(console):
     text = "SELECT region_id FROM dim_region WHERE region_name = :name"
     assert rows_of(console.query(text, {"name": "it's; DROP"})) == [(2,)]

@@ -175,3 +175,11 @@ def test_one_edit_pairs_miss_nothing(large_spark):
     frame = frame_of(large_spark, numbered(texts), "id bigint, key bigint, word string")
     expected = [(1, a, b) for a, b in combinations(sorted(words), 2) if edit_distance(a, b) == 1]
     assert sorted_rows(one_edit_pairs(frame, ["key"], "word", "id")) == expected
+
+
+def test_one_edit_pairs_reach_the_end_of_very_long_texts(spark):
+    long = "abé" * 50_000
+    texts = [long + "xy", long + "x", long + "yx"]
+    frame = frame_of(spark, numbered((1, text) for text in texts), "id long, key long, word string")
+    pairs = sorted_rows(one_edit_pairs(frame, ["key"], "word", "id"))
+    assert [(a[len(long) :], b[len(long) :]) for _, a, b in pairs] == [("x", "xy"), ("x", "yx")]

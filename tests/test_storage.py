@@ -43,7 +43,7 @@ def test_a_keyed_table_applies_each_version_once(spark, tmp_path):
     commit(0, (1, 10), (2, 20), (9, None))
     commit(1, (2, None), (3, 30))
     commit(2, (3, 31), (7, 70))
-    (tmp_path / "changes-2" / "_SUCCESS").unlink()
+    (tmp_path / "changes-2" / "_COMPLETE").unlink()
     assert sorted_rows(table.read()) == [(1, 10), (3, 30)]
 
     commit(2, (3, 32))
