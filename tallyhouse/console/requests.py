@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.console.assistant import unwrap_sql
@@ -78,9 +79,16 @@ def _storable(rows: DataFrame) -> DataFrame:
             name += "_"
         names.append(name)
     numbered = rows.toDF(*(f"c{index}" for index in range(len(names))))
-    as_text = {
-        column: F.col(column).cast("string")
-        for column, kind in numbered.dtypes
-        if "void" in kind or "interval" in kind
-    }
-    return numbered.withColumns(as_text).toDF(*names)
+    unfit = [column.name for column in numbered.schema if not _fits_parquet(column.dataType)]
+    return numbered.withColumns({name: F.col(name).cast("string") for name in unfit}).toDF(*names)
+
+
+def _fits_parquet(kind: T.DataType) -> bool:
+    if isinstance(kind, T.ArrayType):
+        return _fits_parquet(kind.elementType)
+    if isinstance(kind, T.MapType):
+        return _fits_parquet(kind.keyType) and _fits_parquet(kind.valueType)
+    if isinstance(kind, T.StructType):
+        distinct_names = 0 < len(kind) == len({name.lower() for name in kind.names})
+        return distinct_names and all(_fits_parquet(field.dataType) for field in kind)
+    return not isinstance(kind, T.NullType | T.CalendarIntervalType)

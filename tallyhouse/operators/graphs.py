@@ -17,7 +17,7 @@ from tallyhouse.workspace import checkpoint, stage
 BATCHES_IN_MEMORY = 200
 # A node with more outgoing edges than this has them divided among several tasks.
 EDGES_PER_SHARD = 100_000
-_STEPS_PER_CHECKPOINT = 3
+_STEPS_PER_CHECKPOINT = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -107,12 +107,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     pool = next(free for free in count(-(2**63)) if nodes.where(F.col("node") == free).isEmpty())
     routes = stage(_routes(nodes, edges, damping, pool))
-    scores = routes.where(F.col("target") == pool).limit(1)
-    scores = scores.select(F.col("target").alias("node"), "shards", F.lit(1.0).alias("score"))
+    to_pool = routes.where(F.col("target") == pool).select("target", "shards", F.lit(1.0))
+    scores = to_pool.distinct().toDF("node", "shards", "score")
 
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     inflow = F.sum(F.col("score") * F.col("fraction")).alias("score")
-    placed = routes.repartition("node", "shard").sortWithinPartitions("node", "shard").persist()
+    placed = routes.repartition(routes.rdd.getNumPartitions(), "node", "shard")
+    placed = placed.sortWithinPartitions("node", "shard").persist()
     try:
         # All score starts in the pool, so step 0 gives the even start.
         for step in range(iterations + 1):

@@ -1,14 +1,21 @@
-"""Primary keys, foreign keys and not-null rules, none of which Parquet enforces."""
+"""Primary keys, foreign keys and not-null rules, none of which Parquet enforces.
 
-from pyspark.sql import Column, DataFrame
+The keys of all tables are stacked and counted together, so the number of shuffles does not grow
+with the number of rules.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import frame_of, union_all
 from tallyhouse.schema import ORDER_DETAIL, ORDER_INBOX, SALES_TABLES, Table
 from tallyhouse.sources.tables import SalesTables
 
 # Order lines that wait in the inbox are held to the rules of the table that they are to join.
 _INBOX_RULES = Table(ORDER_INBOX.name, ORDER_DETAIL.types, ORDER_DETAIL.parents)
+_RULE = ("table_name", "rule", "column_name")
 
 
 class ConstraintError(ValueError):
@@ -17,16 +24,10 @@ class ConstraintError(ValueError):
 
 def count_violations(tables: SalesTables, inbox: DataFrame | None = None) -> DataFrame:
     """One row per rule of the six tables, and of the inbox if given, with its ``violations``."""
-    subjects = [(tables[table], table) for table in SALES_TABLES]
+    subjects = {table: tables[table] for table in SALES_TABLES}
     if inbox is not None:
-        subjects.append((inbox, _INBOX_RULES))
-    own = [_own_violations(rows, table) for rows, table in subjects]
-    foreign = [
-        _orphans(rows, table, tables[parent], parent.key)
-        for rows, table in subjects
-        for parent in table.parents
-    ]
-    return union_all(own + foreign)
+        subjects[_INBOX_RULES] = inbox
+    return _count_violations(subjects)
 
 
 def require_consistent(tables: SalesTables) -> None:
@@ -38,34 +39,57 @@ def require_storable(rows: DataFrame, table: Table) -> None:
     """Raise :class:`ConstraintError` for wrong columns or types, nulls or repeated keys."""
     if sorted(rows.dtypes) != sorted(table.types.items()):
         raise ConstraintError(f"{table.name} needs {table.ddl}, not {rows.schema.simpleString()}")
-    _require_none(_own_violations(rows, table))
+    _require_none(_count_violations({table: rows}))
 
 
-def _own_violations(rows: DataFrame, table: Table) -> DataFrame:
-    # Two aggregates, so that only the key column is shuffled to find repeats.
-    repeats = F.count(table.key) - F.count_distinct(table.key)
-    nulls = (
-        _finding(table, "not_null", column, F.count("*") - F.count(column))
-        for column in table.columns
-    )
-    return _tally(rows, _finding(table, "primary_key", table.key, repeats)).unionByName(
-        _tally(rows, *nulls)
+def _count_violations(subjects: Mapping[Table, DataFrame]) -> DataFrame:
+    """Check each table's own rules, and the foreign keys whose parent is among ``subjects``."""
+    links = [(table, to) for table in subjects for to in table.parents if to in subjects]
+    rules = [
+        *((table.name, "primary_key", table.key, 0) for table in subjects),
+        *((table.name, "not_null", column, 0) for table in subjects for column in table.columns),
+        *((table.name, "foreign_key", parent.key, 0) for table, parent in links),
+    ]
+    findings = [_nulls(rows, table) for table, rows in subjects.items()]
+    findings.append(_repeats(subjects))
+    if links:
+        findings.append(_orphans(subjects, links))
+    ddl = "table_name string, rule string, column_name string, violations bigint"
+    counts = union_all([frame_of(findings[0].sparkSession, rules, ddl), *findings])
+    return counts.groupBy(*_RULE).agg(F.sum("violations").alias("violations"))
+
+
+def _nulls(rows: DataFrame, table: Table) -> DataFrame:
+    # Parquet knows which row groups have no nulls, so the filter spares reading most of a table.
+    incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in table.columns))
+    flags = ", ".join(f"'{column}', bigint({column} IS NULL)" for column in table.columns)
+    return incomplete.selectExpr(
+        f"'{table.name}' AS table_name",
+        "'not_null' AS rule",
+        f"explode(map({flags})) AS (column_name, violations)",
     )
 
 
-def _orphans(rows: DataFrame, table: Table, parent: DataFrame, key: str) -> DataFrame:
-    uses = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    finding = _finding(table, "foreign_key", key, F.coalesce(F.sum("count"), F.lit(0)))
-    return _tally(uses.join(parent, key, "left_anti"), finding)
+def _repeats(subjects: Mapping[Table, DataFrame]) -> DataFrame:
+    keys = union_all(_values(rows, table, table.key) for table, rows in subjects.items())
+    uses = keys.groupBy(*keys.columns).agg((F.count("*") - 1).alias("violations"))
+    repeats = uses.where(F.col("violations") > 0)
+    return repeats.withColumn("rule", F.lit("primary_key")).drop("value")
 
 
-def _finding(table: Table, rule: str, column: str, violations: Column) -> Column:
-    return F.struct(F.lit(table.name), F.lit(rule), F.lit(column), violations)
+def _orphans(subjects: Mapping[Table, DataFrame], links: list[tuple[Table, Table]]) -> DataFrame:
+    keys = union_all(_values(subjects[table], table, parent.key) for table, parent in links)
+    parents = dict.fromkeys(parent for _, parent in links)
+    known = union_all(_values(subjects[parent], parent, parent.key) for parent in parents)
+    uses = keys.groupBy(*keys.columns).agg(F.count("*").alias("violations"))
+    orphans = uses.join(known, ["column_name", "value"], "left_anti")
+    return orphans.withColumn("rule", F.lit("foreign_key")).drop("value")
 
 
-def _tally(rows: DataFrame, *findings: Column) -> DataFrame:
-    counted = rows.select(F.array(*findings).alias("findings")).select(F.inline("findings"))
-    return counted.toDF("table_name", "rule", "column_name", "violations")
+def _values(rows: DataFrame, table: Table, column: str) -> DataFrame:
+    return rows.where(f"{column} IS NOT NULL").selectExpr(
+        f"'{table.name}' AS table_name", f"'{column}' AS column_name", f"{column} AS value"
+    )
 
 
 def _require_none(violations: DataFrame) -> None:
@@ -74,6 +98,6 @@ def _require_none(violations: DataFrame) -> None:
         raise ConstraintError(
             "; ".join(
                 f"{table}.{column} has {count} {rule} violations"
-                for table, rule, column, count in broken_rules
+                for table, rule, column, count in sorted(broken_rules)
             )
         )

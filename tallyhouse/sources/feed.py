@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.frames import spread, with_computed
-from tallyhouse.operators.ordering import row_in_partition
+from tallyhouse.operators.ordering import row_in_partition, running_sums
 from tallyhouse.schema import FEED_LINES
 from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import stage
@@ -97,23 +97,24 @@ def read_feed_files(spark: SparkSession, folder: str, id_pattern: str | None = N
 
 
 def _block_offsets(lines: DataFrame, id_pattern: str | None) -> DataFrame:
-    """Per block, its file's id and what to add to a ``_row`` to place it in file and feed.
-
-    The windows see one row per block, no more than the list of blocks that Spark plans with.
-    """
+    """Per block, its file's id and what to add to a ``_row`` to place it in file and feed."""
     if id_pattern is None:
-        file_id = F.dense_rank().over(Window.orderBy("_path")).cast("long")
+        file_id, order = F.col("running_opens_file"), _BLOCK
     else:
         missing = F.raise_error(F.concat(F.lit("no file id in "), "_path"))
         file_id = F.coalesce(F.regexp_extract("_path", id_pattern, 1).try_cast("long"), missing)
-    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max("_row").alias("last"))
+        order = [file_id, *_BLOCK]
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.count("*").alias("size"),
+        F.max("_row").alias("last"),
+        (F.col("_block_start") == 0).cast("long").alias("opens_file"),
+    )
     end_in_file = F.sum("size").over(Window.partitionBy("_path").orderBy("_block_start"))
-    end_in_feed = F.sum("size").over(Window.orderBy("file_id", *_BLOCK))
-    return blocks.withColumn("file_id", file_id).select(
+    return running_sums(blocks, [], order, ["size", "opens_file"]).select(
         *_BLOCK,
-        "file_id",
+        file_id.alias("file_id"),
         (end_in_file - F.col("last")).alias("_file_offset"),
-        (end_in_feed - F.col("last")).alias("_feed_offset"),
+        (F.col("running_size") - F.col("last")).alias("_feed_offset"),
     )
 
 
@@ -125,7 +126,10 @@ def feed_fingerprint(spark: SparkSession, folder: str, id_pattern: str | None =
 
 
 def write_feed_files(lines: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with one text file per partition: a header, then each ``line_text``."""
+    """Write one text file per partition: a header, then each ``line_text``.
+
+    ``folder`` must be new, since an existing one may hold an original feed.
+    """
     header = F.when(row_in_partition() == 0, FIELD_SEPARATOR.join(FIELDS))
     text = lines.select(F.concat_ws("\n", header, "line_text"))
-    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+    text.write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")

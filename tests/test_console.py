@@ -126,7 +126,7 @@ def test_a_question_reaches_the_model_with_the_layout_but_no_rows(console):
 
 def test_each_request_gets_its_result_or_its_message(spark, tmp_path):
     texts = [
-        "SELECT region_id, region_id, NULL, INTERVAL 1 DAY FROM dim_region",
+        "SELECT region_id, region_id, NULL, array((region_id, region_id)) FROM dim_region",
         "SELECT 1 / (region_id - 1) FROM dim_region",
         "CREATE TEMPORARY VIEW spare AS SELECT 1",
         "SELECT * FROM spare",

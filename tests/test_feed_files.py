@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.functions.text import WHITE_SPACE
 from tallyhouse.operators.frames import frame_of
@@ -59,10 +60,12 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
     assert feed_fingerprint(spark, str(tmp_path)) != before
 
 
-def test_every_written_file_starts_with_one_header(spark, tmp_path):
+def test_files_get_one_header_each_and_are_never_written_over(spark, tmp_path):
     texts = [feed_line(name=f'#"{number}\\') for number in range(9)]
     lines = frame_of(spark, [(text,) for text in texts], "line_text string")
     write_feed_files(lines.repartition(3), str(tmp_path / "feed"))
     written = [path.read_text().splitlines() for path in (tmp_path / "feed").glob("part-*")]
     assert [file[0] for file in written] == ["\t".join(FIELDS)] * 3
     assert sorted(text for file in written for text in file[1:]) == texts
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_feed_files(lines, str(tmp_path / "feed"))
