@@ -13,7 +13,6 @@ from tallyhouse import sales
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.graphs import page_rank
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.ordering import with_previous
 from tallyhouse.workspace import stage
 
 
@@ -65,9 +64,7 @@ def frequent_product_sets(
 
 def next_purchase_rank(orders: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank in the graph of steps from one purchase to the customer's next."""
-    bought = sales.purchases(orders).drop("quantity_ordered")
-    in_time = ["order_date", "order_id"]
-    steps = with_previous(bought, ["customer_id"], in_time, "product_id", "source")
+    steps = sales.customer_histories(sales.purchases(orders)).with_previous("product_id", "source")
     counts = stage(steps.groupBy("source", "product_id").count().toDF("source", "target", "weight"))
     products = counts.select(F.col("target").alias("node")).distinct()
     edges = counts.where(F.col("source") != F.col("target"))

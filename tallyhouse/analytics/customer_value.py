@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import sales
 from tallyhouse.functions.dates import days_between
-from tallyhouse.functions.money import to_cents
+from tallyhouse.functions.money import amount, to_cents
 from tallyhouse.functions.text import full_name
-from tallyhouse.operators.frames import spread
-from tallyhouse.operators.ordering import running_sums
+from tallyhouse.operators.ordering import Slices
 from tallyhouse.operators.ranking import rank_all, value_positions
 from tallyhouse.reports.periods import label_quarters
 from tallyhouse.sources.tables import SalesTables
@@ -22,13 +21,18 @@ SCORE_LEVELS = 5
 
 def customer_statements(tables: SalesTables) -> DataFrame:
     """Every order line with its customer's running balance, by date and id, and final total."""
-    orders = spread(tables.orders, "order_id")
-    lines = sales.priced(orders, tables.products).join(tables.customers, "customer_id")
-    shown = ["order_id", "customer_id", "name", "order_date", "product_name"]
-    entries = lines.withColumn("name", full_name()).select(*shown, "amount")
-    return running_sums(entries, ["customer_id"], ["order_date", "order_id"], ["amount"]).select(
-        *shown,
-        to_cents("amount").alias("total"),
+    lines = (
+        sales.customer_histories(tables.orders)
+        .join(tables.products, "product_id")
+        .running_sums(amount=amount())
+    )
+    return lines.join(tables.customers, "customer_id").select(
+        "order_id",
+        "customer_id",
+        full_name().alias("name"),
+        "order_date",
+        "product_name",
+        to_cents(amount()).alias("total"),
         to_cents("running_amount").alias("running_total"),
         to_cents("overall_amount").alias("customer_total"),
     )
@@ -39,7 +43,8 @@ def sales_concentration(tables: SalesTables) -> DataFrame:
     totals = checkpoint(sales.customer_amounts(tables).withColumn("amount", F.round("amount", 2)))
     tiers = totals.groupBy("amount").agg(F.count("*").alias("tied"), F.sum("amount").alias("sales"))
     share = F.try_divide(F.col("running_sales").cast("double"), F.col("overall_sales"))
-    standings = running_sums(tiers, [], [F.desc("amount")], ["tied", "sales"]).select(
+    best_first = Slices.of_result(tiers, [], [F.desc("amount")])
+    standings = best_first.running_sums(tied=F.col("tied"), sales=F.col("sales")).select(
         "amount",
         (F.col("running_tied") - F.col("tied") + 1).alias("total_rank"),
         share.alias("cumulative_share"),

@@ -7,7 +7,7 @@ from tallyhouse import sales
 from tallyhouse.functions.money import to_cents, to_whole
 from tallyhouse.functions.text import full_name, name_key
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import number_rows, with_previous
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schema import ORDER_DETAIL
 from tallyhouse.sources.tables import open_tables
 
@@ -60,9 +60,7 @@ def largest_lines(spark: SparkSession, folder: str) -> DataFrame:
 def previous_line_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Give each order line the date of its customer's line before, by date and id."""
     lines = open_tables(spark, folder).orders.select("order_id", "customer_id", "order_date")
-    return with_previous(
-        lines, ["customer_id"], ["order_date", "order_id"], "order_date", "previous_order_date"
-    )
+    return sales.customer_histories(lines).with_previous("order_date", "previous_order_date")
 
 
 def repeat_visits(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,23 +1,28 @@
 """Row numbers, running sums and previous rows for groups of any size.
 
-A SQL window sends each group to a single task. These operators instead cut the sorted rows into
-*slices* of about equal size, wherever the groups begin and end. Each slice is worked on by
-itself, and a summary of one row per slice carries the results across the cuts.
+A SQL window sends each group to a single task. These operators instead cut a large group into
+*slices* of consecutive rows. Each slice is worked on by itself, and a summary of one row per slice
+carries the results across the cuts. Group keys and the order's columns must not be null.
 
-Spark draws the cuts from a sample, so the sliced rows are checkpointed: the summary and the
-final pass must see the same cuts, also after an executor is lost. Group keys must not be null.
+Where the cuts fall affects no result, but the summary and the final pass must see the same ones,
+also after an executor is lost. The cuts, or the rows as they were cut, are therefore stored.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.workspace import checkpoint
+from tallyhouse.operators.frames import with_computed
+from tallyhouse.workspace import checkpoint, shuffle_partitions
 
 _SLICE = "_slice"
 _ROW_BITS = 33
+_SLICES_PER_TASK = 4
+_PROBES_PER_SLICE = 25
 
 
 def row_in_partition() -> Column:
@@ -30,7 +35,8 @@ def number_rows(
 ) -> DataFrame:
     """Put first a column ``name`` that counts the rows in ``order`` from ``start``, without gaps.
 
-    ``order`` must tell all rows apart for the numbers to be repeatable.
+    ``order`` must tell all rows apart for the numbers to be repeatable. Only one count for each
+    partition is collected.
     """
     placed = checkpoint(
         rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), name: row_in_partition()})
@@ -43,63 +49,101 @@ def number_rows(
     return placed.select(number.alias(name), *rows.columns)
 
 
-def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
-) -> DataFrame:
-    """Add two sums within the group for each of ``columns``, which must hold no nulls.
+@dataclass(frozen=True)
+class Slices:
+    """Rows in groups by ``keys``, each group in ``order``, with large groups cut into slices.
 
-    ``running_<column>`` is the sum up to and including the row, by ``order``, and
-    ``overall_<column>`` the sum over the whole group.
+    A row's slice number rises with the order. It may be null in a group that is not cut.
     """
-    sliced = _slice(rows, keys, order)
-    group = Window.partitionBy(*keys)
-    earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    part = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    carried, sums = {}, {}
-    for column in columns:
-        before, overall, total = f"_before_{column}", f"_overall_{column}", F.sum(column)
-        carried[before] = total.over(earlier_slices)
-        carried[overall] = total.over(group)
-        sums[f"running_{column}"] = total.over(so_far) + F.coalesce(before, F.lit(0))
-        sums[f"overall_{column}"] = F.coalesce(overall, total.over(whole_part))
-
-    parts = sliced.groupBy(_SLICE, *keys).agg(*(F.sum(name).alias(name) for name in columns))
-    return _with_carried(sliced, parts, keys, carried).withColumns(sums).drop(_SLICE, *carried)
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
-) -> DataFrame:
-    """Add as ``name`` the non-null ``column`` of the group's row before, by ascending ``order``.
-
-    The first row of a group gets null.
-    """
-    sliced = _slice(rows, keys, order)
-    parts = sliced.groupBy(_SLICE, *keys).agg(F.max_by(column, F.struct(*order)).alias(column))
-    carried = {name: F.lag(column).over(Window.partitionBy(*keys).orderBy(_SLICE))}
-    within_slice = F.lag(column).over(Window.partitionBy(_SLICE, *keys).orderBy(*order))
-    previous = F.coalesce(within_slice, name).alias(name)
-    return _with_carried(sliced, parts, keys, carried).select(*rows.columns, previous)
-
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    ranges = rows.repartitionByRange(*keys, *order)
-    return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _with_carried(
-    sliced: DataFrame, parts: DataFrame, keys: Sequence[str], carried: dict[str, Column]
-) -> DataFrame:
-    """Attach values computed over ``parts``, the groups' summaries per slice, to the cut groups.
-
-    A cut divides at most one group, so no more than two rows per slice are broadcast.
-    """
-    is_cut = F.count("*").over(Window.partitionBy(*keys)) > 1
-    cut_groups = parts.withColumns({**carried, "_is_cut": is_cut}).where("_is_cut")
-    # Few rows make a single slice. Spark then drops the summary and its join from the plan.
-    has_cuts = F.lit(sliced.rdd.getNumPartitions() > 1)
-    summary = cut_groups.where(has_cuts).select(_SLICE, *keys, *carried)
-    return sliced.join(F.broadcast(summary), [_SLICE, *keys], "left")
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+
+    @classmethod
+    def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
+        """Slice rows that are costly to compute: sort them into ranges and checkpoint those."""
+        ranges = rows.repartitionByRange(*keys, *order)
+        sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        if sliced.rdd.getNumPartitions() <= 1:
+            sliced = sliced.withColumn(_SLICE, F.lit(None).cast("int"))
+        return cls(sliced, keys, order)
+
+    @classmethod
+    def of_table(cls, rows: DataFrame, keys: list[str], order: Sequence[str]) -> Self:
+        """Slice a stored table by ascending columns, without shuffling or copying it.
+
+        As in Spark's own sort, a random probe of fixed size tells where to cut, and then every row
+        is placed between the cuts. There are a few cuts per task, so they can be broadcast.
+        """
+        slice_count = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        place = F.struct(*order)
+        probe_share = min(slice_count * _PROBES_PER_SLICE / max(rows.count(), 1), 1.0)
+        probes = rows.select(*keys, place.alias("place")).sample(probe_share, seed=0)
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("place"))
+        cuts = (
+            probes.withColumn(_SLICE, F.floor(rank / _PROBES_PER_SLICE))
+            .where(F.col(_SLICE) > 0)
+            .groupBy(*keys, _SLICE)
+            .agg(F.min("place").alias("cut"))
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"), F.lit(0).alias("_passed"))
+        )
+
+        # A binary search for the number of cuts up to the row, hidden from filter pushdown.
+        located, passed = rows.join(F.broadcast(checkpoint(cuts)), keys, "left"), F.col("_passed")
+        for bit in range(slice_count.bit_length(), -1, -1):
+            further = passed + 2**bit
+            reached = F.get("_cuts", further - 1) <= place
+            located = located.withColumn("_passed", F.when(reached, further).otherwise(passed))
+        sliced = with_computed(located.drop("_cuts"), **{_SLICE: passed})
+        return cls(sliced.select(*rows.columns, _SLICE), keys, order)
+
+    def join(self, table: DataFrame, on: str, how: str = "inner") -> Self:
+        """The same slices after a many-to-one join, which may drop rows."""
+        return replace(self, rows=self.rows.join(table, on, how))
+
+    def running_sums(self, **values: Column) -> DataFrame:
+        """The rows with two sums within the group for each named value, which must not be null.
+
+        ``running_<name>`` is the sum up to and including the row, and ``overall_<name>`` the sum
+        over the whole group.
+        """
+        group = Window.partitionBy(*self.keys)
+        earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        part = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+        carried, sums = {}, {}
+        for name, value in values.items():
+            before, overall = f"_before_{name}", f"_overall_{name}"
+            carried[before] = F.sum(name).over(earlier_slices)
+            carried[overall] = F.sum(name).over(group)
+            sums[f"running_{name}"] = F.sum(value).over(so_far) + F.coalesce(before, F.lit(0))
+            sums[f"overall_{name}"] = F.coalesce(overall, F.sum(value).over(whole_part))
+        summary = [F.sum(value).alias(name) for name, value in values.items()]
+        return self._with_carried(summary, carried).withColumns(sums).drop(_SLICE, *carried)
+
+    def with_previous(self, column: str, name: str) -> DataFrame:
+        """The rows with the non-null ``column`` of the row before as ``name``; null for the first.
+
+        The order must be ascending.
+        """
+        last = F.max_by(column, F.struct(*self.order)).alias(column)
+        carried = {name: F.lag(column).over(Window.partitionBy(*self.keys).orderBy(_SLICE))}
+        part = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        previous = F.coalesce(F.lag(column).over(part), name)
+        return self._with_carried([last], carried).withColumn(name, previous).drop(_SLICE)
+
+    def _with_carried(self, summary: list[Column], carried: dict[str, Column]) -> DataFrame:
+        """Add values computed over the slices' ``summary`` rows to the groups that are cut.
+
+        A cut divides one group, so no more than two rows per cut are broadcast.
+        """
+        part = [*self.keys, _SLICE]
+        parts = self.rows.where(F.col(_SLICE).isNotNull()).groupBy(*part).agg(*summary)
+        is_cut = F.count("*").over(Window.partitionBy(*self.keys)) > 1
+        cut_groups = parts.withColumns({**carried, "_is_cut": is_cut}).where("_is_cut")
+        joined = self.rows.join(F.broadcast(cut_groups.select(*part, *carried)), part, "left")
+        return joined.select(*self.rows.columns, *carried)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.workspace import shuffle_partitions
+
 RUN_LENGTH = 250_000
 
 
@@ -17,6 +19,6 @@ def explode_range(
     starts = F.sequence(first.cast("long"), last.cast("long"), F.lit(run_length))
     runs = rows.where(first <= last).withColumn("_start", F.explode(starts))
     # The number is stated because Spark would merge partitions that look small before expanding.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     numbers = F.sequence("_start", F.least(F.col("_start") + (run_length - 1), last))
     return runs.repartition(tasks).withColumn(name, F.explode(numbers)).drop("_start")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import running_sums
+from tallyhouse.operators.ordering import Slices
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     Counting equal values first means that a value shared by most rows costs a single row.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    return running_sums(counts, keys, [value], ["equal"]).select(
+    return Slices.of_result(counts, keys, [value]).running_sums(equal=F.col("equal")).select(
         *keys,
         value,
         (F.col("running_equal") - F.col("equal")).alias("below"),

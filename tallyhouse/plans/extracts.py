@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import quarter_label, year_of
 from tallyhouse.functions.money import amount, to_cents
 from tallyhouse.functions.text import LIST_SEPARATOR, full_name
 from tallyhouse.operators.frames import spread
-from tallyhouse.operators.ordering import running_sums
+from tallyhouse.operators.ordering import Slices
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, PRODUCT, REGION
 from tallyhouse.sources.feed import FIELD_SEPARATOR, LIST_FIELDS
 from tallyhouse.sources.tables import SalesTables
@@ -59,10 +59,10 @@ def feed_lines(tables: SalesTables, items_per_line: int = ITEMS_PER_LINE) -> Dat
 
 def _packed_lists(tables: SalesTables, items_per_line: int) -> DataFrame:
     """The six ``lists`` of each customer's piece, joined into one text."""
-    known = tables.orders.join(tables.products, "product_id", "left_semi")
-    ones = known.withColumn("one", F.lit(1))
-    counted = running_sums(ones, ["customer_id"], ["order_id"], ["one"])
-    piece = F.expr(f"(running_one - 1) div {items_per_line:d} + 1")
+    histories = Slices.of_table(tables.orders, ["customer_id"], ["order_id"])
+    known = histories.join(tables.products, "product_id", "left_semi")
+    counted = known.running_sums(lines=F.lit(1))
+    piece = F.expr(f"(running_lines - 1) div {items_per_line:d} + 1")
 
     # Product text is joined only now, so that the numbering moves narrow rows.
     products = sales.with_any_parents(tables.products, tables, CATEGORY).select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between, quarter_start
 from tallyhouse.functions.money import amount
+from tallyhouse.operators.ordering import Slices
 from tallyhouse.schema import Table
 from tallyhouse.sources.tables import SalesTables
 
@@ -71,6 +72,11 @@ def with_age(orders: DataFrame) -> DataFrame:
     return orders.withColumn("age", days_between("order_date", latest_date(orders)))
 
 
+def customer_histories(orders: DataFrame) -> Slices:
+    """Each customer's stored order lines by date and id, ready for work line by line."""
+    return Slices.of_table(orders, ["customer_id"], ["order_date", "order_id"])
+
+
 def order_days(orders: DataFrame) -> DataFrame:
     """One row per customer and date with lines: ``line_count``, ``units`` and the day before.
 

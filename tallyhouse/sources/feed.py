@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.frames import spread, with_computed
-from tallyhouse.operators.ordering import row_in_partition, running_sums
+from tallyhouse.operators.ordering import Slices, row_in_partition
 from tallyhouse.schema import FEED_LINES
 from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import stage
@@ -99,18 +99,16 @@ def read_feed_files(spark: SparkSession, folder: str, id_pattern: str | None = N
 def _block_offsets(lines: DataFrame, id_pattern: str | None) -> DataFrame:
     """Per block, its file's id and what to add to a ``_row`` to place it in file and feed."""
     if id_pattern is None:
-        file_id, order = F.col("running_opens_file"), _BLOCK
+        file_id, order = F.col("running_files"), _BLOCK
     else:
         missing = F.raise_error(F.concat(F.lit("no file id in "), "_path"))
         file_id = F.coalesce(F.regexp_extract("_path", id_pattern, 1).try_cast("long"), missing)
         order = [file_id, *_BLOCK]
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("size"),
-        F.max("_row").alias("last"),
-        (F.col("_block_start") == 0).cast("long").alias("opens_file"),
-    )
+    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max("_row").alias("last"))
+    opens_file = (F.col("_block_start") == 0).cast("long")
+    counted = Slices.of_result(blocks, [], order).running_sums(size=F.col("size"), files=opens_file)
     end_in_file = F.sum("size").over(Window.partitionBy("_path").orderBy("_block_start"))
-    return running_sums(blocks, [], order, ["size", "opens_file"]).select(
+    return counted.select(
         *_BLOCK,
         file_id.alias("file_id"),
         (end_in_file - F.col("last")).alias("_file_offset"),

@@ -16,7 +16,7 @@ from tallyhouse.operators.frames import frame_of
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.lists import explode_aligned
 from tallyhouse.operators.merging import merge_rows
-from tallyhouse.operators.ordering import number_rows, running_sums, with_previous
+from tallyhouse.operators.ordering import Slices, number_rows
 from tallyhouse.operators.ranges import explode_range
 from tallyhouse.operators.ranking import quantile, rank_all, top_per_group, value_positions
 from tallyhouse.operators.similarity import one_edit_pairs
@@ -35,6 +35,11 @@ def rows(large_spark):
     return frame_of(large_spark, ROWS, "key bigint, place bigint, value bigint").repartition(5)
 
 
+@pytest.fixture(params=[Slices.of_result, Slices.of_table])
+def slices(request, rows):
+    return request.param(rows, ["key"], ["place"])
+
+
 def rank_of(key, value):
     return 1 + sum(other > value for _, _, other in GROUPS[key])
 
@@ -44,22 +49,29 @@ def test_numbers_have_no_gaps_across_slices(rows):
     assert sorted_rows(result) == [(number, *row) for number, row in enumerate(ROWS, 2**40)]
 
 
-def test_running_sums_carry_across_slices(rows):
+def test_running_sums_carry_across_slices(slices):
     expected = [
         (*row, sum(r[2] for r in group[:count]), sum(r[2] for r in group))
         for group in GROUPS.values()
         for count, row in enumerate(group, 1)
     ]
-    assert sorted_rows(running_sums(rows, ["key"], ["place"], ["value"])) == expected
+    assert sorted_rows(slices.running_sums(value=F.col("value"))) == expected
 
 
-def test_previous_rows_carry_across_slices(rows):
+def test_previous_rows_carry_across_slices(slices):
     expected = [
         (*row, before[2])
         for group in GROUPS.values()
         for before, row in pairwise([(None, None, None), *group])
     ]
-    assert sorted_rows(with_previous(rows, ["key"], ["place"], "value", "previous")) == expected
+    assert sorted_rows(slices.with_previous("value", "previous")) == expected
+
+
+def test_previous_rows_bridge_the_slices_that_a_join_empties(large_spark, slices):
+    first, *_, last = GROUPS[5]
+    ends = frame_of(large_spark, [first[1:2], last[1:2]], "place bigint")
+    result = slices.join(ends, "place").with_previous("place", "previous")
+    assert dict(rows_of(result.select("place", "previous"))) == {first[1]: None, last[1]: first[1]}
 
 
 def test_ties_share_a_rank_and_all_stay_at_the_top(rows):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import number_rows, running_sums, with_previous
+from tallyhouse.operators.ordering import Slices, number_rows
 from tallyhouse.operators.ranges import explode_range
 from tallyhouse.plans import extracts
 from tallyhouse.reports import geography
@@ -69,8 +69,8 @@ def test_a_report_splits_the_hot_product_when_nothing_can_be_broadcast(skewed, s
 def test_ordered_work_divides_the_hot_customer_among_tasks(skewed):
     keys, order = ["customer_id"], ["order_date", "order_id"]
     for result in (
-        running_sums(skewed, keys, order, ["quantity_ordered"]),
-        with_previous(skewed, keys, order, "product_id", "previous"),
+        Slices.of_table(skewed, keys, order).running_sums(units=F.col("quantity_ordered")),
+        Slices.of_result(skewed, keys, order).with_previous("product_id", "previous"),
         number_rows(skewed, keys + order, "number"),
     ):
         assert largest_task_share(result) < 0.2
