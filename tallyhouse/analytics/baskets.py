@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import sales
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.graphs import page_rank
 from tallyhouse.operators.itemsets import frequent_sets
+from tallyhouse.operators.pagerank import page_rank
 from tallyhouse.workspace import stage
 
 

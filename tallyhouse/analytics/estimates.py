@@ -9,10 +9,10 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.ranges import explode_range
 from tallyhouse.sources.tables import SalesTables
 
-# Sketches keep 2^14 entries, for a standard error of about 0.8%.
-SKETCH_LOG_SIZE = 14
-# A quantile's position is off by about 1/5,000 of its group at most.
-QUANTILE_ACCURACY = 5_000
+# Sketches keep 2^13 entries, for a standard error of about 1.1%.
+SKETCH_LOG_SIZE = 13
+# A quantile's position is off by about 1/2,000 of its group at most.
+QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 DOMINANT_PERCENT = 1
 

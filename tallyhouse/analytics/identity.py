@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse import sales
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.text import full_name
-from tallyhouse.operators.graphs import connected_components
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.similarity import one_edit_pairs
 from tallyhouse.sources.tables import SalesTables

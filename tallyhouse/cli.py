@@ -22,6 +22,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources import jobs as sources
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.streaming import jobs as streaming
+from tallyhouse.workspace import temporary_scratch
 
 JOB_MODULES = (plans, reports, console, sources, quality, analytics, learning, streaming)
 JOB_MODULES += (feed, lines, totals)
@@ -68,11 +69,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, path, shown = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig()
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if path:
-        result.write.parquet(path)
-    elif shown:
-        result.show(shown, truncate=80)
+    spark = build_session()
+    with temporary_scratch(spark):
+        result = job(spark, **options)
+        if path:
+            result.write.parquet(path)
+        elif shown:
+            result.show(shown, truncate=80)
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:

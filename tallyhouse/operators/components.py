@@ -1,8 +1,7 @@
-"""Connected components and PageRank on graphs whose nodes are 64-bit ids."""
+"""Connected components of a graph whose nodes are 64-bit ids."""
 
-import math
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +14,6 @@ from tallyhouse.workspace import checkpoint, stage
 
 # How many Arrow batches of edges, by default 10,000 each, one task holds in memory at a time.
 BATCHES_IN_MEMORY = 200
-# A node with more outgoing edges than this has them divided among several tasks.
-EDGES_PER_SHARD = 100_000
-_STEPS_PER_CHECKPOINT = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,10 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _link_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace each task's edges with links from every ``low`` node to the ``high``-est it meets."""
-    batches_in_memory = BATCHES_IN_MEMORY
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, batches_in_memory)):
+        while held := list(islice(batches, BATCHES_IN_MEMORY)):
             ends = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
             nodes, positions = np.unique(np.concatenate(ends), return_inverse=True)
             left, right = np.split(positions, 2)
@@ -92,63 +87,3 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("low", "high").union(links.select("high", "low")).toDF("node", "neighbour")
-
-
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` after a fixed number of steps from an even start.
-
-    ``edges`` has one row per ``source`` and ``target``, with a ``weight``. A node passes
-    ``damping`` of its score along its edges in proportion to their weight. All other score,
-    including that of nodes without edges, is shared evenly, so the scores add up to 1.
-
-    The evenly shared score travels through one extra node, the *pool*. A step is then a single
-    join and sum that waits for no global total, and it moves only scores: the routes between the
-    nodes are partitioned once and stay in place.
-    """
-    pool = next(free for free in count(-(2**63)) if nodes.where(F.col("node") == free).isEmpty())
-    routes = stage(_routes(nodes, edges, damping, pool))
-    to_pool = routes.where(F.col("target") == pool).select("target", "shards", F.lit(1.0))
-    scores = to_pool.distinct().toDF("node", "shards", "score")
-
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    inflow = F.sum(F.col("score") * F.col("fraction")).alias("score")
-    placed = routes.repartition(routes.rdd.getNumPartitions(), "node", "shard")
-    placed = placed.sortWithinPartitions("node", "shard").persist()
-    try:
-        # All score starts in the pool, so step 0 gives the even start.
-        for step in range(iterations + 1):
-            copies = scores.select("node", shard, "score")
-            flows = placed.join(copies.hint("merge"), ["node", "shard"])
-            scores = flows.groupBy(F.col("target").alias("node"), "shards").agg(inflow)
-            if (iterations - step) % _STEPS_PER_CHECKPOINT == 0:
-                scores = checkpoint(scores)
-    finally:
-        placed.unpersist()
-    return scores.where(F.col("node") != pool).drop("shards")
-
-
-def _routes(nodes: DataFrame, edges: DataFrame, damping: float, pool: int) -> DataFrame:
-    """The ``fraction`` of a ``node``'s score that goes to a ``target`` in one step.
-
-    A route lies in one ``shard`` of its node, and tells the number of ``shards`` of its target.
-    """
-    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
-    )
-    known = stage(nodes.join(outgoing, "node", "left"))
-    node_count = max(known.count(), 1)
-    pool_shards = F.lit(math.ceil(node_count / EDGES_PER_SHARD))
-
-    fraction = (damping * F.col("weight") / F.col("out_weight")).alias("fraction")
-    along_edges = edges.withColumnRenamed("source", "node").join(known, "node")
-    from_pool = known.select(F.lit(pool), pool_shards, "node", F.lit(1 / node_count))
-    to_nodes = (
-        along_edges.select("node", "shards", "target", fraction)
-        .union(from_pool)
-        .select("node", F.pmod(F.xxhash64("target"), "shards").alias("shard"), "target", "fraction")
-        .join(known.select(F.col("node").alias("target"), "shards"), "target")
-    )
-    # The pool is paid a step ahead: whatever a target will not pass on, as it reaches the target.
-    unpassed = F.col("fraction") * F.nvl2("shards", F.lit(1 - damping), F.lit(1.0))
-    to_pool = to_nodes.groupBy("node", "shard").agg(F.sum(unpassed).alias("fraction"))
-    return to_nodes.unionByName(to_pool.withColumns({"target": F.lit(pool), "shards": pool_shards}))

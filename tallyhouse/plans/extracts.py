@@ -49,12 +49,9 @@ def feed_lines(tables: SalesTables, items_per_line: int = ITEMS_PER_LINE) -> Dat
     customers = sales.with_any_parents(tables.customers, tables, COUNTRY, REGION).select(
         "customer_id", F.concat_ws(FIELD_SEPARATOR, *map(_field, customer_fields)).alias("customer")
     )
-    empty_lists = F.lit(FIELD_SEPARATOR * (len(LIST_FIELDS) - 1))
-    line_text = F.concat_ws(FIELD_SEPARATOR, "customer", F.coalesce("lists", empty_lists))
+    line_text = F.concat_ws(FIELD_SEPARATOR, "customer", "lists").alias("line_text")
     pieces = _packed_lists(tables, items_per_line)
-    return customers.join(pieces, "customer_id", "left").select(
-        "customer_id", F.coalesce("piece", F.lit(1)).alias("piece"), line_text.alias("line_text")
-    )
+    return pieces.join(stage(customers), "customer_id").select("customer_id", "piece", line_text)
 
 
 def _packed_lists(tables: SalesTables, items_per_line: int) -> DataFrame:
@@ -62,7 +59,7 @@ def _packed_lists(tables: SalesTables, items_per_line: int) -> DataFrame:
     histories = Slices.of_table(tables.orders, ["customer_id"], ["order_id"])
     known = histories.join(tables.products, "product_id", "left_semi")
     counted = known.running_sums(lines=F.lit(1))
-    piece = F.expr(f"(running_lines - 1) div {items_per_line:d} + 1")
+    piece = F.expr(f"(running_lines - 1) div {items_per_line:d} + 1 AS piece")
 
     # Product text is joined only now, so that the numbering moves narrow rows.
     products = sales.with_any_parents(tables.products, tables, CATEGORY).select(
@@ -78,8 +75,15 @@ def _packed_lists(tables: SalesTables, items_per_line: int) -> DataFrame:
             "order_dates": F.date_format("order_date", "yyyyMMdd"),
         }
     )
-    pieces = items.groupBy("customer_id", piece.alias("piece")).agg(
-        F.sort_array(F.collect_list(F.struct("order_id", *LIST_FIELDS))).alias("items")
+    filled = items.select("customer_id", piece, F.struct("order_id", *LIST_FIELDS).alias("item"))
+
+    # Every customer opens a first piece here. An outer join to the pieces would do the same, but
+    # Spark cannot split a hot key on the optional side of a join.
+    opened = tables.customers.select("customer_id", F.lit(1).alias("piece"))
+    pieces = (
+        filled.unionByName(opened, allowMissingColumns=True)
+        .groupBy("customer_id", "piece")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     lists = (F.array_join(f"items.{name}", LIST_SEPARATOR) for name in LIST_FIELDS)
     return pieces.withColumn("lists", F.concat_ws(FIELD_SEPARATOR, *lists)).drop("items")

@@ -1,23 +1,24 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless one is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is not there."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -25,10 +26,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths, however they are spelled, name one place."""
-    return _locate(spark, first)[1].equals(_locate(spark, second)[1])
+    return locate(spark, first)[1].equals(locate(spark, second)[1])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` for a path, and the fully qualified ``Path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)

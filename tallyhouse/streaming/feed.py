@@ -9,7 +9,7 @@ from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.plans import feed_items
 from tallyhouse.schema import FEED_LINES, PRICE_TYPE
 from tallyhouse.sources.feed import parse_lines
-from tallyhouse.streaming.live import LiveTable
+from tallyhouse.streaming.live import KeyedLiveTable, LiveTable
 from tallyhouse.workspace import stage
 
 
@@ -25,7 +25,6 @@ class FeedOrders(LiveTable):
         "line_id bigint, position bigint, customer_id bigint, product_id bigint, "
         "order_date date, quantity_ordered bigint"
     )
-    keys = feed_items.FEED_ORDER
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         customer_ids = stage(keys.customer_ids(self.tables.customers))
@@ -33,13 +32,13 @@ class FeedOrders(LiveTable):
         return feed_items.loadable_items(parse_lines(stream), customer_ids, product_ids)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", self.current.path)
+        return writer.format("parquet").option("path", f"{self.output}/current")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.ddl).parquet(self.current.path)
+        return self.spark.read.schema(self.ddl).parquet(f"{self.output}/current")
 
 
-class ProductCatalog(LiveTable):
+class ProductCatalog(KeyedLiveTable):
     """Each product's first valid price by feed order, even if that item arrives last."""
 
     source = FEED_LINES

@@ -9,10 +9,10 @@ from tallyhouse.functions.money import AMOUNT_TYPE, to_cents
 from tallyhouse.operators.dedupe import drop_copies
 from tallyhouse.plans.inbox import accepted, is_incomplete, latest_versions
 from tallyhouse.schema import COUNTRY, ORDER_DETAIL, ORDER_INBOX, REGION
-from tallyhouse.streaming.live import LiveTable
+from tallyhouse.streaming.live import KeyedLiveTable
 
 
-class OrderVersions(LiveTable):
+class OrderVersions(KeyedLiveTable):
     """The latest accepted version of each order line, and how many versions it has had."""
 
     source = ORDER_INBOX
@@ -37,7 +37,7 @@ class OrderVersions(LiveTable):
         return self.current.read().select("order_id", "delivery_id", *values, "version_count")
 
 
-class RegionDailySales(LiveTable):
+class RegionDailySales(KeyedLiveTable):
     """Lines and sales per region and order date, counting each line's latest version only.
 
     A second table, ``bookings``, remembers what each order line has added to which total, so that
@@ -87,7 +87,7 @@ class RegionDailySales(LiveTable):
         return located.withColumnRenamed("region_name", "region")
 
 
-class HourlyArrivals(LiveTable):
+class HourlyArrivals(KeyedLiveTable):
     """Messages per clock hour of receipt, and how many of them were incomplete or late."""
 
     source = ORDER_INBOX

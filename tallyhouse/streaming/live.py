@@ -21,18 +21,14 @@ def read_stream(
 
 
 class LiveTable(ABC):
-    """A table in ``output`` that follows a stream of ``source`` rows.
+    """A table in ``output`` that follows a stream of ``source`` rows, joined to ``tables``.
 
     The result is the same for any arrival order, batch sizes and restarts. No row is dropped for
-    being late, so there are no watermarks. A batch stores only the rows that it changes, as the
-    version with its batch id; after a stop, Spark repeats the batch and it replaces that version.
-
-    ``tables`` are the stored tables that the stream is joined to.
+    being late, so there are no watermarks.
     """
 
     source: Table
     ddl: str
-    keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, tables: SalesTables, output: str):
         self.spark = spark
@@ -49,25 +45,41 @@ class LiveTable(ABC):
         writer = self.sink(self.prepare(stream).writeStream).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming query."""
+
+    @abstractmethod
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the query's rows go."""
+
+    @abstractmethod
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        return self.current.read()
+        """The table as of the last stored batch."""
+
+
+class KeyedLiveTable(LiveTable):
+    """A live table whose rows change.
+
+    A batch stores only the rows that it changes, as the version with its batch id. After a stop,
+    Spark repeats the batch, which then replaces that version.
+    """
+
+    keys: tuple[str, ...]
 
     @property
     def current(self) -> KeyedTable:
         """The stored rows behind :meth:`read`."""
         return self.keyed("current", self.ddl, self.keys)
 
-    @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming query whose new and updated rows :meth:`store` receives."""
-
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Direct the prepared stream to :meth:`store`."""
         return writer.outputMode("update").foreachBatch(self.store)
 
+    def read(self) -> DataFrame:
+        return self.current.read()
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. This must read nothing that the same batch may have stored before."""
+        """Apply the query's new and updated rows, building only on versions before ``batch_id``."""
         self.current.commit(batch_id, batch)
 
     def keyed(self, name: str, ddl: str, keys: tuple[str, ...]) -> KeyedTable:

@@ -8,10 +8,10 @@ from tallyhouse.functions.dates import days_between
 from tallyhouse.functions.money import AMOUNT_TYPE
 from tallyhouse.reports.periods import label_quarters, quarter_leaders
 from tallyhouse.schema import ORDER_DETAIL
-from tallyhouse.streaming.live import LiveTable
+from tallyhouse.streaming.live import KeyedLiveTable
 
 
-class QuarterLeaders(LiveTable):
+class QuarterLeaders(KeyedLiveTable):
     """The top five customers of each quarter, ties included.
 
     Returns can push a leader out, so a second table, ``totals``, keeps every customer's exact
@@ -42,7 +42,7 @@ class QuarterLeaders(LiveTable):
         return label_quarters(self.current.read(), "customer_rank")
 
 
-class LongestGaps(LiveTable):
+class LongestGaps(KeyedLiveTable):
     """Each customer's longest pause between two order dates, the earliest if tied.
 
     A late line can split the longest pause, so the state is the customer's set of dates. The

@@ -5,9 +5,16 @@ Everything is kept in the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
+# The scratch folders that this process has made, each under a new random name.
+_own_folders: list[str] = []
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in a single process."""
@@ -36,7 +43,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in shared storage."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _own_folders.append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that this process made during it.
+
+    DataFrames that were built in the block must be saved in it too.
+    """
+    earlier = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > earlier:
+            file_system, location = files.locate(spark, _own_folders.pop())
+            file_system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

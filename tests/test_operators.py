@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import graphs
+from tallyhouse.operators import pagerank
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedupe import first_per_key, last_per_key
 from tallyhouse.operators.frames import frame_of
 from tallyhouse.operators.itemsets import frequent_sets
@@ -129,18 +130,18 @@ def test_components_follow_long_chains_and_hubs_across_partitions(spark):
     edges = [*pairwise(chain), *pairwise(ring + ring[:1]), *((star[0], node) for node in star)]
     scattered = frame_of(spark, edges + edges[:9], "a bigint, b bigint").repartition(8)
     expected = [(node, max(part)) for part in (chain, ring, star) for node in sorted(part)[:-1]]
-    assert sorted_rows(graphs.connected_components(scattered)) == sorted(expected)
+    assert sorted_rows(connected_components(scattered)) == sorted(expected)
 
 
 def test_components_merge_when_no_task_ever_sees_all_edges(large_spark):
     chain = random.Random(2).sample(range(1000), 40)
     scattered = frame_of(large_spark, list(pairwise(chain)), "a bigint, b bigint").repartition(8)
     expected = [(node, max(chain)) for node in sorted(chain)[:-1]]
-    assert sorted_rows(graphs.connected_components(scattered)) == expected
+    assert sorted_rows(connected_components(scattered)) == expected
 
 
 def test_page_rank_equals_the_matrix_form_when_hubs_are_sharded(large_spark, monkeypatch):
-    monkeypatch.setattr(graphs, "EDGES_PER_SHARD", 2)
+    monkeypatch.setattr(pagerank, "EDGES_PER_SHARD", 2)
     edges = [(0, target, target) for target in range(1, 8)] + [(1, 0, 1), (2, 3, 5), (3, 2, 1)]
     weights = np.zeros((9, 9))
     for source, target, weight in edges:
@@ -151,7 +152,7 @@ def test_page_rank_equals_the_matrix_form_when_hubs_are_sharded(large_spark, mon
         expected = 0.2 / 9 + 0.8 * expected @ (weights / weights.sum(axis=1, keepdims=True))
 
     links = frame_of(large_spark, edges, "source bigint, target bigint, weight bigint")
-    scores = graphs.page_rank(large_spark.range(9).toDF("node"), links, iterations=7, damping=0.8)
+    scores = pagerank.page_rank(large_spark.range(9).toDF("node"), links, iterations=7, damping=0.8)
     assert [score for _, score in sorted_rows(scores)] == pytest.approx(expected, rel=1e-12)
 
 

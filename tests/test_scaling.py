@@ -48,6 +48,11 @@ def plan_of(capsys):
     return explain
 
 
+def with_orders(orders, folder):
+    stored = open_tables(orders.sparkSession, folder)
+    return SalesTables(lambda table: orders if table is ORDER_DETAIL else stored[table])
+
+
 def largest_task_share(frame):
     tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     return tasks.value_counts(normalize=True).max()
@@ -60,12 +65,15 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed, plan_of):
 
 
 def test_a_report_splits_the_hot_product_when_nothing_can_be_broadcast(skewed, sample, plan_of):
-    stored = open_tables(skewed.sparkSession, sample)
-    tables = SalesTables(lambda table: skewed if table is ORDER_DETAIL else stored[table])
-    plan = plan_of(geography.sales_by_region(tables), run=True)
+    plan = plan_of(geography.sales_by_region(with_orders(skewed, sample)), run=True)
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def test_the_export_divides_the_hot_customers_text_among_tasks(skewed, sample):
+    lines = extracts.feed_lines(with_orders(skewed, sample), items_per_line=100)
+    assert largest_task_share(lines) < 0.1
+
+
 def test_ordered_work_divides_the_hot_customer_among_tasks(skewed):
     keys, order = ["customer_id"], ["order_date", "order_id"]
     for result in (

@@ -9,8 +9,9 @@ from tallyhouse import schema, workspace
 from tallyhouse.operators.frames import frame_of
 from tallyhouse.quality import jobs as quality
 from tallyhouse.quality.constraints import ConstraintError
-from tallyhouse.sources import jdbc, jobs
+from tallyhouse.sources import files, jdbc, jobs
 from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.tables import save
 from tests.odd_tables import ODD_TABLES
 from tests.support import rows_of, sorted_rows, stored_rows, write_rows, write_tables
 
@@ -96,6 +97,15 @@ def test_database_settings_stay_out_of_logs():
     assert "made-up" not in repr(database)
 
 
+def test_only_the_scratch_folders_of_the_block_are_removed(spark, tmp_path):
+    earlier = workspace.stage(spark.range(1))
+    with workspace.temporary_scratch(spark):
+        inside = workspace.stage(spark.range(1))
+        saved = save(inside, workspace.output_folder(spark, str(tmp_path)), "kept")
+    assert not files.exists(spark, inside.inputFiles()[0])
+    assert rows_of(earlier) == rows_of(saved) == [(0,)]
+
+
 def session_at(master, configured=None):
     session = Mock()
     session.sparkContext.master = master
