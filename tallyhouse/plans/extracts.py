@@ -7,7 +7,7 @@ from tallyhouse import sales
 from tallyhouse.functions.dates import quarter_label, year_of
 from tallyhouse.functions.money import amount, to_cents
 from tallyhouse.functions.text import LIST_SEPARATOR, full_name
-from tallyhouse.operators.frames import spread
+from tallyhouse.operators.frames import spread, union_all
 from tallyhouse.operators.ordering import Slices
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, PRODUCT, REGION
 from tallyhouse.sources.feed import FIELD_SEPARATOR, LIST_FIELDS
@@ -54,6 +54,16 @@ def feed_lines(tables: SalesTables, items_per_line: int = ITEMS_PER_LINE) -> Dat
     return pieces.join(stage(customers), "customer_id").select("customer_id", "piece", line_text)
 
 
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Arrange :func:`feed_lines` so that a load meets each customer's pieces in order.
+
+    Spark's sort gives each task equally many lines, not bytes. The further pieces of large
+    customers are all long, so they are sorted apart from the first pieces and follow them.
+    """
+    parts = (lines.where(F.col("piece") == 1), lines.where(F.col("piece") > 1))
+    return union_all(part.orderBy("customer_id", "piece") for part in parts)
+
+
 def _packed_lists(tables: SalesTables, items_per_line: int) -> DataFrame:
     """The six ``lists`` of each customer's piece, joined into one text."""
     histories = Slices.of_table(tables.orders, ["customer_id"], ["order_id"])

@@ -127,7 +127,7 @@ def refresh_quarterly_sales(
 def export_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the stored tables as feed text files to a new folder "feed" in the output."""
     lines = checkpoint(extracts.feed_lines(open_tables(spark, folder)))
-    write_feed_files(lines.orderBy("customer_id", "piece"), f"{output_folder(spark, output)}/feed")
+    write_feed_files(extracts.in_file_order(lines), f"{output_folder(spark, output)}/feed")
     return lines
 
 

@@ -85,8 +85,10 @@ def longest_order_gap(tables: SalesTables) -> DataFrame:
         F.abs("negated_gap").cast("double").alias("max_days_without_order"),
         "copies",
     )
-    repeated = explode_range(described, F.lit(1), F.col("copies"), "copy").drop("copies", "copy")
-    return repeated.orderBy(F.desc("max_days_without_order"), F.desc("customer_id"))
+    repeated = explode_range(described, F.lit(1), F.col("copies"), "copy")
+    # Sorting by the copy's number too lets Spark divide a customer's equal rows among tasks.
+    ordered = repeated.orderBy(F.desc("max_days_without_order"), F.desc("customer_id"), "copy")
+    return ordered.drop("copies", "copy")
 
 
 def _lines_of(tables: SalesTables, name: str | None) -> DataFrame:

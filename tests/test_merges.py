@@ -85,8 +85,9 @@ def test_long_histories_are_exported_in_consecutive_pieces(large_spark, tmp_path
     orders = numbered((1, 99 if n == 2 else 1, "2024-01-05", n) for n in range(1, 9))
     folder = write_tables(tmp_path, **SHOP | {"order_detail": orders[::-1]})
     lines = extracts.feed_lines(open_tables(large_spark, folder), items_per_line=3)
-    quantities = [(*row[:2], row[2].split("\t")[9]) for row in sorted_rows(lines)]
-    assert quantities == [(1, 1, "1;3;4"), (1, 2, "5;6;7"), (1, 3, "8"), (2, 1, ""), (3, 1, "")]
+    arranged = rows_of(extracts.in_file_order(lines))
+    quantities = [(*row[:2], row[2].split("\t")[9]) for row in arranged]
+    assert quantities == [(1, 1, "1;3;4"), (2, 1, ""), (3, 1, ""), (1, 2, "5;6;7"), (1, 3, "8")]
 
 
 def test_the_wide_table_keeps_no_year_of_an_earlier_run(spark, tmp_path, odd):

@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import Slices, number_rows
 from tallyhouse.operators.ranges import explode_range
 from tallyhouse.plans import extracts
-from tallyhouse.reports import geography
+from tallyhouse.reports import customers, geography
 from tallyhouse.reports import jobs as reports
 from tallyhouse.reports.runner import REPORTS
 from tallyhouse.schema import ORDER_DETAIL
@@ -74,6 +74,11 @@ def test_the_export_divides_the_hot_customers_text_among_tasks(skewed, sample):
     assert largest_task_share(lines) < 0.1
 
 
+def test_the_gap_report_divides_the_equal_rows_of_a_one_day_customer(skewed, sample):
+    gaps = customers.longest_order_gap(with_orders(skewed, sample))
+    assert largest_task_share(gaps) < 0.1
+
+
 def test_ordered_work_divides_the_hot_customer_among_tasks(skewed):
     keys, order = ["customer_id"], ["order_date", "order_id"]
     for result in (
