@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.analytics import jobs as analytics
 from tallyhouse.console import jobs as console
+from tallyhouse.console.queries import QueryRefused
 from tallyhouse.explore import feed, lines, totals
 from tallyhouse.learning import jobs as learning
+from tallyhouse.operators.joins import UnresolvedKeyError
 from tallyhouse.plans import jobs as plans
 from tallyhouse.quality import jobs as quality
+from tallyhouse.quality.constraints import ConstraintError
 from tallyhouse.reports import jobs as reports
+from tallyhouse.reports.runner import ReportsFailed
 from tallyhouse.session import build_session
 from tallyhouse.sources import jobs as sources
 from tallyhouse.sources.jdbc import Database
@@ -34,6 +38,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# What jobs raise about their arguments or their data. These end a command without a traceback.
+_EXPECTED_ERRORS = (KeyError, ConstraintError, QueryRefused, ReportsFailed, UnresolvedKeyError)
+
 
 def _database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
@@ -71,7 +78,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session()
     with temporary_scratch(spark):
-        result = job(spark, **options)
+        try:
+            result = job(spark, **options)
+        except _EXPECTED_ERRORS as error:
+            raise SystemExit(f"tallyhouse: {error.args[0]}") from error
         if path:
             result.write.parquet(path)
         elif shown:

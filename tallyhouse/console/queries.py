@@ -6,6 +6,7 @@ is no substitute for read-only permissions on the storage.
 """
 
 import json
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -22,6 +23,9 @@ _SESSION_LIMITS = {
     "spark.sql.variable.substitute": "false",
 }
 
+# After this prefix Spark accepts nothing but one query, and resolves it without running it.
+_DRY_RUN = "DESCRIBE QUERY\n"
+
 # The plan nodes by which a query can run outside code: TRANSFORM ... USING, and reflect().
 _CODE_RUNNERS = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
 
@@ -63,11 +67,10 @@ class SqlConsole:
         """
         arguments = dict(parameters) if parameters else None
         try:
-            # DESCRIBE QUERY accepts nothing but one query, and resolves it without running it.
-            self.session.sql(f"DESCRIBE QUERY {text}", arguments)
+            self.session.sql(_DRY_RUN + text, arguments)
             rows = self.session.sql(text, arguments)
         except PySparkException as error:
-            raise QueryRefused(f"not one valid read-only query: {first_line(error)}") from error
+            raise QueryRefused(f"not one valid read-only query: {_reason(error)}") from error
         json.loads(rows._jdf.queryExecution().analyzed().toJSON(), object_hook=_inspect)
         return rows
 
@@ -77,6 +80,12 @@ def first_line(error: Exception) -> str:
     return str(error).strip().partition("\n")[0]
 
 
+def _reason(error: PySparkException) -> str:
+    """A dry run's message, with its line number counted in the user's own text."""
+    line_number = r"(?<=line )\d+(?=,? pos )"
+    return re.sub(line_number, lambda found: str(int(found[0]) - 1), first_line(error))
+
+
 def _camel_case(name: str) -> str:
     words = name.removeprefix("dim_").split("_")
     regular = "".join("ID" if word == "id" else word.title() for word in words)

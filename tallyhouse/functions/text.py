@@ -36,8 +36,8 @@ def list_length(text: Column | str) -> Column:
 
 def split_name(name: str) -> tuple[Column, Column]:
     """The stripped text before and after the first space. One word has a null last name."""
-    parts = f"split({name}, ' ', 2)"
-    return strip(f"get({parts}, 0)"), strip(f"get({parts}, 1)")
+    first, last = (F.btrim(F.get(F.split(name, " ", 2), i), F.lit(WHITE_SPACE)) for i in (0, 1))
+    return first, last
 
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:

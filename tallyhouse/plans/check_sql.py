@@ -38,15 +38,19 @@ FEED_ORDER_LINES = f"""
 WITH {LOADED_FEED} SELECT {_NUMBERED_ORDER} FROM screened_items WHERE reason IS NULL
 """
 
-ITEMS_WITH_STORED_IDS = f"""
-WITH {FEED}
-SELECT line_id, position, {_ORDER_VALUES}
-FROM order_items
-JOIN named_lines USING (line_id)
-JOIN ({CUSTOMER_IDS}) ON name = {FULL_NAME}
-JOIN ({PRODUCT_IDS}) USING (product_name)
-WHERE quantity_ordered IS NOT NULL AND order_date IS NOT NULL
-"""
+
+def _items_with_ids(customers: str, products: str) -> str:
+    return f"""
+    WITH {FEED}
+    SELECT line_id, position, {_ORDER_VALUES}
+    FROM order_items
+    JOIN named_lines USING (line_id)
+    JOIN ({CUSTOMER_IDS.replace("dim_customer", customers)}) ON name = {FULL_NAME}
+    JOIN ({PRODUCT_IDS.replace("dim_product", products)}) USING (product_name)
+    WHERE quantity_ordered IS NOT NULL AND order_date IS NOT NULL"""
+
+
+ITEMS_WITH_STORED_IDS = _items_with_ids("dim_customer", "dim_product")
 
 RELOADED_ORDER_LINES = f"SELECT {_NUMBERED_ORDER} FROM ({ITEMS_WITH_STORED_IDS})"
 
@@ -116,6 +120,11 @@ FROM matched
 WHERE product_id IS NULL
 """
 
+APPENDED_ORDER_LINES = f"""
+SELECT (SELECT coalesce(max(order_id), 0) FROM order_detail) + {_NUMBERED_ORDER}
+FROM ({_items_with_ids(f"({MERGED_CUSTOMERS})", f"({MERGED_PRODUCTS})")})
+"""
+
 REPRICING_IMPACT = f"""
 SELECT old.product_category_id, year(order_date) AS year,
        count(*) FILTER (old.product_unit_price <> new.product_unit_price) AS repriced_lines,

@@ -10,8 +10,8 @@ from tallyhouse import schema
 from tallyhouse.plans import extracts, feed_items, inbox, load, merge_feed, normalize, refresh
 from tallyhouse.reports.geography import country_rank_in_region
 from tallyhouse.sources.feed import CUSTOMER_FIELDS, open_feed, stage_feed, write_feed_files
-from tallyhouse.sources.tables import open_tables, read_table, require_separate, save, write_table
-from tallyhouse.workspace import checkpoint, output_folder
+from tallyhouse.sources.tables import open_tables, read_table, save, write_table
+from tallyhouse.workspace import checkpoint, output_folder, separate_output
 
 
 def normalize_feed(
@@ -94,14 +94,24 @@ def explode_parallel_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_feed_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add the feed's new customers to the stored ones and apply its changes of address."""
+    target = separate_output(spark, folder, output)
     merged = merge_feed.merge_customers(open_feed(spark, folder), open_tables(spark, folder))
-    return _store_merged(merged, schema.CUSTOMER, folder, output)
+    write_table(merged, target, schema.CUSTOMER)
+    return merged
 
 
 def merge_feed_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add the feed's new products to the stored ones and apply its changes of price."""
+    target = separate_output(spark, folder, output)
     merged = merge_feed.merge_products(open_feed(spark, folder), open_tables(spark, folder))
-    return _store_merged(merged, schema.PRODUCT, folder, output)
+    write_table(merged, target, schema.PRODUCT)
+    return merged
+
+
+def append_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Add a feed's customers, products and orders to the stored tables instead of reloading."""
+    target = separate_output(spark, folder, output)
+    return merge_feed.append_feed(stage_feed(spark, folder), open_tables(spark, folder), target)
 
 
 def repricing_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,9 +121,11 @@ def repricing_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_order_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply the inbox's new and corrected lines to the stored order lines."""
+    target = separate_output(spark, folder, output)
     messages = read_table(spark, folder, schema.ORDER_INBOX)
     merged = inbox.upsert_order_lines(messages, open_tables(spark, folder))
-    return _store_merged(merged, schema.ORDER_DETAIL, folder, output)
+    write_table(merged, target, schema.ORDER_DETAIL)
+    return merged
 
 
 def refresh_quarterly_sales(
@@ -135,13 +147,3 @@ def sales_wide_table(spark: SparkSession, folder: str, output: str | None = None
     """Store all order lines as one flat table, partitioned by year, for analysts' own tools."""
     flat = extracts.wide_table(open_tables(spark, folder))
     return save(flat, output_folder(spark, output), "sales_wide", partition_by="year")
-
-
-def _store_merged(
-    merged: DataFrame, table: schema.Table, folder: str, output: str | None
-) -> DataFrame:
-    spark = merged.sparkSession
-    target = output_folder(spark, output)
-    require_separate(spark, folder, target)
-    write_table(merged, target, table)
-    return merged

@@ -1,4 +1,4 @@
-"""Merging a new feed into stored customers and products, whose ids must stay as they are."""
+"""Merging a new feed into the stored tables, whose ids must stay as they are."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import keys
+from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.dates import year_of
 from tallyhouse.functions.money import amount, sum_units, to_cents
 from tallyhouse.functions.text import strip
@@ -13,9 +14,9 @@ from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merging import merge_rows
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.plans import feed_items
-from tallyhouse.schema import CUSTOMER, PRODUCT
-from tallyhouse.sources.tables import SalesTables
+from tallyhouse.plans import feed_items, normalize
+from tallyhouse.schema import CUSTOMER, ORDER_DETAIL, PRODUCT, SALES_TABLES, Table
+from tallyhouse.sources.tables import SalesTables, open_tables, write_table
 from tallyhouse.workspace import checkpoint
 
 _CUSTOMER_NAME = ["first_name", "last_name"]
@@ -49,6 +50,26 @@ def merge_products(lines: DataFrame, tables: SalesTables) -> DataFrame:
     return _merge(tables.products, _match_products(lines, tables), PRODUCT.key, _PRODUCT_NAME)
 
 
+def append_feed(lines: DataFrame, tables: SalesTables, output: str) -> DataFrame:
+    """Store in ``output`` all six ``tables`` with the feed added, and return its order lines.
+
+    Customers and products are merged first. The feed's orders are then resolved against them and
+    numbered on from the highest stored line. Regions, countries and categories stay as they are.
+    """
+    merges = {CUSTOMER: merge_customers, PRODUCT: merge_products}
+
+    def store(table: Table) -> None:
+        rows = merges[table](lines, tables) if table in merges else tables[table]
+        write_table(rows, output, table)
+
+    map_concurrently(lines.sparkSession, store, set(SALES_TABLES) - {ORDER_DETAIL})
+    merged = open_tables(lines.sparkSession, output)
+    first_id = _next_id(tables.orders, ORDER_DETAIL.key)
+    added = normalize.order_lines(lines, merged.customers, merged.products, first_id)
+    write_table(tables.orders.unionByName(added), output, ORDER_DETAIL)
+    return added
+
+
 def repricing_impact(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Past sales per category and year, at the stored prices and after :func:`merge_products`.
 
@@ -86,6 +107,10 @@ def _match_products(lines: DataFrame, tables: SalesTables) -> DataFrame:
 def _merge(stored: DataFrame, matched: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Merge ``matched``, giving the rows that have no ``key`` the next free ids in ``order``."""
     changes = checkpoint(matched.select(*stored.columns))
-    highest = stored.select(F.max(key)).first()[0] or 0
-    new = number_rows(changes.where(F.col(key).isNull()).drop(key), order, key, highest + 1)
+    unmatched = changes.where(F.col(key).isNull()).drop(key)
+    new = number_rows(unmatched, order, key, _next_id(stored, key))
     return merge_rows(stored, changes.where(F.col(key).isNotNull()).unionByName(new), key)
+
+
+def _next_id(stored: DataFrame, key: str) -> int:
+    return (stored.select(F.max(key)).first()[0] or 0) + 1

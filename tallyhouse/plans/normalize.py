@@ -54,9 +54,11 @@ def products(lines: DataFrame, categories: DataFrame) -> DataFrame:
     return numbered.select(*schema.PRODUCT.columns)
 
 
-def order_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def order_lines(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, first_id: int = 1
+) -> DataFrame:
     """One order line per usable list item, numbered in feed order. A bad item drops alone."""
-    return _number_orders(lines, keys.customer_ids(customers), keys.product_ids(products))
+    return _number_orders(lines, keys.customer_ids(customers), keys.product_ids(products), first_id)
 
 
 def order_lines_alone(lines: DataFrame) -> DataFrame:
@@ -69,9 +71,11 @@ def order_lines_alone(lines: DataFrame) -> DataFrame:
     return _number_orders(lines, customer_ids, product_ids)
 
 
-def _number_orders(lines: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+def _number_orders(
+    lines: DataFrame, customer_ids: DataFrame, product_ids: DataFrame, first_id: int = 1
+) -> DataFrame:
     items = feed_items.loadable_items(lines, customer_ids, product_ids)
-    return number_rows(items, FEED_ORDER, "order_id").select(*schema.ORDER_DETAIL.columns)
+    return number_rows(items, FEED_ORDER, "order_id", first_id).select(*schema.ORDER_DETAIL.columns)
 
 
 def _number_customers(lines: DataFrame, countries: DataFrame | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide that skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The tables compress so well that even a few megabytes are worth dividing among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Live tables never expire their state, so it has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schema
 from tallyhouse.schema import Table
-from tallyhouse.sources import files
 
 
 class SalesTables:
@@ -82,9 +81,3 @@ def save(rows: DataFrame, folder: str, name: str, partition_by: str | None = Non
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
-
-
-def require_separate(spark: SparkSession, folder: str, output: str) -> None:
-    """Refuse to write over a job's own input, which a stopped job could not be rerun from."""
-    if files.same_location(spark, folder, output):
-        raise ValueError(f"the output folder must differ from the input folder {folder}")

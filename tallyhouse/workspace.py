@@ -68,6 +68,13 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 
 
+def separate_output(spark: SparkSession, folder: str, output: str | None) -> str:
+    """The :func:`output_folder` of a job that could not be rerun if it wrote over its input."""
+    if output and files.same_location(spark, folder, output):
+        raise ValueError(f"the output folder must differ from the input folder {folder}")
+    return output_folder(spark, output)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)

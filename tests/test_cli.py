@@ -34,6 +34,11 @@ def test_a_job_that_writes_needs_an_output_folder(odd, capsys):
     assert "--output" in capsys.readouterr().err
 
 
+def test_a_refusal_ends_the_command_with_its_message(odd):
+    with pytest.raises(SystemExit, match="^tallyhouse: unknown customer 'No Body'$"):
+        cli.main(["customer_total", odd, "--name", "No Body"])
+
+
 def test_sql_takes_parameters_as_json(odd, capsys):
     text = "SELECT region_name FROM dim_region WHERE region_id = :id"
     cli.main(["run_sql", odd, "--text", text, "--parameters", '{"id": 5}'])

@@ -73,6 +73,11 @@ def test_everything_else_is_refused_without_effect(console, folder, text):
     assert sorted_rows(console.query("SELECT * FROM dim_region")) == REGIONS
 
 
+def test_a_refusal_points_into_the_users_text(console):
+    with pytest.raises(QueryRefused, match="line 2 pos 2"):
+        console.query("SELECT\n  missing FROM dim_region")
+
+
 def test_camel_case_names_are_there_only_on_request(spark, console, folder):
     text = """
         SELECT RegionID, Region FROM Region

@@ -9,7 +9,15 @@ from tallyhouse.plans.refresh import quarterly_report
 from tallyhouse.reports import jobs as reports
 from tallyhouse.sources.tables import open_tables
 from tests.odd_tables import ODD_TABLES
-from tests.support import numbered, rows_of, sorted_rows, stored_rows, write_tables
+from tests.support import (
+    feed_line,
+    feed_rows,
+    numbered,
+    rows_of,
+    sorted_rows,
+    stored_rows,
+    write_tables,
+)
 
 MERGES = {
     "dim_customer": jobs.merge_feed_customers,
@@ -37,6 +45,22 @@ def test_merging_again_changes_nothing(spark, tmp_path, odd, table):
     assert stored_rows(output, table) == stored
 
 
+def test_an_appended_feed_gives_a_folder_that_reports_can_read(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        feed_lines=feed_rows([feed_line(quantities="2"), feed_line(name="Bo Ro", quantities="4")]),
+        dim_country=[(1, "Arden", 1)],
+        dim_category=[(1, "Drinks", "")],
+        **SHOP,
+    )
+    output = str(tmp_path / "out")
+    for _ in range(2):
+        added = jobs.append_feed(spark, folder, output)
+    assert sorted_rows(added.select("order_id", "customer_id")) == [(2, 3), (3, 4)]
+    totals = rows_of(reports.sales_by_customer(spark, output))
+    assert totals == [("Bo Ro", 10.0), ("Ann Lee", 5.0), ("Ann Lee", 2.5)]
+
+
 def test_a_merge_refuses_to_write_over_its_input(spark, tmp_path):
     folder = write_tables(tmp_path, **SHOP)
     with pytest.raises(ValueError, match="must differ"):
