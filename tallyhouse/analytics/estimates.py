@@ -51,8 +51,8 @@ def amount_quantiles(tables: SalesTables) -> DataFrame:
 def dominant_keys(orders: DataFrame, percent: int = DOMINANT_PERCENT) -> DataFrame:
     """The customers and products that have at least ``percent`` of all order lines.
 
-    One pass with a few hundred counters finds candidates and misses no such key. A second pass
-    counts just the candidates, so neither pass shuffles a row per key.
+    One pass with 200 / ``percent`` counters per column finds candidates and misses no such key.
+    A second pass counts just those few, so neither pass shuffles a row per key.
     """
     columns = ["customer_id", "product_id"]
     frequent = orders.freqItems(columns, support=percent / 200).toDF(*columns)

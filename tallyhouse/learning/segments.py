@@ -42,6 +42,7 @@ def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     on_axis = [category == axis for axis in axes] + [~category.isin(axes)]
     profile = F.array(*(F.sum(F.when(on, F.col("share")).otherwise(0.0)) for on in on_axis))
     profiles = shares.groupBy("customer_id").agg(array_to_vector(profile).alias("features"))
+    # The seeded choice of starting points goes by row order, which a shuffle leaves open.
     profiles = checkpoint(profiles.sortWithinPartitions("customer_id"))
     # The block solver fails when there are fewer distinct profiles than segments.
     model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, solver="row").fit(profiles)

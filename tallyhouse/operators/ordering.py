@@ -66,6 +66,7 @@ class Slices:
         ranges = rows.repartitionByRange(*keys, *order)
         sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
         if sliced.rdd.getNumPartitions() <= 1:
+            # Nothing is cut, and saying so lets Spark drop the summary from the plan.
             sliced = sliced.withColumn(_SLICE, F.lit(None).cast("int"))
         return cls(sliced, keys, order)
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import sales
 from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.merging import merge_rows
-from tallyhouse.schema import ORDER_DETAIL, ORDER_INBOX
+from tallyhouse.schema import CUSTOMER, ORDER_DETAIL, ORDER_INBOX, PRODUCT
 from tallyhouse.sources.tables import SalesTables
 
 # Of two versions of an order line, the one that is greater in these columns is the later.
@@ -21,15 +22,13 @@ def is_incomplete() -> Column:
 def verdicts(inbox: DataFrame, tables: SalesTables) -> DataFrame:
     """Each message once, with its number of ``copies`` and its ``verdict``."""
     messages = inbox.groupBy(*ORDER_INBOX.columns).agg(F.count("*").alias("copies"))
-    customers = tables.customers.select("customer_id", F.lit(True).alias("has_customer"))
-    products = tables.products.select("product_id", F.lit(True).alias("has_product"))
     verdict = (
         F.when(is_incomplete(), "null_value")
-        .when(F.col("has_customer").isNull(), "unknown_customer")
-        .when(F.col("has_product").isNull(), "unknown_product")
+        .when(F.col("has_dim_customer").isNull(), "unknown_customer")
+        .when(F.col("has_dim_product").isNull(), "unknown_product")
         .otherwise(ACCEPTED)
     )
-    checked = messages.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    checked = sales.with_any_parents(messages, tables, CUSTOMER, PRODUCT)
     return checked.select(*messages.columns, verdict.alias("verdict"))
 
 

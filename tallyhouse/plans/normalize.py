@@ -19,8 +19,8 @@ from tallyhouse.workspace import stage
 
 def require_regions(lines: DataFrame) -> None:
     """Strict mode: fail, naming the country, if a line has an empty region."""
-    homeless = feed_items.place_lines(lines).where(F.col("region_name") == "")
-    require_resolved(homeless.select("country_name"), "country without a region")
+    unplaced = feed_items.place_lines(lines).where(F.col("region_name") == "")
+    require_resolved(unplaced.select("country_name"), "country without a region")
 
 
 def regions(lines: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("has_country").isNull(), "unknown_country")
         .when(F.col("field_count") < len(FIELDS), "no_order_fields")
     )
-    screened = lookup(lines, stage(countries), "country", "left").withColumn("reason", reason)
+    screened = lines.join(stage(countries), "country", "left").withColumn("reason", reason)
     return screened.where(F.col("reason").isNotNull()).select(
         "line_id", "file_id", "field_count", "reason", "line_text"
     )

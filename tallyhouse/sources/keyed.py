@@ -21,8 +21,8 @@ class KeyedTable:
     whole table (``snapshot-<n>``), which bounds what a reader has to merge. Folders before the
     second-latest snapshot are never read again and can be left to a retention rule.
 
-    A version counts once its folder is marked as complete, and is built from earlier
-    versions only. Writing it again after a stop therefore changes nothing twice.
+    A version counts once its folder is marked as complete, and is built from earlier versions only.
+    Writing it again after a stop therefore changes nothing twice.
     """
 
     spark: SparkSession

@@ -65,6 +65,7 @@ class RegionDailySales(KeyedLiveTable):
         latest = self.hold(latest_versions(candidates, F.max("reversal").alias("taken_back")))
         bookings.commit(batch_id, latest.select(*old.columns))
 
+        # A first version has nothing to take back, and a line without a region books nothing.
         entries = latest.select(F.inline(F.array(self._entry(1), "taken_back"))).dropna()
         stored = self.current.read(batch_id, matching=entries.select(*self.keys).distinct())
         sums = (F.sum(column).alias(column) for column in ("line_count", "amount"))
