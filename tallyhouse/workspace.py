@@ -3,10 +3,14 @@
 Everything is kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +18,8 @@ from tallyhouse.sources import files
 
 # The scratch folders that this process has made, each under a new random name.
 _own_folders: list[str] = []
+_shipping = Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -91,3 +97,34 @@ def stage(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """Like :func:`stage`, and free the shuffle files behind ``rows`` as soon as the table stands.
+
+    Spark otherwise keeps them until it happens to collect garbage, so that the large shuffles of
+    successive steps would pile up on the executors' disks.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return stage(rows.select("*"))
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python code in tasks import this library, whether or not the executors have it."""
+    package = Path(__file__).parent
+    path = f"{shared_folder(spark)}/{package.name}-code.zip"
+    with _shipping:
+        # A library that runs from an archive came with the application and is there already.
+        if not package.is_dir() or files.exists(spark, path):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
