@@ -87,15 +87,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a scratch table.
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``rows`` now into a scratch table, by default with the session's compression.
 
     Unlike a checkpoint, a table can be read column by column and tells Spark its true size,
     so that joins broadcast it only while it is small.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
