@@ -1,7 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of a bounded size."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tallyhouse.workspace import ship_library
 # Spark sizes batches by rows. Working arrays take many times the bytes of their text, so batches
 # are cut again to about this size, which also keeps the arrays in the processor's cache.
 BATCH_BYTES = 1 << 19
+_FOLDED_ROWS = 256
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -50,6 +52,31 @@ def batch_column(work: Callable[..., pa.Array | np.ndarray], ddl: str, *inputs:
     return F.arrow_udf(run, ddl)(*inputs)
 
 
+def fold_groups(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[Column | str],
+    fold: Callable[[Iterator[dict]], dict],
+    ddl: str,
+) -> DataFrame:
+    """One row for each group: its ``keys``, and what ``fold`` makes of its rows in ``order``.
+
+    The rows stream past, so a group need not fit in memory.
+    """
+    ship_library(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    getters = [itemgetter(key) for key in keys]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in batch.to_pylist())
+        groups = groupby(records, lambda record: [get(record) for get in getters])
+        folded = (dict(zip(keys, values)) | fold(group) for values, group in groups)
+        for some in batched(folded, _FOLDED_ROWS):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, ddl)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' UTF-8 bytes end to end, and the bounds between the texts. Null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
