@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
+    chat,
     decontamination,
+    extraction,
+    language,
     packing,
     quality,
     simhash,
     stages,
     substrings,
     tables,
+    token_counts,
+    topk,
 )
+from tallyhouse.llm.sampling import fold_of
 from tallyhouse.llm.tables import read_spread
 from tallyhouse.llm.tokenizer import Vocabulary
 from tallyhouse.llm.words import single_spaced
@@ -31,6 +37,24 @@ def score_quality(
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def format_conversations(
+    spark: SparkSession, folder: str, tokens: int = chat.Budget.tokens, tokenizer: str | None = None
+) -> DataFrame:
+    """Write every conversation as training windows, with token ids and loss masks."""
+    turns = read_table(spark, folder, tables.CONVERSATIONS)
+    budget = chat.Budget(tokens, history_tokens=tokens // 4)
+    return chat.format_conversations(turns, Vocabulary.load(tokenizer), budget)
+
+
+def count_section_tokens(
+    spark: SparkSession, folder: str, rule: str = "majority", tokenizer: str | None = None
+) -> DataFrame:
+    """Share out every document's tokens among its title and its paragraphs."""
+    documents = read_spread(spark, folder, tables.DOCUMENTS)
+    sections = token_counts.title_and_paragraphs(F.col("text"))
+    return token_counts.count_section_tokens(documents, sections, Vocabulary.load(tokenizer), rule)
+
+
 def pack_documents(
     spark: SparkSession, folder: str, capacity: int = packing.CAPACITY, tokenizer: str | None = None
 ) -> DataFrame:
@@ -72,3 +96,30 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.size("leaks").alias("n_items"),
         "strongest.*",
     )
+
+
+def search_embeddings(
+    spark: SparkSession, folder: str, k: int = 10, every: int = 100, scale: int = 1024
+) -> DataFrame:
+    """Find the k highest inner products among all vectors for each id that `every` divides."""
+    vector = topk.quantize(F.col("embedding"), scale).alias("vector")
+    vectors = read_table(spark, folder, tables.EMBEDDINGS).select("vec_id", vector)
+    return topk.top_inner_products(vectors.where(F.col("vec_id") % every == 0), vectors, k)
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract every page's article, without what its site puts around it."""
+    return extraction.extract_main_text(read_spread(spark, folder, tables.PAGES))
+
+
+def identify_languages(
+    spark: SparkSession, folder: str, max_training_rows: int = language.MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Predict every document's language with a model that has not seen the held-out fifth."""
+    held_out = fold_of("doc_id", 5).eqNullSafe(0)
+    training = read_table(spark, folder, tables.DOCUMENTS).where(~held_out)
+    model = language.fit_language_model(training, max_training_rows)
+    guessed = read_spread(spark, folder, tables.DOCUMENTS).select(
+        "doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("guess")
+    )
+    return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
