@@ -2,7 +2,7 @@
 
 import json
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import Self
@@ -38,7 +38,7 @@ class Vocabulary:
     ``special_as_text`` is set.
     """
 
-    definition: str
+    definition: str = field(repr=False)
     special_as_text: bool = False
 
     @classmethod
@@ -99,10 +99,11 @@ class Encoder:
 
     def encode_bytes(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`encode`, for UTF-8 texts that lie between ``bounds`` in ``data``."""
-        # No token reaches across the last space or line feed before a word.
+        # No token reaches across the last space or line feed before a word of the same text.
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == 32) | (data[:-1] == 10))
         is_cut[gaps] = self._opens_word[data[gaps + 1]]
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
