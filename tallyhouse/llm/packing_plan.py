@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-GROUPS = 384
-SMALL_SHARE = 1 / 8
+GROUPS = 512
+SMALL_SHARE = 1 / 5
 
-_TOLERANCE = 1e-9
-# Every basis packs all items, so stopping the search costs at most some room.
-_PRICING_PASSES = 300
+_TOLERANCE = 1e-6
+# The search ends this close to the optimum, or after so many passes. Every basis packs all items.
+_GAP = 1e-4
+_PRICING_PASSES = 100
 _FREE = attrgetter("free")
 
 
@@ -77,33 +78,57 @@ def best_configurations(demands: Mapping[int, int], capacity: int) -> list[tuple
         return []
     sizes = np.array(list(demands))
     # Unequal crumbs on the demands keep the simplex from stalling on ties.
-    needed = np.array(list(demands.values())) + np.sqrt(np.arange(2, len(sizes) + 2)) * 1e-6
-    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
-    times, prices = inverse @ needed, inverse.sum(axis=0)
+    needed = list(demands.values()) * np.random.default_rng(0).uniform(1, 1 + 1e-5, len(sizes))
+    basis = _greedy_basis(sizes, needed, capacity)
     for _ in range(_PRICING_PASSES):
+        inverse = np.linalg.inv(basis.T)
+        times, prices = inverse @ needed, inverse.sum(axis=0)
         offers = _dearest_configurations(sizes, prices, capacity)
-        # No packing needs fewer sequences than the present one divided by the best worth.
-        if times.sum() * (1 - 1 / (offers @ prices).max()) < 0.25 + _TOLERANCE * times.sum():
+        # No packing beats the volume, nor the present packing divided by the dearest offer.
+        fewest = max(sizes @ needed / capacity, times.sum() / (offers @ prices).max())
+        if times.sum() <= fewest * (1 + _GAP) + 0.25:
             break
-        for _ in sizes:
-            worth = offers @ prices
-            if worth.max() <= 1 + _TOLERANCE:
-                break
-            entering = offers[worth.argmax()]
-            change = inverse @ entering
-            falling = np.flatnonzero(change > 1e-7)
-            leaving = falling[np.argmin(times[falling] / change[falling])]
-            row, step = inverse[leaving] / change[leaving], times[leaving] / change[leaving]
-            change[leaving] -= 1
-            touched = np.flatnonzero(np.abs(change) > _TOLERANCE)
-            inverse[touched] -= np.outer(change[touched], row)
-            times -= change * step
-            prices += (1 - worth.max()) * row
-            basis[leaving] = entering
-    whole = np.floor(times + 1e-3).astype(np.int64).tolist()
+        _pivot(basis, inverse, times, offers)
+    whole = np.floor(np.linalg.solve(basis.T, needed) + 1e-3).astype(np.int64).tolist()
     return [(np.repeat(sizes, uses).tolist(), n) for uses, n in zip(basis, whole) if n > 0]
 
 
+def _greedy_basis(sizes: np.ndarray, needed: np.ndarray, capacity: int) -> np.ndarray:
+    """A first solution: fill a sequence longest first, and repeat it until one size runs out."""
+    basis, left = np.zeros((len(sizes), len(sizes)), np.int64), needed.copy()
+    waiting = np.argsort(-sizes).tolist()
+    for uses in basis:
+        room = capacity
+        for index in waiting:
+            uses[index], room = divmod(room, int(sizes[index]))
+        used = np.flatnonzero(uses)
+        spent = used[np.argmin(left[used] / uses[used])]
+        left -= uses * (left[spent] / uses[spent])
+        waiting.remove(spent)
+    return basis
+
+
+def _pivot(basis: np.ndarray, inverse: np.ndarray, times: np.ndarray, offers: np.ndarray) -> None:
+    """Swap offers that are worth more than one sequence into ``basis``, the dearest first."""
+    prices = inverse.sum(axis=0)
+    for _ in offers:
+        worth = offers @ prices
+        if worth.max() <= 1 + _TOLERANCE:
+            return
+        entering = offers[worth.argmax()]
+        change = inverse @ entering
+        falling = np.flatnonzero(change > _TOLERANCE)
+        # Among near ties the largest divisor wins, which keeps the inverse accurate.
+        leaving = falling[np.argmin(np.maximum(times[falling], _TOLERANCE**2) / change[falling])]
+        row, step = inverse[leaving] / change[leaving], max(times[leaving], 0) / change[leaving]
+        change[leaving] -= 1
+        touched = np.flatnonzero(np.abs(change) > _TOLERANCE**2)
+        inverse[touched] -= np.outer(change[touched], row)
+        times -= change * step
+        prices += (1 - worth.max()) * row
+        basis[leaving] = entering
+
+
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the uses of all sizes in the dearest configuration that holds it."""
     worth, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
