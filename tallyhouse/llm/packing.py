@@ -71,8 +71,8 @@ def pack(
     null or not between 1 and ``capacity`` raises ``ValueError``.
     """
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("length")
-    row = F.struct(*pieces.drop("sequence_id", "offset")).alias("row")
-    stored = stage(pieces.select(row, length, F.monotonically_increasing_id().alias("row_id")))
+    row, row_id = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")
+    stored = stage(pieces.drop("sequence_id", "offset").select(row, length, row_id))
     counts = dict(stored.groupBy("length").count().take(capacity + 1))
     slots = frame_of(pieces.sparkSession, _slots(plan_packing(counts, capacity, groups)), _SLOTS)
 

@@ -111,12 +111,14 @@ def _greedy_basis(sizes: np.ndarray, needed: np.ndarray, capacity: int) -> np.nd
 def _pivot(basis: np.ndarray, inverse: np.ndarray, times: np.ndarray, offers: np.ndarray) -> None:
     """Swap offers that are worth more than one sequence into ``basis``, the dearest first."""
     prices = inverse.sum(axis=0)
+    offer, size = np.nonzero(offers)
+    uses = offers[offer, size]
     for _ in offers:
-        worth = offers @ prices
+        worth = np.bincount(offer, uses * prices[size])
         if worth.max() <= 1 + _TOLERANCE:
             return
         entering = offers[worth.argmax()]
-        change = inverse @ entering
+        change = inverse[:, entering > 0] @ entering[entering > 0]
         falling = np.flatnonzero(change > _TOLERANCE)
         # Among near ties the largest divisor wins, which keeps the inverse accurate.
         leaving = falling[np.argmin(np.maximum(times[falling], _TOLERANCE**2) / change[falling])]
