@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,10 +19,14 @@ def map_concurrently(
 ) -> list[Result]:
     """Call ``job`` on every item from a few threads, so that no job leaves the cluster idle.
 
-    The threads inherit the caller's job group and scheduler pool. Results keep the items' order.
+    The threads inherit the caller's job group, scheduler pool and context variables. Results keep
+    the items' order.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

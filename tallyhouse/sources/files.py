@@ -1,8 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 from contextlib import closing
+from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -25,12 +26,38 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is not there."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is there is a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob; none if the folder is not there."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location, _hadoop_class(spark._jvm, "GlobFilter")(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder with all that is in it. Only for folders that this process has made."""
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
@@ -40,6 +67,11 @@ def same_location(spark: SparkSession, first: str, second: str) -> bool:
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` for a path, and the fully qualified ``Path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _hadoop_class(spark._jvm, "Path")(str(path))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
+
+
+@cache
+def _hadoop_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, f"org.apache.hadoop.fs.{name}")

@@ -9,6 +9,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from threading import Lock
 
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
-# The scratch folders that this process has made, each under a new random name.
-_own_folders: list[str] = []
+# The scratch folders made in the innermost temporary_scratch block, each under a new random name.
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
 _shipping = Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -50,23 +51,24 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in shared storage."""
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    _own_folders.append(path)
+    _own_folders.get([]).append(path)
     return path
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch folders that this process made during it.
+    """On leaving the block, remove the scratch folders that it made; those of other threads stay.
 
     DataFrames that were built in the block must be saved in it too.
     """
-    earlier = len(_own_folders)
+    made: list[str] = []
+    outer = _own_folders.set(made)
     try:
         yield
     finally:
-        while len(_own_folders) > earlier:
-            file_system, location = files.locate(spark, _own_folders.pop())
-            file_system.delete(location, True)
+        _own_folders.reset(outer)
+        for folder in made:
+            files.remove(spark, folder)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import groupby
@@ -38,6 +40,8 @@ AS_IF_LARGE = {
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -143,6 +147,22 @@ def _same_cell(found: object, wanted: object) -> bool:
     return found == wanted
 
 
+@contextmanager
+def counting_rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the rows that each of its stages took from files."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts.extend(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A separate session that differs in ``settings``."""
     session = spark.newSession()
