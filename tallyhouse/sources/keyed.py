@@ -1,25 +1,42 @@
-"""A Parquet table that is kept current by key without being rewritten for every change."""
+"""A Parquet table that is kept current by key, at a cost that follows the size of each change."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.sources import files
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_COMPLETE = "_COMPLETE"
+# A lookup hands Parquet at most so many key ranges, if the table is large enough to repay that.
+_KEY_RANGES = 64
+_WORTH_PRUNING_BYTES = 1 << 22
+
+# The part folders that this process has made. It removes no others.
+_own_parts: set[str] = set()
+
+
+class _Part(NamedTuple):
+    """A folder with the latest change to each key in the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered versions, of which the latest row of each key counts.
+    """Numbered versions of changed rows, of which the latest row of each key counts.
 
-    Most versions hold only changed rows (``changes-<n>``). Every ``snapshot_every``-th holds the
-    whole table (``snapshot-<n>``), which bounds what a reader has to merge. Folders before the
-    second-latest snapshot are never read again and can be left to a retention rule.
+    The files are sorted by key, so a lookup reads only the pages that can hold its keys; the first
+    key must be a number or a date. When ``max_parts`` folders have piled up, the newest are merged
+    as far back as the next older one is not much larger. A row is therefore rewritten only about
+    once each time the data around it doubles.
 
     A version counts once its folder is marked as complete, and is built from earlier versions only.
     Writing it again after a stop therefore changes nothing twice.
@@ -29,73 +46,134 @@ class KeyedTable:
     path: str
     ddl: str
     keys: Sequence[str]
-    snapshot_every: int = 20
+    max_parts: int = 20
 
     def latest_version(self) -> int | None:
         """The number of the newest complete version, if there is one."""
-        return max((version for version, _ in self._live_versions()), default=None)
+        return max((part.last for part in self._live_parts()), default=None)
+
+    def label(self) -> str | None:
+        """The label under which the newest version was committed."""
+        live = self._live_parts()
+        return self._label(live[0]) if live else None
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version ``before``.
+        """The current rows, or the rows as they were before the newest version, ``before``.
 
-        ``matching`` holds values of some or all key columns. Only their rows are then merged.
+        ``matching`` holds values of the first or of all key columns; only their rows are read.
         """
-        live = self._live_versions(before)
-
-        def scan(kind: str, ddl: str) -> DataFrame:
-            folders = [self._folder(version, kind) for version, found in live if found == kind]
-            rows = self.spark.read.schema(ddl).parquet(*folders)
-            if matching is None:
-                return rows
-            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-
-        snapshot = scan(_SNAPSHOT, self.ddl)
-        if all(kind == _SNAPSHOT for _, kind in live):
-            return snapshot
-        changes = scan(_CHANGES, f"{self.ddl}, _version bigint, _deleted boolean")
-        return self._overlay(snapshot, changes)
-
-    def commit(self, version: int, rows: DataFrame, deleted: str = "false") -> None:
+        return self._rows(self._live_parts(before), matching).drop("_version", "_deleted")
+
+    def commit(
+        self,
+        version: int,
+        rows: DataFrame,
+        deleted: str = "false",
+        label: str = "",
+        replace_all: bool = False,
+    ) -> None:
         """Store ``rows``, at most one per key, as version ``version``.
 
         Each row replaces the stored row of its key, or deletes it where the SQL condition
-        ``deleted`` holds.
+        ``deleted`` holds. With ``replace_all``, no earlier row remains.
         """
         latest = self.latest_version()
         if latest is not None and version < latest:
             raise ValueError(f"{self.path} is at version {latest}, past version {version}")
-        earlier = self._live_versions(before=version)
+        earlier = [] if replace_all else self._live_parts(before=version)
         number = F.lit(version).cast("long")
         changes = rows.withColumns({"_version": number, "_deleted": F.expr(deleted)})
-        if not earlier:
-            kind, content = _SNAPSHOT, changes.where("NOT _deleted").select(*rows.columns)
-        elif len(earlier) >= self.snapshot_every:
-            kind, content = _SNAPSHOT, self._overlay(self.read(before=version), changes)
+        part = _Part(version if earlier else 0, version)
+        self._write(part, changes.sortWithinPartitions(*self.keys), label)
+        if len(earlier) >= self.max_parts:
+            self._merge_newest(earlier)
+
+    def superseded(self) -> list[str]:
+        """The folders that are never read again.
+
+        Each merge removes those that this process has made, so readers have from one merge to the
+        next to finish. The folders of earlier runs are left to a retention rule.
+        """
+        needed = {*self._live_parts(), *self._live_parts(before=self.latest_version())}
+        return [self._folder(part) for part in self._stored_parts() if part not in needed]
+
+    def _rows(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+        """The rows that stand after all ``parts``, without shuffling the oldest and largest."""
+        prune = matching is not None and sum(map(self._size, parts)) >= _WORTH_PRUNING_BYTES
+        nearby = _key_ranges(matching, self.keys[0]) if prune else F.lit(True)
+
+        def scan(some: list[_Part]) -> DataFrame:
+            rows = self._scan(some).where(nearby)
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+
+        rows = scan(parts[-1:])
+        if len(parts) > 1:
+            changes = scan(parts[:-1])
+            latest = last_per_key(changes, self.keys, ["_version"]).select(*rows.columns)
+            rows = latest.unionByName(rows.join(changes, list(self.keys), "left_anti"))
+        return rows.where("NOT _deleted")
+
+    def _merge_newest(self, parts: list[_Part]) -> None:
+        for folder in _own_parts.intersection(self.superseded()):
+            files.remove(self.spark, folder)
+            _own_parts.discard(folder)
+        sizes = [self._size(part) for part in parts]
+        outgrown = [count for count in range(2, len(parts)) if sizes[count] <= sum(sizes[:count])]
+        merged = parts[: max(outgrown, default=1) + 1]
+        if merged == parts:
+            rows = self._rows(parts)
         else:
-            kind, content = _CHANGES, changes
-        content.write.parquet(self._folder(version, kind), mode="overwrite")
-        files.touch(self.spark, self._marker(version, kind))
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes, list(self.keys), "left_anti")
-        latest = last_per_key(changes, self.keys, ["_version"]).where("NOT _deleted")
-        return latest.select(*base.columns).unionByName(untouched)
-
-    def _live_versions(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The complete versions from the newest back to the nearest snapshot."""
-        names = (name.partition("-") for name in files.list_names(self.spark, self.path))
-        stored = [(int(number), kind) for kind, _, number in names if kind in (_CHANGES, _SNAPSHOT)]
+            # Deletions have to stay for as long as an older part may hold their keys.
+            rows = last_per_key(self._scan(merged), self.keys, ["_version"])
+        part = _Part(merged[-1].first, merged[0].last)
+        self._write(part, rows.orderBy(*self.keys), self._label(merged[0]))
+
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The fewest complete parts that cover all versions, newest first."""
         live = []
-        for version, kind in sorted(stored, reverse=True):
-            wanted = before is None or version < before
-            if wanted and files.exists(self.spark, self._marker(version, kind)):
-                live.append((version, kind))
-                if kind == _SNAPSHOT:
-                    break
+        for part in sorted(self._stored_parts(), key=lambda part: (-part.last, part.first)):
+            if (before is None or part.last < before) and self._label(part) is not None:
+                live.append(part)
+                before = part.first
         return live
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{kind}-{version}"
-
-    def _marker(self, version: int, kind: str) -> str:
-        return f"{self._folder(version, kind)}/_COMPLETE"
+    def _stored_parts(self) -> list[_Part]:
+        names = files.list_names(self.spark, self.path)
+        matches = (re.fullmatch(r"versions-(\d+)-(\d+)", name) for name in names)
+        return [_Part(*map(int, match.groups())) for match in matches if match]
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.ddl}, _version bigint, _deleted boolean")
+        return reader.parquet(*map(self._folder, parts))
+
+    def _write(self, part: _Part, rows: DataFrame, label: str) -> None:
+        folder = self._folder(part)
+        if not files.exists(self.spark, folder):
+            _own_parts.add(folder)
+        rows.write.parquet(folder, mode="overwrite")
+        files.touch(self.spark, f"{folder}/{_COMPLETE}{label}")
+
+    def _label(self, part: _Part) -> str | None:
+        """A complete part's label, which may be empty."""
+        names = files.list_names(self.spark, self._folder(part), f"{_COMPLETE}*")
+        return names[-1].removeprefix(_COMPLETE) if names else None
+
+    def _size(self, part: _Part) -> int:
+        return files.size(self.spark, self._folder(part))
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/versions-{part.first}-{part.last}"
+
+
+def _key_ranges(wanted: DataFrame, key: str) -> Column:
+    """A filter of a few narrow ranges that hold all ``wanted`` values of ``key``."""
+    is_date = dict(wanted.dtypes)[key] == "date"
+    place = (F.unix_date(key) if is_date else F.col(key)).cast("double")
+    lowest, highest = wanted.select(F.min(place), F.max(place)).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.floor((place - lowest) / (highest - lowest + 1) * _KEY_RANGES)
+    ranges = wanted.groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges))

@@ -6,24 +6,36 @@ from pyspark.sql import functions as F
 from tallyhouse import sales
 from tallyhouse.functions.dates import days_between
 from tallyhouse.functions.money import AMOUNT_TYPE, to_cents
-from tallyhouse.operators.dedupe import drop_copies
 from tallyhouse.plans.inbox import accepted, is_incomplete, latest_versions
 from tallyhouse.schema import COUNTRY, ORDER_DETAIL, ORDER_INBOX, REGION
 from tallyhouse.streaming.live import KeyedLiveTable
 
 
-class OrderVersions(KeyedLiveTable):
-    """The latest accepted version of each order line, and how many versions it has had."""
+class DistinctMessages(KeyedLiveTable):
+    """A live table that counts each message once; the table ``delivered`` remembers their ids."""
 
     source = ORDER_INBOX
+
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's new messages. Every task thins out a hot message's copies by itself."""
+        delivered = self.keyed("delivered", "delivery_id bigint", ("delivery_id",))
+        known = delivered.read(batch_id, matching=batch.select("delivery_id").distinct())
+        messages = self.hold(batch.distinct().join(known, "delivery_id", "left_anti"))
+        delivered.commit(batch_id, messages.select("delivery_id"))
+        return messages
+
+
+class OrderVersions(DistinctMessages):
+    """The latest accepted version of each order line, and how many versions it has had."""
+
     ddl = f"{ORDER_INBOX.ddl}, version_count bigint"
     keys = ("order_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_copies(stream.where(~is_incomplete()), "delivery_id")
+        return stream.where(~is_incomplete())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        messages = self.hold(batch)
+        messages = self.first_deliveries(batch, batch_id)
         new = accepted(messages, self.tables).withColumn("version_count", F.lit(1))
         stored = self.current.read(batch_id, matching=messages.select("order_id").distinct())
         versions = F.sum("version_count").alias("versions")
@@ -46,7 +58,7 @@ class RegionDailySales(KeyedLiveTable):
 
     source = ORDER_INBOX
     ddl = f"region string, order_date date, line_count bigint, amount {AMOUNT_TYPE}"
-    keys = ("region", "order_date")
+    keys = ("order_date", "region")
     _BOOKING_DDL = (
         "order_id bigint, received_at timestamp_ntz, delivery_id bigint, "
         f"region string, order_date date, amount {AMOUNT_TYPE}"
@@ -88,10 +100,9 @@ class RegionDailySales(KeyedLiveTable):
         return located.withColumnRenamed("region_name", "region")
 
 
-class HourlyArrivals(KeyedLiveTable):
+class HourlyArrivals(DistinctMessages):
     """Messages per clock hour of receipt, and how many of them were incomplete or late."""
 
-    source = ORDER_INBOX
     ddl = (
         "received_date date, received_hour bigint, message_count bigint, "
         "incomplete_count bigint, late_count bigint, max_days_late bigint"
@@ -99,16 +110,23 @@ class HourlyArrivals(KeyedLiveTable):
     keys = ("received_date", "received_hour")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day, hour = F.to_date("received_at"), F.hour("received_at").cast("long")
+        return stream
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        day = F.to_date("received_at")
         delay = days_between("order_date", day)
         days_late = F.when(delay > 0, delay)
-        return (
-            drop_copies(stream, "delivery_id")
-            .groupBy(day.alias("received_date"), hour.alias("received_hour"))
-            .agg(
-                F.count("*").alias("message_count"),
-                F.count_if(is_incomplete()).alias("incomplete_count"),
-                F.count(days_late).alias("late_count"),
-                F.max(days_late).alias("max_days_late"),
-            )
+        arrivals = self.first_deliveries(batch, batch_id).select(
+            day.alias("received_date"),
+            F.hour("received_at").cast("long").alias("received_hour"),
+            F.lit(1).alias("message_count"),
+            is_incomplete().cast("long").alias("incomplete_count"),
+            days_late.isNotNull().cast("long").alias("late_count"),
+            days_late.alias("max_days_late"),
         )
+        stored = self.current.read(batch_id, matching=arrivals.select(*self.keys).distinct())
+        counts = ("message_count", "incomplete_count", "late_count")
+        hours = stored.unionByName(arrivals).groupBy(*self.keys)
+        longest_delay = F.max("max_days_late").alias("max_days_late")
+        totals = hours.agg(*(F.sum(count).alias(count) for count in counts), longest_delay)
+        self.current.commit(batch_id, totals)

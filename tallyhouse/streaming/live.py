@@ -10,14 +10,16 @@ from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import SalesTables
 
 FILES_PER_BATCH = 1_000
+# Spark would skip files that are stamped a week before the newest, as copied backfills are.
+_NO_FILE_EXPIRES = "10000000d"
 
 
 def read_stream(
     spark: SparkSession, landing: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in the folder ``landing``, under the schema of ``table``."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NO_FILE_EXPIRES)
+    return reader.schema(table.ddl).parquet(landing)
 
 
 class LiveTable(ABC):

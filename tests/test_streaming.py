@@ -1,6 +1,8 @@
 """Live tables against brute force, with rows shuffled and the stream stopped in mid-batch."""
 
+import os
 import random
+import time
 from collections import defaultdict
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
@@ -98,10 +100,12 @@ class Stream:
         self.landing, self.output = path / "landing", path / "out"
         self.files = 0
 
-    def receive(self, *files):
+    def receive(self, *files, days_old=0):
         for rows in files:
             self.files += 1
-            write_rows(self.landing / f"{self.files}.parquet", LIVE_TABLES[self.table].source, rows)
+            path, stamp = self.landing / f"{self.files}.parquet", time.time() - days_old * 86_400
+            write_rows(path, LIVE_TABLES[self.table].source, rows)
+            os.utime(path, (stamp, stamp))
         arguments = self.folder, self.table, str(self.landing), str(self.output)
         return sorted_rows(follow(self.spark, *arguments, files_per_batch=1))
 
@@ -113,13 +117,13 @@ class Stream:
 
 
 @pytest.mark.parametrize("table", LIVE_TABLES)
-def test_a_restart_neither_loses_nor_doubles_anything(spark, tmp_path, odd, table):
+def test_a_restart_and_a_backfill_neither_lose_nor_double_anything(spark, tmp_path, odd, table):
     rows = list(ODD_TABLES[LIVE_TABLES[table].source.name])
     random.Random(table).shuffle(rows)
     stream = Stream(spark, odd, table, tmp_path)
     stream.receive(rows[0::3], rows[1::3])
     stream.forget_last_commit()
-    assert stream.receive(rows[2::3]) == sorted(BRUTE_FORCE[table](odd))
+    assert stream.receive(rows[2::3], days_old=30) == sorted(BRUTE_FORCE[table](odd))
 
 
 @pytest.fixture
