@@ -36,14 +36,13 @@ def category_demand_forecast(
             return days.iloc[:0]
 
         years = (held_out_days - ages) / YEAR_DAYS
-        terms = [np.ones(len(ages)), *np.eye(7)[ages % 7].T]
-        # Trend and season cannot be told apart in less than a year.
-        if past.sum() > YEAR_DAYS:
-            angles = [2 * np.pi * wave * years for wave in range(1, YEARLY_WAVES + 1)]
-            terms += [years, *np.sin(angles), *np.cos(angles)]
+        angles = [2 * np.pi * wave * years for wave in range(1, YEARLY_WAVES + 1)]
+        weekdays = np.eye(7)[ages % 7].T
+        terms = [np.ones(len(ages)), *weekdays, years, *np.sin(angles), *np.cos(angles)]
         design = np.column_stack(terms)
 
-        # Damped Newton steps with a ridge penalty; a day counts half as much a year later.
+        # Damped Newton steps; a day counts half as much a year later. The ridge penalty keeps
+        # near zero the terms that a short history cannot support.
         known, weight = design[past], 2.0 ** years[past]
         level = units[past].mean()
         coefficients = np.zeros(len(terms))

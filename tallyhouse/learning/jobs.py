@@ -30,9 +30,11 @@ def reorder_prediction(
     folder: str,
     horizon: int = reorders.HORIZON_DAYS,
     held_out_days: int = reorders.HORIZON_DAYS,
+    training_cutoffs: int = reorders.TRAINING_CUTOFFS,
 ) -> DataFrame:
     """Estimate each customer's chance of ordering again soon."""
-    return reorders.reorder_prediction(open_tables(spark, folder).orders, horizon, held_out_days)
+    orders = open_tables(spark, folder).orders
+    return reorders.reorder_prediction(orders, horizon, held_out_days, training_cutoffs)
 
 
 def category_demand_forecast(

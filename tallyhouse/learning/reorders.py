@@ -9,21 +9,28 @@ from tallyhouse import sales
 from tallyhouse.workspace import checkpoint
 
 HORIZON_DAYS = 90
-# Training looks back from this many earlier cutoffs, one horizon apart, to see every season.
+# Four horizons of 90 days show the model every season.
 TRAINING_CUTOFFS = 4
 _REGULARIZATION = 1e-3
 _MAX_ITERATIONS = 20
 
 
 def reorder_prediction(
-    orders: DataFrame, horizon: int = HORIZON_DAYS, held_out_days: int = HORIZON_DAYS
+    orders: DataFrame,
+    horizon: int = HORIZON_DAYS,
+    held_out_days: int = HORIZON_DAYS,
+    training_cutoffs: int = TRAINING_CUTOFFS,
 ) -> DataFrame:
     """Each customer's ``probability`` of ordering within ``horizon`` days after the cutoff.
 
     The cutoff lies ``held_out_days`` before the latest order, and nothing after it is learned
     from; ``reordered`` tells what then happened. Pass 0 to predict from the latest order on.
+
+    ``training_cutoffs`` bounds the labelled rows: each customer gives one for each of so many
+    earlier cutoffs, a horizon apart. Their features always cover the whole history before them.
     """
-    snapshots = checkpoint(_snapshots(orders, horizon, held_out_days))
+    cutoffs = [held_out_days + step * horizon for step in range(training_cutoffs + 1)]
+    snapshots = checkpoint(_snapshots(orders, horizon, cutoffs))
     probability = _learn(snapshots.where(F.col("cutoff") > held_out_days))
     return snapshots.where(F.col("cutoff") == held_out_days).select(
         "customer_id", "recency_days", "reordered", probability.alias("probability")
@@ -43,9 +50,8 @@ def _learn(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def _snapshots(orders: DataFrame, horizon: int, held_out_days: int) -> DataFrame:
+def _snapshots(orders: DataFrame, horizon: int, cutoffs: list[int]) -> DataFrame:
     """Per customer and ``cutoff``, given as an age: the ``features`` by then, and the outcome."""
-    cutoffs = [held_out_days + step * horizon for step in range(TRAINING_CUTOFFS + 1)]
     days = sales.with_age(orders).select("customer_id", "age").distinct()
     before = F.col("age") - F.col("cutoff")
     known = F.when(before >= 0, before)

@@ -1,17 +1,17 @@
 """Customer segments: k-means on each customer's mix of categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.tables import SalesTables
 from tallyhouse.workspace import checkpoint, stage
 
 SEGMENTS = 6
-# The most bought categories are an axis each for the clustering; any others share one more.
-MAX_AXES = 256
 _MAX_ITERATIONS = 20
 
 
@@ -34,14 +34,12 @@ def customer_segments(tables: SalesTables, segments: int = SEGMENTS, seed: int =
 
 def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     """``customer_id`` and ``segment``."""
-    weights = shares.groupBy("category").agg(F.sum("count").alias("lines"))
-    axes = [row.category for row in weights.orderBy(F.desc("lines"), "category").take(MAX_AXES)]
-    if not axes:
+    axes = stage(number_rows(shares.select("category").distinct(), ["category"], "axis", start=0))
+    if not (axis_count := axes.count()):
         return shares.select("customer_id", F.lit(0).cast("long").alias("segment"))
-    category = F.col("category")
-    on_axis = [category == axis for axis in axes] + [~category.isin(axes)]
-    profile = F.array(*(F.sum(F.when(on, F.col("share")).otherwise(0.0)) for on in on_axis))
-    profiles = shares.groupBy("customer_id").agg(array_to_vector(profile).alias("features"))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    profile = _sparse_vector(axis_count, entries["axis"], entries["share"])
+    profiles = shares.join(axes, "category").groupBy("customer_id").agg(profile.alias("features"))
     # The seeded choice of starting points goes by row order, which a shuffle leaves open.
     profiles = checkpoint(profiles.sortWithinPartitions("customer_id"))
     # The block solver fails when there are fewer distinct profiles than segments.
@@ -50,6 +48,13 @@ def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     return model.transform(profiles).select("customer_id", segment)
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An ML vector. Parsing its stored form is the one way to build it without leaving the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _with_distances(shares: DataFrame) -> DataFrame:
     """Each customer's distance to the mean of its segment's members, over all categories."""
     sizes = shares.groupBy("segment").agg(F.count_distinct("customer_id").alias("members"))

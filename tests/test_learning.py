@@ -50,6 +50,15 @@ def test_segments_are_tight_and_their_distances_exact(spark, request, tables):
     assert (found.distance**2).sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_tastes_in_rarely_bought_categories_make_segments_too(spark, tmp_path):
+    products = [(number, "Tea", "1", number) for number in range(305)]
+    lines = [(0, number, "2024-01-01", 1) for number in range(300) for _ in range(21)]
+    lines += [(customer, 300 + customer % 5, "2024-01-01", 1) for customer in range(1, 101)]
+    folder = write_tables(tmp_path, dim_product=products, order_detail=numbered(lines))
+    found = table_of(jobs.customer_segments(spark, folder))
+    assert found.segment.nunique() == 6 and found.distance.max() < 1e-9
+
+
 def test_a_lone_customer_is_a_segment(spark, tmp_path):
     folder = write_tables(
         tmp_path, dim_product=[(1, "Tea", "1", 9)], order_detail=[(1, 5, 1, "2024-01-01", 0)]
@@ -134,6 +143,17 @@ def test_reorder_chances_ignore_what_follows_the_cutoff(spark, tmp_path, odd):
     assert [row[3] for row in sorted_rows(again)] == pytest.approx([row[3] for row in found])
 
 
+def test_the_caller_chooses_how_many_cutoffs_are_learned_from(spark, odd):
+    assert {row[3] for row in rows_of(jobs.reorder_prediction(spark, odd, training_cutoffs=0))} == {0.5}
+
+
+def test_a_short_history_is_forecast_with_its_trend(spark, tmp_path):
+    lines = [(1, 1, date(2024, 1, 1) + timedelta(day), 100 + 2 * day) for day in range(200)]
+    folder = write_tables(tmp_path, dim_product=[(1, "Tea", "1", 1)], order_detail=numbered(lines))
+    found = table_of(jobs.category_demand_forecast(spark, folder))
+    assert list(found.forecast_units) == pytest.approx(list(found.actual_units), rel=0.15)
+
+
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark):
     folder = sample_folder("sf0.1")
     sql = f"""
