@@ -69,7 +69,7 @@ SELECT 'region' AS kind, f[5] AS label, count(*) AS mentions FROM lines WHERE f[
 UNION ALL
 SELECT 'category', category, count(*)
 FROM items
-WHERE category <> '' AND description IS NOT NULL
+WHERE category <> ''
 GROUP BY 2
 """
 

@@ -79,7 +79,8 @@ def label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the mentions of each non-empty region and category; rare ones are often mistakes."""
     lines = open_feed(spark, folder)
     regions = feed_items.place_lines(lines).select(F.lit("region"), "region_name")
-    categories = feed_items.category_items(lines).select(F.lit("category"), "product_category")
+    listed = explode_aligned(reaching(lines, "categories"), [], {"categories": "category"})
+    categories = listed.select(F.lit("category"), "category")
     labels = regions.union(categories).toDF("kind", "label").where(F.col("label") != "")
     return labels.groupBy("kind", "label").agg(F.count("*").alias("mentions"))
 

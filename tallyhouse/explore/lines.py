@@ -45,8 +45,11 @@ def returns_and_voids(spark: SparkSession, folder: str) -> DataFrame:
 def season_lines(
     spark: SparkSession, folder: str, first_month: int = 10, last_month: int = 12
 ) -> DataFrame:
-    """List the order lines of a range of months in any year; by default the year-end peak."""
-    in_season = F.month("order_date").between(first_month, last_month)
+    """List the order lines of a range of months, which may span the new year, in any year."""
+    month = F.month("order_date")
+    in_season = month.between(first_month, last_month)
+    if first_month > last_month:
+        in_season = ~month.between(last_month + 1, first_month - 1)
     return open_tables(spark, folder).orders.where(in_season)
 
 
