@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.analytics import jobs as analytics
 from tallyhouse.console import jobs as console
 from tallyhouse.console.queries import QueryRefused
+from tallyhouse.console.requests import RequestsFailed
 from tallyhouse.explore import feed, lines, totals
 from tallyhouse.learning import jobs as learning
 from tallyhouse.operators.joins import UnresolvedKeyError
@@ -28,18 +30,31 @@ from tallyhouse.sources.jdbc import Database
 from tallyhouse.streaming import jobs as streaming
 from tallyhouse.workspace import temporary_scratch
 
-JOB_MODULES = (plans, reports, console, sources, quality, analytics, learning, streaming)
-JOB_MODULES += (feed, lines, totals)
+Jobs = dict[str, Callable[..., DataFrame]]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of these modules, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(plans, reports, console, sources, quality, analytics, learning, streaming)
+JOBS |= jobs_in(feed, lines, totals)
 
 # What jobs raise about their arguments or their data. These end a command without a traceback.
-_EXPECTED_ERRORS = (KeyError, ConstraintError, QueryRefused, ReportsFailed, UnresolvedKeyError)
+_EXPECTED_ERRORS = (
+    KeyError,
+    ConstraintError,
+    QueryRefused,
+    ReportsFailed,
+    RequestsFailed,
+    UnresolvedKeyError,
+)
 
 
 def _database(path: str) -> Database:
@@ -56,11 +71,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command for each of :data:`JOBS`."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a sales job on Spark.")
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
+    """A parser with one command for each job."""
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("folder", help="the folder to read")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -70,10 +85,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    options = vars(build_parser().parse_args(argv))
-    job, path, shown = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, path, shown = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig()
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session()

@@ -1,13 +1,17 @@
 """Plain-language questions, turned into SQL by a language model that the caller supplies."""
 
+import logging
 import re
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.console.queries import SqlConsole
+from tallyhouse.console.queries import QueryRefused, SqlConsole
 from tallyhouse.functions.text import WHITE_SPACE
+from tallyhouse.schema import Table
+
+logger = logging.getLogger(__name__)
 
 # Takes a prompt and returns the model's reply.
 LanguageModel = Callable[[str], str]
@@ -22,14 +26,14 @@ Tables:
 Joins:
 {joins}
 
-An order line has no price. Its amount is product_unit_price * quantity_ordered.
+An order line has no price. Its amount is {price} * {quantity}.
 
 Question: {question}
 """
 
 
 class Answer(NamedTuple):
-    """The SQL that the model wrote, for the user to check, and its rows."""
+    """The SQL that was typed or that a model wrote, for the user to check, and its rows."""
 
     sql: str
     rows: DataFrame
@@ -42,8 +46,17 @@ def ask(console: SqlConsole, question: str, model: LanguageModel) -> Answer:
     """
     if not question.strip(WHITE_SPACE):
         raise ValueError("the question is blank")
-    sql = unwrap_sql(model(_prompt(console, question)))
-    return Answer(sql, console.query(sql))
+    return show_and_run(console, unwrap_sql(model(_prompt(console, question))))
+
+
+def show_and_run(console: SqlConsole, sql: str) -> Answer:
+    """Log ``sql`` and then check it, so that the user sees it above its rows or its error."""
+    logger.info("SQL:\n%s", sql)
+    try:
+        return Answer(sql, console.query(sql))
+    except QueryRefused as refusal:
+        refusal.add_note(f"SQL:\n{sql}")
+        raise
 
 
 def unwrap_sql(reply: str) -> str:
@@ -56,10 +69,21 @@ def unwrap_sql(reply: str) -> str:
 
 
 def _prompt(console: SqlConsole, question: str) -> str:
-    tables = (f"- {table.name}({table.ddl})" for table in console.tables)
-    joins = (
-        f"- {table.name}.{parent.key} = {parent.name}.{parent.key}"
-        for table in console.tables
-        for parent in table.parents
+    spell = console.spelling
+
+    def layout(table: Table) -> str:
+        columns = ", ".join(f"{spell(column)} {kind}" for column, kind in table.types.items())
+        return f"- {spell(table.name)}({columns})"
+
+    def join(child: Table, parent: Table) -> str:
+        key = spell(parent.key)
+        return f"- {spell(child.name)}.{key} = {spell(parent.name)}.{key}"
+
+    joins = (join(table, parent) for table in console.tables for parent in table.parents)
+    return _PROMPT.format(
+        tables="\n".join(map(layout, console.tables)),
+        joins="\n".join(joins),
+        price=spell("product_unit_price"),
+        quantity=spell("quantity_ordered"),
+        question=question,
     )
-    return _PROMPT.format(tables="\n".join(tables), joins="\n".join(joins), question=question)

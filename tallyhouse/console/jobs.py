@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.console import saved_queries
-from tallyhouse.console.assistant import LanguageModel, ask
-from tallyhouse.console.queries import SqlConsole
+from tallyhouse.console.assistant import LanguageModel, ask, show_and_run
+from tallyhouse.console.queries import QueryRefused, SqlConsole
 from tallyhouse.console.requests import answer_requests
 from tallyhouse.schema import SQL_REQUESTS
 from tallyhouse.sources.tables import read_table
@@ -52,10 +52,31 @@ def answer_model_requests(spark: SparkSession, folder: str, output: str | None =
 
 
 def answer_question(
-    spark: SparkSession, folder: str, question: str, model: LanguageModel
+    spark: SparkSession, folder: str, question: str, model: LanguageModel, camel_case: bool = False
 ) -> DataFrame:
-    """Answer a plain-language question with SQL that the caller's language model writes."""
-    return ask(SqlConsole(spark, folder), question, model).rows
+    """Answer a plain-language question, and show the SQL that the caller's language model wrote."""
+    return ask(SqlConsole(spark, folder, camel_case), question, model).rows
+
+
+def sql_console(
+    spark: SparkSession,
+    folder: str,
+    text: str | None = None,
+    question: str | None = None,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Show and run SQL under the camel-case names: a text, a model's answer, or five customers."""
+    if (question is None) != (model is None) or None not in (text, question):
+        raise QueryRefused("give either a text, or a question and a model")
+    console = SqlConsole(spark, folder, camel_case=True)
+    if question is not None:
+        return ask(console, question, model).rows
+    return show_and_run(console, saved_queries.SOME_CUSTOMERS if text is None else text).rows
+
+
+def customer_category_spending(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the saved camel-case query for what each customer spends in each category."""
+    return sql_console(spark, folder, saved_queries.CUSTOMER_CATEGORY_SPENDING)
 
 
 def _answer_queue(spark: SparkSession, folder: str, origin: str, output: str | None) -> DataFrame:

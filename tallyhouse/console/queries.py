@@ -51,6 +51,7 @@ class SqlConsole:
             self.session.conf.set(key, value)
         for key, value in _SESSION_LIMITS.items():
             self.session.conf.set(key, value)
+        self.camel_case = camel_case
         self.tables = [
             table for table in SALES_TABLES if files.exists(spark, table_path(folder, table.name))
         ]
@@ -60,6 +61,10 @@ class SqlConsole:
             if camel_case:
                 rows.toDF(*map(_camel_case, rows.columns)).createTempView(_camel_case(table.name))
 
+    def spelling(self, name: str) -> str:
+        """How this console's users write a stored table or column name."""
+        return _camel_case(name) if self.camel_case else name
+
     def query(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """The query's rows, not yet computed, with ``parameters`` bound to its ``:name`` markers.
 

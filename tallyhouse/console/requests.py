@@ -1,5 +1,6 @@
 """Answering a queue of SQL requests, each on its own."""
 
+import re
 from itertools import islice
 from typing import NamedTuple
 
@@ -14,7 +15,8 @@ from tallyhouse.console.assistant import unwrap_sql
 from tallyhouse.console.queries import QueryRefused, SqlConsole, first_line
 from tallyhouse.functions.text import WHITE_SPACE
 from tallyhouse.operators.frames import frame_of
-from tallyhouse.sources.tables import save
+from tallyhouse.sources import files
+from tallyhouse.sources.tables import save, table_path
 from tallyhouse.workspace import scratch_folder
 
 _REQUESTS_IN_MEMORY = 1_000
@@ -22,10 +24,17 @@ _OUTCOME_DDL = (
     "request_id bigint, sql_text string, status string, "
     "column_count bigint, row_count bigint, message string"
 )
+# The SQLSTATE classes that blame a query: unsupported, too many rows, bad value, bad syntax or name,
+# too complex, and raised on purpose.
+_QUERY_FAULTS = ("0A", "21", "22", "42", "54", "P0")
+
+
+class RequestsFailed(RuntimeError):
+    """Storage or the cluster let down requests that may be sound. All others were answered."""
 
 
 class Outcome(NamedTuple):
-    """What became of a request: it is ``ok``, ``blank``, or ``rejected`` with a message."""
+    """What became of a request: ``ok``, ``blank``, or with a message ``rejected`` or ``failed``."""
 
     request_id: int
     sql_text: str
@@ -40,6 +49,8 @@ def answer_requests(console: SqlConsole, requests: DataFrame, output: str) -> Da
 
     A model's reply is unwrapped first; typed text is taken as it is. ``output`` gets the whole
     result of each accepted query as the table ``result_<request id>``, and the table ``outcomes``.
+    An earlier result of a request that has none now is emptied. If a request fails through no fault
+    of its text, :class:`RequestsFailed` is raised once all others are answered.
 
     Tasks cannot start queries, so the request texts, but never their results, pass through the
     submitting process in bounded portions.
@@ -52,23 +63,43 @@ def answer_requests(console: SqlConsole, requests: DataFrame, output: str) -> Da
         outcomes = map_concurrently(spark, lambda row: _answer(console, row, output), portion)
         frame_of(spark, outcomes, _OUTCOME_DDL).write.parquet(log, mode="append")
         if len(portion) < _REQUESTS_IN_MEMORY:
-            return save(spark.read.schema(_OUTCOME_DDL).parquet(log), output, "outcomes")
+            break
+    stored = save(spark.read.schema(_OUTCOME_DDL).parquet(log), output, "outcomes")
+    if failed := stored.where(F.col("status") == "failed").orderBy("request_id").first():
+        raise RequestsFailed(f"request {failed.request_id} failed: {failed.message}")
+    return stored
 
 
 def _answer(console: SqlConsole, request: Row, output: str) -> Outcome:
+    name = f"result_{request.request_id}"
+    outcome = _run(console, request, output, name)
+    if outcome.status != "ok" and files.exists(console.session, table_path(output, name)):
+        save(frame_of(console.session, [], "no_result string"), output, name)
+    return outcome
+
+
+def _run(console: SqlConsole, request: Row, output: str, name: str) -> Outcome:
     text = request.request_text or ""
     if request.origin == "model":
         text = unwrap_sql(text)
     if not text.strip(WHITE_SPACE):
         return Outcome(request.request_id, text, "blank")
     try:
-        result = save(_storable(console.query(text)), output, f"result_{request.request_id}")
+        result = save(_storable(console.query(text)), output, name)
         return Outcome(request.request_id, text, "ok", len(result.columns), result.count())
-    except (QueryRefused, PySparkException) as error:
+    except QueryRefused as error:
         return Outcome(request.request_id, text, "rejected", message=first_line(error))
-    except Py4JJavaError as error:
-        message = first_line(error.java_exception)
-        return Outcome(request.request_id, text, "rejected", message=message)
+    except (PySparkException, Py4JJavaError) as error:
+        cause = getattr(error, "java_exception", error)
+        status = "rejected" if _blames_query(error) else "failed"
+        return Outcome(request.request_id, text, status, message=first_line(cause))
+
+
+def _blames_query(error: Exception) -> bool:
+    """Whether an error, or one of the causes in its trace, lies in the query and not in a file."""
+    trace = str(error)
+    states = re.findall(r"SQLSTATE: (\w{5})", trace)
+    return "[FAILED_READ_FILE" not in trace and any(s.startswith(_QUERY_FAULTS) for s in states)
 
 
 def _storable(rows: DataFrame) -> DataFrame:

@@ -45,3 +45,24 @@ WHERE o.order_date = (
     WHERE earlier.customer_id = o.customer_id
 )
 """
+
+# The remaining queries use the camel-case names.
+SOME_CUSTOMERS = "SELECT * FROM Customer LIMIT 5;"
+
+CUSTOMER_CATEGORY_SPENDING = """
+WITH spending AS (
+    SELECT CustomerID, ProductCategoryID, max(OrderDate) AS last_order_date,
+           CAST(round(sum(ProductUnitPrice * QuantityOrdered), 2) AS DOUBLE) AS total
+    FROM OrderDetail JOIN Product USING (ProductID)
+    GROUP BY CustomerID, ProductCategoryID
+)
+SELECT CustomerID AS customer_id, FirstName || ' ' || LastName AS name,
+       CountryName AS country_name, Region AS region_name,
+       ProductCategoryID AS product_category_id, ProductCategory AS product_category,
+       last_order_date, total
+FROM spending
+JOIN ProductCategory USING (ProductCategoryID)
+JOIN Customer USING (CustomerID)
+JOIN Country USING (CountryID)
+JOIN Region USING (RegionID);
+"""

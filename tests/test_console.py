@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.console import jobs
 from tallyhouse.console.assistant import ask, unwrap_sql
 from tallyhouse.console.queries import QueryRefused, SqlConsole
+from tallyhouse.console.requests import RequestsFailed
 from tests.support import numbered, rows_of, run_duckdb, sorted_rows, stored_rows, write_tables
 
 REGIONS = [(1, "North"), (2, "it's; DROP")]
@@ -153,6 +154,33 @@ def test_each_request_gets_its_result_or_its_message(spark, tmp_path):
     assert "DIVIDE_BY_ZERO" in messages[1] and "spare" in messages[3]
 
 
+def test_a_storage_fault_fails_the_queue_after_the_others_are_answered(spark, tmp_path):
+    requests = numbered([("typed", "SELECT * FROM dim_region"), ("typed", "SELECT 7")])
+    folder = write_tables(tmp_path, dim_region=REGIONS, sql_requests=requests)
+    jobs.answer_typed_requests(spark, folder, folder)
+    # The table is corrupted on purpose.
+    (tmp_path / "dim_region.parquet").write_text("not Parquet at all")
+    with pytest.raises(RequestsFailed, match="request 1 failed"):
+        jobs.answer_typed_requests(spark, folder, folder)
+    delivered = tmp_path / "typed"
+    assert [row[2] for row in stored_rows(delivered, "outcomes")] == ["failed", "ok"]
+    assert (stored_rows(delivered, "result_1"), stored_rows(delivered, "result_2")) == ([], [(7,)])
+
+
+def test_the_console_shows_its_sql_and_speaks_camel_case(spark, odd, caplog):
+    def model(prompt):
+        assert "Region(RegionID bigint, Region string)" in prompt and "_" not in prompt
+        return "```sql\nSELECT Region FROM region WHERE REGIONID = 5\n```"
+
+    caplog.set_level("INFO", "tallyhouse")
+    assert jobs.sql_console(spark, odd).select("CustomerID").count() == 5
+    assert rows_of(jobs.sql_console(spark, odd, question="Fifth?", model=model)) == [("Unused",)]
+    assert rows_of(jobs.answer_question(spark, odd, "Fifth?", model, camel_case=True))
+    with pytest.raises(QueryRefused, match="SQL:\nDROP VIEW Region"):
+        jobs.sql_console(spark, odd, "DROP VIEW Region")
+    assert "SELECT * FROM Customer LIMIT 5;" in caplog.text and "REGIONID = 5" in caplog.text
+
+
 def outcome_in_duckdb(folder, text):
     if not text.strip():
         return "blank", None, None
