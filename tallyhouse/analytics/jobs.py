@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import baskets, customer_value, estimates, identity, loyalty, trends
+from tallyhouse.analytics import (
+    baskets,
+    customer_value,
+    estimates,
+    identity,
+    loyalty,
+    returns,
+    trends,
+)
 from tallyhouse.sources.tables import open_tables, save
 from tallyhouse.workspace import output_folder
 
@@ -12,6 +20,11 @@ def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
     return customer_value.customer_statements(open_tables(spark, folder))
 
 
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace returned units to the purchases that they take back, and show those that none covers."""
+    return returns.match_returns(open_tables(spark, folder).orders)
+
+
 def customer_sales_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Show how much of all sales depends on the biggest customers."""
     return customer_value.sales_concentration(open_tables(spark, folder))

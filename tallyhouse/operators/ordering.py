@@ -126,6 +126,17 @@ class Slices:
         summary = [F.sum(value).alias(name) for name, value in values.items()]
         return self._with_carried(summary, carried).withColumns(sums).drop(_SLICE, *carried)
 
+    def running_maxima(self, **values: Column) -> DataFrame:
+        """The rows with each named value's maximum in the group, up to and including the row."""
+        group = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
+        part = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        summary = [F.max(value).alias(name) for name, value in values.items()]
+        carried = {name: F.max(name).over(earlier_slices) for name in values}
+        maxima = {name: F.greatest(F.max(values[name]).over(so_far), name) for name in values}
+        return self._with_carried(summary, carried).withColumns(maxima).drop(_SLICE)
+
     def with_previous(self, column: str, name: str) -> DataFrame:
         """The rows with the non-null ``column`` of the row before as ``name``; null for the first.
 
