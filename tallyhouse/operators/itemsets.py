@@ -5,7 +5,8 @@ frequent, with items that have proved frequent beside it.
 
 The few *outsized* baskets, whose combinations would dwarf all others, propose no sets at all.
 They are too few to make a set frequent by themselves, so the other baskets propose every set
-that matters, and the outsized ones are only asked which of those sets they contain.
+that matters, and the outsized ones are only asked which of those sets they contain. The other
+large baskets are each divided among many tasks.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.workspace import checkpoint, stage
+from tallyhouse.workspace import checkpoint, shuffle_partitions, stage
 
 # A basket with at most this many frequent items is never treated as outsized.
 ORDINARY_SIZE = 128
@@ -45,7 +46,10 @@ def frequent_sets(
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
         *prefix, last = items
-        stems = _take_next(tails, prefix[-1])
+        stems = _take_next(tails.where(F.size("rest") <= ordinary_size), prefix[-1])
+        if size_limit > ordinary_size:
+            large = tails.where(F.size("rest") > ordinary_size)
+            stems = stems.unionByName(deal_out_stems(large, prefix[-1], ordinary_size**2))
         counts = _count(stems.select(*prefix, F.explode("rest").alias(last)), items)
         if outsized_count:
             hopeful = stage(counts.where(F.col("basket_count") >= min_count - outsized_count))
@@ -59,6 +63,24 @@ def frequent_sets(
     return levels
 
 
+def deal_out_stems(tails: DataFrame, name: str, pairs_per_hand: int) -> DataFrame:
+    """A row for each item in ``rest``, with the items after it, spread over tasks by their work.
+
+    A basket is shuffled once for every ``pairs_per_hand`` pairs that it will make. Each such hand
+    takes every n-th item, so that all hands get long and short remainders alike.
+    """
+    size = F.size("rest")
+    hands = F.least(size, F.ceil(size**2 / (2 * pairs_per_hand)).cast("int"))
+    # The number is stated because Spark would merge partitions that look small before expanding.
+    dealt = tails.withColumn("_hand", F.explode(F.sequence(F.lit(0), hands - 1))).repartition(
+        shuffle_partitions(tails.sparkSession)
+    )
+    taken = dealt.withColumn("_index", F.explode(F.sequence("_hand", size - 1, hands)))
+    index = F.col("_index")
+    stems = taken.withColumns({name: F.get("rest", index), "rest": F.slice("rest", index + 2, size)})
+    return stems.drop("_hand", "_index")
+
+
 def _count(rows: DataFrame, items: Sequence[str]) -> DataFrame:
     return rows.groupBy(*items).agg(F.count("*").alias("basket_count"))
 
