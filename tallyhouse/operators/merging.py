@@ -1,20 +1,43 @@
 """Upserting rows by key."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.workspace import stage
+
+
+class Merge(NamedTuple):
+    """``stored`` rows, and the staged ``changes`` with the ``action`` that each has on them.
+
+    Spark knows the size of the changes, so the stored rows are shuffled only if there are many.
+    """
+
+    stored: DataFrame
+    changes: DataFrame
+    key: str
+
+    def rows(self) -> DataFrame:
+        """The table after the merge."""
+        untouched = self.stored.join(self.changes, self.key, "left_anti")
+        return untouched.unionByName(self.changes.drop("action"))
+
+    def with_actions(self, merged: DataFrame) -> DataFrame:
+        """Add to the merged rows their ``action``: ``inserted``, ``updated`` or ``unchanged``."""
+        actions = self.changes.select(self.key, "action")
+        return merged.join(actions, self.key, "left").fillna({"action": "unchanged"})
+
 
-def merge_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``stored`` with each of ``changes`` replacing the row of its key or being added.
+def plan_merge(stored: DataFrame, offered: DataFrame, key: str) -> Merge:
+    """Find those of the ``offered`` rows that replace a different stored row or add a new one.
 
-    Both sides have at most one row per key, so the join cannot be skewed. A last column
-    ``action`` says ``inserted``, ``updated`` or, where no value differs, ``unchanged``.
+    Both sides have at most one row per key, so no join can be skewed. ``offered`` is read twice,
+    and should be staged so that its size is known.
     """
     values = F.struct(*(column for column in stored.columns if column != key))
-    old, new = F.col("_old"), F.col("_new")
-    paired = stored.select(key, values.alias("_old")).join(
-        changes.select(key, values.alias("_new")), key, "full"
-    )
-    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    merged = paired.select(key, F.coalesce(new, old).alias("_row"), action.alias("action"))
-    return merged.select(key, "_row.*", "action")
+    matched = stored.join(offered, key, "left_semi").select(key, values.alias("_old"))
+    paired = offered.select(*stored.columns).join(matched, key, "left")
+    action = F.when(F.col("_old").isNull(), "inserted").otherwise("updated").alias("action")
+    changes = paired.where(~values.eqNullSafe(F.col("_old"))).select(*stored.columns, action)
+    return Merge(stored, stage(changes), key)

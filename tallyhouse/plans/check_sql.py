@@ -1,11 +1,16 @@
 """What the loads, merges and extracts return, as DuckDB SQL for the tests to compare them with."""
 
 from tallyhouse.check_sql import (
+    COUNTRY_LINES,
+    CUSTOMER_LINES,
     FEED,
     FULL_NAME,
     LATEST_MESSAGES,
     LOADED_FEED,
+    LOOKUP_NAME,
+    PRICED_LINES,
     QUARTER_AND_YEAR,
+    TOTAL,
     cents,
     stripped,
     whole,
@@ -121,10 +126,126 @@ WHERE product_id IS NULL
 """
 
 APPENDED_ORDER_LINES = f"""
+WITH dim_country AS (
+    WITH {LOADED_FEED} FROM main.dim_country UNION ALL FROM countries
+), dim_category AS (
+    WITH {LOADED_FEED}
+    FROM main.dim_category
+    UNION ALL
+    SELECT (SELECT coalesce(max(product_category_id), 0) FROM main.dim_category)
+           + row_number() OVER (ORDER BY category), category, description
+    FROM categories ANTI JOIN main.dim_category ON category = product_category
+)
 SELECT (SELECT coalesce(max(order_id), 0) FROM order_detail) + {_NUMBERED_ORDER}
 FROM ({_items_with_ids(f"({MERGED_CUSTOMERS})", f"({MERGED_PRODUCTS})")})
 """
 
+PRICE_HISTORY = f"""
+WITH prices AS (
+    SELECT product_id, order_date AS valid_from,
+           first(unit_price ORDER BY line_id, position) AS product_unit_price
+    FROM ({ORDER_ITEMS})
+    JOIN ({CATEGORY_IDS}) ON category = product_category
+    JOIN (
+        SELECT product_name, product_category_id, max(product_id) AS product_id
+        FROM ({MERGED_PRODUCTS})
+        GROUP BY ALL
+    ) USING (product_name, product_category_id)
+    WHERE unit_price IS NOT NULL AND order_date IS NOT NULL
+    GROUP BY product_id, order_date
+    UNION ALL
+    SELECT product_id, NULL, product_unit_price FROM dim_product
+), changes AS (
+    FROM prices
+    QUALIFY product_unit_price IS DISTINCT FROM
+            lag(product_unit_price) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT product_id, row_number() OVER by_date AS version, product_unit_price, valid_from,
+       lead(valid_from) OVER by_date AS valid_to
+FROM changes
+WINDOW by_date AS (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)
+"""
+
+LINES_AT_DATED_PRICES = f"""
+WITH periods AS (
+    SELECT *, arg_max(product_unit_price, version) OVER (PARTITION BY product_id) AS latest
+    FROM ({PRICE_HISTORY}) SEMI JOIN dim_product USING (product_id)
+)
+SELECT order_id, o.product_id, order_date, quantity_ordered, version, product_unit_price,
+       {cents("product_unit_price * quantity_ordered")} AS total,
+       {cents("latest * quantity_ordered - product_unit_price * quantity_ordered")} AS restatement
+FROM order_detail o
+LEFT JOIN periods p ON o.product_id = p.product_id AND coalesce(valid_from <= order_date, true)
+                   AND coalesce(order_date < valid_to, true)
+"""
+
+
+def _names_of(table: str, key: str, name: str, details: str, parent: str, lines: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, {name} AS name, max({key}) AS id,
+           arg_max(CAST([{details}] AS VARCHAR[]), {key}) AS details, {TOTAL}
+    FROM {table} {parent} LEFT JOIN (SELECT {key}, amount FROM {lines}) USING ({key})
+    GROUP BY 2"""
+
+
+_NAMES = " UNION ALL ".join(
+    [
+        _names_of("dim_region", "region_id", "region_name", "", "", COUNTRY_LINES),
+        _names_of(
+            "dim_country",
+            "country_id",
+            "country_name",
+            "region_name",
+            "LEFT JOIN dim_region USING (region_id)",
+            CUSTOMER_LINES,
+        ),
+        _names_of(
+            "dim_customer",
+            "customer_id",
+            LOOKUP_NAME,
+            "address, city, country_name",
+            "LEFT JOIN dim_country USING (country_id)",
+            PRICED_LINES,
+        ),
+        _names_of(
+            "dim_category",
+            "product_category_id",
+            "product_category",
+            "product_category_description",
+            "",
+            PRICED_LINES,
+        ),
+        _names_of(
+            "dim_product",
+            "product_id",
+            "product_name",
+            "product_unit_price::VARCHAR, product_category",
+            "LEFT JOIN dim_category USING (product_category_id)",
+            PRICED_LINES,
+        ),
+    ]
+)
+
+RELOAD_COMPARISON = f"""
+SELECT table_name, name, old.id AS old_id, new.id AS new_id,
+       CASE WHEN old.id IS NULL THEN 'added' WHEN new.id IS NULL THEN 'dropped'
+            WHEN old.details IS DISTINCT FROM new.details THEN 'changed' ELSE 'same' END AS status,
+       old.total AS old_total, new.total AS new_total
+FROM ({_NAMES}) old
+FULL JOIN (
+    WITH {LOADED_FEED},
+    dim_region AS (FROM regions),
+    dim_country AS (FROM countries),
+    dim_customer AS (SELECT * EXCLUDE (country_name) FROM customers),
+    dim_category(product_category_id, product_category, product_category_description) AS (
+        FROM categories
+    ),
+    dim_product AS (FROM products),
+    order_detail AS (SELECT {_ORDER_VALUES} FROM screened_items WHERE reason IS NULL)
+    {_NAMES}
+) new USING (table_name, name)
+"""
+
 REPRICING_IMPACT = f"""
 SELECT old.product_category_id, year(order_date) AS year,
        count(*) FILTER (old.product_unit_price <> new.product_unit_price) AS repriced_lines,

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse import sales
 from tallyhouse.operators.dedupe import last_per_key
-from tallyhouse.operators.merging import merge_rows
+from tallyhouse.operators.merging import Merge, plan_merge
 from tallyhouse.schema import CUSTOMER, ORDER_DETAIL, ORDER_INBOX, PRODUCT
 from tallyhouse.sources.tables import SalesTables
+from tallyhouse.workspace import stage
 
 # Of two versions of an order line, the one that is greater in these columns is the later.
 VERSION_ORDER = ("received_at", "delivery_id")
@@ -34,12 +35,7 @@ def verdicts(inbox: DataFrame, tables: SalesTables) -> DataFrame:
 
 def accepted(inbox: DataFrame, tables: SalesTables) -> DataFrame:
     """Each message, once, that is complete and whose customer and product are stored."""
-    return (
-        inbox.where(~is_incomplete())
-        .distinct()
-        .join(tables.customers, "customer_id", "left_semi")
-        .join(tables.products, "product_id", "left_semi")
-    )
+    return _with_parents(inbox.where(~is_incomplete()).distinct(), tables)
 
 
 def latest_versions(messages: DataFrame, *totals: Column) -> DataFrame:
@@ -47,9 +43,15 @@ def latest_versions(messages: DataFrame, *totals: Column) -> DataFrame:
     return last_per_key(messages, ["order_id"], VERSION_ORDER, *totals)
 
 
-def upsert_order_lines(inbox: DataFrame, tables: SalesTables) -> DataFrame:
-    """All order lines after each one's latest accepted version is applied, with their ``action``.
+def upsert_order_lines(inbox: DataFrame, tables: SalesTables) -> Merge:
+    """The merge that applies each order line's latest accepted version.
 
     Messages are validated first, so a bad version never hides an earlier good one.
     """
-    return merge_rows(tables.orders, latest_versions(accepted(inbox, tables)), "order_id")
+    latest = latest_versions(_with_parents(inbox.where(~is_incomplete()), tables))
+    return plan_merge(tables.orders, stage(latest.select(*ORDER_DETAIL.columns)), "order_id")
+
+
+def _with_parents(messages: DataFrame, tables: SalesTables) -> DataFrame:
+    known = messages.join(tables.customers, "customer_id", "left_semi")
+    return known.join(tables.products, "product_id", "left_semi")

@@ -7,11 +7,28 @@ merges never write over their input, so a stopped merge can simply be run again.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schema
-from tallyhouse.plans import extracts, feed_items, inbox, load, merge_feed, normalize, refresh
+from tallyhouse.plans import (
+    append,
+    compare,
+    extracts,
+    feed_items,
+    inbox,
+    load,
+    merge_feed,
+    normalize,
+    prices,
+    refresh,
+)
 from tallyhouse.reports.geography import country_rank_in_region
-from tallyhouse.sources.feed import CUSTOMER_FIELDS, open_feed, stage_feed, write_feed_files
+from tallyhouse.sources.feed import CUSTOMER_FIELDS, export_feed_files, open_feed, stage_feed
 from tallyhouse.sources.tables import open_tables, read_table, save, write_table
-from tallyhouse.workspace import checkpoint, output_folder, separate_output
+from tallyhouse.workspace import (
+    checkpoint,
+    output_folder,
+    scratch_folder,
+    separate_output,
+    temporary_scratch,
+)
 
 
 def normalize_feed(
@@ -36,18 +53,22 @@ def build_country(
     spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the feed's countries with their region ids; strict refuses an empty region."""
-    lines = stage_feed(spark, folder, ["country", "region"])
-    if strict:
-        normalize.require_regions(lines)
-    countries = normalize.countries(lines, normalize.regions(lines))
-    return write_table(countries, output_folder(spark, output), schema.COUNTRY)
+    target = output_folder(spark, output)
+    with temporary_scratch(spark):
+        lines = stage_feed(spark, folder, ["country", "region"])
+        if strict:
+            normalize.require_regions(lines)
+        countries = normalize.countries(lines, normalize.regions(lines))
+        return write_table(countries, target, schema.COUNTRY)
 
 
 def build_customer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a customer for each usable feed line, numbered by name."""
-    lines = stage_feed(spark, folder, CUSTOMER_FIELDS)
-    customers = normalize.customers(lines, normalize.countries(lines, normalize.regions(lines)))
-    return write_table(customers, output_folder(spark, output), schema.CUSTOMER)
+    target = output_folder(spark, output)
+    with temporary_scratch(spark):
+        lines = stage_feed(spark, folder, CUSTOMER_FIELDS)
+        customers = normalize.customers(lines, normalize.countries(lines, normalize.regions(lines)))
+        return write_table(customers, target, schema.CUSTOMER)
 
 
 def build_product_category(
@@ -67,8 +88,10 @@ def build_product(spark: SparkSession, folder: str, output: str | None = None) -
 
 def build_order_detail(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the feed's order lines under the customer and product ids of the same feed."""
-    orders = normalize.order_lines_alone(stage_feed(spark, folder))
-    return write_table(orders, output_folder(spark, output), schema.ORDER_DETAIL)
+    target = output_folder(spark, output)
+    with temporary_scratch(spark):
+        orders = normalize.order_lines_alone(stage_feed(spark, folder))
+        return write_table(orders, target, schema.ORDER_DETAIL)
 
 
 def reload_table(
@@ -83,8 +106,13 @@ def feed_to_country_ranking(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Store all six tables from the feed, then rank their countries within each region."""
-    lines = stage_feed(spark, folder)
-    return country_rank_in_region(load.store_tables(lines, output_folder(spark, output)))
+    return country_rank_in_region(load.store_feed(spark, folder, output_folder(spark, output)))
+
+
+def compare_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what a full reload would add, drop, change and renumber, and how sales would move."""
+    reloaded = load.store_feed(spark, folder, scratch_folder(spark, "reload"))
+    return compare.compare_tables(open_tables(spark, folder), reloaded)
 
 
 def explode_parallel_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,23 +123,36 @@ def explode_parallel_lists(spark: SparkSession, folder: str) -> DataFrame:
 def merge_feed_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add the feed's new customers to the stored ones and apply its changes of address."""
     target = separate_output(spark, folder, output)
-    merged = merge_feed.merge_customers(open_feed(spark, folder), open_tables(spark, folder))
-    write_table(merged, target, schema.CUSTOMER)
-    return merged
+    merge = merge_feed.merge_customers(open_feed(spark, folder), open_tables(spark, folder))
+    return merge.with_actions(write_table(merge.rows(), target, schema.CUSTOMER))
 
 
 def merge_feed_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add the feed's new products to the stored ones and apply its changes of price."""
     target = separate_output(spark, folder, output)
-    merged = merge_feed.merge_products(open_feed(spark, folder), open_tables(spark, folder))
-    write_table(merged, target, schema.PRODUCT)
-    return merged
+    merge = merge_feed.merge_products(open_feed(spark, folder), open_tables(spark, folder))
+    return merge.with_actions(write_table(merge.rows(), target, schema.PRODUCT))
 
 
 def append_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Add a feed's customers, products and orders to the stored tables instead of reloading."""
-    target = separate_output(spark, folder, output)
-    return merge_feed.append_feed(stage_feed(spark, folder), open_tables(spark, folder), target)
+    """Add a feed to the tables in the output, which start as a copy of the folder's own."""
+    target = output_folder(spark, output)
+    with temporary_scratch(spark):
+        return append.append_feed(stage_feed(spark, folder), folder, target)
+
+
+def product_price_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store each product's prices with the dates on which they held."""
+    target = output_folder(spark, output)
+    with temporary_scratch(spark):
+        history = prices.price_history(stage_feed(spark, folder), open_tables(spark, folder))
+        return save(history, target, "product_price_history")
+
+
+def sales_at_dated_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Value every order line at the price of its date, and at the latest price."""
+    history = product_price_history(spark, folder)
+    return prices.sales_at_dated_prices(history, open_tables(spark, folder))
 
 
 def repricing_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +164,8 @@ def upsert_order_lines(spark: SparkSession, folder: str, output: str | None = No
     """Apply the inbox's new and corrected lines to the stored order lines."""
     target = separate_output(spark, folder, output)
     messages = read_table(spark, folder, schema.ORDER_INBOX)
-    merged = inbox.upsert_order_lines(messages, open_tables(spark, folder))
-    write_table(merged, target, schema.ORDER_DETAIL)
-    return merged
+    merge = inbox.upsert_order_lines(messages, open_tables(spark, folder))
+    return merge.with_actions(write_table(merge.rows(), target, schema.ORDER_DETAIL))
 
 
 def refresh_quarterly_sales(
@@ -137,9 +177,9 @@ def refresh_quarterly_sales(
 
 
 def export_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the stored tables as feed text files to a new folder "feed" in the output."""
+    """Write the stored tables as feed text files to the folder "feed" in the output."""
     lines = checkpoint(extracts.feed_lines(open_tables(spark, folder)))
-    write_feed_files(extracts.in_file_order(lines), f"{output_folder(spark, output)}/feed")
+    export_feed_files(extracts.in_file_order(lines), output_folder(spark, output))
     return lines
 
 

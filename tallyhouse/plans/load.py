@@ -21,8 +21,9 @@ from tallyhouse.schema import (
     Table,
 )
 from tallyhouse.sources import files
-from tallyhouse.sources.feed import feed_fingerprint, read_feed_files
+from tallyhouse.sources.feed import feed_fingerprint, read_feed, stage_feed
 from tallyhouse.sources.tables import SalesTables, open_tables, table_path, write_table
+from tallyhouse.workspace import temporary_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -67,6 +68,12 @@ def store_tables(
     return open_tables(spark, output)
 
 
+def store_feed(spark: SparkSession, folder: str, output: str) -> SalesTables:
+    """Store all six tables of the feed in ``folder``, and free the scratch copy of the feed."""
+    with temporary_scratch(spark):
+        return store_tables(stage_feed(spark, folder), output)
+
+
 def load_feed(
     spark: SparkSession,
     feed_folder: str,
@@ -74,7 +81,7 @@ def load_feed(
     strict: bool = False,
     id_pattern: str | None = None,
 ) -> SalesTables:
-    """Replace the six tables in ``output`` with those of the feed files in ``feed_folder``.
+    """Replace the six tables in ``output`` with those of the feed in ``feed_folder``.
 
     A run that is started again skips the tables already finished from the same files. The
     stored tables are checked and then registered as SQL views. ``strict`` stops at a country
@@ -84,10 +91,11 @@ def load_feed(
     marker = partial(_marker, output, fingerprint)
     pending = [table for table in SALES_TABLES if not files.exists(spark, marker(table))]
     if pending or strict:
-        lines = read_feed_files(spark, feed_folder, id_pattern)
-        if strict:
-            normalize.require_regions(lines)
-        store_tables(lines, output, pending, fingerprint)
+        with temporary_scratch(spark):
+            lines = read_feed(spark, feed_folder, id_pattern)
+            if strict:
+                normalize.require_regions(lines)
+            store_tables(lines, output, pending, fingerprint)
     tables = open_tables(spark, output)
     require_consistent(tables)
     tables.register_views()

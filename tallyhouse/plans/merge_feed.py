@@ -6,25 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import keys
-from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.dates import year_of
 from tallyhouse.functions.money import amount, sum_units, to_cents
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.dedupe import last_per_key
+from tallyhouse.operators.dedupe import first_per_key, last_per_key
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merging import merge_rows
+from tallyhouse.operators.merging import Merge, plan_merge
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.plans import feed_items, normalize
-from tallyhouse.schema import CUSTOMER, ORDER_DETAIL, PRODUCT, SALES_TABLES, Table
-from tallyhouse.sources.tables import SalesTables, open_tables, write_table
-from tallyhouse.workspace import checkpoint
+from tallyhouse.plans import feed_items
+from tallyhouse.schema import CUSTOMER, PRODUCT
+from tallyhouse.sources.tables import SalesTables
+from tallyhouse.workspace import stage
 
 _CUSTOMER_NAME = ["first_name", "last_name"]
 _PRODUCT_NAME = ["product_name", "product_category_id"]
 
 
-def merge_customers(lines: DataFrame, tables: SalesTables) -> DataFrame:
-    """All customers after the feed's last line for each name is applied, with their ``action``.
+def with_new_regions(lines: DataFrame, tables: SalesTables) -> DataFrame:
+    """The stored regions, and the feed's other ones under the next ids."""
+    names = feed_items.places(lines).select("region_name").distinct()
+    return _with_new_names(tables.regions, names, ["region_name"])
+
+
+def with_new_countries(lines: DataFrame, tables: SalesTables) -> DataFrame:
+    """The stored countries, and the feed's other ones under the next ids and in stored regions."""
+    located = lookup(feed_items.places(lines), keys.region_ids(tables.regions), "region_name")
+    return _with_new_names(tables.countries, located, ["country_name", "region_name"])
+
+
+def with_new_categories(lines: DataFrame, tables: SalesTables) -> DataFrame:
+    """The stored categories, and the feed's other ones with their first descriptions."""
+    name = ["product_category"]
+    first = first_per_key(feed_items.category_items(lines), name, feed_items.FEED_ORDER)
+    return _with_new_names(tables.categories, first, name)
+
+
+def merge_customers(lines: DataFrame, tables: SalesTables) -> Merge:
+    """The merge that applies the feed's last line for each name to the stored customers.
 
     The line moves the highest stored customer of that name, who keeps the stored spelling.
     A name that is not stored becomes a new customer.
@@ -42,34 +60,14 @@ def merge_customers(lines: DataFrame, tables: SalesTables) -> DataFrame:
     return _merge(tables.customers, matched, CUSTOMER.key, _CUSTOMER_NAME)
 
 
-def merge_products(lines: DataFrame, tables: SalesTables) -> DataFrame:
-    """All products after the feed's first valid prices are applied, with their ``action``.
+def merge_products(lines: DataFrame, tables: SalesTables) -> Merge:
+    """The merge that applies the feed's first valid prices to the stored products.
 
     A price goes to the highest stored product of its name and category, or to a new product.
     """
     return _merge(tables.products, _match_products(lines, tables), PRODUCT.key, _PRODUCT_NAME)
 
 
-def append_feed(lines: DataFrame, tables: SalesTables, output: str) -> DataFrame:
-    """Store in ``output`` all six ``tables`` with the feed added, and return its order lines.
-
-    Customers and products are merged first. The feed's orders are then resolved against them and
-    numbered on from the highest stored line. Regions, countries and categories stay as they are.
-    """
-    merges = {CUSTOMER: merge_customers, PRODUCT: merge_products}
-
-    def store(table: Table) -> None:
-        rows = merges[table](lines, tables) if table in merges else tables[table]
-        write_table(rows, output, table)
-
-    map_concurrently(lines.sparkSession, store, set(SALES_TABLES) - {ORDER_DETAIL})
-    merged = open_tables(lines.sparkSession, output)
-    first_id = _next_id(tables.orders, ORDER_DETAIL.key)
-    added = normalize.order_lines(lines, merged.customers, merged.products, first_id)
-    write_table(tables.orders.unionByName(added), output, ORDER_DETAIL)
-    return added
-
-
 def repricing_impact(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Past sales per category and year, at the stored prices and after :func:`merge_products`.
 
@@ -96,6 +94,11 @@ def repricing_impact(lines: DataFrame, tables: SalesTables) -> DataFrame:
     )
 
 
+def next_id(stored: DataFrame, key: str) -> int:
+    """The id after the highest stored one; 1 for an empty table."""
+    return (stored.select(F.max(key)).first()[0] or 0) + 1
+
+
 def _match_products(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """The feed's products in stored categories; ``product_id`` is null for a new one."""
     category_ids = keys.category_ids(tables.categories)
@@ -104,13 +107,16 @@ def _match_products(lines: DataFrame, tables: SalesTables) -> DataFrame:
     return incoming.join(stored, _PRODUCT_NAME, "left")
 
 
-def _merge(stored: DataFrame, matched: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def _merge(stored: DataFrame, matched: DataFrame, key: str, order: Sequence[str]) -> Merge:
     """Merge ``matched``, giving the rows that have no ``key`` the next free ids in ``order``."""
-    changes = checkpoint(matched.select(*stored.columns))
-    unmatched = changes.where(F.col(key).isNull()).drop(key)
-    new = number_rows(unmatched, order, key, _next_id(stored, key))
-    return merge_rows(stored, changes.where(F.col(key).isNotNull()).unionByName(new), key)
+    offered = stage(matched.select(*stored.columns))
+    unmatched = offered.where(F.col(key).isNull()).drop(key)
+    new = number_rows(unmatched, order, key, next_id(stored, key))
+    return plan_merge(stored, stage(offered.where(F.col(key).isNotNull()).unionByName(new)), key)
 
 
-def _next_id(stored: DataFrame, key: str) -> int:
-    return (stored.select(F.max(key)).first()[0] or 0) + 1
+def _with_new_names(stored: DataFrame, offered: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the ``offered`` rows whose name, the first column of ``order``, is not stored."""
+    key = stored.columns[0]
+    new = number_rows(offered.join(stored, order[0], "left_anti"), order, key, next_id(stored, key))
+    return stored.unionByName(new.select(*stored.columns))

@@ -1,68 +1,120 @@
-"""Keeping the stored quarterly customer report in step with the order inbox."""
+"""Keeping the stored quarterly customer report in step with the order inbox.
 
-from pyspark.sql import DataFrame, SparkSession
+Each stored row has the exact amount and the number of lines twice: as the order table alone gives
+them, and with the inbox applied. A refresh adds the inbox's signed changes to the former and so
+sets the latter, which is why applying an inbox twice changes nothing.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import sales
 from tallyhouse.functions.dates import quarter_start
+from tallyhouse.functions.money import AMOUNT_TYPE, to_whole
+from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.inbox import accepted, latest_versions
 from tallyhouse.reports.periods import label_quarters
 from tallyhouse.schema import ORDER_DETAIL
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import SalesTables
-from tallyhouse.workspace import checkpoint, stage
+from tallyhouse.workspace import stage
 
-_REPORT_KEY = ["quarter", "year", "customer_id"]
 _GROUP = ["quarter_start", "customer_id"]
+_SUMS = ["base_amount", "base_lines", "amount", "lines"]
+_DDL = (
+    f"quarter_start date, customer_id bigint, base_amount {AMOUNT_TYPE}, base_lines bigint, "
+    f"amount {AMOUNT_TYPE}, lines bigint"
+)
 
 
-def quarterly_report(spark: SparkSession, output: str) -> KeyedTable:
+def quarterly_report(spark: SparkSession, output: str) -> DataFrame:
     """The report that :func:`refresh_quarterly_sales` keeps in ``output``."""
-    ddl = "quarter string, year bigint, customer_id bigint, total double"
-    return KeyedTable(spark, f"{output}/customer_sales_by_quarter", ddl, _REPORT_KEY)
+    return label_quarters(_stored_sums(spark, output).read().where(F.col("lines") > 0))
 
 
 def refresh_quarterly_sales(inbox: DataFrame, tables: SalesTables, output: str) -> DataFrame:
     """Apply the inbox to the report in ``output``, and return the rows that this changed.
 
-    The first run stores the report of ``tables`` as it stands. Every run then sums up again only
-    the groups that the inbox touches, and stores those whose total differs. Totals are set
-    rather than added to, so applying an inbox twice changes nothing. The inbox must hold all
-    messages that are not yet merged into the order table.
+    The inbox must hold all messages that are not yet merged into the order table. That table is
+    read once, to fetch the replaced lines and to take its fingerprint. Only on the first run, and
+    after order lines, prices or customers have changed, is the report first built anew.
     """
-    report = quarterly_report(inbox.sparkSession, output)
-    if report.latest_version() is None:
-        report.commit(0, label_quarters(sales.quarter_amounts(tables.orders, tables.products)))
+    report = _stored_sums(inbox.sparkSession, output)
+    messages = stage(accepted(inbox, tables))
+    replaced, fingerprint = _replaced_lines(messages, tables)
+    if report.label() != fingerprint:
+        sums = _signed_sums(tables, (tables.orders, 1))
+        base = sums.withColumns({"base_amount": F.col("amount"), "base_lines": F.col("lines")})
+        report.commit(_next_version(report), base, label=fingerprint, replace_all=True)
 
-    old = report.read().withColumnRenamed("total", "old_total")
-    new = _touched_totals(inbox, tables).withColumnRenamed("total", "new_total")
-    differs = ~F.col("old_total").eqNullSafe(F.col("new_total"))
-    compared = new.join(old, _REPORT_KEY, "left").select(*_REPORT_KEY, "old_total", "new_total")
-    changes = checkpoint(compared.where(differs))
-    if not changes.isEmpty():
-        totals = changes.select(*_REPORT_KEY, F.col("new_total").alias("total"))
-        report.commit(report.latest_version() + 1, totals, deleted="total IS NULL")
-    return changes
+    # Superseded versions touch their groups too, since an earlier run may have applied them.
+    moves = _signed_sums(tables, (replaced, -1), (latest_versions(messages), 1), (messages, 0))
+    changed = stage(_apply(stage(moves), report))
+    if not changed.isEmpty():
+        gone = "lines = 0 AND base_lines = 0"
+        report.commit(_next_version(report), changed.select(*_GROUP, *_SUMS), gone, fingerprint)
+    differing = changed.where(~F.col("old_total").eqNullSafe(F.col("new_total")))
+    return label_quarters(differing, "old_total", "new_total").drop("total")
 
 
-def _touched_totals(inbox: DataFrame, tables: SalesTables) -> DataFrame:
-    """The report rows that a changed line leaves or enters; ``total`` is null if none is left.
+def _stored_sums(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/customer_sales_by_quarter", _DDL, _GROUP)
 
-    Superseded versions count as touching too, since an earlier run may have applied them.
-    """
-    messages = stage(accepted(inbox, tables))
-    changed_ids = messages.select("order_id").distinct()
-    replaced = tables.orders.join(changed_ids, "order_id", "left_semi")
-    moved = replaced.unionByName(messages.select(*ORDER_DETAIL.columns))
-    touched = stage(moved.withColumn("quarter_start", quarter_start()).select(*_GROUP).distinct())
-
-    staying = (
-        tables.orders.withColumn("quarter_start", quarter_start())
-        .join(touched, _GROUP, "left_semi")
-        .join(changed_ids, "order_id", "left_anti")
+
+def _next_version(report: KeyedTable) -> int:
+    return (report.latest_version() or 0) + 1
+
+
+def _replaced_lines(messages: DataFrame, tables: SalesTables) -> tuple[DataFrame, str]:
+    """The stored lines that messages replace, and a fingerprint of all that the report rests on."""
+    line = F.struct(*ORDER_DETAIL.columns)
+    changed_ids = stage(messages.select("order_id", F.lit(True).alias("changed")).distinct())
+    # All untouched lines fall into one null group, which each task reduces to a single row.
+    scanned = stage(
+        tables.orders.join(changed_ids, "order_id", "left")
+        .groupBy(F.when(F.col("changed"), line).alias("line"))
+        .agg(F.bit_xor(F.xxhash64(line)).alias("hash"))
+    )
+    hashes = (
+        scanned.select("hash")
+        .union(tables.products.select(F.xxhash64("product_id", "product_unit_price")))
+        .union(tables.customers.select(F.xxhash64("customer_id")))
     )
-    lines = staying.select(*ORDER_DETAIL.columns).unionByName(
-        latest_versions(messages).select(*ORDER_DETAIL.columns)
+    fingerprint = hashes.select(F.hex(F.coalesce(F.bit_xor("hash"), F.lit(0)))).first()[0]
+    return scanned.where(F.col("line").isNotNull()).select("line.*"), fingerprint
+
+
+def _signed_sums(tables: SalesTables, *parts: tuple[DataFrame, int]) -> DataFrame:
+    """The ``amount`` and ``lines`` of each group, with each part's lines taken so many times."""
+    lines = union_all(
+        rows.select(*ORDER_DETAIL.columns, F.lit(sign).alias("sign")) for rows, sign in parts
+    )
+    sign, amount = F.col("sign"), F.col("amount")
+    signed = F.when(sign > 0, amount).when(sign < 0, -amount).otherwise(0)
+    return (
+        sales.priced(lines, tables.products)
+        .groupBy(quarter_start().alias("quarter_start"), "customer_id")
+        .agg(F.sum(signed).alias("amount"), F.sum(sign).alias("lines"))
+    )
+
+
+def _apply(moves: DataFrame, report: KeyedTable) -> DataFrame:
+    """The new sums of the groups that ``moves`` alter, with ``old_total`` and ``new_total``."""
+
+    def total(amount: Column, lines: Column) -> Column:
+        return F.when(lines > 0, to_whole(amount))
+
+    stored = report.read(matching=moves.select(*_GROUP))
+    moved = moves.withColumnsRenamed({"amount": "moved_amount", "lines": "moved_lines"})
+    paired = moved.join(stored, _GROUP, "left").fillna(0, _SUMS)
+    old_amount, old_lines = F.col("amount"), F.col("lines")
+    amount = F.col("base_amount") + F.col("moved_amount")
+    lines = F.col("base_lines") + F.col("moved_lines")
+    return paired.where((amount != old_amount) | (lines != old_lines)).withColumns(
+        {
+            "amount": amount,
+            "lines": lines,
+            "old_total": total(old_amount, old_lines),
+            "new_total": total(amount, lines),
+        }
     )
-    amounts = sales.quarter_amounts(lines, tables.products)
-    return label_quarters(touched.join(amounts, _GROUP, "left"))

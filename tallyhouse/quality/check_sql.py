@@ -147,3 +147,23 @@ FROM bought JOIN (
 ) USING (product_id)
 WHERE quantity_ordered > 10 * CAST(median_quantity AS HUGEINT)
 """
+
+RESENT_LINES = f"""
+WITH {LOADED_FEED},
+resent AS (
+    SELECT line_id, file_id, first_value(line_id) OVER copies AS first_line_id,
+           first_value(file_id) OVER copies AS first_file_id
+    FROM (SELECT *, {stripped("line_text")} AS text FROM feed_lines WHERE line_no > 1)
+    WHERE text <> ''
+    WINDOW copies AS (PARTITION BY text ORDER BY line_id)
+    QUALIFY line_id > first_line_id
+), loaded AS (
+    SELECT line_id, product_unit_price * quantity_ordered AS amount
+    FROM screened_items JOIN products USING (product_id)
+    WHERE reason IS NULL
+)
+SELECT line_id, file_id, first_line_id, first_file_id, count(amount) AS doubled_items,
+       {cents("coalesce(sum(amount), 0)")} AS doubled_total
+FROM resent LEFT JOIN loaded USING (line_id)
+GROUP BY ALL
+"""

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import spread
 from tallyhouse.plans import inbox
-from tallyhouse.quality import constraints, feed_audit, table_audit
+from tallyhouse.quality import constraints, feed_audit, resends, table_audit
 from tallyhouse.schema import FEED_LINES, ORDER_DETAIL, ORDER_INBOX, REGION
 from tallyhouse.sources.feed import open_feed, stage_feed
-from tallyhouse.sources.tables import open_tables, read_table, save
-from tallyhouse.workspace import checkpoint, output_folder
+from tallyhouse.sources.tables import open_tables, read_table, save, write_table
+from tallyhouse.workspace import checkpoint, output_folder, separate_output, stage
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +18,15 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.count_violations(open_tables(spark, folder), messages)
 
 
+def feed_resent_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the feed without its resent lines, and list these with the orders they would double."""
+    target = separate_output(spark, folder, output)
+    lines = spread(read_table(spark, folder, FEED_LINES), "line_id")
+    resent = stage(resends.resent_lines(lines))
+    write_table(lines.join(resent, "line_id", "left_anti").orderBy("line_id"), target, FEED_LINES)
+    return resends.with_doubled_orders(resent, lines)
+
+
 def feed_rejected_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the feed lines that give no customer or no orders, each with its reason."""
     rejected = feed_audit.rejected_lines(open_feed(spark, folder))

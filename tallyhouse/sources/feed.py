@@ -13,7 +13,8 @@ from tallyhouse.functions.text import strip
 from tallyhouse.operators.frames import spread, with_computed
 from tallyhouse.operators.ordering import Slices, row_in_partition
 from tallyhouse.schema import FEED_LINES
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources import files
+from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.workspace import stage
 
 # The fields of a line, by position. The last six are parallel ";" lists.
@@ -70,6 +71,13 @@ def stage_feed(spark: SparkSession, folder: str, fields: Sequence[str] = FIELDS)
     return stage(lines.select("line_id", "file_id", "line_no", "field_count", *fields))
 
 
+def read_feed(spark: SparkSession, folder: str, id_pattern: str | None = None) -> DataFrame:
+    """Staged lines from a folder's ``feed_lines`` table if it has one, or else from its text files."""
+    if files.exists(spark, table_path(folder, FEED_LINES.name)):
+        return stage_feed(spark, folder)
+    return read_feed_files(spark, folder, id_pattern)
+
+
 def read_feed_files(spark: SparkSession, folder: str, id_pattern: str | None = None) -> DataFrame:
     """Parsed lines from the text files below ``folder``.
 
@@ -123,11 +131,23 @@ def feed_fingerprint(spark: SparkSession, folder: str, id_pattern: str | None =
     return listing.select(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
 
 
-def write_feed_files(lines: DataFrame, folder: str) -> None:
+def write_feed_files(lines: DataFrame, folder: str, replace: bool = False) -> None:
     """Write one text file per partition: a header, then each ``line_text``.
 
-    ``folder`` must be new, since an existing one may hold an original feed.
+    Unless it may ``replace`` it, ``folder`` must be new: an existing one may hold an original feed.
     """
     header = F.when(row_in_partition() == 0, FIELD_SEPARATOR.join(FIELDS))
     text = lines.select(F.concat_ws("\n", header, "line_text"))
-    text.write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+    writer = text.write.mode("overwrite" if replace else "error").option("maxRecordsPerFile", 0)
+    writer.text(folder, lineSep="\n")
+
+
+def export_feed_files(lines: DataFrame, output: str) -> None:
+    """Write feed files to ``<output>/feed``, which may replace an earlier export and nothing else."""
+    spark, folder, marker = lines.sparkSession, f"{output}/feed", f"{output}/_FEED_IS_AN_EXPORT"
+    if not files.exists(spark, folder):
+        files.touch(spark, marker)
+    only_parts = set(files.list_names(spark, folder, "[!_]*")) <= set(
+        files.list_names(spark, folder, "part-*")
+    )
+    write_feed_files(lines, folder, replace=only_parts and files.exists(spark, marker))

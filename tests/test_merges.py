@@ -3,13 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.plans import extracts, jobs
 from tallyhouse.plans.refresh import quarterly_report
+from tallyhouse.quality import jobs as quality
 from tallyhouse.reports import jobs as reports
+from tallyhouse.sources import files
 from tallyhouse.sources.tables import open_tables
 from tests.odd_tables import ODD_TABLES
 from tests.support import (
+    counting_rows_read,
     feed_line,
     feed_rows,
     numbered,
@@ -61,6 +65,56 @@ def test_an_appended_feed_gives_a_folder_that_reports_can_read(spark, tmp_path):
     assert totals == [("Bo Ro", 10.0), ("Ann Lee", 5.0), ("Ann Lee", 2.5)]
 
 
+def test_feeds_are_appended_whole_once_and_beside_the_earlier_files(spark, tmp_path):
+    parents = {"dim_region": [(7, "North")], "dim_country": [(1, "Arden", 7)]}
+    stored = SHOP | parents | {"dim_category": [(1, "Drinks", "Old")]}
+    lines = [
+        feed_line(),
+        feed_line(name="Bo Ro", country="Brill", region="South"),
+        feed_line(product_names="Jam", categories="Food", descriptions="Sweet"),
+    ]
+    first = write_tables(tmp_path / "first", feed_lines=feed_rows(lines), **stored)
+    second = write_tables(tmp_path / "second", feed_lines=feed_rows(lines[1:2]))
+    output, orders = str(tmp_path / "out"), tmp_path / "out" / "order_detail.parquet"
+    assert jobs.append_feed(spark, first, output).count() == 3
+    earlier = {path: path.stat().st_mtime_ns for path in orders.glob("part-*")}
+    for folder in (second, first):
+        jobs.append_feed(spark, folder, output)
+
+    ids = [row[:3] for row in stored_rows(output, "order_detail")]
+    assert ids == [(1, 1, 1), (2, 3, 1), (3, 4, 1), (4, 3, 2), (5, 4, 1)]
+    assert stored_rows(output, "dim_region") == [(7, "North"), (8, "South")]
+    assert stored_rows(output, "dim_country") == [(1, "Arden", 7), (2, "Brill", 8)]
+    assert stored_rows(output, "dim_category") == [(1, "Drinks", "Old"), (2, "Food", "Sweet")]
+    assert earlier == {path: path.stat().st_mtime_ns for path in earlier}
+
+
+def test_an_append_that_stops_before_its_receipt_is_completed(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, feed_lines=feed_rows([feed_line()]), **SHOP)
+    move, output = files.move, str(tmp_path / "out")
+
+    def stop_at_receipt(session, source, target):
+        if "_APPENDED" in source:
+            raise OSError("stopped")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "move", stop_at_receipt)
+        jobs.append_feed(spark, folder, output)
+    assert jobs.append_feed(spark, folder, output).count() == 1
+    assert [row[0] for row in stored_rows(output, "order_detail")] == [1, 2]
+
+
+def test_a_cleaned_feed_loads_without_the_doubled_orders(spark, tmp_path):
+    line = feed_line(product_names="Tea;Tea", quantities="2;3", order_dates="20240105;20240106")
+    rows = feed_rows([line, "", f" {line}\r"], ["", line.upper(), line])
+    folder, cleaned = write_tables(tmp_path / "in", feed_lines=rows), str(tmp_path / "cleaned")
+    resent = sorted_rows(quality.feed_resent_lines(spark, folder, cleaned))
+    assert resent == [(4, 1, 2, 1, 2, 12.5), (8, 2, 2, 1, 2, 12.5)]
+    assert stored_rows(cleaned, "feed_lines") == [row for row in rows if row[0] not in (4, 8)]
+    assert jobs.normalize_feed(spark.newSession(), cleaned).count() == 4
+
+
 def test_a_merge_refuses_to_write_over_its_input(spark, tmp_path):
     folder = write_tables(tmp_path, **SHOP)
     with pytest.raises(ValueError, match="must differ"):
@@ -88,7 +142,7 @@ def test_the_refreshed_report_equals_a_fresh_one(spark, tmp_path, odd):
     upserted = rows_of(jobs.upsert_order_lines(spark, odd).drop("action"))
     changed = write_tables(tmp_path / "changed", **ODD_TABLES | {"order_detail": upserted})
     fresh = reports.customer_sales_by_quarter(spark, changed)
-    assert sorted_rows(quarterly_report(spark, output).read()) == sorted_rows(fresh)
+    assert sorted_rows(quarterly_report(spark, output)) == sorted_rows(fresh)
 
 
 def test_a_line_that_moves_twice_leaves_no_row_behind(spark, tmp_path):
@@ -102,7 +156,39 @@ def test_a_line_that_moves_twice_leaves_no_row_behind(spark, tmp_path):
     later = write_tables(tmp_path / "later", order_inbox=inbox, **SHOP)
     changes = jobs.refresh_quarterly_sales(spark, later, output)
     assert sorted_rows(changes) == [("Q2", 2024, 2, 20.0, None), ("Q3", 2024, 3, None, 30.0)]
-    assert rows_of(quarterly_report(spark, output).read()) == [("Q3", 2024, 3, 30.0)]
+    assert rows_of(quarterly_report(spark, output)) == [("Q3", 2024, 3, 30.0)]
+
+
+def test_a_refresh_notices_new_lines_and_new_prices(spark, tmp_path):
+    tables = SHOP | {"order_inbox": [(1, "2025-04-01 08:00", 9, 2, 1, "2024-04-05", 2)]}
+    new_line = {"order_detail": [*SHOP["order_detail"], (2, 1, 1, "2024-01-06", 4)]}
+    new_price = {"dim_product": [(1, "Tea", "3", 1)]}
+    for change, totals in (({}, [10, 20]), (new_line, [50, 20]), (new_price, [15, 6])):
+        tables |= change
+        jobs.refresh_quarterly_sales(spark, write_tables(tmp_path, **tables), str(tmp_path / "out"))
+        report = sorted_rows(quarterly_report(spark, str(tmp_path / "out")))
+        assert [row[-1] for row in report] == totals
+
+
+def test_a_later_refresh_reads_the_order_table_once(spark, tmp_path):
+    inbox = [(1, "2025-04-01 08:00", 1, 2, 1, "2024-04-05", 2)]
+    tables = SHOP | {"order_detail": numbered([(1, 1, "2024-01-05", 1)] * 5000)}
+    output = str(tmp_path / "out")
+    jobs.refresh_quarterly_sales(spark, write_tables(tmp_path, **tables), output)
+    with counting_rows_read(spark) as read:
+        folder = write_tables(tmp_path, order_inbox=inbox, **tables)
+        assert jobs.refresh_quarterly_sales(spark, folder, output).count() == 2
+    assert 5000 <= sum(read) < 5100
+
+
+def test_an_export_replaces_an_earlier_export_but_no_other_feed(spark, tmp_path):
+    folder = write_tables(tmp_path, **SHOP)
+    for _ in range(2):
+        jobs.export_feed(spark, folder, folder)
+    assert sum(path.read_text().count("Ann Lee") for path in tmp_path.glob("feed/part-*")) == 3
+    (tmp_path / "feed" / "original.tsv").write_text("header")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        jobs.export_feed(spark, folder, folder)
 
 
 def test_long_histories_are_exported_in_consecutive_pieces(large_spark, tmp_path):

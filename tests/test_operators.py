@@ -16,7 +16,7 @@ from tallyhouse.operators.dedupe import first_per_key, last_per_key
 from tallyhouse.operators.frames import frame_of
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.lists import explode_aligned
-from tallyhouse.operators.merging import merge_rows
+from tallyhouse.operators.merging import plan_merge
 from tallyhouse.operators.ordering import Slices, number_rows
 from tallyhouse.operators.ranges import explode_range
 from tallyhouse.operators.ranking import quantile, rank_all, top_per_group, value_positions
@@ -116,7 +116,8 @@ def test_ranges_are_whole_across_runs(spark):
 def test_merging_tells_what_happened_to_each_row(spark):
     stored = frame_of(spark, [(1, "a"), (2, "b"), (3, "c")], "id bigint, value string")
     changes = frame_of(spark, [(2, "b"), (3, "C"), (4, "d")], "id bigint, value string")
-    assert sorted_rows(merge_rows(stored, changes, "id")) == [
+    merge = plan_merge(stored, changes, "id")
+    assert sorted_rows(merge.with_actions(merge.rows())) == [
         (1, "a", "unchanged"),
         (2, "b", "unchanged"),
         (3, "C", "updated"),

@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.itemsets import ORDINARY_SIZE, deal_out_stems
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import Slices, number_rows
 from tallyhouse.operators.ranges import explode_range
-from tallyhouse.plans import extracts
+from tallyhouse.plans import extracts, inbox
+from tallyhouse.plans import jobs as plans
 from tallyhouse.reports import customers, geography
 from tallyhouse.reports import jobs as reports
 from tallyhouse.reports.runner import REPORTS
-from tallyhouse.schema import ORDER_DETAIL
-from tallyhouse.sources.tables import SalesTables, open_tables
+from tallyhouse.schema import ORDER_DETAIL, ORDER_INBOX
+from tallyhouse.sources.tables import SalesTables, open_tables, read_table
 from tests.support import AS_IF_LARGE, rows_of, session_with
 
 ROWS = 60_000
@@ -94,6 +96,23 @@ def test_one_long_range_is_divided_among_tasks(spark):
     assert largest_task_share(numbers) < 0.2
 
 
+def test_the_pairs_of_large_baskets_are_divided_among_tasks(spark):
+    baskets = spark.range(60, numPartitions=1).select(F.sequence(F.lit(1), F.lit(1000)).alias("rest"))
+    stems = deal_out_stems(baskets, "item", ORDINARY_SIZE**2)
+    tasks = stems.select(F.spark_partition_id().alias("task"), F.size("rest").alias("pairs"))
+    pairs = [count for _, count in rows_of(tasks.groupBy("task").sum("pairs"))]
+    assert sum(pairs) == 60 * 1000 * 999 // 2
+    assert max(pairs) < 0.15 * sum(pairs)
+
+
+def test_a_small_inbox_is_merged_once_without_shuffling_the_order_table(spark, sample, plan_of):
+    messages = read_table(spark, sample, ORDER_INBOX)
+    merge = inbox.upsert_order_lines(messages, open_tables(spark, sample))
+    assert "hashpartitioning" not in plan_of(merge.rows())
+    result = plan_of(plans.upsert_order_lines(spark, sample))
+    assert "hashpartitioning" not in result and sample not in result
+
+
 def test_numbers_never_go_back_to_their_input(large_spark, tmp_path):
     path = str(tmp_path / "input")
     large_spark.range(100, 200).write.parquet(path)

@@ -4,16 +4,25 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse import schema, workspace
 from tallyhouse.operators.frames import frame_of
+from tallyhouse.plans import jobs as plans
 from tallyhouse.quality import jobs as quality
 from tallyhouse.quality.constraints import ConstraintError
 from tallyhouse.sources import files, jdbc, jobs
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import save
 from tests.odd_tables import ODD_TABLES
-from tests.support import rows_of, sorted_rows, stored_rows, write_rows, write_tables
+from tests.support import (
+    counting_rows_read,
+    rows_of,
+    sorted_rows,
+    stored_rows,
+    write_rows,
+    write_tables,
+)
 
 
 def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
@@ -35,7 +44,7 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
 
 def test_a_keyed_table_applies_each_version_once(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], max_parts=3)
 
     def commit(version, *rows):
         table.commit(version, frame_of(spark, rows, table.ddl), deleted="value IS NULL")
@@ -44,19 +53,34 @@ def test_a_keyed_table_applies_each_version_once(spark, tmp_path):
     commit(0, (1, 10), (2, 20), (9, None))
     commit(1, (2, None), (3, 30))
     commit(2, (3, 31), (7, 70))
-    (tmp_path / "changes-2" / "_COMPLETE").unlink()
+    (tmp_path / "versions-2-2" / "_COMPLETE").unlink()
     assert sorted_rows(table.read()) == [(1, 10), (3, 30)]
 
     commit(2, (3, 32))
     for _ in range(2):
         commit(3, (1, None), (2, 21))
-    assert (tmp_path / "snapshot-3").exists()
+    assert f"{tmp_path}/versions-2-2" in table.superseded()
     assert sorted_rows(table.read()) == [(2, 21), (3, 32)]
     assert rows_of(table.read(before=3, matching=spark.range(2, 4))) == [(3, 32)]
     with pytest.raises(ValueError, match="at version 3"):
         commit(1, (5, 50))
 
 
+def test_small_batches_neither_read_nor_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], max_parts=3)
+    table.commit(0, spark.range(1_000_000).selectExpr("id", "xxhash64(id) AS value"))
+    (foreign := tmp_path / "versions-1-99").mkdir()
+    for version in range(1, 9):
+        rows = frame_of(spark, [(500_000, version), (version, None)], table.ddl)
+        table.commit(version, rows, deleted="value IS NULL")
+    with counting_rows_read(spark) as read:
+        wanted = frame_of(spark, [(1,), (500_000,)], "id bigint")
+        assert rows_of(table.read(matching=wanted)) == [(500_000, 8)]
+    assert 0 < sum(read) < 50_000
+    assert (tmp_path / "versions-0-0").exists() and foreign.exists()
+    assert not (tmp_path / "versions-1-1").exists()
+
+
 def test_quarantine_tables_hold_what_the_jobs_return(spark, tmp_path, odd):
     lines = quality.feed_rejected_lines(spark, odd, str(tmp_path))
     assert stored_rows(tmp_path, "rejected_lines") == sorted_rows(lines)
@@ -91,6 +115,23 @@ def test_prices_and_dates_survive_the_database(spark, odd, table):
     assert sorted_rows(jobs.publish_to_database(spark, odd, table)) == stored_rows(odd, table)
 
 
+def test_doubled_rows_never_reach_the_live_database_table(spark, odd, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, properties):
+        write(writer, url, table, properties=properties)
+        write(writer, url, table, "append", properties)
+
+    with jdbc.temporary_database(spark) as database:
+        published = jobs.publish_to_database(spark, odd, "dim_region", database)
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+        with pytest.raises(RuntimeError, match="rows of dim_region"):
+            jobs.publish_to_database(spark, odd, "dim_region", database)
+        assert sorted_rows(published) == stored_rows(odd, "dim_region")
+    with pytest.raises(Exception, match="does not exist"):
+        jdbc.fetch_table(spark, schema.REGION, database, (0, 0))
+
+
 def test_database_settings_stay_out_of_logs():
     # The password is made up for the test.
     database = jdbc.Database("jdbc:example:sales;password=made-up", {"password": "made-up"})
@@ -106,6 +147,12 @@ def test_only_the_scratch_folders_of_the_block_are_removed(spark, tmp_path):
     assert rows_of(earlier) == rows_of(saved) == [(0,)]
 
 
+def test_a_load_leaves_no_copy_of_the_feed_behind(spark, odd, tmp_path):
+    before = files.list_names(spark, workspace.shared_folder(spark), "stage-*")
+    assert rows_of(plans.feed_to_country_ranking(spark, odd, str(tmp_path)))
+    assert files.list_names(spark, workspace.shared_folder(spark), "stage-*") == before
+
+
 def session_at(master, configured=None):
     session = Mock()
     session.sparkContext.master = master
