@@ -7,7 +7,7 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -95,10 +95,7 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     Unlike a checkpoint, a table can be read column by column and tells Spark its true size,
     so that joins broadcast it only while it is small.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "stage"), compression)
 
 
 def stage_and_release(rows: DataFrame) -> DataFrame:
@@ -107,13 +104,17 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
     Spark otherwise keeps them until it happens to collect garbage, so that the large shuffles of
     successive steps would pile up on the executors' disks.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return stage(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`stage_and_release`, and free the scratch tables that ``build`` made too."""
+    path = scratch_folder(spark, "stage")
+    with temporary_scratch(spark):
+        rows = build()
+        with _releasing_shuffles(spark):
+            return _store(rows.select("*"), path)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -130,3 +131,20 @@ def ship_library(spark: SparkSession) -> None:
                 archive.write(module, module.relative_to(package.parent))
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
+
+
+def _store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that are planned in the block remove their shuffle files when they end."""
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
