@@ -71,9 +71,9 @@ def format_conversations(
 
     A window begins with its ``context_turns``, the opening system turn and some history, and goes
     on from the conversation's ``first_turn`` (counted from 0). ``loss_spans`` in ``text`` and
-    ``loss_mask`` over ``input_ids`` mark assistant texts, but not in the context, so each is learned
-    once. The markers take the first two ids that the vocabulary leaves free. Nothing is cut short:
-    a turn that cannot fit gets a window of its own, marked ``over_budget``.
+    ``loss_mask`` over ``input_ids`` mark assistant texts, but not in the context, so each is
+    learned once. The markers take the first two ids that the vocabulary leaves free. Nothing is cut
+    short: a turn that cannot fit gets a window of its own, marked ``over_budget``.
 
     A null role or text is empty, and null ids are one conversation. Null turn numbers come last,
     ties go by role and text, and repeated rows stay separate turns.
@@ -82,7 +82,7 @@ def format_conversations(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
         F.col("turn").isNull().alias("unnumbered"),
         F.coalesce("turn", F.lit(0)).alias("turn"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _ORDER[2:]),
+        *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
     # Escapes at most double the bytes, and a token has at least one. Most conversations are thus
     # known to be one chapter without counting their tokens.
@@ -199,7 +199,8 @@ def _written(roles: pa.Array, texts: pa.Array, vocabulary: Vocabulary) -> Iterat
     ids, bounds = encoder.encode(pa.array([*heads, *bodies, "\n"], pa.large_string()))
     *parts, line_feed = (ids[start:end] for start, end in pairwise(bounds.tolist()))
     opening, closing = [encoder.size], [encoder.size + 1, *line_feed]
-    for role, head, body, head_ids, body_ids in zip(roles, heads, bodies, parts, parts[len(roles) :]):
+    turns = zip(roles, heads, bodies, parts[: len(roles)], parts[len(roles) :])
+    for role, head, body, head_ids, body_ids in turns:
         turn_ids = np.concatenate([opening, head_ids, body_ids, closing], dtype=np.int32)
         target_chars, target_ids = None, np.zeros(len(turn_ids), bool)
         if role == ASSISTANT:

@@ -71,7 +71,7 @@ def find_leaks(
     distinct = items.selectExpr(*parts).distinct().orderBy("item_id", "question", "answer")
     checked = documents.withColumn("leaks", F.array().cast(_LEAKS))
     for passes, shard in enumerate(_shards(distinct.toLocalIterator(), max_index_chars)):
-        found = batch_column(_Detector(shard, rule).leaks, _LEAKS, F.col("text").cast("string"))
+        found = batch_column(_Detector(shard, rule).leaks, _LEAKS, F.make_valid_utf8("text"))
         checked = stage(checked) if passes else checked
         checked = checked.withColumn("leaks", F.concat("leaks", found))
     return checked

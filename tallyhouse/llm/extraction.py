@@ -61,7 +61,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def induce_wrappers(layouts: DataFrame) -> DataFrame:
-    """Merge rows of ``host``, ``tree`` and ``pages`` into one per host, the commonest tree first."""
+    """Merge rows of ``host``, ``tree`` and ``pages`` into one per host, commonest first."""
     order, merged = [F.desc("pages"), "tree"], "tree string, pages bigint"
     salted = layouts.withColumn("part", F.pmod(F.xxhash64("tree"), _PARTS_PER_HOST))
     parts = fold_groups(salted, ["host", "part"], order, _merge, f"host string, {merged}")
@@ -126,7 +126,8 @@ def _slot_statistics(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
 
 def _parse(page_ids: pa.Array, urls: pa.Array, pages: pa.Array) -> Columns:
     trees, blocks = zip(*(parse_page(page or "") for page in pages.to_pylist()))
-    return {"page_id": page_ids, "url": urls, "tree": list(map(json.dumps, trees)), "blocks": blocks}
+    written = [json.dumps(tree) for tree in trees]
+    return {"page_id": page_ids, "url": urls, "tree": written, "blocks": blocks}
 
 
 def _merge(layouts: Iterator[dict]) -> dict:

@@ -21,11 +21,11 @@ _INLINE = frozenset(
     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements without content, and those that every page has.
-_NO_NODE = frozenset("area base body col embed head hr html input link meta param source track".split())
-# Elements of running text, as opposed to containers.
-PROSE = frozenset(
-    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
+_NO_NODE = frozenset(
+    "area base body col embed head hr html input link meta param source track".split()
 )
+# Elements of running text, as opposed to containers.
+PROSE = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),

@@ -94,12 +94,13 @@ def pack(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Join packed pieces into one row of ``ids`` per sequence, with their documents and lengths."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -60,7 +60,7 @@ def plan_packing(
 
 
 def round_up_in_groups(counts: Mapping[int, int], groups: int) -> dict[int, deque[tuple[int, int]]]:
-    """Cut the items, longest first, into equal groups: ``(length, items)`` by each one's longest."""
+    """Cut the items, longest first, into equal groups: ``(length, items)`` by their longest."""
     queue = deque(sorted(counts.items(), reverse=True))
     cardinality = -(-sum(counts.values()) // groups)
     members: dict[int, deque[tuple[int, int]]] = {}

@@ -6,6 +6,7 @@ Null and repeated ids are allowed, and a null text counts as empty.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallyhouse.llm import decontamination, packing, quality, simhash, substring
 from tallyhouse.llm.sampling import fold_of
 from tallyhouse.llm.tokenizer import Vocabulary
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import stage_and_release
+from tallyhouse.workspace import stage_alone
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -61,7 +62,7 @@ def run_stages(spark: SparkSession, folder: str, stages: Sequence[tuple[str, Sta
     """Apply named steps to ``documents``. Each result is stored as Parquet and read again."""
     docs = tables.read_spread(spark, folder, tables.DOCUMENTS)
     for _, step in stages:
-        docs = stage_and_release(step(spark, docs, folder))
+        docs = stage_alone(spark, partial(step, spark, docs, folder))
     return docs
 
 

@@ -188,7 +188,8 @@ def _cut_regions(text_keys: pa.Array, texts: pa.Array, runs: pa.Array, window: i
     stretch, part = expand(-((first - end) // _REGION_WINDOWS))
     text, first = text[stretch], first[stretch] + part * _REGION_WINDOWS
     last_word = np.minimum(first + _REGION_WINDOWS, end[stretch]) + window - 2
-    spans = zip(words.starts[words.bounds[text] + first], words.ends[words.bounds[text] + last_word])
+    origin = words.bounds[text]
+    spans = zip(words.starts[origin + first], words.ends[origin + last_word])
     return {
         "text_key": text_keys.take(text),
         "first": first,

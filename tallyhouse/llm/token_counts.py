@@ -52,10 +52,12 @@ def title_and_paragraphs(text: Column) -> Column:
 
     A section keeps the space or the line breaks after it.
     """
+
+    def named(part: Column, index: Column) -> Column:
+        return F.struct(F.when(index == 0, "title").otherwise("paragraph"), part)
+
     parts = F.regexp_extract_all(F.make_valid_utf8(text), F.lit(_TITLE_OR_PARAGRAPH), 0)
-    return F.transform(
-        parts, lambda part, index: F.struct(F.when(index == 0, "title").otherwise("paragraph"), part)
-    )
+    return F.transform(parts, named)
 
 
 def joined_fields(*names: str, separator: str = "\n\n") -> Column:

@@ -14,11 +14,12 @@ from tallyhouse.llm.html_tree import PROSE, ROOT, Tree, tag_of
 MAX_SLOTS = 2_000
 NO_SLOT = -1
 
-# Shares of text: in links, from which a slot is a menu; in one child, from which it is the main
-# part if markup points to it, and if not; and constant, from which pages are one article's versions.
+# A slot with more of its text in links is a menu.
 _MENU_SHARE = 0.75
+# The share of the varying text that makes a child the main part, if markup points to it and if not.
 _MARKED_SHARE = 0.2
 _DOMINANT_SHARE = 0.6
+# Pages whose main parts have so much in common are versions of one article, not a template.
 _VERSIONS_SHARE = 2 / 3
 
 

@@ -25,7 +25,8 @@ def prose(words: int, seed: int) -> str:
     """Words that no other seed repeats in the same order."""
     chance = random.Random(seed)
     syllables = "ka lo mi ren tu shi van po le dor".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -64,11 +64,11 @@ def test_odd_and_endless_conversations_survive_the_round_trip(odd_windows):
 
 def test_windows_keep_the_budget_the_system_turn_and_their_masks(odd_windows, tokenizer):
     markers = dict(enumerate([chat.START, chat.END], tokenizer.get_vocab_size()))
-    windows = odd_windows.collect()
+    windows, system = odd_windows.collect(), "<|im_start|>system\nBe brief.<|im_end|>"
     for window in windows:
         assert window.over_budget == (len(window.input_ids) > SMALL.tokens)
         assert window.over_budget == (prose(900, 0) in window.text)
-        assert window.conv_id != 1 or window.text.startswith("<|im_start|>system\nBe brief.<|im_end|>")
+        assert window.conv_id != 1 or window.text.startswith(system)
         for marker_id, marker in markers.items():
             assert window.input_ids.count(marker_id) == window.text.count(marker)
         learned = "".join(window.text[start:end] for start, end in window.loss_spans)

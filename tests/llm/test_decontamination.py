@@ -49,7 +49,8 @@ def all_scores(entries, queries):
 @pytest.mark.parametrize("threshold, block_entries", [(0.05, 1), (0.3, 8), (0.7, 64), (1.0, 8)])
 def test_wand_retrieves_exactly_what_scoring_everything_would(threshold, block_entries):
     chance, terms = random.Random(block_entries), range(1, 300)
-    lists = [chance.choices(terms, [1 / t for t in terms], k=chance.randint(1, 30)) for _ in range(220)]
+    weights = [1 / term for term in terms]
+    lists = [chance.choices(terms, weights, k=chance.randint(1, 30)) for _ in range(220)]
     entries, queries = lists[:150], [[], [999], *lists[140:]]
     hits = bm25.BlockMaxIndex(*flat(entries), block_entries).search(*flat(queries), threshold)
     expected = sorted(hit for hit in all_scores(entries, queries) if hit[2] >= threshold - 1e-9)
@@ -70,10 +71,10 @@ def test_stored_leaks_are_found_and_clean_documents_left_alone(spark, sample):
 @pytest.mark.parametrize("max_index_chars", [10**6, 100])
 def test_leaks_are_found_in_any_place_and_form(spark, max_index_chars):
     edited = " ".join("X" if n % 10 == 9 else word for n, word in enumerate(QUESTION.split()))
-    shuffled = " ".join(sorted(QUESTION.split()))
+    whole, shuffled = f"{QUESTION}\n{ANSWER}", " ".join(sorted(QUESTION.split()))
     cases = [
         *((text, []) for text in (*ODD_TEXTS, prose(5000, 4), shuffled, "The end.")),
-        *((f"{prose(n, 5)} {QUESTION}\n{ANSWER} {prose(200, 6)}", [(1, 1, 1)]) for n in range(90, 170)),
+        *((f"{prose(n, 5)} {whole} {prose(200, 6)}", [(1, 1, 1)]) for n in range(90, 170)),
         (f"{prose(100_000, 7)} {QUESTION.upper().replace(' ', ', “')}", [(1, 1, 0)]),
         (f"{ANSWER}; {ESSAY}", [(1, 0, 1), (2, 1, None)]),
         (edited, [(1, 0.9, 0)]),

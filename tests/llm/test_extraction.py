@@ -20,13 +20,15 @@ from tests.support import rows_of
 
 def unnamed_site(number):
     """A page whose markup names nothing: only its siblings show which parts are template."""
-    title, paragraphs = prose(4, number), [prose(30, 100 * number + n) for n in range(2 + number % 3)]
+    title = prose(4, number)
+    paragraphs = [prose(30, 100 * number + n) for n in range(2 + number % 3)]
     body = "<p>Read on after this message.</p>".join(f"<p>{text}</p>" for text in paragraphs)
     offer = "<table><tr><td>Offer of the week</table>" if number % 2 else ""
     page = (
         f"<div class=a>{prose(400, -1)}</div>{offer}"
         f"<div class=b><a href=/1>{prose(9, number)}</a> <a href=/2>{prose(9, -number)}</a></div>"
-        f"<div class=c{number}><h2>{title}</h2><div class=d>{body}</div><h4>Tell a friend</h4></div>"
+        f"<div class=c{number}><h2>{title}</h2><div class=d>{body}</div>"
+        "<h4>Tell a friend</h4></div>"
         f"<div class=e>{prose(8, number + 50)}</div><div class=f>All rights reserved</div>"
     )
     return page, " ".join([title, *paragraphs])
@@ -35,7 +37,8 @@ def unnamed_site(number):
 def named_site(number):
     title, text = prose(4, number), prose(40, number + 1000)
     page = (
-        "<body class='has-sidebar'><form><header><h1>Site</h1></header><div id=cookie-bar>Agree</div>"
+        "<body class='has-sidebar'><form><header><h1>Site</h1></header>"
+        "<div id=cookie-bar>Agree</div>"
         f"<main><article class='post tag-social'><header><h1>{title}</h1></header><p>{text}"
         f"<div class='ad'>{prose(9, number)}</div></article>"
         f"<section id=comments><article><p>{prose(300, number)}</article></section></main>"

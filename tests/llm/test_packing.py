@@ -93,7 +93,7 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_needs_eleven_nint
 
 def test_a_plan_for_a_trillion_items_is_small_and_tight():
     chance = random.Random(1)
-    counts = {length: (2048 - length) * chance.randint(10**6, 11 * 10**5) for length in range(1, 1024)}
+    counts = {size: (2048 - size) * chance.randint(10**6, 11 * 10**5) for size in range(1, 1024)}
     plan = plan_packing(counts, 1024)
     assert len(plan) < 5_000
     assert sequences(plan) <= 1.004 * sum(length * n for length, n in counts.items()) / 1024

@@ -31,7 +31,8 @@ def brute_force(rows, window):
 def assert_matches_brute_force(spark, rows, window, **options):
     cut = remove_repeated_passages(documents_of(spark, rows), window, **options)
     found = rows_of(cut.select("doc_id", "n_words", "n_removed", "text"))
-    assert Counter((*row[:3], *words_of(row[3])) for row in found) == Counter(brute_force(rows, window))
+    expected = Counter(brute_force(rows, window))
+    assert Counter((*row[:3], *words_of(row[3])) for row in found) == expected
     return found
 
 

@@ -60,14 +60,17 @@ def test_sections_add_up_to_the_stored_documents(spark, tokenizer):
 
 def test_every_odd_text_gets_a_row(spark, vocabulary, tokenizer):
     texts, sections = [*ODD_TEXTS, "Hi. One\n\ntwo"], title_and_paragraphs(F.col("text"))
-    rows = rows_of(count_section_tokens(documents_of(spark, enumerate(texts)), sections, vocabulary))
+    documents = documents_of(spark, enumerate(texts))
+    rows = rows_of(count_section_tokens(documents, sections, vocabulary))
     assert rows[:2] == [(0, 0, None, 0, 0, 0, 0), (1, 0, None, 0, 0, 0, 0)]
-    assert [row[2:5] for row in rows[-3:]] == [("title", 0, 4), ("paragraph", 4, 9), ("paragraph", 9, 12)]
+    spans = [row[2:5] for row in rows[-3:]]
+    assert spans == [("title", 0, 4), ("paragraph", 4, 9), ("paragraph", 9, 12)]
     assert sum(row[5] for row in rows) == sum(len(tokenizer.encode(text or "")) for text in texts)
     assert count_section_tokens(documents_of(spark, []), sections, vocabulary).count() == 0
 
 
 def test_columns_are_counted_as_fields_of_one_text(spark, vocabulary):
-    frame = frame_of(spark, [(1, "hello", "big world"), (2, None, None)], "doc_id int, a string, b string")
+    rows = [(1, "hello", "big world"), (2, None, None)]
+    frame = frame_of(spark, rows, "doc_id int, a string, b string")
     counted = count_section_tokens(frame, joined_fields("a", "b", separator=" "), vocabulary)
     assert rows_of(counted.select("name", "n_tokens")) == [("a", 1), ("b", 2), ("a", 1), ("b", 0)]

@@ -1,6 +1,7 @@
 """Exact top-k search."""
 
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def brute_force(vectors, query_ids, k):
     for query in query_ids:
         others = ((key, vector) for key, vector in vectors.items() if key != query)
-        scores = [(-sum(a * b for a, b in zip(vectors[query], other)), key) for key, other in others]
+        scores = [(-sum(map(mul, vectors[query], other)), key) for key, other in others]
         for rank, (score, key) in enumerate(sorted(scores)[:k], 1):
             yield query, rank, key, -score
 
