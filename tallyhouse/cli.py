@@ -94,7 +94,7 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     spark = build_session()
     with temporary_scratch(spark):
         try:
-            result = job(spark, **options)
+            result = job(spark, options.pop("folder"), **options)
         except _EXPECTED_ERRORS as error:
             raise SystemExit(f"tallyhouse: {error.args[0]}") from error
         if path:
