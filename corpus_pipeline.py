@@ -6,6 +6,7 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import cli
 from tallyhouse.llm import stages
 
 STAGES = [
@@ -18,5 +19,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply :data:`STAGES` to ``documents``, storing each result as Parquet for the next."""
+    """Apply the stages to the documents, storing each result as Parquet for the next."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
