@@ -21,7 +21,7 @@ def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace returned units to the purchases that they take back, and show those that none covers."""
+    """Trace returned units to the purchases that they take back, and show the uncovered ones."""
     return returns.match_returns(open_tables(spark, folder).orders)
 
 

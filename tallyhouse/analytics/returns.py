@@ -23,7 +23,7 @@ def match_returns(orders: DataFrame) -> DataFrame:
     """
     ranges = stage(_unit_ranges(orders))
     is_return, line = F.col("quantity_ordered") < 0, F.struct("end", "order_id", "order_date")
-    # An overlap begins wherever a range does, and lasts until the earlier of the two open ones ends.
+    # An overlap begins wherever a range does, and lasts until one of the two open ranges ends.
     starts = ranges.where(F.col("start") < F.col("end"))
     overlaps = Slices.of_result(starts, _PAIR, ["start", "order_id"]).running_maxima(
         bought=F.when(~is_return, line), returned=F.when(is_return, line)
@@ -35,15 +35,15 @@ def match_returns(orders: DataFrame) -> DataFrame:
         (F.least("bought.end", "returned.end") - F.col("start")).cast("long").alias("units"),
         days_between("bought.order_date", "returned.order_date").alias("days_held"),
     )
-    missing = (F.col("start") - F.col("end") - F.col("quantity_ordered")).cast("long")
-    uncovered = ranges.select(
-        F.col("order_id").alias("return_order_id"), *_PAIR, F.when(is_return, missing).alias("units")
+    missing = (F.col("start") - F.col("end") - F.col("quantity_ordered")).try_cast("long")
+    uncovered = ranges.where(is_return).select(
+        F.col("order_id").alias("return_order_id"), *_PAIR, missing.alias("units")
     )
     return covered.unionByName(uncovered.where(F.col("units") > 0), allowMissingColumns=True)
 
 
 def _unit_ranges(orders: DataFrame) -> DataFrame:
-    """The lines of pairs with returns, each with the units ``start`` up to ``end`` that it moves."""
+    """The lines of pairs with returns, each with its units from ``start`` up to ``end``."""
     quantity = F.col("quantity_ordered").cast("decimal(20,0)")
     bought, returned = F.greatest(quantity, F.lit(0)), F.greatest(-quantity, F.lit(0))
     returning = stage(orders.where(F.col("quantity_ordered") < 0).select(*_PAIR).distinct())

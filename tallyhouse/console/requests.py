@@ -24,8 +24,8 @@ _OUTCOME_DDL = (
     "request_id bigint, sql_text string, status string, "
     "column_count bigint, row_count bigint, message string"
 )
-# The SQLSTATE classes that blame a query: unsupported, too many rows, bad value, bad syntax or name,
-# too complex, and raised on purpose.
+# The SQLSTATE classes that blame a query: unsupported, too many rows, bad value, bad syntax or
+# name, too complex, and raised on purpose.
 _QUERY_FAULTS = ("0A", "21", "22", "42", "54", "P0")
 
 

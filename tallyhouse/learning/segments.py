@@ -52,7 +52,8 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An ML vector. Parsing its stored form is the one way to build it without leaving the JVM."""
     fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+    record = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored)), record)["vector"]
 
 
 def _with_distances(shares: DataFrame) -> DataFrame:

@@ -76,9 +76,8 @@ def deal_out_stems(tails: DataFrame, name: str, pairs_per_hand: int) -> DataFram
         shuffle_partitions(tails.sparkSession)
     )
     taken = dealt.withColumn("_index", F.explode(F.sequence("_hand", size - 1, hands)))
-    index = F.col("_index")
-    stems = taken.withColumns({name: F.get("rest", index), "rest": F.slice("rest", index + 2, size)})
-    return stems.drop("_hand", "_index")
+    after = F.slice("rest", F.col("_index") + 2, size)
+    return taken.withColumns({name: F.get("rest", "_index"), "rest": after}).drop("_hand", "_index")
 
 
 def _count(rows: DataFrame, items: Sequence[str]) -> DataFrame:

@@ -41,11 +41,12 @@ def compare_tables(old: SalesTables, new: SalesTables) -> DataFrame:
 def _named_rows(tables: SalesTables) -> DataFrame:
     """Per table and name: the highest ``id``, that row's ``details``, and the exact ``sales``."""
     ids = ["customer_id", "product_id"]
-    lines = sales.priced(tables.orders, tables.products)
-    sums = stage(lines.groupingSets([[key] for key in ids], *ids).agg(F.sum("amount").alias("amount")))
+    by_either = sales.priced(tables.orders, tables.products).groupingSets([ids[:1], ids[1:]], *ids)
+    sums = stage(by_either.agg(F.sum("amount").alias("amount")))
     amounts = {table: sums.select(table.key, "amount").dropna() for table in (CUSTOMER, PRODUCT)}
     for child, parent in ((CUSTOMER, COUNTRY), (COUNTRY, REGION), (PRODUCT, CATEGORY)):
-        amounts[parent] = sales.sum_amounts(amounts[child].join(tables[child], child.key), parent.key)
+        children = amounts[child].join(tables[child], child.key)
+        amounts[parent] = sales.sum_amounts(children, parent.key)
 
     def described(table: Table, name: Column, *details: str) -> DataFrame:
         rows = sales.with_any_parents(tables[table], tables, *table.parents)

@@ -44,15 +44,15 @@ def price_history(lines: DataFrame, tables: SalesTables) -> DataFrame:
 
 
 def sales_at_dated_prices(history: DataFrame, tables: SalesTables) -> DataFrame:
-    """Every order line's ``total`` at the price of its date, and the latest price's ``restatement``.
+    """Every line's ``total`` at the price of its date, and the latest price's ``restatement``.
 
     Both are null if the product is not stored. Each day on which a product sold finds its period
     once, and the lines then join on product and day, so no line meets more than one period.
     """
     day = ["product_id", "order_date"]
-    periods = history.join(tables.products, "product_id", "left_semi").select(
-        "product_id", F.col("valid_from").alias("order_date"), F.struct("version", _PRICE).alias("period")
-    )
+    period = F.struct("version", _PRICE).alias("period")
+    stored = history.join(tables.products, "product_id", "left_semi")
+    periods = stored.select("product_id", F.col("valid_from").alias("order_date"), period)
     timeline = periods.unionByName(tables.orders.select(*day).distinct(), allowMissingColumns=True)
     product = Window.partitionBy("product_id")
     priced_days = timeline.withColumns(
@@ -61,7 +61,8 @@ def sales_at_dated_prices(history: DataFrame, tables: SalesTables) -> DataFrame:
             "latest_price": F.max("period").over(product)[_PRICE],
         }
     ).where(F.col("period").isNull())
-    return tables.orders.join(priced_days.select(*day, "held.*", "latest_price"), day, "left").select(
+    priced = tables.orders.join(priced_days.select(*day, "held.*", "latest_price"), day, "left")
+    return priced.select(
         "order_id",
         *day,
         "quantity_ordered",

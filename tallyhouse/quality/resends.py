@@ -32,7 +32,7 @@ def resent_lines(feed_lines: DataFrame) -> DataFrame:
 
 
 def with_doubled_orders(resent: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    """Add ``doubled_items`` and ``doubled_total``: what a load of the whole feed takes from each."""
+    """Add ``doubled_items`` and ``doubled_total``: what a full load takes from each line."""
     lines = parse_lines(feed_lines)
     names = feed_items.customer_lines(lines).select(name_key().alias("name")).distinct()
     # A load numbers the products of one name in feed order, and the name then means the last.

@@ -72,7 +72,7 @@ def stage_feed(spark: SparkSession, folder: str, fields: Sequence[str] = FIELDS)
 
 
 def read_feed(spark: SparkSession, folder: str, id_pattern: str | None = None) -> DataFrame:
-    """Staged lines from a folder's ``feed_lines`` table if it has one, or else from its text files."""
+    """Staged lines from a folder's ``feed_lines`` table, or else from its text files."""
     if files.exists(spark, table_path(folder, FEED_LINES.name)):
         return stage_feed(spark, folder)
     return read_feed_files(spark, folder, id_pattern)
@@ -143,7 +143,7 @@ def write_feed_files(lines: DataFrame, folder: str, replace: bool = False) -> No
 
 
 def export_feed_files(lines: DataFrame, output: str) -> None:
-    """Write feed files to ``<output>/feed``, which may replace an earlier export and nothing else."""
+    """Write feed files to ``<output>/feed``, replacing an earlier export but nothing else."""
     spark, folder, marker = lines.sparkSession, f"{output}/feed", f"{output}/_FEED_IS_AN_EXPORT"
     if not files.exists(spark, folder):
         files.touch(spark, marker)

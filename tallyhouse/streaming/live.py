@@ -18,8 +18,8 @@ def read_stream(
     spark: SparkSession, landing: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in the folder ``landing``, under the schema of ``table``."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NO_FILE_EXPIRES)
-    return reader.schema(table.ddl).parquet(landing)
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", _NO_FILE_EXPIRES)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 class LiveTable(ABC):

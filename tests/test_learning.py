@@ -144,7 +144,8 @@ def test_reorder_chances_ignore_what_follows_the_cutoff(spark, tmp_path, odd):
 
 
 def test_the_caller_chooses_how_many_cutoffs_are_learned_from(spark, odd):
-    assert {row[3] for row in rows_of(jobs.reorder_prediction(spark, odd, training_cutoffs=0))} == {0.5}
+    untrained = jobs.reorder_prediction(spark, odd, training_cutoffs=0)
+    assert {row[3] for row in rows_of(untrained)} == {0.5}
 
 
 def test_a_short_history_is_forecast_with_its_trend(spark, tmp_path):

@@ -27,10 +27,8 @@ def walk(lines):
 
 def test_returns_take_the_oldest_units_left(spark, large_spark, tmp_path, sample, empty):
     chance = random.Random(1)
-    lines = [
-        (max(chance.randint(-9, 4), 0), 1, date(2024, 1, chance.randint(1, 9)), chance.randint(-5, 5))
-        for _ in range(600)
-    ]
+    days = [date(2024, 1, chance.randint(1, 9)) for _ in range(600)]
+    lines = [(max(chance.randint(-9, 4), 0), 1, day, chance.randint(-5, 5)) for day in days]
     lines += [(9, 9, date(2024, 1, 1), sign * (2**63 - 1)) for sign in (-1, 1, 1, -1, -1, -1)]
     hot_pair = write_tables(tmp_path, order_detail=numbered(lines))
 

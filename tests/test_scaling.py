@@ -97,7 +97,7 @@ def test_one_long_range_is_divided_among_tasks(spark):
 
 
 def test_the_pairs_of_large_baskets_are_divided_among_tasks(spark):
-    baskets = spark.range(60, numPartitions=1).select(F.sequence(F.lit(1), F.lit(1000)).alias("rest"))
+    baskets = spark.range(60, numPartitions=1).selectExpr("sequence(1, 1000) AS rest")
     stems = deal_out_stems(baskets, "item", ORDINARY_SIZE**2)
     tasks = stems.select(F.spark_partition_id().alias("task"), F.size("rest").alias("pairs"))
     pairs = [count for _, count in rows_of(tasks.groupBy("task").sum("pairs"))]
