@@ -14,6 +14,9 @@ ROOT = "html"
 
 # Elements nested deeper add their text to the one at this depth.
 _MAX_DEPTH = 80
+# Equal containers that stand apart are different parts of a page, unless there are this many parts.
+_MAX_PARTS = 24
+_CACHED_ATTRIBUTE_CHARS = 200
 
 # Elements that do not interrupt a text.
 _INLINE = frozenset(
@@ -26,6 +29,7 @@ _NO_NODE = frozenset(
 )
 # Elements of running text, as opposed to containers.
 PROSE = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -48,6 +52,12 @@ _FURNITURE_WORDS = frozenset(
 )
 # Classes such as "has-sidebar" and "tag-social" describe an element without naming it.
 _DESCRIBING = re.compile(r"(?:has|no|with|without|tag|category)[-_]|.*-(?:with|and)-")
+# Headings that open a box of furniture, where the markup gives the box no telling name.
+_FURNITURE_HEADING = re.compile(
+    r"\W*\d*\s*(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|advertisement"
+    r"|sponsored|related(?: articles| posts| stories)?)[\W\d]*",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -56,6 +66,8 @@ _MARKUP = re.compile(
       | [!?/][^>]*+(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Python refuses to convert a reference of thousands of digits, and none of them is a character.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -114,7 +126,9 @@ class _Reader:
         self._linked, self._in_link = 0, False
 
     def text(self, text: str) -> None:
-        self._pieces.append(html.unescape(text))
+        if "&" in text:
+            text = html.unescape(_ENDLESS_NUMBER.sub("&#0", text))
+        self._pieces.append(text)
         if self._in_link:
             self._linked += len(text)
 
@@ -123,9 +137,10 @@ class _Reader:
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
             self._pieces.append(" ")
+        elif tag in ("img", "wbr"):
+            return
         elif tag in _INLINE:
-            is_furniture = attributes and _label(tag, attributes, True).startswith(FURNITURE)
-            if tag not in ("img", "wbr") and (is_furniture or self._open_tags[tag]):
+            if self._open_tags[tag] or _label(tag, attributes, True).startswith(FURNITURE):
                 self._push(tag, FURNITURE + tag)
         elif tag in _NO_NODE or (attributes.endswith("/") and tag not in PROSE):
             self.end_block()
@@ -154,6 +169,8 @@ class _Reader:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self.blocks.append((self._open[-1][1], text, min(self._linked, len(text))))
+                if self._open[-1][0] in _SUBHEADINGS:
+                    self._judge_by_heading(text)
             self._pieces, self._linked = [], 0
 
     def _push(self, tag: str, label: str) -> None:
@@ -165,6 +182,12 @@ class _Reader:
         self._open.append((tag, element))
         self._open_tags[tag] += 1
 
+    def _judge_by_heading(self, text: str) -> None:
+        (tag, box), (_, heading) = self._open[-2:]
+        opens_box = tag in ("div", "section", "td") and box.children[:1] == [heading]
+        if opens_box and len(text) < 40 and _FURNITURE_HEADING.fullmatch(text):
+            box.label = FURNITURE + box.label.removeprefix(FURNITURE)
+
     def _acquit_ancestors(self, only_forms: bool) -> None:
         """Some sites wrap the whole page in a form, or in an element named after its sidebar."""
         for tag, element in self._open[:_MAX_DEPTH]:
@@ -172,8 +195,12 @@ class _Reader:
                 element.label = element.label.removeprefix(FURNITURE)
 
 
-@lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str, in_article: bool) -> str:
+    read = _cached_label if len(attributes) <= _CACHED_ATTRIBUTE_CHARS else _read_label
+    return read(tag, attributes, in_article)
+
+
+def _read_label(tag: str, attributes: str, in_article: bool) -> str:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if tag == "main" or values.get("role") == "main":
         return "main"
@@ -192,13 +219,18 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
     return (FURNITURE if is_furniture else "") + tag[:40] + name
 
 
+_cached_label = lru_cache(maxsize=4096)(_read_label)
+
+
 def _fold(element: _Element) -> None:
     """Work out each element's tree, its size, and its offset in preorder from its parent."""
     trees, offsets, size = [], {}, 1
     for child in element.children:
         _fold(child)
-        known = child.tree in offsets
-        if not known or not (child.tree == trees[-1] or tag_of(child.label) in PROSE):
+        repeats = child.tree in offsets and (
+            child.tree == trees[-1] or tag_of(child.label) in PROSE or len(trees) >= _MAX_PARTS
+        )
+        if not repeats:
             trees.append(child.tree)
             offsets[child.tree] = size
             size += child.size

@@ -10,8 +10,10 @@ from typing import NamedTuple, Self
 
 from tallyhouse.llm.html_tree import PROSE, ROOT, Tree, tag_of
 
-# A wrapper stops growing here. A node that finds no slot counts as varying, so it loses no text.
+# A wrapper stops growing here, which bounds the cost of aligning a page. A node that finds no slot
+# counts as varying, so it loses no text.
 MAX_SLOTS = 2_000
+MAX_SIBLING_SLOTS = 100
 NO_SLOT = -1
 
 # A slot with more of its text in links is a menu.
@@ -63,7 +65,7 @@ def grow_wrapper(trees: Iterable[Tree], max_slots: int = MAX_SLOTS) -> Tree:
         for node in (node for node in page.preorder() if node in slots):
             siblings, place = slots[node].children, 0
             for child in node.children:
-                if child not in slots and room:
+                if child not in slots and room and len(siblings) < MAX_SIBLING_SLOTS:
                     slots[child], room = _Node(child.label), room - 1
                     siblings.insert(place, slots[child])
                 if child in slots:
@@ -85,7 +87,7 @@ def content_nodes(tree: Tree, slots: Sequence[Slot]) -> dict[int, Sequence[int]]
     """The nodes that hold the article, each with the hashes of the template's texts in it.
 
     Text that varies from page to page is content, unless it is a menu or lies outside the part of
-    the tree where most of it gathers, as adverts and teasers do.
+    the tree where most of it gathers, as adverts and teasers do. A headline may stand anywhere.
     """
     root = _Node.of(tree)
     slot_of = {
@@ -106,11 +108,10 @@ def content_nodes(tree: Tree, slots: Sequence[Slot]) -> dict[int, Sequence[int]]
     constant = sum(slot.constant_chars for slot in inside.values())
     total = sum(slot.chars for slot in inside.values())
     are_versions = region is not root and constant >= _VERSIONS_SHARE * total
-    return {
-        number: () if are_versions else inside[node].constants
-        for number, node in enumerate(root.preorder())
-        if node in inside
-    }
+    content = {node: () if are_versions else slot.constants for node, slot in inside.items()}
+    if not any(node.tag == "h1" for node in inside):
+        content |= {node: slot.constants for node, slot in slot_of.items() if node.tag == "h1"}
+    return {number: content[node] for number, node in enumerate(root.preorder()) if node in content}
 
 
 def _main_child(parent: _Node, varying: dict[_Node, float]) -> _Node | None:

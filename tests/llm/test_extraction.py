@@ -47,6 +47,15 @@ def named_site(number):
     return page, f"{title} {text}"
 
 
+def table_site(number):
+    title, text = prose(4, number), prose(60, number + 1000)
+    page = (
+        f"<div><h1>{title}</h1></div><table><tr><td><a href=/>{prose(30, number)}</a><td><p>{text}"
+        f"</table><div><h3>{number} Comments</h3><div><p>{prose(200, -number)}</div></div>"
+    )
+    return page, f"{title} {text}"
+
+
 def near_copy(number):
     texts = ["Same title", prose(80, 1), prose(80, 2), f"Edition {number}"]
     page = "<div>Top</div><article><h1>{}</h1><p>{}<p>{}<p>{}</article>".format(*texts)
@@ -63,15 +72,18 @@ def test_stored_pages_give_their_articles(spark, sample):
 
 
 def test_templates_are_learned_for_each_host(large_spark):
-    long = prose(200_000, 1)
+    long, names = prose(200_000, 1), prose(5000, 2)
+    wide = "".join(f"<div class={name}><p>{name}</div>" for name in names.split())
     cases = [
         *((f"https://Unnamed.example:80/{n}", *unnamed_site(n)) for n in range(1, 13)),
         *[("http://unnamed.example/copy", *unnamed_site(1))] * 60,
         *((f"http://unnamed.example/other/{n}", *named_site(n)) for n in range(3)),
         *((f"http://named.example/{n}", *named_site(n)) for n in range(5)),
+        *((f"http://table.example/{n}", *table_site(n)) for n in range(4)),
         *((f"http://mirror.example/{n}", *near_copy(n)) for n in range(6)),
         ("http://alone.example", *named_site(9)),
         ("http://long.example", f"<p>{long}", long),
+        ("http://wide.example", wide, names),
         (None, "plain &amp; simple", "plain & simple"),
         ("not a url", "<nav>only a menu</nav>", ""),
         ("http://named.example/none", None, ""),
@@ -97,6 +109,7 @@ def test_no_pages_give_no_rows(spark):
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div></p>d", ["a", "b", "c", "d"]),
         ("<p>a <span class=ad><span>b</span>c</span> d<p hidden>e", ["a", "d"]),
         ("<div class=sidebar-left><main>a</main></div><form><p>b</form>", ["a"]),
+        pytest.param(f"&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"], id="endless reference"),
         pytest.param("<div>" * 5000 + "deep<nav><p>menu</nav>", ["deep"], id="deep"),
     ],
 )
