@@ -119,18 +119,18 @@ def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFram
 
 def ship_library(spark: SparkSession) -> None:
     """Let Python code in tasks import this library, whether or not the executors have it."""
-    package = Path(__file__).parent
-    path = f"{shared_folder(spark)}/{package.name}-code.zip"
+    package, context = Path(__file__).parent, spark.sparkContext
+    name = f"/{package.name}-code.zip"
     with _shipping:
         # A library that runs from an archive came with the application and is there already.
-        if not package.is_dir() or files.exists(spark, path):
+        if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        files.write_bytes(spark, shared_folder(spark) + name, content.getvalue())
+        context.addPyFile(shared_folder(spark) + name)
 
 
 def _store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
