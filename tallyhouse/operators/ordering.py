@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import with_computed
-from tallyhouse.workspace import checkpoint, shuffle_partitions
+from tallyhouse.workspace import checkpoint, shuffle_partitions, stage
 
 _SLICE = "_slice"
 _ROW_BITS = 33
+_MASK_BITS = 63
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 25
 
@@ -49,6 +50,25 @@ def number_rows(
     return placed.select(number.alias(name), *rows.columns)
 
 
+def number_items(
+    items: DataFrame, line: str, position: str, name: str, start: int = 1
+) -> DataFrame:
+    """Like :func:`number_rows` for stored rows that a ``line`` and a ``position`` tell apart.
+
+    No item is sorted. Each stretch of a line is reduced to a bit mask of the positions that are
+    present, the masks are prefix-summed, and an item adds the number of bits below its own.
+    """
+    stretch = [line, "_stretch"]
+    placed = items.withColumn("_stretch", F.expr(f"{position} DIV {_MASK_BITS}"))
+    bit = F.expr(f"shiftleft(1L, int({position} % {_MASK_BITS}))")
+    masks = placed.groupBy(*stretch).agg(F.bit_or(bit).alias("_mask"))
+    size = F.bit_count("_mask")
+    summed = Slices.of_result(masks, [], stretch).running_sums(size=size)
+    firsts = summed.select(*masks.columns, (F.col("running_size") - size + start).alias(name))
+    number = F.col(name) + F.bit_count(F.col("_mask").bitwiseAND(bit - 1))
+    return placed.join(stage(firsts), stretch).select(number.alias(name), *items.columns)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Rows in groups by ``keys``, each group in ``order``, with large groups cut into slices.

@@ -11,7 +11,7 @@ from tallyhouse import keys, schema
 from tallyhouse.concurrency import run_concurrently
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup, require_resolved
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ordering import number_items, number_rows
 from tallyhouse.plans import feed_items
 from tallyhouse.plans.feed_items import FEED_ORDER
 from tallyhouse.workspace import stage
@@ -74,8 +74,9 @@ def order_lines_alone(lines: DataFrame) -> DataFrame:
 def _number_orders(
     lines: DataFrame, customer_ids: DataFrame, product_ids: DataFrame, first_id: int = 1
 ) -> DataFrame:
-    items = feed_items.loadable_items(lines, customer_ids, product_ids)
-    return number_rows(items, FEED_ORDER, "order_id", first_id).select(*schema.ORDER_DETAIL.columns)
+    items = stage(feed_items.loadable_items(lines, customer_ids, product_ids))
+    numbered = number_items(items, *FEED_ORDER, "order_id", first_id)
+    return numbered.select(*schema.ORDER_DETAIL.columns)
 
 
 def _number_customers(lines: DataFrame, countries: DataFrame | None = None) -> DataFrame:

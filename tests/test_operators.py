@@ -17,7 +17,7 @@ from tallyhouse.operators.frames import frame_of
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.lists import explode_aligned
 from tallyhouse.operators.merging import plan_merge
-from tallyhouse.operators.ordering import Slices, number_rows
+from tallyhouse.operators.ordering import Slices, number_items, number_rows
 from tallyhouse.operators.ranges import explode_range
 from tallyhouse.operators.ranking import quantile, rank_all, top_per_group, value_positions
 from tallyhouse.operators.similarity import one_edit_pairs
@@ -113,6 +113,14 @@ def test_ranges_are_whole_across_runs(spark):
     assert sorted_rows(numbers) == sorted((a, b, n) for a, b in bounds for n in range(a, b + 1))
 
 
+def test_items_are_numbered_across_gaps_and_long_lines(large_spark):
+    chance = random.Random(3)
+    places = [(line, n) for line in (-4, 7, 2**62) for n in range(1, 300) if chance.random() < 0.8]
+    items = frame_of(large_spark, chance.sample(places, len(places)), "line bigint, place bigint")
+    numbered = number_items(items, "line", "place", "id", start=10)
+    assert sorted_rows(numbered) == [(number, *place) for number, place in enumerate(places, 10)]
+
+
 def test_merging_tells_what_happened_to_each_row(spark):
     stored = frame_of(spark, [(1, "a"), (2, "b"), (3, "c")], "id bigint, value string")
     changes = frame_of(spark, [(2, "b"), (3, "C"), (4, "d")], "id bigint, value string")
