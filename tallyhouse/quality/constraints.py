@@ -51,9 +51,7 @@ def _count_violations(subjects: Mapping[Table, DataFrame]) -> DataFrame:
         *((table.name, "foreign_key", parent.key, 0) for table, parent in links),
     ]
     findings = [_nulls(rows, table) for table, rows in subjects.items()]
-    findings.append(_repeats(subjects))
-    if links:
-        findings.append(_orphans(subjects, links))
+    findings.append(_repeats_and_orphans(subjects, links))
     ddl = "table_name string, rule string, column_name string, violations bigint"
     counts = union_all([frame_of(findings[0].sparkSession, rules, ddl), *findings])
     return counts.groupBy(*_RULE).agg(F.sum("violations").alias("violations"))
@@ -70,26 +68,25 @@ def _nulls(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _repeats(subjects: Mapping[Table, DataFrame]) -> DataFrame:
-    keys = union_all(_values(rows, table, table.key) for table, rows in subjects.items())
-    uses = keys.groupBy(*keys.columns).agg((F.count("*") - 1).alias("violations"))
-    repeats = uses.where(F.col("violations") > 0)
-    return repeats.withColumn("rule", F.lit("primary_key")).drop("value")
-
-
-def _orphans(subjects: Mapping[Table, DataFrame], links: list[tuple[Table, Table]]) -> DataFrame:
-    keys = union_all(_values(subjects[table], table, parent.key) for table, parent in links)
-    parents = dict.fromkeys(parent for _, parent in links)
-    known = union_all(_values(subjects[parent], parent, parent.key) for parent in parents)
-    uses = keys.groupBy(*keys.columns).agg(F.count("*").alias("violations"))
-    orphans = uses.join(known, ["column_name", "value"], "left_anti")
-    return orphans.withColumn("rule", F.lit("foreign_key")).drop("value")
-
-
-def _values(rows: DataFrame, table: Table, column: str) -> DataFrame:
-    return rows.where(f"{column} IS NOT NULL").selectExpr(
-        f"'{table.name}' AS table_name", f"'{column}' AS column_name", f"{column} AS value"
-    )
+def _repeats_and_orphans(
+    subjects: Mapping[Table, DataFrame], links: list[tuple[Table, Table]]
+) -> DataFrame:
+    """Count each key value in its own table, which has role 0, and in each child, all at once."""
+    values, findings, roles = [], [], set()
+    for number, owner in enumerate(subjects):
+        children = [table for table, parent in links if parent is owner]
+        for role, table in enumerate([owner, *children]):
+            present = subjects[table].where(f"{owner.key} IS NOT NULL")
+            values.append(present.selectExpr(f"{number} owner", f"{role} role", f"{owner.key} id"))
+            roles.add(role)
+            rule, faults = "primary_key", "greatest(uses_0 - 1, 0)"
+            if role:
+                rule, faults = "foreign_key", f"if(uses_0 = 0, uses_{role}, 0)"
+            own_faults = f"if(owner = {number}, {faults}, 0)"
+            findings.append(f"('{table.name}', '{rule}', '{owner.key}', {own_faults})")
+    counts = (F.count_if(F.col("role") == role).alias(f"uses_{role}") for role in roles)
+    faulty = union_all(values).groupBy("owner", "id").agg(*counts).where("uses_0 <> 1")
+    return faulty.selectExpr(f"inline(array({', '.join(findings)}))").toDF(*_RULE, "violations")
 
 
 def _require_none(violations: DataFrame) -> None:
