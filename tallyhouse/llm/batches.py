@@ -36,6 +36,7 @@ def map_batches(
         for batch in batches:
             for columns in _cut(batch.columns, batch_bytes):
                 yield pa.RecordBatch.from_pydict(work(*columns), schema)
+            _release_memory()
 
     return rows.mapInArrow(run, ddl)
 
@@ -47,6 +48,7 @@ def batch_column(work: Callable[..., pa.Array | np.ndarray], ddl: str, *inputs:
 
     def run(*arrays: pa.Array) -> pa.Array:
         parts = [pa.array(work(*columns), kind) for columns in _cut(arrays, BATCH_BYTES)]
+        _release_memory()
         return pa.chunked_array(parts, kind).combine_chunks()
 
     return F.arrow_udf(run, ddl)(*inputs)
@@ -102,6 +104,11 @@ def even_cuts(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(bounds) - 1])
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would let each keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _cut(columns: list[pa.Array], batch_bytes: int) -> Iterator[list[pa.Array]]:
     for first, end in even_cuts(bounds_of(sum(map(_row_bytes, columns))), batch_bytes):
         yield [column[first:end] for column in columns]

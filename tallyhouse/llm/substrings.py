@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, batch_column, expand, map_batches, text_bytes
 from tallyhouse.llm.words import Words, window_hashes
+from tallyhouse.operators.frames import with_computed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import stage, stage_and_release
 
@@ -50,7 +51,7 @@ def remove_repeated_passages(
     rows = documents.select(_text_key(text).alias("text_key"), F.struct("*").alias("row"))
     ddl = "struct<text: string, n_words: bigint, n_removed: bigint>"
     cut = batch_column(_cut_spans, ddl, F.col("row.text").cast("string"), F.col("spans"))
-    joined = lookup(rows, lists, "text_key", "left").select("row", cut.alias("cut"))
+    joined = with_computed(lookup(rows, lists, "text_key", "left"), cut=cut)
     row = F.col("row")
     for name in ("text", "n_words", "n_removed"):
         row = row.withField(name, F.col("cut")[name])

@@ -16,10 +16,11 @@ from tallyhouse.llm.batches import text_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # Larger batches than usual repeat more of their words.
-ENCODE_BATCH_BYTES = 1 << 22
+ENCODE_BATCH_BYTES = 1 << 21
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 500_000
+# A worker keeps these, some 40 MB, for as long as it lives.
+_CACHED_WORDS = 250_000
 # tiktoken is several times faster on words, but only tokenizers copes with endless ones.
 _LONG_WORD_BYTES = 1000
 # How byte-level BPE splits a text before merging.
