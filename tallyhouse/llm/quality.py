@@ -5,7 +5,6 @@ Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM" (200
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,11 +75,10 @@ def fit_quality_model(
     features = batch_column(_feature_lists, "array<int>", F.col("text").cast("string"))
     examples = stage(labelled.select("label", features.alias("features")))
     sample = bounded_sample(examples, max_training_features, F.size("features") + 1)
-    rows = sample.withColumn("draw", F.xxhash64("label", "features")).toArrow().sort_by("draw")
-
-    lists = rows["features"].combine_chunks()
-    owners = lists.value_parent_indices().to_numpy()
-    return _fit(owners, lists.flatten().to_numpy(), rows["label"].to_numpy() == 1, cost)
+    rows = sample.withColumn("draw", F.xxhash64("label", "features")).toArrow()
+    lists = [row.values.to_numpy() for row in rows["features"]]
+    order = np.argsort(rows["draw"].to_numpy())
+    return _fit([lists[index] for index in order], rows["label"].to_numpy()[order] == 1, cost)
 
 
 def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,19 +123,19 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
-def _fit(owners: np.ndarray, features: np.ndarray, good: np.ndarray, cost: float) -> QualityModel:
+def _fit(examples: list[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
+    """Examples are handled one by one, so that no copy of the whole sample is made."""
     width = 1 << FEATURE_BITS
-    in_all = np.bincount(features, minlength=width)
-    in_good = np.bincount(features[good[owners]], minlength=width)
-    used = in_all >= max(MIN_ROWS_PER_FEATURE, MIN_SHARE_PER_FEATURE * len(good))
-    positive, negative = in_good[used] + 1, (in_all - in_good)[used] + 1
+    counts = np.zeros((2, width), np.int32)
+    for features, is_good in zip(examples, good):
+        counts[int(is_good), features] += 1
+    used = counts.sum(axis=0) >= max(MIN_ROWS_PER_FEATURE, MIN_SHARE_PER_FEATURE * len(good))
+    negative, positive = counts[:, used] + 1
     ratios = np.zeros(width, np.float32)
     ratios[used] = np.log(positive / positive.sum()) - np.log(negative / negative.sum())
 
-    owners, features = owners[used[features]], features[used[features]]
-    values = _unit_vectors(owners, ratios[features])
-    bounds = bounds_of(np.bincount(owners, minlength=len(good)))
-    rows = [(features[start:end], values[start:end]) for start, end in pairwise(bounds)]
+    kept = (features[used[features]] for features in examples)
+    rows = [(row, _unit_vectors(np.zeros_like(row), ratios[row])) for row in kept]
     weights, bias = dual_coordinate_descent(rows, np.where(good, 1.0, -1.0), width, cost)
     return QualityModel(ratios, weights.astype(np.float32), bias)
 
