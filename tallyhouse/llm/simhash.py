@@ -60,8 +60,9 @@ def drop_near_duplicates(
     The smallest ``doc_id`` stays, and a null id only if there is no other. Among rows with the
     same id, the hash of the text decides.
     """
-    doc_id = F.col("doc_id")
-    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("hash"))
+    # The cast makes the fields nullable like stored ones, so the join needs no second shuffle.
+    kind = f"struct<unnamed: boolean, doc_id: {dict(documents.dtypes)['doc_id']}, hash: bigint>"
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(kind)
     prints = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     members = _with_groups(stage(documents.select(identity.alias("id"), prints)), max_distance)
     staying = members.groupBy("group").agg(F.min("id").alias("id"))

@@ -80,6 +80,12 @@ def test_one_row_of_each_group_stays(spark):
     assert ids == Counter([0, 3, 4, 5, 9, None, 11, 13, 14, 14, 15])
 
 
+def test_dropping_shuffles_the_texts_once(large_spark, capsys):
+    simhash.drop_near_duplicates(documents_of(large_spark, ODD_ROWS[:3])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning(id#") == 2 and "hashpartitioning(cast" not in plan
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(documents_of(spark, [])).count() == 0
 
