@@ -35,13 +35,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     ``n_chars`` follows a text that is cut. The other documents stay exactly as they are.
     """
-    cut = substrings.remove_repeated_passages(docs.select("text", F.struct("*").alias("row")))
-    edited = F.col("row").withField("text", F.col("text"))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = substrings.remove_repeated_passages(docs.select("text", others))
+    row, untouched = F.col("row").withField("text", F.col("text")), F.col("n_removed") == 0
     if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    untouched = F.col("n_removed") == 0
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
     left = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
-    row = F.when(untouched, F.col("row")).otherwise(edited)
     return left.select(row.alias("row")).select("row.*")
 
 
