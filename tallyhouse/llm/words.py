@@ -51,8 +51,9 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return span_hashes(self.symbols, self.starts, self.ends)
+        """A 64-bit hash of each word. The length tells apart words that end in zero bytes."""
+        lengths = (self.ends - self.starts).view(np.uint64)
+        return span_hashes(self.symbols, self.starts, self.ends) + lengths
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of ``width`` words within one text."""

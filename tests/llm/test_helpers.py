@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,6 +35,7 @@ def expected_ids(tokenizer, texts):
 
 
 @given(TEXTS)
+@example(["0", "0\x00"])
 @settings(deadline=None)
 def test_words_and_their_hashes(texts):
     words = Words.between_spaces(pa.array(["skipped", *texts], pa.string())[1:])
@@ -46,6 +47,7 @@ def test_words_and_their_hashes(texts):
 
 
 @given(texts=TEXTS)
+@example(texts=["\n\n", "0"])
 @settings(deadline=None, max_examples=400)
 def test_ids_equal_those_of_tokenizers(vocabulary, tokenizer, texts):
     assert encoded(vocabulary, texts) == expected_ids(tokenizer, texts)
