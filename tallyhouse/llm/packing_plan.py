@@ -43,7 +43,8 @@ def plan_packing(
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must be between 1 and the capacity of {capacity}")
-    alone = [Run(counts[capacity], 0, ((capacity, 1),))] if counts.get(capacity) else []
+    counts = {length: n for length, n in counts.items() if n}
+    alone = [Run(counts[capacity], 0, ((capacity, 1),))] if capacity in counts else []
     large = {size: n for size, n in counts.items() if small_share * capacity < size < capacity}
     members = round_up_in_groups(large, groups)
     demands = {size: sum(n for _, n in queue) for size, queue in members.items()}
@@ -64,7 +65,7 @@ def round_up_in_groups(counts: Mapping[int, int], groups: int) -> dict[int, dequ
     queue = deque(sorted(counts.items(), reverse=True))
     cardinality = -(-sum(counts.values()) // groups)
     members: dict[int, deque[tuple[int, int]]] = {}
-    while queue and cardinality:
+    while queue:
         members.setdefault(queue[0][0], deque()).extend(_take(queue, cardinality))
     return members
 

@@ -6,7 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import jobs, packing
@@ -67,6 +67,7 @@ def test_pieces_that_cannot_be_placed_are_refused(spark, length):
 
 
 @given(st.dictionaries(st.integers(1, 64), st.integers(0, 10**12)), st.integers(1, 40))
+@example({13: 1, 14: 0, 15: 3}, 1)
 @settings(deadline=None)
 def test_a_plan_holds_every_item_once(counts, groups):
     held = Counter()
