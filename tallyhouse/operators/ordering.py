@@ -8,8 +8,8 @@ Where the cuts fall affects no result, but the summary and the final pass must s
 also after an executor is lost. The cuts, or the rows as they were cut, are therefore stored.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 from typing import Self
 
@@ -74,11 +74,13 @@ class Slices:
     """Rows in groups by ``keys``, each group in ``order``, with large groups cut into slices.
 
     A row's slice number rises with the order. It may be null in a group that is not cut.
+    ``cut_keys`` has, where they are known, the values of each key in the groups that are cut.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    cut_keys: Mapping[str, list] = field(default_factory=dict)
 
     @classmethod
     def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
@@ -95,14 +97,15 @@ class Slices:
         """Slice a stored table by ascending columns, without shuffling or copying it.
 
         As in Spark's own sort, a random probe of fixed size tells where to cut, and then every row
-        is placed between the cuts. There are a few cuts per task, so they can be broadcast.
+        is placed between the cuts. There are a few cuts per task, so they can be broadcast, and
+        their keys can go into the summary's scan as a filter.
         """
         slice_count = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         place = F.struct(*order)
         probe_share = min(slice_count * _PROBES_PER_SLICE / max(rows.count(), 1), 1.0)
         probes = rows.select(*keys, place.alias("place")).sample(probe_share, seed=0)
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy("place"))
-        cuts = (
+        cuts = checkpoint(
             probes.withColumn(_SLICE, F.floor(rank / _PROBES_PER_SLICE))
             .where(F.col(_SLICE) > 0)
             .groupBy(*keys, _SLICE)
@@ -112,13 +115,14 @@ class Slices:
         )
 
         # A binary search for the number of cuts up to the row, hidden from filter pushdown.
-        located, passed = rows.join(F.broadcast(checkpoint(cuts)), keys, "left"), F.col("_passed")
+        located, passed = rows.join(F.broadcast(cuts), keys, "left"), F.col("_passed")
         for bit in range(slice_count.bit_length(), -1, -1):
             further = passed + 2**bit
             reached = F.get("_cuts", further - 1) <= place
             located = located.withColumn("_passed", F.when(reached, further).otherwise(passed))
         sliced = with_computed(located.drop("_cuts"), **{_SLICE: passed})
-        return cls(sliced.select(*rows.columns, _SLICE), keys, order)
+        cut_keys = cuts.agg(*(F.collect_set(key).alias(key) for key in keys)).first().asDict()
+        return cls(sliced.select(*rows.columns, _SLICE), keys, order, cut_keys)
 
     def join(self, table: DataFrame, on: str, how: str = "inner") -> Self:
         """The same slices after a many-to-one join, which may drop rows."""
@@ -174,7 +178,10 @@ class Slices:
         A cut divides one group, so no more than two rows per cut are broadcast.
         """
         part = [*self.keys, _SLICE]
-        parts = self.rows.where(F.col(_SLICE).isNotNull()).groupBy(*part).agg(*summary)
+        sliced = self.rows.where(F.col(_SLICE).isNotNull())
+        for key, values in self.cut_keys.items():
+            sliced = sliced.where(F.col(key).isin(values))
+        parts = sliced.groupBy(*part).agg(*summary)
         is_cut = F.count("*").over(Window.partitionBy(*self.keys)) > 1
         cut_groups = parts.withColumns({**carried, "_is_cut": is_cut}).where("_is_cut")
         joined = self.rows.join(F.broadcast(cut_groups.select(*part, *carried)), part, "left")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import customer_value
 from tallyhouse.operators.itemsets import ORDINARY_SIZE, deal_out_stems
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import Slices, number_rows
@@ -91,6 +92,17 @@ def test_ordered_work_divides_the_hot_customer_among_tasks(skewed):
         assert largest_task_share(result) < 0.2
 
 
+def test_only_the_customers_that_are_cut_are_scanned_for_the_summary(spark, sample, plan_of):
+    plan = plan_of(customer_value.customer_statements(open_tables(spark, sample)))
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(customer_id,", plan)
+
+
+def test_a_table_without_large_groups_needs_no_summary(spark, sample, plan_of):
+    lines = Slices.of_table(open_tables(spark, sample).orders, ["order_id"], ["order_date"])
+    plan = plan_of(lines.running_sums(units=F.col("quantity_ordered")))
+    assert plan.count("order_detail.parquet") == 1
+
+
 def test_one_long_range_is_divided_among_tasks(spark):
     numbers = explode_range(spark.range(1), F.lit(1), F.lit(ROWS), "number", run_length=1_000)
     assert largest_task_share(numbers) < 0.2
