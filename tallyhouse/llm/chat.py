@@ -8,10 +8,11 @@ import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, islice, pairwise
+from itertools import accumulate, groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from tallyhouse.llm.tokenizer import Vocabulary
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordering import Slices
 from tallyhouse.operators.ranges import explode_range
-from tallyhouse.workspace import stage
+from tallyhouse.workspace import stage, stage_alone, stage_and_release
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -34,12 +35,14 @@ _TURN = re.compile(f"{re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}\n", re.DO
 _WINDOWS = (
     "conv_id bigint, first_turn bigint, context_turns int, text string, "
     "loss_spans array<struct<start: int, end: int>>, input_ids array<int>, "
-    "loss_mask array<boolean>, over_budget boolean"
+    "loss_mask array<boolean>, over_budget boolean, conversation_turns bigint"
 )
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_windows bigint"
 )
+# Reading back needs little working memory, and larger batches divide fewer conversations.
+_READ_BATCH_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -70,10 +73,10 @@ def format_conversations(
     """Cut rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of whole turns.
 
     A window begins with its ``context_turns``, the opening system turn and some history, and goes
-    on from the conversation's ``first_turn`` (counted from 0). ``loss_spans`` in ``text`` and
-    ``loss_mask`` over ``input_ids`` mark assistant texts, but not in the context, so each is
-    learned once. The markers take the first two ids that the vocabulary leaves free. Nothing is cut
-    short: a turn that cannot fit gets a window of its own, marked ``over_budget``.
+    on from ``first_turn`` (counted from 0) of the ``conversation_turns``. ``loss_spans`` in
+    ``text`` and ``loss_mask`` over ``input_ids`` mark assistant texts, but not in the context, so
+    each is learned once. The markers take the first two ids that the vocabulary leaves free.
+    Nothing is cut short: a turn that cannot fit gets a window of its own, marked ``over_budget``.
 
     A null role or text is empty, and null ids are one conversation. Null turn numbers come last,
     ties go by role and text, and repeated rows stay separate turns.
@@ -92,11 +95,14 @@ def format_conversations(
     if long.isEmpty():
         chapters = _single_chapters(clean)
     else:
+        long_turns = clean.join(long, "conversation", "left_semi")
+        split = partial(_split_chapters, long_turns, vocabulary, budget)
         chapters = _single_chapters(clean.join(long, "conversation", "left_anti")).unionByName(
-            _split_chapters(clean.join(long, "conversation", "left_semi"), vocabulary, budget)
+            stage_alone(turns.sparkSession, split)
         )
     render = partial(_render, vocabulary=vocabulary, budget=budget)
-    return map_batches(chapters.select("conversation.conv_id", "turns"), render, _WINDOWS)
+    inputs = chapters.select("conversation.conv_id", "overall_turns", "turns")
+    return map_batches(inputs, render, _WINDOWS)
 
 
 def choose_windows(
@@ -120,9 +126,16 @@ def read_back(windows: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss spans.
+
+    The windows may come in any order. A conversation whose windows lie together, as formatting
+    leaves them, is digested on the spot, and only the others are shuffled.
     """
-    texts = windows.select("conv_id", "first_turn", "context_turns", "text", "loss_spans")
-    return fold_groups(texts, ["conv_id"], ["first_turn"], _digests, _DIGESTS)
+    fields = ("conv_id", "conversation_turns", "first_turn", "context_turns", "text", "loss_spans")
+    texts = windows.select(F.struct(*fields).alias("apart"))
+    ddl = f"digest struct<{_DIGESTS}>, apart {dict(texts.dtypes)['apart']}"
+    read = stage_and_release(map_batches(texts, _digest_on_the_spot, ddl, _READ_BATCH_BYTES))
+    digests, apart = (read.where(F.isnotnull(name)).select(f"{name}.*") for name in read.columns)
+    return digests.unionByName(fold_groups(apart, ["conv_id"], ["first_turn"], _digests, _DIGESTS))
 
 
 def escape(text: str) -> str:
@@ -155,7 +168,8 @@ def _single_chapters(turns: DataFrame) -> DataFrame:
             turn["text"].alias("text"),
         ),
     )
-    return turns.groupBy("conversation").agg(numbered.alias("turns"))
+    overall = F.count("*").alias("overall_turns")
+    return turns.groupBy("conversation").agg(overall, numbered.alias("turns"))
 
 
 def _split_chapters(turns: DataFrame, vocabulary: Vocabulary, budget: Budget) -> DataFrame:
@@ -168,9 +182,10 @@ def _split_chapters(turns: DataFrame, vocabulary: Vocabulary, budget: Budget) ->
     counted = stage(turns.withColumns({"tokens": tokens, "copy": F.monotonically_increasing_id()}))
     slices = Slices.of_result(counted, ["conversation"], [*_ORDER, "copy"])
     size = budget.chapter_tokens
-    placed = stage(
+    placed = stage_and_release(
         slices.running_sums(tokens=F.col("tokens"), turns=F.lit(1)).selectExpr(
             "conversation",
+            "overall_turns",
             "running_turns - 1 AS position",
             "role",
             "text",
@@ -189,7 +204,8 @@ def _split_chapters(turns: DataFrame, vocabulary: Vocabulary, budget: Budget) ->
         union_all(context).withColumn("carried", F.lit(True))
     )
     ordered = F.sort_array(F.collect_list(F.struct("position", "carried", "role", "text")))
-    return members.groupBy("conversation", "chapter").agg(ordered.alias("turns")).drop("chapter")
+    chapters = members.groupBy("conversation", "overall_turns", "chapter")
+    return chapters.agg(ordered.alias("turns")).drop("chapter")
 
 
 def _written(roles: pa.Array, texts: pa.Array, vocabulary: Vocabulary) -> Iterator[_Turn]:
@@ -210,11 +226,11 @@ def _written(roles: pa.Array, texts: pa.Array, vocabulary: Vocabulary) -> Iterat
 
 
 def _render(
-    conv_ids: pa.Array, chapters: pa.Array, vocabulary: Vocabulary, budget: Budget
+    conv_ids: pa.Array, totals: pa.Array, chapters: pa.Array, vocabulary: Vocabulary, budget: Budget
 ) -> Columns:
     _, _, roles, texts = chapters.flatten().flatten()
     written, columns = _written(roles, texts, vocabulary), defaultdict(list)
-    for conv_id, rows in zip(conv_ids.to_pylist(), chapters.to_pylist()):
+    for conv_id, total, rows in zip(conv_ids.to_pylist(), totals.to_pylist(), chapters.to_pylist()):
         turns = list(islice(written, len(rows)))
         has_system = (rows[0]["position"], rows[0]["role"]) == (0, SYSTEM)
         sizes, carried = [len(turn.ids) for turn in turns], sum(row["carried"] for row in rows)
@@ -222,6 +238,7 @@ def _render(
             window = _window([turns[index] for index in context], turns[new.start : new.stop])
             window["conv_id"], window["first_turn"] = conv_id, rows[new.start]["position"]
             window["over_budget"] = len(window["input_ids"]) > budget.tokens
+            window["conversation_turns"] = total
             for name, value in window.items():
                 columns[name].append(value)
     return columns
@@ -244,7 +261,20 @@ def _window(context: list[_Turn], new: list[_Turn]) -> dict:
     }
 
 
-def _digests(windows: Iterator[dict]) -> dict:
+def _digest_on_the_spot(windows: pa.Array) -> Columns:
+    """A ``digest`` for each run of windows that holds all its turns; the others stand ``apart``."""
+    digests, apart = [], []
+    for conv_id, run in groupby(windows.to_pylist(), itemgetter("conv_id")):
+        ordered = sorted(run, key=itemgetter("first_turn"))
+        digest = _digests(ordered)
+        if digest["n_turns"] == ordered[0]["conversation_turns"]:
+            digests.append({"conv_id": conv_id, **digest})
+        else:
+            apart += ordered
+    return {"digest": digests + [None] * len(apart), "apart": [None] * len(digests) + apart}
+
+
+def _digests(windows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     for window in windows:

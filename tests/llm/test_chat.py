@@ -62,6 +62,15 @@ def test_odd_and_endless_conversations_survive_the_round_trip(odd_windows):
     assert read_back(odd_windows) == digests(ODD_TURNS)
 
 
+def test_scattered_windows_are_read_back_alike(odd_windows):
+    assert read_back(odd_windows.repartition(5, "first_turn")) == digests(ODD_TURNS)
+
+
+def test_a_lost_window_shows_in_the_digests(odd_windows):
+    found, whole = read_back(odd_windows.where("first_turn > 0")), digests(ODD_TURNS)
+    assert 0 < found[1][0] < whole[1][0] and found[1][1] != whole[1][1]
+
+
 def test_windows_keep_the_budget_the_system_turn_and_their_masks(odd_windows, tokenizer):
     markers = dict(enumerate([chat.START, chat.END], tokenizer.get_vocab_size()))
     windows, system = odd_windows.collect(), "<|im_start|>system\nBe brief.<|im_end|>"
