@@ -5,29 +5,46 @@ The pruning is that of Mallia et al., "Faster Learned Sparse Retrieval with Bloc
 vectors; on shuffled dense vectors it stays exact but scores nearly all blocks.
 """
 
-from typing import NamedTuple
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import expand
+from tallyhouse.llm.batches import bounds_of, expand
 from tallyhouse.workspace import ship_library, shuffle_partitions, stage
 
 BLOCK_ROWS = 16
 # About how many components of candidates, and as many of queries, one task holds at a time.
 TILE_VALUES = 1 << 21
 
+# So many bounds, one for each query and block, are held at a time.
+_BOUNDS_AT_ONCE = 1 << 20
 _HITS = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 
 
 class Hits(NamedTuple):
-    """The best candidates in order, and how many blocks were scored to find them."""
+    """Candidates' ids and scores, each for the query of that number."""
 
+    queries: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
-    blocks_scored: int
+
+    def take(self, which: np.ndarray) -> Self:
+        """The hits at these places, or under this mask."""
+        return self._make(column[which] for column in self)
+
+    def best_with(self, others: Self, k: int) -> Self:
+        """Each query's ``k`` best hits of both, in order of query and rank."""
+        both = self._make(map(np.concatenate, zip(self, others)))
+        ordered = both.take(np.lexsort((both.ids, -both.scores, both.queries)))
+        return ordered.take(ordered.ranks() <= k)
+
+    def ranks(self) -> np.ndarray:
+        """The place of each hit within its query, from 1, if the hits are in order."""
+        return expand(np.bincount(self.queries))[1] + 1
 
 
 class BlockIndex:
@@ -40,22 +57,63 @@ class BlockIndex:
         self._is_real = np.arange(rows.size).reshape(rows.shape) < len(ids)
         self._extremes = np.hstack([self._forward.max(axis=1), self._forward.min(axis=1)])
 
-    def search(self, query: np.ndarray, k: int, own_id: int | None = None) -> Hits:
-        """Score blocks from the highest bound down, until a bound falls below the k-th score."""
+    @property
+    def blocks(self) -> int:
+        return len(self._ids)
+
+    def search(
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None
+    ) -> tuple[Hits, int]:
+        """The queries' best hits, and how many blocks were scored for all of them together.
+
+        Each query takes blocks from its highest bound down, until one falls below its k-th score.
+        """
         # A term is greatest at the block's maximum for a positive weight, else at its minimum.
-        bounds = self._extremes @ np.concatenate([np.maximum(query, 0), np.minimum(query, 0)])
-        order = np.argsort(-bounds)
-        ids, scores, done, kth = np.empty(0, np.int64), bounds[:0], 0, -np.inf
-        # Each step takes as many blocks as all before it, so there are few steps and little waste.
-        while len(blocks := (step := order[done : 2 * done + 1])[bounds[step] >= kth]):
-            block_ids = self._ids[blocks].ravel()
-            found = self._forward[blocks].reshape(len(block_ids), len(query)) @ query
-            wanted = (found >= kth) & self._is_real[blocks].ravel() & (block_ids != own_id)
-            ids, scores = np.append(ids, block_ids[wanted]), np.append(scores, found[wanted])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, done = ids[best], scores[best], done + len(blocks)
-            kth = scores[-1] if len(scores) == k else kth
-        return Hits(ids, scores, done)
+        bounds = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]) @ self._extremes.T
+        order = np.argsort(-bounds, axis=1)
+        # Until a query has k hits, its k-th is one that no candidate can be worse than.
+        kth_scores = -np.abs(queries) @ np.abs(self._forward).max(axis=(0, 1))
+        kth_ids = np.full(len(queries), np.iinfo(np.int64).max)
+        best, done, scored = Hits(kth_ids[:0], kth_ids[:0], kth_scores[:0]), 0, 0
+        while True:
+            # A step takes as many blocks as all before it, so there are few steps and little waste.
+            step = order[:, done : 2 * done + 1]
+            asking, place = np.nonzero(np.take_along_axis(bounds, step, 1) >= kth_scores[:, None])
+            if not len(asking):
+                return best, scored
+            found = self._better_hits(queries, asking, step[asking, place], kth_scores, kth_ids)
+            if own_ids is not None:
+                found = found.take(found.ids != own_ids[found.queries])
+            best = best.best_with(found, k)
+            kth = best.take(best.ranks() == k)
+            kth_scores[kth.queries], kth_ids[kth.queries] = kth.scores, kth.ids
+            done, scored = 2 * done + 1, scored + len(asking)
+
+    def _better_hits(
+        self,
+        queries: np.ndarray,
+        asking: np.ndarray,
+        blocks: np.ndarray,
+        kth_scores: np.ndarray,
+        kth_ids: np.ndarray,
+    ) -> Hits:
+        """What beats the k-th hit of query ``asking[i]`` in ``blocks[i]``, for every i.
+
+        A block's forward index is read once, in one product with all the queries that ask for it.
+        """
+        by_block = np.argsort(blocks.astype(np.min_scalar_type(self.blocks)), kind="stable")
+        asking, blocks = asking[by_block], blocks[by_block]
+        scores = np.empty((len(blocks), self._ids.shape[1]), kth_scores.dtype)
+        for block, (first, end) in enumerate(pairwise(bounds_of(np.bincount(blocks)).tolist())):
+            if first < end:
+                scores[first:end] = queries.take(asking[first:end], 0) @ self._forward[block].T
+
+        close = (scores >= kth_scores[asking, None]).any(axis=1)
+        asking, blocks, scores = asking[close], blocks[close], scores[close]
+        ids, kth = self._ids[blocks], kth_scores[asking, None]
+        wins = (scores > kth) | ((scores == kth) & (ids <= kth_ids[asking, None]))
+        pair, row = np.nonzero(wins & self._is_real[blocks])
+        return Hits(asking[pair], ids[pair, row], scores[pair, row])
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -138,13 +196,14 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: b
     kind = _exact_type(asked, stored)
 
     index = BlockIndex(candidates["vec_id"].to_numpy(), stored.astype(kind))
-    query_ids, vec_ids, scores = [], [], []
-    for query_id, query in zip(queries["vec_id"].to_pylist(), asked.astype(kind)):
-        hits = index.search(query, k, query_id if skip_own_id else None)
-        query_ids += [query_id] * len(hits.ids)
-        vec_ids += hits.ids.tolist()
-        scores += map(int, hits.scores)
-    return pa.table([query_ids, vec_ids, scores], _HITS)
+    found, at_once = [], max(_BOUNDS_AT_ONCE // index.blocks, 1)
+    for first in range(0, len(asked), at_once):
+        some = slice(first, first + at_once)
+        query_ids = queries["vec_id"][some].to_numpy()
+        hits, _ = index.search(asked[some].astype(kind), k, query_ids if skip_own_id else None)
+        columns = [query_ids[hits.queries], hits.ids, hits.scores.astype(np.int64)]
+        found.append(pa.table(columns, _HITS))
+    return pa.concat_tables(found)
 
 
 def _exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:

@@ -5,6 +5,8 @@ from operator import mul
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import check_sql, jobs
@@ -60,7 +62,26 @@ def test_most_blocks_are_skipped_when_neighbours_are_alike():
     chance = np.random.default_rng(1)
     vectors = np.repeat(chance.integers(-99, 99, (100, 32)), 32, axis=0)
     vectors += chance.integers(-5, 5, vectors.shape)
-    hits = BlockIndex(np.arange(len(vectors)), vectors).search(vectors[70], 10, own_id=70)
+    index, query_ids = BlockIndex(np.arange(len(vectors)), vectors), np.array([70])
+    hits, blocks_scored = index.search(vectors[query_ids], 10, query_ids)
     expected = list(brute_force(dict(enumerate(vectors.tolist())), [70], 10))
     assert list(zip(hits.ids, hits.scores)) == [row[2:] for row in expected]
-    assert hits.blocks_scored <= 10
+    assert blocks_scored <= 10
+
+
+@given(
+    st.lists(st.tuples(*[st.integers(-2, 2)] * 3), min_size=1, max_size=40),
+    st.integers(1, 12),
+    st.sampled_from([np.float32, np.int64, object]),
+)
+def test_queries_that_share_blocks_each_get_their_own_best(rows, k, kind):
+    ids, vectors = np.arange(len(rows)), np.array(rows, kind)
+    hits, _ = BlockIndex(ids, vectors, block_rows=3).search(vectors, k, ids)
+    found = list(zip(hits.queries, hits.ranks(), hits.ids, hits.scores))
+    assert found == list(brute_force(dict(enumerate(rows)), range(len(rows)), k))
+
+
+def test_a_query_may_find_itself(spark):
+    rows = frame_of(spark, [(1, [3, 0]), (2, [1, 2])], VECTORS)
+    found = top_inner_products(rows, rows, 1, skip_own_id=False)
+    assert sorted_rows(found) == [(1, 1, 1, 9), (2, 1, 2, 5)]
