@@ -1,19 +1,20 @@
 """The main text of web pages, by a wrapper that is induced from all pages of each host.
 
 Pages are parsed once, where they lie. A *layout* is a host and a tree; only the distinct layouts
-are aligned, and only hashes and counts of texts are brought together by host.
+are aligned, and only hashes and counts of texts are brought together by slot.
 """
 
 import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, batch_column, fold_groups, map_batches
 from tallyhouse.llm.html_tree import parse_page
-from tallyhouse.llm.wrappers import NO_SLOT, Slot, align, content_nodes, grow_wrapper
+from tallyhouse.llm.wrappers import Slot, align, content_nodes, grow_wrapper
+from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import stage, stage_and_release
 
 # A text is template if it fills its slot on so many different pages, on this share of those that
@@ -24,6 +25,7 @@ SHARE_OF_HOST = 0.1
 
 # A host's layouts are merged in so many parts side by side, and then the parts.
 _PARTS_PER_HOST = 64
+_SLOT_KEY = ["host", "slot"]
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PARSED = (
     "page_id bigint, url string, tree string, "
@@ -46,7 +48,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parsed = stage(trees.withColumn("layout", layout), compression="zstd")
 
     aligned = _aligned_layouts(parsed)
-    described = aligned.join(_slot_statistics(parsed, aligned), "host", "left")
+    statistics = (
+        aligned.select("layout", "host", F.explode("slots").alias("slot"))
+        .join(_slot_statistics(parsed, aligned), _SLOT_KEY)
+        .groupBy("layout")
+        .agg(F.collect_list(F.struct("slot", *Slot._fields)).alias("statistics"))
+    )
+    described = aligned.join(statistics, "layout", "left")
     inputs = (F.col(name) for name in ("tree", "slots", "statistics"))
     content = batch_column(_content, "map<int, array<bigint>>", *inputs)
     rules = stage(described.select("layout", content.alias("content")))
@@ -72,12 +80,12 @@ def _aligned_layouts(parsed: DataFrame) -> DataFrame:
     """Each layout with ``slots``: where its nodes stand in its host's wrapper."""
     layouts = stage(parsed.groupBy("layout", "host", "tree").agg(F.count("*").alias("pages")))
     wrappers = stage(induce_wrappers(layouts).select("host", F.col("tree").alias("wrapper")))
-    slots = batch_column(_slots, "array<int>", F.col("tree"), F.col("wrapper"))
+    slots = batch_column(_slots, "array<bigint>", F.col("tree"), F.col("wrapper"))
     return stage(layouts.join(wrappers, "host").select(*layouts.columns, slots.alias("slots")))
 
 
 def _slot_statistics(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
-    """One row per host, with the fields of :class:`Slot` for each slot of its wrapper."""
+    """The fields of :class:`Slot` for each ``host`` and ``slot`` that holds any text."""
     outline = F.transform(
         "blocks",
         lambda block: F.struct(
@@ -89,39 +97,34 @@ def _slot_statistics(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
     )
     outlines = parsed.select("layout", F.array_distinct(outline).alias("outline")).distinct()
     pages = stage_and_release(outlines).join(aligned.select("layout", "host", "slots"), "layout")
-    key = ["host", "slot"]
-    fills = (
-        pages.select("host", "slots", F.inline("outline"))
-        .withColumn("slot", F.get("slots", F.col("node")))
-        .where(F.col("slot") != NO_SLOT)
-    )
+    blocks = pages.select("host", "slots", F.inline("outline"))
+    fills = blocks.withColumn("slot", F.get("slots", F.col("node")))
     used = F.transform(F.array_distinct("outline.node"), lambda node: F.get("slots", node))
     uses = pages.select("host", F.explode(used).alias("slot"), F.lit(1).alias("pages"))
     totals = stage(
         fills.unionByName(uses, allowMissingColumns=True)
-        .groupBy(*key)
+        .groupBy(*_SLOT_KEY)
         .agg(*(F.sum(name).alias(name) for name in ("pages", "chars", "linked")))
-        .withColumn("host_pages", F.max("pages").over(Window.partitionBy("host")))
     )
+    hosts = totals.groupBy("host").agg(F.max("pages").alias("host_pages"))
     enough = F.greatest(SHARE_OF_SLOT * F.col("pages"), SHARE_OF_HOST * F.col("host_pages"))
     constants = (
-        fills.groupBy(*key, "hash")
+        fills.groupBy(*_SLOT_KEY, "hash")
         .agg(F.count("*").alias("repeats"), F.sum("chars").alias("repeated_chars"))
         .where(F.col("repeats") >= MIN_PAGES)
-        .join(totals, key)
+        .join(lookup(totals, hosts, "host"), _SLOT_KEY)
         .where(F.col("repeats") >= enough)
-        .groupBy(*key)
+        .groupBy(*_SLOT_KEY)
         .agg(F.sum("repeated_chars").alias("constant"), F.collect_list("hash").alias("constants"))
     )
-    slot = F.struct(
-        "slot",
+    slots = totals.join(constants, _SLOT_KEY, "left").select(
+        *_SLOT_KEY,
         (F.col("chars") / F.col("pages")).alias("chars"),
         (F.col("linked") / F.col("pages")).alias("linked_chars"),
         (F.coalesce("constant", F.lit(0)) / F.col("pages")).alias("constant_chars"),
         F.coalesce("constants", F.array()).alias("constants"),
     )
-    slots = totals.where(F.col("slot") != NO_SLOT).join(constants, key, "left")
-    return stage_and_release(slots.groupBy("host").agg(F.collect_list(slot).alias("statistics")))
+    return stage_and_release(slots)
 
 
 def _parse(page_ids: pa.Array, urls: pa.Array, pages: pa.Array) -> Columns:
@@ -145,7 +148,7 @@ def _slots(trees: pa.Array, wrappers: pa.Array) -> list[list[int]]:
 def _content(trees: pa.Array, slots: pa.Array, statistics: pa.Array) -> list[list[tuple]]:
     rules = []
     for tree, numbers, rows in zip(trees.to_pylist(), slots.to_pylist(), statistics.to_pylist()):
-        known = {row.pop("slot"): Slot(**row) for row in rows or ()} | {NO_SLOT: Slot(chars=1.0)}
+        known = {row.pop("slot"): Slot(**row) for row in rows or ()}
         nodes = content_nodes(json.loads(tree), [known.get(number, Slot()) for number in numbers])
         rules.append(list(nodes.items()))
     return rules

@@ -4,17 +4,19 @@ Trees are aligned by the simple tree matching of Yang, "Identifying Syntactic Di
 Two Programs" (1991).
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
+import xxhash
+
 from tallyhouse.llm.html_tree import PROSE, ROOT, Tree, tag_of
 
-# A wrapper stops growing here, which bounds the cost of aligning a page. A node that finds no slot
-# counts as varying, so it loses no text.
+# A wrapper's tree stops growing here, which bounds the cost of aligning a page. Further nodes get
+# slots by their paths, and these are counted and judged like all others.
 MAX_SLOTS = 2_000
 MAX_SIBLING_SLOTS = 100
-NO_SLOT = -1
 
 # A slot with more of its text in links is a menu.
 _MENU_SHARE = 0.75
@@ -76,11 +78,21 @@ def grow_wrapper(trees: Iterable[Tree], max_slots: int = MAX_SLOTS) -> Tree:
 
 
 def align(tree: Tree, wrapper: Tree) -> list[int]:
-    """The slot of each of the tree's nodes, both counted in preorder, or :data:`NO_SLOT`."""
+    """The slot of each of the tree's nodes, both counted in preorder.
+
+    A node that the wrapper lacks gets a negative slot, which is the same on every page that has
+    the same path down from an aligned node.
+    """
     page, host = _Node.of(tree), _Node.of(wrapper)
     numbers = {slot: number for number, slot in enumerate(host.preorder())}
-    slots = dict(_match(page, host))
-    return [numbers.get(slots.get(node), NO_SLOT) for node in page.preorder()]
+    slots = {node: numbers[slot] for node, slot in _match(page, host)}
+    for node in page.preorder():
+        namesakes: Counter[str] = Counter()
+        for child in (child for child in node.children if child not in slots):
+            namesakes[child.label] += 1
+            path = f"{slots[node]}/{child.label}[{namesakes[child.label]}]"
+            slots[child] = ~(xxhash.xxh64_intdigest(path.encode()) >> 1)
+    return [slots[node] for node in page.preorder()]
 
 
 def content_nodes(tree: Tree, slots: Sequence[Slot]) -> dict[int, Sequence[int]]:

@@ -12,7 +12,7 @@ from tallyhouse.llm import jobs
 from tallyhouse.llm.extraction import extract_main_text
 from tallyhouse.llm.html_tree import parse_page
 from tallyhouse.llm.tables import PAGES
-from tallyhouse.llm.wrappers import NO_SLOT, align, grow_wrapper
+from tallyhouse.llm.wrappers import MAX_SIBLING_SLOTS, align, grow_wrapper
 from tallyhouse.operators.frames import frame_of
 from tests.llm.corpus import prose, stored, with_clashes
 from tests.support import rows_of
@@ -56,6 +56,13 @@ def table_site(number):
     return page, f"{title} {text}"
 
 
+def crowded_site(number):
+    """A page whose notice and text come after more parts than a wrapper's tree takes."""
+    names = sorted(set(prose(1000, 3).split()))[: MAX_SIBLING_SLOTS + 1]
+    boxes, text = "".join(f"<div class={name}></div>" for name in names), prose(40, number)
+    return f"{boxes}<h4>Tell a friend</h4><p>{text}", text
+
+
 def near_copy(number):
     texts = ["Same title", prose(80, 1), prose(80, 2), f"Edition {number}"]
     page = "<div>Top</div><article><h1>{}</h1><p>{}<p>{}<p>{}</article>".format(*texts)
@@ -81,6 +88,7 @@ def test_templates_are_learned_for_each_host(large_spark):
         *((f"http://named.example/{n}", *named_site(n)) for n in range(5)),
         *((f"http://table.example/{n}", *table_site(n)) for n in range(4)),
         *((f"http://mirror.example/{n}", *near_copy(n)) for n in range(6)),
+        *((f"http://crowded.example/{n}", *crowded_site(n)) for n in range(4)),
         ("http://alone.example", *named_site(9)),
         ("http://long.example", f"<p>{long}", long),
         ("http://wide.example", wide, names),
@@ -126,7 +134,7 @@ def test_a_wrapper_has_a_slot_for_every_node_of_its_pages(pages):
     wrapper = grow_wrapper(trees)
     for tree in trees:
         slots = align(tree, wrapper)
-        assert NO_SLOT not in slots and slots == sorted(set(slots))
+        assert min(slots) >= 0 and slots == sorted(set(slots))
 
 
 def test_an_optional_part_does_not_shift_the_slots_after_it():
@@ -134,4 +142,5 @@ def test_an_optional_part_does_not_shift_the_slots_after_it():
     long, _ = parse_page("<div><ul></ul></div><div><h1></h1><p><p><p></div>")
     wrapper = grow_wrapper([short, long])
     assert (align(short, wrapper), align(long, wrapper)) == ([0, 3, 4, 5], [0, 1, 2, 3, 4, 5])
-    assert align(long, grow_wrapper([short, long], max_slots=4)) == [0, NO_SLOT, NO_SLOT, 1, 2, 3]
+    root, box, items, *rest = align(long, grow_wrapper([short, long], max_slots=4))
+    assert [root, *rest] == [0, 1, 2, 3] and box < 0 and items < 0 and box != items
