@@ -9,6 +9,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,20 +26,39 @@ _BLOCK_BOUNDS_AT_ONCE = 1 << 20
 _SLACK = 1e-9
 
 
+class Collection(NamedTuple):
+    """Counts over all ``entries``, of which an index may hold only a part.
+
+    ``spread`` says how many of them have each of the index's terms, in order of the hashes.
+    """
+
+    entries: int
+    mean_length: float
+    spread: np.ndarray
+
+
 class BlockMaxIndex:
     """Postings of hashed terms, built from every occurrence of a term in an entry.
 
     A query's score is its BM25 score for the entry divided by that of the entry's own terms. It
-    runs from 0 to 1, so one threshold suits entries of any length and any words.
+    runs from 0 to 1, so one threshold suits entries of any length and any words. Indexes that
+    are told their whole ``collection`` give the scores of a single index over all of it.
     """
 
-    def __init__(self, entries: np.ndarray, hashes: np.ndarray, block_entries: int = BLOCK_ENTRIES):
+    def __init__(
+        self,
+        entries: np.ndarray,
+        hashes: np.ndarray,
+        block_entries: int = BLOCK_ENTRIES,
+        collection: Collection | None = None,
+    ):
         vocabulary, terms = np.unique(hashes, return_inverse=True)
         postings, frequency = np.unique(terms << 32 | entries, return_counts=True)
         term, entry = postings >> 32, postings & 0xFFFFFFFF
-        lengths, spread = np.bincount(entries, minlength=1), np.bincount(term)
-        rarity = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
-        damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
+        lengths = np.bincount(entries, minlength=1)
+        size, mean_length, spread = collection or (len(lengths), lengths.mean(), np.bincount(term))
+        rarity = np.log1p((size - spread + 0.5) / (spread + 0.5))
+        damping = K1 * (1 - B + B * lengths[entry] / mean_length)
         weights = rarity[term] * frequency * (K1 + 1) / (frequency + damping)
         impacts = weights / np.bincount(entry, weights)[entry]
         starts = np.flatnonzero(np.diff(term << 32 | entry // block_entries, prepend=-1))

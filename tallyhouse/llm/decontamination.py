@@ -5,7 +5,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import batch_column, bounds_of, expand, text_bytes
-from tallyhouse.llm.bm25 import BlockMaxIndex
+from tallyhouse.llm.batches import Columns, batch_column, bounds_of, expand, map_batches, text_bytes
+from tallyhouse.llm.bm25 import BlockMaxIndex, Collection
 from tallyhouse.llm.words import Words, window_hashes
+from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import stage
 
 MAX_INDEX_CHARS = 8_000_000
@@ -29,6 +30,7 @@ PASSAGE_TERMS, PASSAGE_STRIDE = 160, 128
 # An item's word is matched if it lies in a run of so many words that the text has too.
 MATCH_WORDS = 4
 
+_PARTS = ("question", "answer")
 _LEAKS = (
     "array<struct<item_id: bigint, score: double, question_overlap: double, "
     "answer_overlap: double>>"
@@ -65,13 +67,15 @@ def find_leaks(
     repeated items count once, and a clean row gets an empty list.
 
     The documents are not shuffled: the index goes to them. It holds ``max_index_chars`` of items
-    and one more item at most; further items get further passes.
+    and one more item at most; further items get further passes. Terms are counted over all items,
+    so that bound changes no score.
     """
-    parts = ("CAST(item_id AS bigint)", "CAST(question AS string)", "CAST(answer AS string)")
-    distinct = items.selectExpr(*parts).distinct().orderBy("item_id", "question", "answer")
+    counted, entries, mean_length = _count_terms(items, rule)
+    ordered = counted.orderBy("item_id", "question", "answer")
     checked = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for passes, shard in enumerate(_shards(distinct.toLocalIterator(), max_index_chars)):
-        found = batch_column(_Detector(shard, rule).leaks, _LEAKS, F.make_valid_utf8("text"))
+    for passes, shard in enumerate(_shards(ordered.toLocalIterator(), max_index_chars)):
+        detector = _Detector(shard, Collection(entries, mean_length, _spread(shard)), rule)
+        found = batch_column(detector.leaks, _LEAKS, F.make_valid_utf8("text"))
         checked = stage(checked) if passes else checked
         checked = checked.withColumn("leaks", F.concat("leaks", found))
     return checked
@@ -102,22 +106,15 @@ class _Item(NamedTuple):
 class _Detector:
     """Some test items with their index."""
 
-    def __init__(self, rows: list[Row], rule: LeakRule):
-        parts = [[row.question or "", row.answer or ""] for row in rows]
-        sizes = _plain_words(pa.array([part for pair in parts for part in pair])).counts
-        sizes = sizes.reshape(-1, 2)
-        # Parts that are evidence by themselves are indexed by themselves.
-        indexed = [
-            pair if shorter >= rule.min_words else [" ".join(pair)]
-            for pair, shorter in zip(parts, sizes.min(axis=1))
-        ]
-        words = _plain_words(pa.array([text for texts in indexed for text in texts]))
-        text_of_entry, entries, terms = _overlapping_terms(words, ENTRY_TERMS, ENTRY_STRIDE)
-        self._index = BlockMaxIndex(entries, terms)
-        self._item_of_entry = expand(list(map(len, indexed)))[0][text_of_entry]
+    def __init__(self, rows: list[Row], collection: Collection, rule: LeakRule):
+        questions, answers = (pa.array([row[part] for row in rows]) for part in _PARTS)
+        self._item_of_entry, entries, terms = _entries(questions, answers, rule)
+        self._index = BlockMaxIndex(entries, terms, collection=collection)
+        words = _plain_words(pa.array([f"{row.question} {row.answer}" for row in rows]))
+        sizes = _plain_words(questions).counts.tolist()
         self._items = [
-            _Item(row.item_id, _spelled(_plain_words(pa.array([" ".join(pair)])), 0), int(size))
-            for row, pair, size in zip(rows, parts, sizes[:, 0])
+            _Item(row.item_id, _spelled(words, number), sizes[number])
+            for number, row in enumerate(rows)
         ]
         self._rule = rule
 
@@ -152,11 +149,62 @@ class _Detector:
         return []
 
 
+def _count_terms(items: DataFrame, rule: LeakRule) -> tuple[DataFrame, int, float]:
+    """The distinct items that have terms, and the number and mean length of all their entries.
+
+    Each item lists its ``terms`` and their ``spread``: how many of all entries have each.
+    """
+    parts = (f"coalesce(make_valid_utf8(string({part})), '') AS {part}" for part in _PARTS)
+    distinct = items.selectExpr("bigint(item_id)", *parts).distinct()
+    numbered = stage(distinct.withColumn("number", F.monotonically_increasing_id()))
+    listed, ddl = partial(_list_entries, rule=rule), "number bigint, terms array<bigint>"
+    entries = stage(map_batches(numbered.select("number", *_PARTS), listed, ddl))
+    size, mean_length = entries.agg(F.count("*"), F.avg(F.size("terms"))).first()
+
+    postings = entries.select("number", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = (
+        lookup(postings, postings.groupBy("term").count(), "term")
+        .groupBy("number")
+        .agg(F.collect_set(F.struct("term", "count")).alias("pairs"))
+        .selectExpr("number", "pairs.term AS terms", "pairs.count AS spread")
+    )
+    return stage(numbered.join(counts, "number")), size, mean_length
+
+
+def _list_entries(
+    numbers: pa.Array, questions: pa.Array, answers: pa.Array, rule: LeakRule
+) -> Columns:
+    item_of_entry, entries, terms = _entries(questions, answers, rule)
+    lists = pa.ListArray.from_arrays(bounds_of(np.bincount(entries)), terms.view(np.int64))
+    return {"number": numbers.take(item_of_entry), "terms": lists}
+
+
+def _entries(
+    questions: pa.Array, answers: pa.Array, rule: LeakRule
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut items into the entries of an index: each entry's item, and (entry, term) pairs."""
+    shorter = np.minimum(_plain_words(questions).counts, _plain_words(answers).counts)
+    # Parts that are evidence by themselves are indexed by themselves.
+    indexed = [
+        parts if size >= rule.min_words else [" ".join(parts)]
+        for *parts, size in zip(questions.to_pylist(), answers.to_pylist(), shorter)
+    ]
+    words = _plain_words(pa.array([text for texts in indexed for text in texts]))
+    text_of_entry, entries, terms = _overlapping_terms(words, ENTRY_TERMS, ENTRY_STRIDE)
+    return expand(list(map(len, indexed)))[0][text_of_entry], entries, terms
+
+
+def _spread(items: list[Row]) -> np.ndarray:
+    """The spread of these items' distinct terms, in order of their unsigned hashes."""
+    terms, spread = (np.concatenate([item[name] for item in items]) for name in ("terms", "spread"))
+    return spread[np.unique(terms.view(np.uint64), return_index=True)[1]]
+
+
 def _shards(items: Iterable[Row], max_chars: int) -> Iterator[list[Row]]:
     shard, chars = [], 0
     for item in items:
         shard.append(item)
-        chars += len(item.question or "") + len(item.answer or "") + 1
+        chars += len(item.question) + len(item.answer) + 1
         if chars >= max_chars:
             yield shard
             shard, chars = [], 0

@@ -90,6 +90,17 @@ def test_leaks_are_found_in_any_place_and_form(spark, max_index_chars):
     assert found == [leaks for _, leaks in cases]
 
 
+def test_scores_do_not_depend_on_the_size_of_an_index(spark):
+    preamble = prose(10, 8)
+    items = items_of(spark, [(n, f"{preamble} {prose(20, 20 + n)}", "") for n in range(3)])
+    documents = documents_of(spark, [(n, prose(20, 20 + n)) for n in range(3)])
+    whole, divided = (
+        sorted(rows_of(checked.selectExpr("doc_id", "leaks.item_id", "leaks.score")))
+        for checked in (find_leaks(documents, items, max_index_chars=size) for size in (10**6, 1))
+    )
+    assert divided == whole and [row[1] for row in whole] == [[0], [1], [2]]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     documents = documents_of(spark, [(None, None), (1, "clean"), (1, "clean"), (1, QUESTION)])
     assert rows_of(drop_contaminated(documents, items_of(spark, ITEMS))) == rows_of(documents)[:3]
