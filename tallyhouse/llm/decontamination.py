@@ -11,12 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, batch_column, bounds_of, expand, map_batches, text_bytes
 from tallyhouse.llm.bm25 import BlockMaxIndex, Collection
-from tallyhouse.llm.words import Words, window_hashes
+from tallyhouse.llm.words import Words, text_key, window_hashes
+from tallyhouse.operators.frames import union_all, with_computed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import stage
 
@@ -66,19 +67,20 @@ def find_leaks(
     without words. Words are runs of letters, marks and digits in lower case. Null texts are empty,
     repeated items count once, and a clean row gets an empty list.
 
-    The documents are not shuffled: the index goes to them. It holds ``max_index_chars`` of items
-    and one more item at most; further items get further passes. Terms are counted over all items,
-    so that bound changes no score.
+    The index goes to the documents. It holds ``max_index_chars`` of items and one more item at
+    most. Further items get further scans, which store only their hits; these are joined to the
+    rows once, at the end. Terms are counted over all items, so that bound changes no score.
     """
     counted, entries, mean_length = _count_terms(items, rule)
     ordered = counted.orderBy("item_id", "question", "answer")
-    checked = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for passes, shard in enumerate(_shards(ordered.toLocalIterator(), max_index_chars)):
+    earlier, found = [], F.array().cast(_LEAKS)
+    for scans, shard in enumerate(_shards(ordered.toLocalIterator(), max_index_chars)):
+        if scans:
+            earlier.append(stage(_texts_with_leaks(documents, found)))
         detector = _Detector(shard, Collection(entries, mean_length, _spread(shard)), rule)
         found = batch_column(detector.leaks, _LEAKS, F.make_valid_utf8("text"))
-        checked = stage(checked) if passes else checked
-        checked = checked.withColumn("leaks", F.concat("leaks", found))
-    return checked
+    checked = documents.withColumn("leaks", found)
+    return _with_more_leaks(checked, union_all(earlier)) if earlier else checked
 
 
 def drop_contaminated(
@@ -149,6 +151,21 @@ class _Detector:
         return []
 
 
+def _texts_with_leaks(documents: DataFrame, found: Column) -> DataFrame:
+    """The ``text_key`` and the ``leaks`` of each distinct text in which any are ``found``."""
+    hits = with_computed(documents.select("text"), leaks=found).where(F.size("leaks") > 0)
+    return hits.select(text_key("text"), "leaks").dropDuplicates(["text_key"])
+
+
+def _with_more_leaks(checked: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add to each row's ``leaks`` those that ``hits`` lists for its text."""
+    lists = hits.groupBy("text_key").agg(F.flatten(F.collect_list("leaks")).alias("more"))
+    rows = checked.select(text_key("text"), F.struct("*").alias("row"))
+    leaks = F.sort_array(F.concat("row.leaks", F.coalesce("more", F.array())))
+    joined = rows.join(stage(lists), "text_key", "left")
+    return joined.select(F.col("row").withField("leaks", leaks).alias("row")).select("row.*")
+
+
 def _count_terms(items: DataFrame, rule: LeakRule) -> tuple[DataFrame, int, float]:
     """The distinct items that have terms, and the number and mean length of all their entries.
 

@@ -17,11 +17,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, batch_column, expand, map_batches, text_bytes
-from tallyhouse.llm.words import Words, window_hashes
+from tallyhouse.llm.words import Words, text_key, window_hashes
 from tallyhouse.operators.frames import with_computed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import stage, stage_and_release
@@ -48,7 +48,7 @@ def remove_repeated_passages(
     spans = repeated_spans(documents, window, edge_bits).groupBy("text_key")
     lists = spans.agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     text = F.col("text").cast("string")
-    rows = documents.select(_text_key(text).alias("text_key"), F.struct("*").alias("row"))
+    rows = documents.select(text_key(text), F.struct("*").alias("row"))
     ddl = "struct<text: string, n_words: bigint, n_removed: bigint>"
     cut = batch_column(_cut_spans, ddl, F.col("row.text").cast("string"), F.col("spans"))
     joined = with_computed(lookup(rows, lists, "text_key", "left"), cut=cut)
@@ -118,7 +118,7 @@ def _suspect_regions(texts: DataFrame, window: int) -> DataFrame:
     runs = lookup(anchors, shared, "anchor").groupBy("key")
     suspects = stage_and_release(runs.agg(F.collect_set(F.struct("first", "end")).alias("runs")))
 
-    found = keyed.join(suspects, "key").select(_text_key(F.col("text")), "text", "runs")
+    found = keyed.join(suspects, "key").select(text_key("text"), "text", "runs")
     ddl = "text_key binary, first int, words binary"
     regions = map_batches(found, partial(_cut_regions, window=window), ddl)
     distinct = regions.groupBy(*regions.columns).agg(F.count("*").alias("copies"))
@@ -155,10 +155,6 @@ def _verified(read: DataFrame, regions: DataFrame, window: int) -> DataFrame:
     return read.join(disputed, "edge", "left_anti").unionByName(confirmed)
 
 
-def _text_key(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
-
-
 def _anchor_runs(keys: pa.Array, texts: pa.Array, window: int) -> Columns:
     """Each occurrence of an anchor, with the windows ``first`` up to ``end`` that choose it."""
     words = Words.between_spaces(texts)

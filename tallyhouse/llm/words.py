@@ -66,6 +66,11 @@ def single_spaced(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
 
 
+def text_key(text: Column | str) -> Column:
+    """A text's SHA-256, which stands for it in joins."""
+    return F.unhex(F.sha2(text, 256)).alias("text_key")
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice):
     """A 64-bit hash of each ``values[start:end]``, in a time that is independent of its length."""
     sums = np.zeros(len(values) + 1, np.uint64)

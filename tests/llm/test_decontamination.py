@@ -10,6 +10,8 @@ import pytest
 from tallyhouse.llm import bm25, jobs
 from tallyhouse.llm.decontamination import drop_contaminated, find_leaks, split_answers
 from tallyhouse.operators.frames import frame_of
+from tallyhouse.sources import files
+from tallyhouse.workspace import shared_folder, ship_library
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, stored, with_clashes
 from tests.support import rows_of
 
@@ -101,6 +103,19 @@ def test_scores_do_not_depend_on_the_size_of_an_index(spark):
     assert divided == whole and [row[1] for row in whole] == [[0], [1], [2]]
 
 
+def test_further_scans_store_their_hits_and_not_the_corpus(spark):
+    items = items_of(spark, [(n, prose(20, 20 + n), "") for n in range(4)])
+    clean, leaky = prose(200_000, 9), f"{prose(20, 23)} {prose(20, 20)} {prose(20, 21)}"
+    documents = documents_of(spark, [(1, clean), (2, leaky), (2, leaky), (3, None)])
+    ship_library(spark)
+    before = files.size(spark, shared_folder(spark))
+    checked = find_leaks(documents, items, max_index_chars=1)
+    found = sorted(map(tuple, checked.select("doc_id", "leaks.item_id").collect()))
+    assert found == [(1, []), (2, [0, 1, 3]), (2, [0, 1, 3]), (3, [])]
+    assert checked.columns == documents.columns
+    assert files.size(spark, shared_folder(spark)) - before < len(clean) / 10
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     documents = documents_of(spark, [(None, None), (1, "clean"), (1, "clean"), (1, QUESTION)])
     assert rows_of(drop_contaminated(documents, items_of(spark, ITEMS))) == rows_of(documents)[:3]
