@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import Columns, batch_column, fold_groups, map_batches
 from tallyhouse.llm.html_tree import parse_page
 from tallyhouse.llm.wrappers import Slot, align, content_nodes, grow_wrapper
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import stage, stage_and_release
 
@@ -23,8 +24,10 @@ MIN_PAGES = 3
 SHARE_OF_SLOT = 0.8
 SHARE_OF_HOST = 0.1
 
-# A host's layouts are merged in so many parts side by side, and then the parts.
-_PARTS_PER_HOST = 64
+# A host's layouts are merged and aligned in parts of about this many, side by side.
+LAYOUTS_PER_PART = 256
+
+_PART_KEY = ["host", "parts", "part"]
 _SLOT_KEY = ["host", "slot"]
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PARSED = (
@@ -68,20 +71,37 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def induce_wrappers(layouts: DataFrame) -> DataFrame:
-    """Merge rows of ``host``, ``tree`` and ``pages`` into one per host, commonest first."""
-    order, merged = [F.desc("pages"), "tree"], "tree string, pages bigint"
-    salted = layouts.withColumn("part", F.pmod(F.xxhash64("tree"), _PARTS_PER_HOST))
-    parts = fold_groups(salted, ["host", "part"], order, _merge, f"host string, {merged}")
-    return fold_groups(parts, ["host"], order, _merge, f"host string, {merged}")
+def induce_wrappers(layouts: DataFrame, layouts_per_part: int = LAYOUTS_PER_PART) -> DataFrame:
+    """Merge rows of ``host``, ``tree`` and ``pages`` into one per host, commonest first.
+
+    A large host is merged in parts, and their wrappers likewise, until one is left. No group
+    therefore grows with the host.
+    """
+    if layouts_per_part < 2:
+        raise ValueError("a part must hold at least two layouts")
+    order, ddl = [F.desc("pages"), "tree"], "host string, parts bigint, tree string, pages bigint"
+    merged = stage(fold_groups(_in_parts(layouts, layouts_per_part), _PART_KEY, order, _merge, ddl))
+    whole, divided = (merged.where(test).drop("parts") for test in ("parts = 1", "parts > 1"))
+    if divided.isEmpty():
+        return whole
+    distinct = divided.groupBy("host", "tree").agg(F.max("pages").alias("pages"))
+    return whole.unionByName(induce_wrappers(distinct, layouts_per_part))
+
+
+def _in_parts(layouts: DataFrame, layouts_per_part: int) -> DataFrame:
+    """Add the number of ``parts`` that a layout's host needs, and its ``part`` among them."""
+    needed = layouts.groupBy("host").agg(F.ceil(F.count("*") / layouts_per_part).alias("parts"))
+    return lookup(layouts, needed, "host").withColumn("part", F.pmod(F.xxhash64("tree"), "parts"))
 
 
 def _aligned_layouts(parsed: DataFrame) -> DataFrame:
     """Each layout with ``slots``: where its nodes stand in its host's wrapper."""
     layouts = stage(parsed.groupBy("layout", "host", "tree").agg(F.count("*").alias("pages")))
-    wrappers = stage(induce_wrappers(layouts).select("host", F.col("tree").alias("wrapper")))
+    wrappers = induce_wrappers(layouts).select("host", F.col("tree").alias("wrapper"))
+    salted = _in_parts(layouts, LAYOUTS_PER_PART)
+    copies = stage(salted.select(*_PART_KEY).distinct().join(wrappers, "host"))
     slots = batch_column(_slots, "array<bigint>", F.col("tree"), F.col("wrapper"))
-    return stage(layouts.join(wrappers, "host").select(*layouts.columns, slots.alias("slots")))
+    return stage(salted.join(copies, _PART_KEY).select(*layouts.columns, slots.alias("slots")))
 
 
 def _slot_statistics(parsed: DataFrame, aligned: DataFrame) -> DataFrame:

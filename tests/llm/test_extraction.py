@@ -1,6 +1,7 @@
 """Main-text extraction. The sites and pages here are made up."""
 
 import html
+import json
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.extraction import extract_main_text
+from tallyhouse.llm.extraction import extract_main_text, induce_wrappers
 from tallyhouse.llm.html_tree import parse_page
 from tallyhouse.llm.tables import PAGES
 from tallyhouse.llm.wrappers import MAX_SIBLING_SLOTS, align, grow_wrapper
@@ -103,6 +104,31 @@ def test_templates_are_learned_for_each_host(large_spark):
     )
 
 
+def optional_boxes(number):
+    """Another choice of nine empty boxes for each number below 512."""
+    names = (name for bit, name in enumerate("abcdefghi") if number >> bit & 1)
+    return "".join(f"<div class={name}></div>" for name in names)
+
+
+def test_a_host_is_merged_in_as_many_levels_as_it_needs(spark):
+    trees = [parse_page(optional_boxes(number))[0] for number in range(40)]
+    rows = [("large", json.dumps(tree), 1) for tree in trees] + [("small", json.dumps(trees[5]), 1)]
+    layouts = frame_of(spark, rows, "host string, tree string, pages bigint")
+    large, small = sorted(induce_wrappers(layouts, layouts_per_part=3).collect())
+    assert all(min(align(tree, json.loads(large.tree))) >= 0 for tree in trees)
+    assert tuple(small) == rows[-1]
+
+
+def test_a_host_of_several_parts_shares_one_template(large_spark):
+    texts = [prose(30, number) for number in range(512)]
+    rows = [
+        (n, f"http://large.example/{n}", f"{optional_boxes(n)}<h4>Tell a friend</h4><p>{text}")
+        for n, text in enumerate(texts)
+    ]
+    extracted = extract_main_text(frame_of(large_spark, rows, PAGES.ddl))
+    assert [row.text for row in sorted(extracted.collect())] == texts
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(frame_of(spark, [], PAGES.ddl)).count() == 0
 
