@@ -47,9 +47,14 @@ def near_duplicate_groups(
     like any other; a component of such rows alone has a null id.
     """
     prints = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    members = _with_groups(stage(documents.select("doc_id", prints)), max_distance)
-    smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return lookup(members, smallest, "group").select("doc_id", "fingerprint", "component_id")
+    members = stage(documents.select("doc_id", prints))
+    distinct = _grouped_fingerprints(members.withColumnRenamed("doc_id", "id"), max_distance)
+    smallest = distinct.groupBy("group").agg(F.min("id").alias("component_id"))
+    # Most rows name their own component, so only the fingerprints of duplicates are looked up.
+    shared = lookup(distinct, smallest, "group").where("copies > 1 OR NOT id <=> component_id")
+    found = members.join(stage(shared.select("fingerprint", "component_id")), "fingerprint", "left")
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    return found.select("doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(
@@ -64,8 +69,8 @@ def drop_near_duplicates(
     kind = f"struct<unnamed: boolean, doc_id: {dict(documents.dtypes)['doc_id']}, hash: bigint>"
     identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(kind)
     prints = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    members = _with_groups(stage(documents.select(identity.alias("id"), prints)), max_distance)
-    staying = members.groupBy("group").agg(F.min("id").alias("id"))
+    distinct = _grouped_fingerprints(documents.select(identity.alias("id"), prints), max_distance)
+    staying = distinct.groupBy("group").agg(F.min("id").alias("id"))
     rows = documents.select(identity.alias("id"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["id"]).join(staying, "id", "left_semi").select("row.*")
 
@@ -97,8 +102,14 @@ def ball_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     return met.where(F.bit_count(own.bitwiseXOR(F.col("hub"))).between(1, max_distance)).distinct()
 
 
-def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add ``group``: one fingerprint that stands for all that are linked to the row's own."""
+def _grouped_fingerprints(members: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its smallest ``id``, its ``copies`` and its ``group``.
+
+    The group is one fingerprint that stands for all linked ones. Copies are merged within their
+    tasks first, so no join sees more than one of them.
+    """
+    summary = F.min("id").alias("id"), F.count("*").alias("copies")
+    prints = stage_and_release(members.groupBy("fingerprint").agg(*summary))
     links = stage_and_release(ball_links(prints, max_distance))
     roots = stage(connected_components(links.coalesce(links.count() // _LINKS_PER_TASK + 1)))
     joined = prints.join(roots.toDF("fingerprint", "group"), "fingerprint", "left")
