@@ -38,9 +38,10 @@ _WINDOWS = (
     "loss_mask array<boolean>, over_budget boolean, conversation_turns bigint"
 )
 _DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "conv_id bigint, n_turns bigint, turns_sha256 binary, loss_chars bigint, loss_sha256 binary, "
     "formatted_chars bigint, n_windows bigint"
 )
+_HASHES = ("turns_sha256", "loss_sha256")
 # Reading back needs little working memory, and larger batches divide fewer conversations.
 _READ_BATCH_BYTES = 1 << 23
 
@@ -135,7 +136,9 @@ def read_back(windows: DataFrame) -> DataFrame:
     ddl = f"digest struct<{_DIGESTS}>, apart {dict(texts.dtypes)['apart']}"
     read = stage_and_release(map_batches(texts, _digest_on_the_spot, ddl, _READ_BATCH_BYTES))
     digests, apart = (read.where(F.isnotnull(name)).select(f"{name}.*") for name in read.columns)
-    return digests.unionByName(fold_groups(apart, ["conv_id"], ["first_turn"], _digests, _DIGESTS))
+    both = digests.unionByName(fold_groups(apart, ["conv_id"], ["first_turn"], _digests, _DIGESTS))
+    # Digests do not compress, so they are stored as bytes and spelled out only now.
+    return both.withColumns({name: F.lower(F.hex(name)) for name in _HASHES})
 
 
 def escape(text: str) -> str:
@@ -287,4 +290,4 @@ def _digests(windows: Iterable[dict]) -> dict:
             counts["loss_chars"] += len(target)
         counts["formatted_chars"] += len(window["text"])
         counts["n_windows"] += 1
-    return counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return counts | {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}
