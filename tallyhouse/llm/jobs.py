@@ -25,10 +25,13 @@ from tallyhouse.sources.tables import read_table
 
 
 def score_quality(
-    spark: SparkSession, folder: str, max_training_rows: int = quality.MAX_TRAINING_ROWS
+    spark: SparkSession,
+    folder: str,
+    max_training_rows: int = quality.MAX_TRAINING_ROWS,
+    max_training_features: int = quality.MAX_TRAINING_FEATURES,
 ) -> DataFrame:
     """Score every document's quality with a model that has not seen the held-out labels."""
-    model = stages.stored_quality_model(spark, folder, max_training_rows)
+    model = stages.stored_quality_model(spark, folder, max_training_rows, max_training_features)
     scored = read_spread(spark, folder, tables.DOCUMENTS).select(
         "doc_id",
         stages.is_held_out_from_quality().alias("held_out"),
@@ -113,12 +116,15 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identify_languages(
-    spark: SparkSession, folder: str, max_training_rows: int = language.MAX_TRAINING_ROWS
+    spark: SparkSession,
+    folder: str,
+    max_training_rows: int = language.MAX_TRAINING_ROWS,
+    excerpt_chars: int = language.EXCERPT_CHARS,
 ) -> DataFrame:
     """Predict every document's language with a model that has not seen the held-out fifth."""
     held_out = fold_of("doc_id", 5).eqNullSafe(0)
     training = read_table(spark, folder, tables.DOCUMENTS).where(~held_out)
-    model = language.fit_language_model(training, max_training_rows)
+    model = language.fit_language_model(training, max_training_rows, excerpt_chars=excerpt_chars)
     guessed = read_spread(spark, folder, tables.DOCUMENTS).select(
         "doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("guess")
     )

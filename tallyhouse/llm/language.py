@@ -65,18 +65,21 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, steps: int = TRAINING_STEPS
+    documents: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    steps: int = TRAINING_STEPS,
+    excerpt_chars: int = EXCERPT_CHARS,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``; rows without a language or without a letter are ignored.
 
     The network is fitted on at most ``max_training_rows`` rows, equally many for each language.
-    Each gives :data:`EXCERPT_CHARS` characters from a place that its hash picks, and copies count
+    Each gives ``excerpt_chars`` characters from a place that its hash picks, and copies count
     once.
     """
     text = F.col("text")
     labelled = documents.selectExpr("string(lang) AS label", "make_valid_utf8(text) AS text")
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_CHARS + 1, F.lit(1)))
-    excerpt = F.substr(text, start.cast("int") + 1, F.lit(EXCERPT_CHARS))
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1)))
+    excerpt = F.substr(text, start.cast("int") + 1, F.lit(excerpt_chars))
     excerpts = with_computed(labelled.where(text.rlike(r"\p{L}")), excerpt=excerpt).drop("text")
     sample = bounded_sample(excerpts, max_training_rows).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("excerpt", "ascending")])

@@ -72,9 +72,12 @@ def is_held_out_from_quality() -> Column:
 
 
 def stored_quality_model(
-    spark: SparkSession, folder: str, max_training_rows: int = quality.MAX_TRAINING_ROWS
+    spark: SparkSession,
+    folder: str,
+    max_training_rows: int = quality.MAX_TRAINING_ROWS,
+    max_training_features: int = quality.MAX_TRAINING_FEATURES,
 ) -> quality.QualityModel:
     """The quality model that the stored ``documents`` and ``labels`` teach."""
     labels = read_table(spark, folder, tables.LABELS).where(~is_held_out_from_quality())
     documents = read_table(spark, folder, tables.DOCUMENTS)
-    return quality.fit_quality_model(documents, labels, max_training_rows)
+    return quality.fit_quality_model(documents, labels, max_training_rows, max_training_features)
