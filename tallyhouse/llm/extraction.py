@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, batch_column, fold_groups, map_batches
 from tallyhouse.llm.html_tree import parse_page
-from tallyhouse.llm.wrappers import Slot, align, content_nodes, grow_wrapper
+from tallyhouse.llm.wrappers import SHARE_OF_SLOT, Slot, align, content_nodes, grow_wrapper
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import stage, stage_and_release
 
-# A text is template if it fills its slot on so many different pages, on this share of those that
-# use the slot, and on this share of those that use the host's commonest slot.
+# A text is template if it fills its slot on so many different pages, and on SHARE_OF_SLOT of those
+# that use the slot. The host's other pages have no say, so a small section has its own template.
 MIN_PAGES = 3
-SHARE_OF_SLOT = 0.8
-SHARE_OF_HOST = 0.1
+# A slot is rare if less than this share of the pages of the host's commonest slot use it.
+RARE_SHARE = 0.1
 
 # A host's layouts are merged and aligned in parts of about this many, side by side.
 LAYOUTS_PER_PART = 256
@@ -52,8 +52,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     aligned = _aligned_layouts(parsed)
     statistics = (
-        aligned.select("layout", "host", F.explode("slots").alias("slot"))
-        .join(_slot_statistics(parsed, aligned), _SLOT_KEY)
+        _slot_statistics(parsed, aligned)
         .groupBy("layout")
         .agg(F.collect_list(F.struct("slot", *Slot._fields)).alias("statistics"))
     )
@@ -105,7 +104,7 @@ def _aligned_layouts(parsed: DataFrame) -> DataFrame:
 
 
 def _slot_statistics(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
-    """The fields of :class:`Slot` for each ``host`` and ``slot`` that holds any text."""
+    """The fields of :class:`Slot` for each ``layout`` and ``slot``, if the slot has any text."""
     outline = F.transform(
         "blocks",
         lambda block: F.struct(
@@ -117,7 +116,7 @@ def _slot_statistics(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
     )
     outlines = parsed.select("layout", F.array_distinct(outline).alias("outline")).distinct()
     pages = stage_and_release(outlines).join(aligned.select("layout", "host", "slots"), "layout")
-    blocks = pages.select("host", "slots", F.inline("outline"))
+    blocks = pages.select("layout", "host", "slots", F.inline("outline"))
     fills = blocks.withColumn("slot", F.get("slots", F.col("node")))
     used = F.transform(F.array_distinct("outline.node"), lambda node: F.get("slots", node))
     uses = pages.select("host", F.explode(used).alias("slot"), F.lit(1).alias("pages"))
@@ -126,25 +125,47 @@ def _slot_statistics(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
         .groupBy(*_SLOT_KEY)
         .agg(*(F.sum(name).alias(name) for name in ("pages", "chars", "linked")))
     )
-    hosts = totals.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    enough = F.greatest(SHARE_OF_SLOT * F.col("pages"), SHARE_OF_HOST * F.col("host_pages"))
-    constants = (
+    repeated = stage_and_release(
         fills.groupBy(*_SLOT_KEY, "hash")
         .agg(F.count("*").alias("repeats"), F.sum("chars").alias("repeated_chars"))
         .where(F.col("repeats") >= MIN_PAGES)
-        .join(lookup(totals, hosts, "host"), _SLOT_KEY)
-        .where(F.col("repeats") >= enough)
+        .join(totals.select(*_SLOT_KEY, "pages"), _SLOT_KEY)
+        .withColumn("is_constant", F.col("repeats") >= SHARE_OF_SLOT * F.col("pages"))
+    )
+    constants = (
+        repeated.where("is_constant")
         .groupBy(*_SLOT_KEY)
         .agg(F.sum("repeated_chars").alias("constant"), F.collect_list("hash").alias("constants"))
     )
-    slots = totals.join(constants, _SLOT_KEY, "left").select(
+    hosts = totals.groupBy("host").agg(F.max("pages").alias("host_pages"))
+    slots = lookup(totals, hosts, "host").join(constants, _SLOT_KEY, "left")
+    slots = slots.select(
         *_SLOT_KEY,
         (F.col("chars") / F.col("pages")).alias("chars"),
         (F.col("linked") / F.col("pages")).alias("linked_chars"),
         (F.coalesce("constant", F.lit(0)) / F.col("pages")).alias("constant_chars"),
         F.coalesce("constants", F.array()).alias("constants"),
+        "pages",
+        (F.col("pages") < RARE_SHARE * F.col("host_pages")).alias("is_rare"),
+    )
+    return (
+        aligned.select("layout", "host", F.explode("slots").alias("slot"))
+        .join(stage_and_release(slots), _SLOT_KEY)
+        .join(stage_and_release(_copies(fills, repeated)), ["layout", "slot"], "left")
+        .withColumn("copies", F.coalesce("copies", F.array()))
+    )
+
+
+def _copies(fills: DataFrame, repeated: DataFrame) -> DataFrame:
+    """:attr:`Slot.copies` by ``layout`` and ``slot``; a text not in ``repeated`` is on one page."""
+    return (
+        fills.join(repeated, [*_SLOT_KEY, "hash"], "left")
+        .where("is_constant IS NOT TRUE")
+        .groupBy("layout", "slot", F.coalesce("repeats", F.lit(1)).alias("repeats"))
+        .agg(F.sum("chars").alias("chars"))
+        .groupBy("layout", "slot")
+        .agg(F.collect_list(F.array("repeats", "chars")).alias("copies"))
     )
-    return stage_and_release(slots)
 
 
 def _parse(page_ids: pa.Array, urls: pa.Array, pages: pa.Array) -> Columns:

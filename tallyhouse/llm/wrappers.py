@@ -18,6 +18,9 @@ from tallyhouse.llm.html_tree import PROSE, ROOT, Tree, tag_of
 MAX_SLOTS = 2_000
 MAX_SIBLING_SLOTS = 100
 
+# A text stays the same if it is on this share of the pages that use a slot.
+SHARE_OF_SLOT = 0.8
+
 # A slot with more of its text in links is a menu.
 _MENU_SHARE = 0.75
 # The share of the varying text that makes a child the main part, if markup points to it and if not.
@@ -25,15 +28,24 @@ _MARKED_SHARE = 0.2
 _DOMINANT_SHARE = 0.6
 # Pages whose main parts have so much in common are versions of one article, not a template.
 _VERSIONS_SHARE = 2 / 3
+# Less text than a sentence may be just the date or the counter that tells near copies apart.
+_SENTENCE_CHARS = 120
 
 
 class Slot(NamedTuple):
-    """What a host's pages have in one slot: characters per page, and the texts that stay."""
+    """What a host's pages have in one slot: characters per page, and the texts that stay.
+
+    ``copies`` is about one layout's other texts there: pairs of a number of pages, and the
+    characters of the texts that so many of the host's pages have.
+    """
 
     chars: float = 0.0
     linked_chars: float = 0.0
     constant_chars: float = 0.0
     constants: Sequence[int] = ()
+    pages: int = 0
+    is_rare: bool = False
+    copies: Sequence[Sequence[int]] = ()
 
 
 @dataclass(eq=False)
@@ -100,7 +112,20 @@ def content_nodes(tree: Tree, slots: Sequence[Slot]) -> dict[int, Sequence[int]]
 
     Text that varies from page to page is content, unless it is a menu or lies outside the part of
     the tree where most of it gathers, as adverts and teasers do. A headline may stand anywhere.
+
+    Pages with rare slots that differ in less than a sentence can be very short articles or near
+    copies of a long one. They keep the text of both readings.
     """
+    content = _article_nodes(tree, slots)
+    kept = sum(slots[n].chars - (slots[n].constant_chars if content[n] else 0) for n in content)
+    in_doubt = sum(slot.constant_chars for slot in slots if slot.is_rare)
+    if kept < _SENTENCE_CHARS and in_doubt >= _VERSIONS_SHARE * (in_doubt + kept):
+        as_copies = [s._replace(constant_chars=0, constants=()) if s.is_rare else s for s in slots]
+        content |= _article_nodes(tree, as_copies)
+    return content
+
+
+def _article_nodes(tree: Tree, slots: Sequence[Slot]) -> dict[int, Sequence[int]]:
     root = _Node.of(tree)
     slot_of = {
         node: slot
@@ -120,12 +145,31 @@ def content_nodes(tree: Tree, slots: Sequence[Slot]) -> dict[int, Sequence[int]]
     constant = sum(slot.constant_chars for slot in inside.values())
     total = sum(slot.chars for slot in inside.values())
     are_versions = region is not root and constant >= _VERSIONS_SHARE * total
-    content = {node: () if are_versions else slot.constants for node, slot in inside.items()}
+    copies: Counter[int] = Counter()
+    for slot in inside.values():
+        copies.update(dict(slot.copies))
+    content = {
+        node: () if are_versions or _only_versions_use(slot, copies) else slot.constants
+        for node, slot in inside.items()
+    }
     if not any(node.tag == "h1" for node in inside):
-        content |= {node: slot.constants for node, slot in slot_of.items() if node.tag == "h1"}
+        content |= {
+            node: () if _only_versions_use(slot, copies) else slot.constants
+            for node, slot in slot_of.items()
+            if node.tag == "h1"
+        }
     return {number: content[node] for number, node in enumerate(root.preorder()) if node in content}
 
 
+def _only_versions_use(slot: Slot, copies: Counter[int]) -> bool:
+    """Whether the article is on about as many pages as use the slot, whose text is then its own.
+
+    ``copies`` counts the characters of the article by the number of pages that have them.
+    """
+    common = sum(chars for pages, chars in copies.items() if pages >= SHARE_OF_SLOT * slot.pages)
+    return common > 0 and common >= _VERSIONS_SHARE * copies.total()
+
+
 def _main_child(parent: _Node, varying: dict[_Node, float]) -> _Node | None:
     """The container in ``parent`` that holds the whole article, if there is one."""
     weights = {

@@ -104,6 +104,39 @@ def test_templates_are_learned_for_each_host(large_spark):
     )
 
 
+def assert_extracted_from_one_host(spark, cases):
+    rows = [(n, f"http://large.example/{n}", page) for n, (page, _) in enumerate(cases)]
+    extracted = extract_main_text(frame_of(spark, rows, PAGES.ddl))
+    assert [row.text for row in sorted(extracted.collect())] == [text for _, text in cases]
+
+
+def test_a_small_section_of_a_large_host_has_its_own_template(large_spark):
+    sections = [*map(unnamed_site, range(1, 13)), *map(near_copy, range(6))]
+    assert_extracted_from_one_host(large_spark, [*sections, *map(named_site, range(200))])
+
+
+def test_near_copies_keep_a_part_that_no_other_page_has(large_spark):
+    def story(seed, ending, quote=""):
+        texts = [prose(4, seed), prose(60, seed + 1000), ending]
+        body = "<h1>{}</h1><p>{}<p>{}".format(*texts)
+        quoted = f"<blockquote>{quote}</blockquote>" if quote else ""
+        page = f"<article>{body}{quoted}<h4>Tell a friend</h4></article>"
+        return page, " ".join([*texts, quote]).strip()
+
+    versions = [story(0, f"Edition {n}", prose(12, -1)) for n in range(5)]
+    others = [story(n, prose(5, -n)) for n in range(1, 100)]
+    assert_extracted_from_one_host(large_spark, [*versions, *others])
+
+
+def test_near_copies_with_a_layout_of_their_own_are_no_template(large_spark):
+    text = prose(80, 1)
+    versions = [
+        (f"<div class=story><p>{text}</div><div class=z>Edition {n}</div>", f"{text} Edition {n}")
+        for n in range(5)
+    ]
+    assert_extracted_from_one_host(large_spark, [*versions, *map(named_site, range(100))])
+
+
 def optional_boxes(number):
     """Another choice of nine empty boxes for each number below 512."""
     names = (name for bit, name in enumerate("abcdefghi") if number >> bit & 1)
