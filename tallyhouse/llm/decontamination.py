@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, batch_column, bounds_of, expand, map_batches, text_bytes
 from tallyhouse.llm.bm25 import BlockMaxIndex, Collection
+from tallyhouse.llm.shared_runs import RunTable
 from tallyhouse.llm.words import Words, text_key, window_hashes
 from tallyhouse.operators.frames import union_all, with_computed
 from tallyhouse.operators.joins import lookup
@@ -42,10 +43,13 @@ _LEAKS = (
 class LeakRule:
     """When a text holds a test item.
 
-    Some passage must reach ``min_score``, a share of the BM25 score of one of the item's entries.
-    Then ``min_words`` words, and ``min_overlap`` of all, must be matched in the question, in the
+    ``min_words`` words, and ``min_overlap`` of all, must be matched in the question, in the
     answer or in both together; or else ``run_words`` words in a row. A shorter item must be matched
     whole, and one of fewer than :data:`MATCH_WORDS` words is no evidence and never is.
+
+    The first search takes the passages that reach ``min_score``, a share of the BM25 score of one
+    of the item's entries. A match can score less if it crosses from question to answer, is
+    scattered or has common words. Those are found by their runs, so ``min_score`` hides no leak.
     """
 
     min_score: float = 0.25
@@ -53,6 +57,15 @@ class LeakRule:
     min_words: int = 8
     run_words: int = 13
 
+    def words_needed(self, part: int, item: int) -> float:
+        """How many words must be matched in a ``part`` of an ``item``, both given in words."""
+        return max(min(self.min_words, item), self.min_overlap * part)
+
+    def fewest_words(self, question: int, item: int) -> float:
+        """No leak of an item of these lengths has fewer matched words."""
+        needs = {part: self.words_needed(part, item) for part in (question, item - question, item)}
+        return min([self.run_words, *(need for part, need in needs.items() if need <= part)])
+
 
 def find_leaks(
     documents: DataFrame,
@@ -103,6 +116,7 @@ class _Item(NamedTuple):
     item_id: int | None
     words: list[str]
     question_words: int
+    terms: np.ndarray
 
 
 class _Detector:
@@ -115,26 +129,45 @@ class _Detector:
         words = _plain_words(pa.array([f"{row.question} {row.answer}" for row in rows]))
         sizes = _plain_words(questions).counts.tolist()
         self._items = [
-            _Item(row.item_id, _spelled(words, number), sizes[number])
+            _Item(row.item_id, _spelled(words, number), sizes[number], np.array(row.terms))
             for number, row in enumerate(rows)
         ]
+        least = list(map(rule.fewest_words, sizes, words.counts.tolist()))
+        self._run_table = RunTable(words, MATCH_WORDS, np.array(least))
         self._rule = rule
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         words = _plain_words(texts)
+        retrieved = self._search(words, self._rule.min_score)
+        covered = self._run_table.covered_items(words)
+
+        leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for text in retrieved.keys() | covered.keys():
+            scores, present = retrieved[text], set(_runs(_spelled(words, text)))
+            held = {
+                number: overlaps
+                for number in sorted(scores.keys() | covered[text])
+                if (overlaps := self._verify(self._items[number], present))
+            }
+            if weak := [self._items[number].terms for number in held if number not in scores]:
+                alone, terms = _plain_words(texts.slice(text, 1)), np.concatenate(weak)
+                scores = self._search(alone, sys.float_info.min, terms)[0] | scores
+            leaks[text] = [(self._items[n].item_id, scores[n], *held[n]) for n in held]
+        return leaks
+
+    def _search(
+        self, words: Words, min_score: float, only_terms: np.ndarray | None = None
+    ) -> dict[int, dict[int, float]]:
+        """For each text, the items that reach ``min_score`` and their best passages' scores."""
         text_of_passage, passages, terms = _overlapping_terms(words, PASSAGE_TERMS, PASSAGE_STRIDE)
+        if only_terms is not None:
+            wanted = np.isin(terms, only_terms.view(np.uint64))
+            passages, terms = passages[wanted], terms[wanted]
         retrieved: dict[int, dict[int, float]] = defaultdict(dict)
-        for passage, entry, score in self._index.search(passages, terms, self._rule.min_score):
+        for passage, entry, score in self._index.search(passages, terms, min_score):
             scores, item = retrieved[text_of_passage[passage]], self._item_of_entry[entry]
             scores[item] = max(score, scores.get(item, 0.0))
-
-        leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text, scores in retrieved.items():
-            present = set(_runs(_spelled(words, text)))
-            for number, score in sorted(scores.items()):
-                if overlaps := self._verify(self._items[number], present):
-                    leaks[text].append((self._items[number].item_id, score, *overlaps))
-        return leaks
+        return retrieved
 
     def _verify(self, item: _Item, present: set[tuple]) -> list[float | None]:
         """The question's and the answer's overlap if the rule is met, or else nothing."""
@@ -143,9 +176,9 @@ class _Detector:
             if run in present:
                 matched[start : start + MATCH_WORDS] = b"\1" * MATCH_WORDS
         parts = matched[: item.question_words], matched[item.question_words :]
-        rule, least = self._rule, min(self._rule.min_words, len(matched))
+        rule = self._rule
         if b"\1" * rule.run_words in matched or any(
-            sum(part) >= max(least, rule.min_overlap * len(part)) for part in (*parts, matched)
+            sum(part) >= rule.words_needed(len(part), len(matched)) for part in (*parts, matched)
         ):
             return [sum(part) / len(part) if part else None for part in parts]
         return []

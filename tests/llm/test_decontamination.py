@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import bm25, jobs
-from tallyhouse.llm.decontamination import drop_contaminated, find_leaks, split_answers
+from tallyhouse.llm.decontamination import LeakRule, drop_contaminated, find_leaks, split_answers
 from tallyhouse.operators.frames import frame_of
 from tallyhouse.sources import files
 from tallyhouse.workspace import shared_folder, ship_library
@@ -92,6 +92,29 @@ def test_leaks_are_found_in_any_place_and_form(spark, max_index_chars):
     assert found == [leaks for _, leaks in cases]
 
 
+@pytest.mark.parametrize("part_words", [33, 40])
+def test_every_run_of_thirteen_words_is_found(spark, part_words):
+    question, answer = prose(part_words, 10), prose(part_words, 11)
+    words, starts = f"{question} {answer}".split(), 2 * part_words - 12
+    runs = [" ".join(words[n : n + size]) for size in (13, 12) for n in range(starts)]
+    items = items_of(spark, [(1, question, answer)])
+    checked = find_leaks(documents_of(spark, enumerate(runs)), items)
+    assert [len(row.leaks) for row in sorted(checked.collect())] == [1] * starts + [0] * starts
+
+
+def test_common_and_scattered_words_are_found_with_their_scores(spark):
+    preamble, essay = prose(13, 12), ESSAY.split()
+    rows = [(n, f"{preamble} {prose(20, 20 + n)}", "") for n in range(9)] + [(9, ESSAY, "")]
+    scattered = f" {prose(300, 13)} ".join(" ".join(essay[n : n + 4]) for n in range(0, 16, 4))
+    documents = documents_of(spark, enumerate([preamble, scattered, f"{ESSAY} {preamble}"]))
+    found, exhaustive = (
+        [row.leaks for row in sorted(find_leaks(documents, items_of(spark, rows), rule).collect())]
+        for rule in (LeakRule(), LeakRule(min_score=1e-6))
+    )
+    assert [[leak.item_id for leak in leaks] for leaks in found] == [[*range(9)], [9], [*range(10)]]
+    assert found == exhaustive
+
+
 def test_scores_do_not_depend_on_the_size_of_an_index(spark):
     preamble = prose(10, 8)
     items = items_of(spark, [(n, f"{preamble} {prose(20, 20 + n)}", "") for n in range(3)])
