@@ -89,7 +89,7 @@ def remove_repeated_passages(
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for every document whether it holds benchmark items, and show the strongest match."""
+    """Tell for every document which benchmark items it holds: the strongest match, and all."""
     items = decontamination.split_answers(read_table(spark, folder, tables.BENCHMARK))
     checked = decontamination.find_leaks(read_spread(spark, folder, tables.DOCUMENTS), items)
     strongest = F.array_position("leaks.score", F.array_max("leaks.score")).cast("int") - 1
@@ -98,6 +98,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_items"),
         "strongest.*",
+        F.col("leaks.item_id").alias("item_ids"),
+        "leaks",
     )
 
 

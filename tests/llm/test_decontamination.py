@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.llm import bm25, jobs
 from tallyhouse.llm.decontamination import LeakRule, drop_contaminated, find_leaks, split_answers
+from tallyhouse.llm.tables import BENCHMARK, DOCUMENTS
 from tallyhouse.operators.frames import frame_of
 from tallyhouse.sources import files
 from tallyhouse.workspace import shared_folder, ship_library
@@ -70,6 +71,18 @@ def test_stored_leaks_are_found_and_clean_documents_left_alone(spark, sample):
     assert any(row.contaminated for row in found.values())
 
 
+def test_the_job_lists_every_item_that_a_document_holds(spark, tmp_path):
+    half = " ".join(QUESTION.split()[:15])
+    texts = [(1, f"{half} {ESSAY}"), (2, "clean")]
+    documents = [(key, text, "en", "web", len(text)) for key, text in texts]
+    for table, rows in ((DOCUMENTS, documents), (BENCHMARK, [(7, QUESTION), (8, ESSAY)])):
+        frame_of(spark, rows, table.ddl).write.parquet(f"{tmp_path}/{table.name}.parquet")
+    leaky, clean = sorted(jobs.find_benchmark_leaks(spark, str(tmp_path)).collect())
+    assert (leaky.n_items, leaky.item_id, leaky.item_ids) == (2, 8, [7, 8])
+    assert [(leak.item_id, leak.question_overlap) for leak in leaky.leaks] == [(7, 0.5), (8, 1)]
+    assert (clean.item_id, clean.item_ids, clean.leaks) == (None, [], [])
+
+
 @pytest.mark.parametrize("max_index_chars", [10**6, 100])
 def test_leaks_are_found_in_any_place_and_form(spark, max_index_chars):
     edited = " ".join("X" if n % 10 == 9 else word for n, word in enumerate(QUESTION.split()))
