@@ -3,7 +3,7 @@
 import sys
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import NamedTuple
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, batch_column, bounds_of, expand, map_batches, text_bytes
 from tallyhouse.llm.bm25 import BlockMaxIndex, Collection
+from tallyhouse.llm.built_parts import BuiltPart, build_parts
 from tallyhouse.llm.shared_runs import RunTable
 from tallyhouse.llm.words import Words, text_key, window_hashes
 from tallyhouse.operators.frames import union_all, with_computed
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import Slices
 from tallyhouse.workspace import stage
 
 MAX_INDEX_CHARS = 8_000_000
@@ -80,18 +82,18 @@ def find_leaks(
     without words. Words are runs of letters, marks and digits in lower case. Null texts are empty,
     repeated items count once, and a clean row gets an empty list.
 
-    The index goes to the documents. It holds ``max_index_chars`` of items and one more item at
-    most. Further items get further scans, which store only their hits; these are joined to the
-    rows once, at the end. Terms are counted over all items, so that bound changes no score.
+    Tasks build the index in parts, which go to the documents. A part holds ``max_index_chars`` of
+    items and one more item at most. Further parts get further scans, which store only their hits;
+    these are joined to the rows once, at the end. Terms are counted over all items, so that bound
+    changes no score.
     """
     counted, entries, mean_length = _count_terms(items, rule)
-    ordered = counted.orderBy("item_id", "question", "answer")
+    build = partial(_build_detector, entries=entries, mean_length=mean_length, rule=rule)
     earlier, found = [], F.array().cast(_LEAKS)
-    for scans, shard in enumerate(_shards(ordered.toLocalIterator(), max_index_chars)):
+    for scans, detector in enumerate(build_parts(_in_parts(counted, max_index_chars), build)):
         if scans:
             earlier.append(stage(_texts_with_leaks(documents, found)))
-        detector = _Detector(shard, Collection(entries, mean_length, _spread(shard)), rule)
-        found = batch_column(detector.leaks, _LEAKS, F.make_valid_utf8("text"))
+        found = batch_column(partial(_leaks_in, detector), _LEAKS, F.make_valid_utf8("text"))
     checked = documents.withColumn("leaks", found)
     return _with_more_leaks(checked, union_all(earlier)) if earlier else checked
 
@@ -250,16 +252,22 @@ def _spread(items: list[Row]) -> np.ndarray:
     return spread[np.unique(terms.view(np.uint64), return_index=True)[1]]
 
 
-def _shards(items: Iterable[Row], max_chars: int) -> Iterator[list[Row]]:
-    shard, chars = [], 0
-    for item in items:
-        shard.append(item)
-        chars += len(item.question) + len(item.answer) + 1
-        if chars >= max_chars:
-            yield shard
-            shard, chars = [], 0
-    if shard:
-        yield shard
+def _in_parts(items: DataFrame, max_chars: int) -> DataFrame:
+    """Lay the items end to end by id, nulls first: add each one's ``start`` and its ``part``."""
+    order = [F.isnotnull("item_id"), F.coalesce("item_id", F.lit(0)), *_PARTS]
+    chars = F.length("question") + F.length("answer") + 1
+    summed = Slices.of_result(items, [], order).running_sums(chars=chars)
+    placed = summed.select(*items.columns, (F.col("running_chars") - chars).alias("start"))
+    return placed.withColumn("part", F.floor(F.col("start") / max(max_chars, 1)))
+
+
+def _build_detector(items: pa.Table, entries: int, mean_length: float, rule: LeakRule) -> _Detector:
+    rows = [Row(**item) for item in items.sort_by("start").to_pylist()]
+    return _Detector(rows, Collection(entries, mean_length, _spread(rows)), rule)
+
+
+def _leaks_in(detector: BuiltPart[_Detector], texts: pa.Array) -> list[list[tuple]]:
+    return detector.value.leaks(texts)
 
 
 def _overlapping_terms(

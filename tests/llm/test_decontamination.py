@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyhouse.llm import bm25, jobs
+from tallyhouse.llm import bm25, decontamination, jobs
 from tallyhouse.llm.decontamination import LeakRule, drop_contaminated, find_leaks, split_answers
 from tallyhouse.llm.tables import BENCHMARK, DOCUMENTS
 from tallyhouse.operators.frames import frame_of
@@ -152,6 +152,18 @@ def test_further_scans_store_their_hits_and_not_the_corpus(spark):
     assert files.size(spark, shared_folder(spark)) - before < len(clean) / 10
 
 
+def test_items_are_read_and_indexed_only_in_tasks(large_spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("items were handled outside of a task")
+
+    items = items_of(large_spark, [(n or None, prose(20, 20 + n), "") for n in range(6)])
+    documents = documents_of(large_spark, [(1, " ".join(prose(20, 20 + n) for n in range(6)))])
+    monkeypatch.setattr(decontamination, "BlockMaxIndex", refuse)
+    monkeypatch.setattr(type(items), "toLocalIterator", refuse)
+    leaks = find_leaks(documents, items, max_index_chars=400).first().leaks
+    assert [leak.item_id for leak in leaks] == [None, 1, 2, 3, 4, 5]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     documents = documents_of(spark, [(None, None), (1, "clean"), (1, "clean"), (1, QUESTION)])
     assert rows_of(drop_contaminated(documents, items_of(spark, ITEMS))) == rows_of(documents)[:3]
