@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sizing import COMPRESSED_BYTES_PER_TASK, fits_broadcast, is_small, stored_bytes
+from tallyhouse.workspace import shuffle_partitions
+
 _EXAMPLES_SHOWN = 5
 
 
@@ -26,6 +29,23 @@ def lookup(
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def join_parent(rows: DataFrame, parent: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many ``rows`` to a smaller stored table, which should have only the columns needed.
+
+    Once a parent outgrows Spark's broadcast threshold, Spark shuffles and sorts all the rows.
+    Here the parent is broadcast while the memory allows. Beyond that each task hashes its share
+    of the parent and streams the rows past it, so a task holds no rows, however hot their key.
+    Only if even that share is large is the join left to Spark's sort, which can spill.
+    """
+    if rows.isStreaming or is_small(parent) or is_small(rows):
+        return rows.join(parent, key, how)
+    if fits_broadcast(parent):
+        parent = F.broadcast(parent)
+    elif stored_bytes(parent) <= COMPRESSED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession):
+        parent = parent.hint("shuffle_hash")
+    return rows.join(parent, key, how)
+
+
 def require_resolved(unresolved: DataFrame, problem: str) -> None:
     """Raise :class:`UnresolvedKeyError` with a few examples unless ``unresolved`` is empty."""
     examples = unresolved.distinct().orderBy(*unresolved.columns).take(_EXAMPLES_SHOWN)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import with_computed
+from tallyhouse.operators.joins import join_parent
 from tallyhouse.workspace import checkpoint, shuffle_partitions, stage
 
 _SLICE = "_slice"
@@ -126,7 +127,7 @@ class Slices:
 
     def join(self, table: DataFrame, on: str, how: str = "inner") -> Self:
         """The same slices after a many-to-one join, which may drop rows."""
-        return replace(self, rows=self.rows.join(table, on, how))
+        return replace(self, rows=join_parent(self.rows, table, on, how))
 
     def running_sums(self, **values: Column) -> DataFrame:
         """The rows with two sums within the group for each named value, which must not be null.

@@ -7,14 +7,18 @@ from tallyhouse import sales
 from tallyhouse.functions.dates import quarter_label, year_of
 from tallyhouse.functions.money import amount, to_cents
 from tallyhouse.functions.text import LIST_SEPARATOR, full_name
-from tallyhouse.operators.frames import spread, union_all
+from tallyhouse.operators.frames import spread
+from tallyhouse.operators.joins import join_parent
 from tallyhouse.operators.ordering import Slices
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, PRODUCT, REGION
+from tallyhouse.sizing import fits_broadcast, small_tasks
 from tallyhouse.sources.feed import FIELD_SEPARATOR, LIST_FIELDS
 from tallyhouse.sources.tables import SalesTables
-from tallyhouse.workspace import stage
+from tallyhouse.workspace import checkpoint, shuffle_partitions, stage
 
 ITEMS_PER_LINE = 10_000
+# Ranges come from a sample, so they are cut fine, and Spark merges neighbours by their true size.
+_RANGES_PER_TASK = 4
 
 
 def wide_table(tables: SalesTables) -> DataFrame:
@@ -44,59 +48,109 @@ def feed_lines(tables: SalesTables, items_per_line: int = ITEMS_PER_LINE) -> Dat
 
     A customer's orders are cut into pieces of ``items_per_line``, which bounds both the length
     of a line and what one task gathers. A customer without orders has one line of empty lists.
+
+    The text is many times larger than the order lines, so it is never shuffled: the order lines
+    are dealt out in consecutive ranges of the feed, and each task writes out its own range.
     """
-    customer_fields = (full_name(), "address", "city", "country_name", "region_name")
-    customers = sales.with_any_parents(tables.customers, tables, COUNTRY, REGION).select(
-        "customer_id", F.concat_ws(FIELD_SEPARATOR, *map(_field, customer_fields)).alias("customer")
-    )
-    line_text = F.concat_ws(FIELD_SEPARATOR, "customer", "lists").alias("line_text")
-    pieces = _packed_lists(tables, items_per_line)
-    return pieces.join(stage(customers), "customer_id").select("customer_id", "piece", line_text)
+    with small_tasks(tables.orders):
+        items, further_pieces = _cut_into_pieces(tables, items_per_line)
+    heads = _line_heads(tables, further_pieces)
+    ranges = _RANGES_PER_TASK * shuffle_partitions(items.sparkSession)
+    with small_tasks(tables.orders, ranges):
+        return checkpoint(_packed_lines(items, heads, tables))
 
 
 def in_file_order(lines: DataFrame) -> DataFrame:
     """Arrange :func:`feed_lines` so that a load meets each customer's pieces in order.
 
-    Spark's sort gives each task equally many lines, not bytes. The further pieces of large
-    customers are all long, so they are sorted apart from the first pieces and follow them.
+    The further pieces of large customers follow all first pieces. The partitions are in that
+    order already, so each is sorted by itself.
     """
-    parts = (lines.where(F.col("piece") == 1), lines.where(F.col("piece") > 1))
-    return union_all(part.orderBy("customer_id", "piece") for part in parts)
+    return lines.sortWithinPartitions(_is_further(), "customer_id", "piece")
+
 
+def _is_further() -> Column:
+    return F.col("piece") > 1
 
-def _packed_lists(tables: SalesTables, items_per_line: int) -> DataFrame:
-    """The six ``lists`` of each customer's piece, joined into one text."""
-    histories = Slices.of_table(tables.orders, ["customer_id"], ["order_id"])
-    known = histories.join(tables.products, "product_id", "left_semi")
+
+def _cut_into_pieces(tables: SalesTables, items_per_line: int) -> tuple[DataFrame, DataFrame]:
+    """The order lines with their ``piece``, and each customer's pieces beyond the first.
+
+    Only the lines of customers who have more than one piece can hold need to be numbered.
+    """
+    orders = tables.orders
+    sizes = orders.groupBy("customer_id").count()
+    large = stage(sizes.where(F.col("count") > items_per_line).select("customer_id"))
+    short = orders.join(large, "customer_id", "left_anti").withColumn("piece", F.lit(1))
+
+    histories = Slices.of_table(orders, ["customer_id"], ["order_id"])
+    long = histories.join(large, "customer_id", "left_semi")
+    known = long.join(tables.products.select("product_id"), "product_id", "left_semi")
     counted = known.running_sums(lines=F.lit(1))
     piece = F.expr(f"(running_lines - 1) div {items_per_line:d} + 1 AS piece")
+    cut = stage(counted.select(*orders.columns, piece))
+    further_pieces = cut.where(_is_further()).select("customer_id", "piece").distinct()
+    return short.unionByName(cut), stage(further_pieces)
 
-    # Product text is joined only now, so that the numbering moves narrow rows.
-    products = sales.with_any_parents(tables.products, tables, CATEGORY).select(
-        "product_id",
+
+def _line_heads(tables: SalesTables, further_pieces: DataFrame) -> DataFrame:
+    """The ``customer`` fields that open the line of each ``customer_id`` and ``piece``."""
+    customer_fields = (full_name(), "address", "city", "country_name", "region_name")
+    customers = sales.with_any_parents(tables.customers, tables, COUNTRY, REGION).select(
+        "customer_id", F.concat_ws(FIELD_SEPARATOR, *map(_field, customer_fields)).alias("customer")
+    )
+    firsts = customers.withColumn("piece", F.lit(1))
+    return firsts.unionByName(customers.join(further_pieces, "customer_id"))
+
+
+def _packed_lines(items: DataFrame, heads: DataFrame, tables: SalesTables) -> DataFrame:
+    """Each head with the six lists of its items, in partitions that follow the file order."""
+    products = tables.products.select(
+        PRODUCT.key,
         _item("product_name").alias("product_names"),
+        "product_unit_price",
+        CATEGORY.key,
+    )
+    categories = tables.categories.select(
+        CATEGORY.key,
         _item("product_category").alias("categories"),
         _item("product_category_description").alias("descriptions"),
-        F.col("product_unit_price").cast("string").alias("unit_prices"),
     )
-    items = counted.join(stage(products), "product_id").withColumns(
+    # Text that can be broadcast is joined after the shuffle. Any other has to travel through it.
+    early, late = [(products, PRODUCT.key), (categories, CATEGORY.key)], []
+    while early and fits_broadcast(early[-1][0]):
+        late.insert(0, early.pop())
+    for parent, key in early:
+        items = join_parent(items, parent, key, "left")
+
+    # Spark writes a file for the first range even if it has no line, so it starts at a customer.
+    first_customer = tables.customers.select(F.min("customer_id")).first()[0]
+    line = ["is_further", "customer_id", "piece"]
+    rows = (
+        items.unionByName(heads, allowMissingColumns=True)
+        .where(F.col("customer_id") >= F.lit(first_customer))
+        .withColumn("is_further", _is_further())
+        .repartitionByRange(*line)
+    )
+    for parent, key in late:
+        rows = rows.join(F.broadcast(parent), key, "left")
+
+    texts = rows.fillna("", ["categories", "descriptions"]).withColumns(
         {
+            "unit_prices": F.col("product_unit_price").cast("string"),
             "quantities": F.col("quantity_ordered").cast("string"),
             "order_dates": F.date_format("order_date", "yyyyMMdd"),
         }
     )
-    filled = items.select("customer_id", piece, F.struct("order_id", *LIST_FIELDS).alias("item"))
-
-    # Every customer opens a first piece here. An outer join to the pieces would do the same, but
-    # Spark cannot split a hot key on the optional side of a join.
-    opened = tables.customers.select("customer_id", F.lit(1).alias("piece"))
-    pieces = (
-        filled.unionByName(opened, allowMissingColumns=True)
-        .groupBy("customer_id", "piece")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    # Heads and lines of unknown products are no items, and unknown customers have no head.
+    item = F.when(F.col("product_names").isNotNull(), F.struct("order_id", *LIST_FIELDS))
+    pieces = texts.groupBy(*line).agg(
+        F.collect_list("customer").alias("heads"), F.sort_array(F.collect_list(item)).alias("items")
     )
     lists = (F.array_join(f"items.{name}", LIST_SEPARATOR) for name in LIST_FIELDS)
-    return pieces.withColumn("lists", F.concat_ws(FIELD_SEPARATOR, *lists)).drop("items")
+    return pieces.withColumn("customer", F.explode("heads")).select(
+        "customer_id", "piece", F.concat_ws(FIELD_SEPARATOR, "customer", *lists).alias("line_text")
+    )
 
 
 def _field(value: Column | str) -> Column:

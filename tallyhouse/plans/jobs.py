@@ -22,13 +22,7 @@ from tallyhouse.plans import (
 from tallyhouse.reports.geography import country_rank_in_region
 from tallyhouse.sources.feed import CUSTOMER_FIELDS, export_feed_files, open_feed, stage_feed
 from tallyhouse.sources.tables import open_tables, read_table, save, write_table
-from tallyhouse.workspace import (
-    checkpoint,
-    output_folder,
-    scratch_folder,
-    separate_output,
-    temporary_scratch,
-)
+from tallyhouse.workspace import output_folder, scratch_folder, separate_output, temporary_scratch
 
 
 def normalize_feed(
@@ -178,7 +172,7 @@ def refresh_quarterly_sales(
 
 def export_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the stored tables as feed text files to the folder "feed" in the output."""
-    lines = checkpoint(extracts.feed_lines(open_tables(spark, folder)))
+    lines = extracts.feed_lines(open_tables(spark, folder))
     export_feed_files(extracts.in_file_order(lines), output_folder(spark, output))
     return lines
 

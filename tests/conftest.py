@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Tests read the metrics of their stages, which Spark discards beyond this number.
+            "spark.ui.retainedStages": "100000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -148,19 +148,28 @@ def _same_cell(found: object, wanted: object) -> bool:
 
 
 @contextmanager
-def counting_rows_read(spark: SparkSession) -> Iterator[list[int]]:
-    """After the block, the list holds the rows that each of its stages took from files."""
-    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+def recording_stages(spark: SparkSession) -> Iterator[list]:
+    """After the block, the list holds Spark's metrics for each of its stages."""
+    context, group, recorded = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield counts
+        yield recorded
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    counts.extend(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    recorded.extend(map(store.lastStageAttempt, stages))
+
+
+@contextmanager
+def counting_rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the rows that each of its stages took from files."""
+    counts = []
+    with recording_stages(spark) as stages:
+        yield counts
+    counts.extend(stage.inputRecords() for stage in stages)
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
