@@ -5,39 +5,48 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.key_filter import KeyFilter
 from tallyhouse.workspace import stage
 
 
 class Merge(NamedTuple):
     """``stored`` rows, and the staged ``changes`` with the ``action`` that each has on them.
 
-    Spark knows the size of the changes, so the stored rows are shuffled only if there are many.
+    Few changes are broadcast. If there are many, only the rows that pass the filter of the
+    ``offered_keys`` are shuffled to meet them; the rest of the table is copied as it is read.
     """
 
     stored: DataFrame
     changes: DataFrame
     key: str
+    offered_keys: KeyFilter
 
     def rows(self) -> DataFrame:
         """The table after the merge."""
-        untouched = self.stored.join(self.changes, self.key, "left_anti")
+        candidates, others = self.offered_keys.split(self.stored)
+        untouched = candidates.join(self.changes, self.key, "left_anti").unionByName(others)
         return untouched.unionByName(self.changes.drop("action"))
 
     def with_actions(self, merged: DataFrame) -> DataFrame:
         """Add to the merged rows their ``action``: ``inserted``, ``updated`` or ``unchanged``."""
         actions = self.changes.select(self.key, "action")
-        return merged.join(actions, self.key, "left").fillna({"action": "unchanged"})
+        candidates, others = self.offered_keys.split(merged)
+        marked = candidates.join(actions, self.key, "left")
+        return marked.unionByName(others, allowMissingColumns=True).fillna({"action": "unchanged"})
 
 
 def plan_merge(stored: DataFrame, offered: DataFrame, key: str) -> Merge:
     """Find those of the ``offered`` rows that replace a different stored row or add a new one.
 
-    Both sides have at most one row per key, so no join can be skewed. ``offered`` is read twice,
+    Both sides have at most one row per key, so no join can be skewed. ``offered`` is read often,
     and should be staged so that its size is known.
     """
     values = F.struct(*(column for column in stored.columns if column != key))
-    matched = stored.join(offered, key, "left_semi").select(key, values.alias("_old"))
+    # Equal numbers of different types hash differently.
+    offered_keys = KeyFilter.of(offered, F.col(key).cast(stored.schema[key].dataType))
+    candidates, _ = offered_keys.split(stored)
+    matched = candidates.join(offered, key, "left_semi").select(key, values.alias("_old"))
     paired = offered.select(*stored.columns).join(matched, key, "left")
     action = F.when(F.col("_old").isNull(), "inserted").otherwise("updated").alias("action")
     changes = paired.where(~values.eqNullSafe(F.col("_old"))).select(*stored.columns, action)
-    return Merge(stored, stage(changes), key)
+    return Merge(stored, stage(changes), key, offered_keys)

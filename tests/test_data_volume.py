@@ -78,3 +78,10 @@ def test_exported_files_are_in_order_and_each_has_a_header(large_spark, shop, tm
     assert len(files) > 1 and all(file[:1] == ["\t".join(FIELDS)] for file in files)
     lines.sort(key=lambda line: (line.piece > 1, line.customer_id, line.piece))
     assert [text for file in files for text in file[1:]] == [line.line_text for line in lines]
+
+
+def test_a_large_merge_leaves_untouched_lines_out_of_its_shuffles(large_spark, shop):
+    with recording_stages(large_spark) as stages:
+        merged = plans.upsert_order_lines(large_spark, shop)
+        assert_matches_sql(merged, shop, plan_sql.UPSERTED_ORDER_LINES)
+    assert rows_shuffled(stages) < LINES
