@@ -23,8 +23,11 @@ _RANGES_PER_TASK = 4
 
 def wide_table(tables: SalesTables) -> DataFrame:
     """Every order line with its customer, place, product and total; null beyond a broken key."""
-    parents = CUSTOMER, COUNTRY, REGION, PRODUCT, CATEGORY
-    return sales.with_any_parents(spread(tables.orders, "order_id"), tables, *parents).select(
+    # The tables that may need a shuffle come first, while the lines are still narrow.
+    details = "first_name", "last_name", "city", "product_name", "product_unit_price"
+    orders = spread(tables.orders, "order_id")
+    lines = sales.with_any_parents(orders, tables, CUSTOMER, PRODUCT, columns=details)
+    return sales.with_any_parents(lines, tables, COUNTRY, REGION, CATEGORY).select(
         "order_id",
         "order_date",
         year_of().alias("year"),

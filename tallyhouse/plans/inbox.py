@@ -29,7 +29,7 @@ def verdicts(inbox: DataFrame, tables: SalesTables) -> DataFrame:
         .when(F.col("has_dim_product").isNull(), "unknown_product")
         .otherwise(ACCEPTED)
     )
-    checked = sales.with_any_parents(messages, tables, CUSTOMER, PRODUCT)
+    checked = sales.with_any_parents(messages, tables, CUSTOMER, PRODUCT, columns=[])
     return checked.select(*messages.columns, verdict.alias("verdict"))
 
 

@@ -57,7 +57,7 @@ def orphan_order_lines(tables: SalesTables) -> DataFrame:
     reason = F.coalesce(
         *(F.when(F.col(f"has_{parent.name}").isNull(), text) for parent, text in reasons.items())
     )
-    lines = sales.with_any_parents(tables.orders, tables, *reasons)
+    lines = sales.with_any_parents(tables.orders, tables, *reasons, columns=["product_unit_price"])
     total = to_cents(amount()).alias("total")
     screened = lines.select("order_id", "customer_id", "product_id", reason.alias("reason"), total)
     return screened.where(F.col("reason").isNotNull())

@@ -1,15 +1,19 @@
 """The joins and rollups of the sales tables that many jobs share.
 
-No join carries a broadcast hint: customers and products grow with the business, so Spark
-broadcasts them while their size allows and otherwise shuffles and splits the hot keys. Parents are
-joined one at a time, because Spark knows the size of a stored table but not that of a join.
+Customers and products grow with the business, so they are broadcast only while their size allows;
+otherwise Spark shuffles and splits the hot keys. Parents are joined one at a time, because the size
+of a stored table is known but not that of a join. Where a function takes ``columns``, it adds only
+those and the parents' keys, so that unused text does not count towards that size.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between, quarter_start
 from tallyhouse.functions.money import amount
+from tallyhouse.operators.joins import join_parent
 from tallyhouse.operators.ordering import Slices
 from tallyhouse.schema import Table
 from tallyhouse.sources.tables import SalesTables
@@ -46,14 +50,16 @@ def with_region(rows: DataFrame, tables: SalesTables) -> DataFrame:
     return with_country(rows, tables).join(tables.regions, "region_id")
 
 
-def with_any_parents(rows: DataFrame, tables: SalesTables, *parents: Table) -> DataFrame:
+def with_any_parents(
+    rows: DataFrame, tables: SalesTables, *parents: Table, columns: Collection[str] | None = None
+) -> DataFrame:
     """All rows, with the columns of each parent in turn; null from a broken key onwards.
 
     A column ``has_<parent's name>`` is true where the parent was found, and otherwise null.
     """
     for parent in parents:
-        found = tables[parent].withColumn(f"has_{parent.name}", F.lit(True))
-        rows = rows.join(found, parent.key, "left")
+        found = _narrowed(tables, parent, columns).withColumn(f"has_{parent.name}", F.lit(True))
+        rows = join_parent(rows, found, parent.key, "left")
     return rows
 
 
@@ -93,3 +99,10 @@ def order_days(orders: DataFrame) -> DataFrame:
 def by_customer_day() -> WindowSpec:
     """The window over one customer's :func:`order_days`, in date order."""
     return Window.partitionBy("customer_id").orderBy("order_date")
+
+
+def _narrowed(tables: SalesTables, table: Table, columns: Collection[str] | None) -> DataFrame:
+    if columns is None:
+        return tables[table]
+    wanted = {table.key, *(parent.key for parent in table.parents), *columns}
+    return tables[table].select(*(column for column in table.columns if column in wanted))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schema
 from tallyhouse.schema import Table
+from tallyhouse.sizing import settings
+
+# A task fills this many partitions side by side before it falls back on sorting its rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
 
 class SalesTables:
@@ -78,6 +82,7 @@ def save(rows: DataFrame, folder: str, name: str, partition_by: str | None = Non
     """Replace the whole table ``name`` in ``folder`` with ``rows``, and read it back."""
     path = table_path(folder, name)
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    with settings(rows.sparkSession, _UNSORTED_WRITE if partition_by else {}):
+        writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored

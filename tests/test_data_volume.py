@@ -85,3 +85,11 @@ def test_a_large_merge_leaves_untouched_lines_out_of_its_shuffles(large_spark, s
         merged = plans.upsert_order_lines(large_spark, shop)
         assert_matches_sql(merged, shop, plan_sql.UPSERTED_ORDER_LINES)
     assert rows_shuffled(stages) < LINES
+
+
+def test_the_wide_table_is_written_without_shuffling_or_sorting_its_lines(grown_spark, shop):
+    with recording_stages(grown_spark) as stages:
+        assert_matches_sql(plans.sales_wide_table(grown_spark, shop), shop, plan_sql.WIDE_TABLE)
+    # The shop's single file is dealt out to the cores once.
+    assert rows_shuffled(stages) < 1.1 * LINES
+    assert max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages) < 12 << 20
