@@ -38,7 +38,7 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(tables: SalesTables) -> DataFrame:
     """The number of lines and the :data:`QUANTILES` of their amounts per region and year."""
-    lines = sales.with_region(sales.priced(tables.orders, tables.products), tables)
+    lines = sales.with_region(sales.priced(tables.orders, tables.products), tables, columns=[])
     estimates = F.percentile_approx(
         F.col("amount").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY
     )

@@ -30,7 +30,8 @@ def line_totals(spark: SparkSession, folder: str) -> DataFrame:
 def located_lines(spark: SparkSession, folder: str) -> DataFrame:
     """List the order lines that the regional reports count, with their city, country and region."""
     tables = open_tables(spark, folder)
-    return sales.with_region(sales.priced(tables.orders, tables.products), tables).select(
+    lines = sales.priced(tables.orders, tables.products.select("product_id", "product_unit_price"))
+    return sales.with_region(lines, tables, columns=["city"]).select(
         "order_id", "city", "country_name", "region_name", to_cents("amount").alias("total")
     )
 

@@ -104,7 +104,8 @@ def load_feed(
 
 def loaded_lines(tables: SalesTables) -> DataFrame:
     """Every order line beside the rows of the other five tables that it leads to."""
-    lines = sales.with_region(tables.orders, tables).join(tables.products, "product_id")
+    located = sales.with_region(tables.orders, tables, columns=["first_name", "last_name"])
+    lines = sales.priced(located, tables.products)
     return lines.join(tables.categories, "product_category_id").select(
         "order_id",
         "order_date",

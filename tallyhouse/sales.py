@@ -15,13 +15,13 @@ from tallyhouse.functions.dates import days_between, quarter_start
 from tallyhouse.functions.money import amount
 from tallyhouse.operators.joins import join_parent
 from tallyhouse.operators.ordering import Slices
-from tallyhouse.schema import Table
+from tallyhouse.schema import CUSTOMER, Table
 from tallyhouse.sources.tables import SalesTables
 
 
 def priced(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The order lines that have a product, with its columns and their exact ``amount``."""
-    return orders.join(products, "product_id").withColumn("amount", amount())
+    return join_parent(orders, products, "product_id").withColumn("amount", amount())
 
 
 def sum_amounts(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -40,14 +40,19 @@ def quarter_amounts(orders: DataFrame, products: DataFrame) -> DataFrame:
     return sum_amounts(priced(orders, products), quarter, "customer_id")
 
 
-def with_country(rows: DataFrame, tables: SalesTables) -> DataFrame:
+def with_country(
+    rows: DataFrame, tables: SalesTables, columns: Collection[str] | None = None
+) -> DataFrame:
     """The rows whose customer and country exist, with the columns of both."""
-    return rows.join(tables.customers, "customer_id").join(tables.countries, "country_id")
+    known = join_parent(rows, _narrowed(tables, CUSTOMER, columns), "customer_id")
+    return known.join(tables.countries, "country_id")
 
 
-def with_region(rows: DataFrame, tables: SalesTables) -> DataFrame:
+def with_region(
+    rows: DataFrame, tables: SalesTables, columns: Collection[str] | None = None
+) -> DataFrame:
     """The rows whose customer, country and region exist, with the columns of all three."""
-    return with_country(rows, tables).join(tables.regions, "region_id")
+    return with_country(rows, tables, columns).join(tables.regions, "region_id")
 
 
 def with_any_parents(

@@ -3,6 +3,8 @@
 import pytest
 
 from tallyhouse import sizing
+from tallyhouse.explore import check_sql as explore_sql
+from tallyhouse.explore.lines import located_lines
 from tallyhouse.operators.frames import frame_of
 from tallyhouse.plans import check_sql as plan_sql
 from tallyhouse.plans import jobs as plans
@@ -93,3 +95,16 @@ def test_the_wide_table_is_written_without_shuffling_or_sorting_its_lines(grown_
     # The shop's single file is dealt out to the cores once.
     assert rows_shuffled(stages) < 1.1 * LINES
     assert max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages) < 12 << 20
+
+
+@pytest.mark.parametrize("memory", [1_000, 1_000_000])
+def test_lines_meet_large_parents_without_being_sorted(
+    grown_spark, shop, memory, monkeypatch, capsys
+):
+    monkeypatch.setattr(sizing, "broadcast_memory", lambda spark: memory)
+    lines = located_lines(grown_spark, shop)
+    assert_matches_sql(lines, shop, explore_sql.LOCATED_LINES)
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan
+    assert ("ShuffledHashJoin" in plan) == (memory == 1_000)
