@@ -12,6 +12,7 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import quantile, value_positions
 from tallyhouse.schema import COUNTRY, CUSTOMER, PRODUCT, REGION, Table
+from tallyhouse.sizing import small_tasks
 from tallyhouse.sources.tables import SalesTables
 from tallyhouse.workspace import stage
 
@@ -70,7 +71,9 @@ def repeated_order_lines(orders: DataFrame) -> DataFrame:
         F.min("order_id").alias("first_order_id"),
         F.max("order_id").alias("last_order_id"),
     )
-    return groups.where(F.col("line_count") > 1)
+    # Nearly every line is a group of its own, so a task's hash table holds all that the task reads.
+    with small_tasks(orders):
+        return stage(groups.where(F.col("line_count") > 1))
 
 
 def quantity_outliers(orders: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:

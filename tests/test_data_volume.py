@@ -8,6 +8,8 @@ from tallyhouse.explore.lines import located_lines
 from tallyhouse.operators.frames import frame_of
 from tallyhouse.plans import check_sql as plan_sql
 from tallyhouse.plans import jobs as plans
+from tallyhouse.quality import check_sql as quality_sql
+from tallyhouse.quality import jobs as quality
 from tallyhouse.sources.feed import FIELDS
 from tests.support import (
     assert_matches_sql,
@@ -36,7 +38,7 @@ def shop(tmp_path_factory):
             (f"Ann{n}", f"Lee{n}", f"{n} Quay", f"Oakton {n}", n % 3) for n in range(CUSTOMERS)
         ),
         dim_product=numbered((f"Tea {n}", f"{n}.25", n % 2) for n in range(PRODUCTS)),
-        order_detail=orders,
+        order_detail=orders + [(-number, *line) for number, *line in orders[:50]],
         order_inbox=numbered(
             ("2025-04-01 08:00", n * 21, 2, 1, "2024-01-05", n) for n in range(1, 3_001)
         ),
@@ -49,6 +51,23 @@ def grown_spark(spark):
     return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"})
 
 
+@pytest.fixture
+def crowded_spark(spark, monkeypatch):
+    """A session with far too few partitions for the shop's lines."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", LINES // 20)
+    monkeypatch.setattr(sizing, "COMPRESSED_BYTES_PER_TASK", 32 << 10)
+    few_partitions = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    return session_with(spark, few_partitions)
+
+
+def rows_per_task(stages):
+    """The greatest mean number of rows that the tasks of a stage take from a shuffle."""
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+
 def rows_shuffled(stages):
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
@@ -108,3 +127,10 @@ def test_lines_meet_large_parents_without_being_sorted(
     plan = capsys.readouterr().out
     assert "Sort" not in plan
     assert ("ShuffledHashJoin" in plan) == (memory == 1_000)
+
+
+def test_repeated_lines_are_grouped_in_small_tasks(crowded_spark, shop):
+    with recording_stages(crowded_spark) as stages:
+        repeated = quality.repeated_order_lines(crowded_spark, shop)
+        assert_matches_sql(repeated, shop, quality_sql.REPEATED_ORDER_LINES)
+    assert rows_per_task(stages) < LINES / 8
