@@ -13,6 +13,7 @@ from tallyhouse import sales
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.pagerank import page_rank
+from tallyhouse.sizing import small_tasks
 from tallyhouse.workspace import stage
 
 
@@ -64,8 +65,11 @@ def frequent_product_sets(
 
 def next_purchase_rank(orders: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank in the graph of steps from one purchase to the customer's next."""
-    steps = sales.customer_histories(sales.purchases(orders)).with_previous("product_id", "source")
-    counts = stage(steps.groupBy("source", "product_id").count().toDF("source", "target", "weight"))
+    purchases = sales.purchases(orders)
+    with small_tasks(orders):
+        steps = sales.customer_histories(purchases).with_previous("product_id", "source")
+        weights = steps.groupBy("source", "product_id").count()
+        counts = stage(weights.toDF("source", "target", "weight"))
     products = counts.select(F.col("target").alias("node")).distinct()
     edges = counts.where(F.col("source") != F.col("target"))
     return page_rank(products, edges, iterations, damping).withColumnRenamed("node", "product_id")

@@ -6,10 +6,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sizing import small_tasks
 from tallyhouse.workspace import checkpoint, stage
 
 # A node with more outgoing edges than this has them divided among several tasks.
 EDGES_PER_SHARD = 100_000
+# Smaller tasks would need less memory, but each task sends a sum for every target in every step.
+ROUTES_PER_TASK = 3_000_000
 _STEPS_PER_CHECKPOINT = 2
 
 
@@ -25,13 +28,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     nodes are partitioned once and stay in place.
     """
     pool = next(free for free in count(-(2**63)) if nodes.where(F.col("node") == free).isEmpty())
-    routes = stage(_routes(nodes, edges, damping, pool))
+    with small_tasks(edges):
+        routes = stage(_routes(nodes, edges, damping, pool))
     to_pool = routes.where(F.col("target") == pool).select("target", "shards", F.lit(1.0))
     scores = to_pool.distinct().toDF("node", "shards", "score")
 
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     inflow = F.sum(F.col("score") * F.col("fraction")).alias("score")
-    placed = routes.repartition(routes.rdd.getNumPartitions(), "node", "shard")
+    tasks = max(routes.rdd.getNumPartitions(), math.ceil(routes.count() / ROUTES_PER_TASK))
+    placed = routes.repartition(tasks, "node", "shard")
     placed = placed.sortWithinPartitions("node", "shard").persist()
     try:
         # All score starts in the pool, so step 0 gives the even start.

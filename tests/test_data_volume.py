@@ -3,14 +3,17 @@
 import pytest
 
 from tallyhouse import sizing
+from tallyhouse.analytics.baskets import next_purchase_rank
 from tallyhouse.explore import check_sql as explore_sql
 from tallyhouse.explore.lines import located_lines
+from tallyhouse.operators import pagerank
 from tallyhouse.operators.frames import frame_of
 from tallyhouse.plans import check_sql as plan_sql
 from tallyhouse.plans import jobs as plans
 from tallyhouse.quality import check_sql as quality_sql
 from tallyhouse.quality import jobs as quality
 from tallyhouse.sources.feed import FIELDS
+from tallyhouse.sources.tables import open_tables
 from tests.support import (
     assert_matches_sql,
     numbered,
@@ -134,3 +137,11 @@ def test_repeated_lines_are_grouped_in_small_tasks(crowded_spark, shop):
         repeated = quality.repeated_order_lines(crowded_spark, shop)
         assert_matches_sql(repeated, shop, quality_sql.REPEATED_ORDER_LINES)
     assert rows_per_task(stages) < LINES / 8
+
+
+def test_purchases_are_ranked_in_small_tasks(crowded_spark, shop, monkeypatch):
+    monkeypatch.setattr(pagerank, "ROUTES_PER_TASK", LINES // 20)
+    with recording_stages(crowded_spark) as stages:
+        scores = next_purchase_rank(open_tables(crowded_spark, shop).orders, iterations=1).collect()
+    assert sum(row.score for row in scores) == pytest.approx(1)
+    assert rows_per_task(stages) < LINES / 6
