@@ -3,7 +3,8 @@
 import math
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +17,22 @@ COMPRESSED_BYTES_PER_TASK = 8 << 20
 _BROADCASTS_PER_HEAP = 16
 # Keeps broadcasts small in a session that has lowered Spark's threshold, and off if it is off.
 _THRESHOLDS_PER_BROADCAST = 32
+# By session and key: the values of the open blocks, newest first, and last the one before them all.
+_held_settings: dict[tuple[SparkSession, str], list[str | None]] = {}
+_changing_settings = Lock()
 
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
-    """Run the block with these session settings, and then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
+    """Run the block with these session settings, and then put the earlier ones back.
+
+    Threads share a session's settings, so where their blocks overlap, an earlier value returns only
+    when the last block ends. A write that was planned under a setting can fail without it.
+    """
+    with ExitStack() as blocks:
         for key, value in values.items():
-            spark.conf.set(key, value)
+            blocks.enter_context(_setting(spark, key, str(value)))
         yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            elif value != str(values[key]):
-                spark.conf.set(key, value)
 
 
 def small_tasks(rows: DataFrame, min_partitions: int = 1) -> AbstractContextManager[None]:
@@ -77,6 +78,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.select(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _changing_settings:
+        earlier = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        held = _held_settings.setdefault((spark, key), [earlier])
+        held.insert(0, value)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            held.remove(value)
+            if len(held) == 1:
+                del _held_settings[spark, key]
+            if held[0] is None:
+                spark.conf.unset(key)
+            elif held[0] != value:
+                spark.conf.set(key, held[0])
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 

@@ -1,5 +1,7 @@
 """How much data the jobs move, and how much of it a single task takes."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from tallyhouse import sizing
@@ -84,6 +86,18 @@ def test_settings_are_put_back_after_an_error(spark):
     assert session.conf.getAll == before
 
 
+@pytest.mark.parametrize("earlier", [None, "2"])
+def test_a_setting_holds_until_the_last_of_two_overlapping_writes_ends(spark, earlier):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    session = session_with(spark, {key: earlier} if earlier else {})
+    with ExitStack() as first_write:
+        first_write.enter_context(sizing.settings(session, {key: 16}))
+        with sizing.settings(session, {key: 16}):
+            first_write.close()
+            assert session.conf.get(key) == "16"
+    assert session.conf.get(key, None) == earlier
+
+
 def test_a_broadcast_is_judged_by_its_uncompressed_text(grown_spark, large_spark):
     assert sizing.fits_broadcast(frame_of(grown_spark, [("a",), (None,)], "name string"))
     assert not sizing.fits_broadcast(frame_of(grown_spark, [("a" * 300_000,)], "name string"))
