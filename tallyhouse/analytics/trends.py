sales_cube: form subtotals per region, not per customer

Symptom: sales_cube shuffled 187 MB for 39 MB of input (6 million order lines).
Evidence: Its 1.1 million sums per customer, category and year were expanded into four groupings first, and then shuffled to be added up (98 MB) and again to meet their customers (57 MB).
Fix: Gather the unexpanded sums by customer, without category names, and mark the first one in each grouping as the buyer. Subtotals are formed from the few rows per region, and buyer counts stay exact.
Effect: at 1 GB of input CPU 396 -> 307 s, shuffle 2.00 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 2235 -> 1492 s, shuffle 21.25 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 396 -> 297 s, shuffle 1.86 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -1,6 +1,6 @@
 """Sales by product, place and time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse import sales
@@ -36,25 +36,42 @@ def sales_cube(tables: SalesTables) -> DataFrame:
     """Lines, buyers and sales for all eight groupings of region, category and year.
 
     Null stands for "all". A customer lives in one region, so buyer counts add up over regions.
-    Only the four groupings of category and year are therefore formed per customer, and no
-    distinct count is needed.
+    Lines are summed per customer, category and year, and only a customer's first sum in a group
+    counts as a buyer. Subtotals can therefore wait until customers are summed up into regions.
     """
     cell = ["product_category", "year"]
     sums = [F.sum(column).alias(column) for column in ("line_count", "amount")]
-    lines = sales.priced(tables.orders, tables.products).join(
-        tables.categories, "product_category_id"
+    # Category names are joined after the shuffles, which keeps their text out of them.
+    finest = (
+        sales.priced(tables.orders, tables.products)
+        .groupBy("customer_id", "product_category_id", year_of().alias("year"))
+        .agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount"))
+        .repartition("customer_id")
+        .join(tables.categories, "product_category_id")
     )
-    finest = lines.groupBy("customer_id", "product_category", year_of().alias("year")).agg(
-        F.count("*").alias("line_count"), F.sum("amount").alias("amount")
-    )
-    subsets = [["customer_id", *subset] for subset in (cell, cell[:1], cell[1:], [])]
-    per_customer = finest.groupingSets(subsets, "customer_id", *cell).agg(*sums)
+    firsts = {
+        "in_cell": _starts_run("product_category", cell) | _starts_run("year", cell),
+        "in_category": _starts_run("product_category", cell),
+        "in_year": _starts_run("year", ["year"]),
+        "in_all": F.row_number().over(_by_customer(cell)) == 1,
+    }
     per_region = (
-        sales.with_region(per_customer, tables)
+        sales.with_region(finest.withColumns(firsts), tables)
         .groupBy("region_name", *cell)
-        .agg(F.count("*").alias("customer_count"), *sums)
+        .agg(*sums, *(F.count_if(name).alias(f"buyers_{name}") for name in firsts))
+    )
+    subtotals = per_region.selectExpr(
+        "region_name",
+        "line_count",
+        "amount",
+        """stack(4,
+            product_category, year, buyers_in_cell,
+            product_category, NULL, buyers_in_category,
+            NULL, year, buyers_in_year,
+            NULL, NULL, buyers_in_all
+        ) AS (product_category, year, customer_count)""",
     )
-    return per_region.groupingSets([["region_name", *cell], cell], "region_name", *cell).agg(
+    return subtotals.groupingSets([["region_name", *cell], cell], "region_name", *cell).agg(
         F.sum("line_count").alias("line_count"),
         F.sum("customer_count").alias("customer_count"),
         to_cents(F.sum("amount")).alias("total"),
@@ -101,3 +118,13 @@ def trailing_product_demand(orders: DataFrame) -> DataFrame:
     daily = orders.groupBy("product_id", "order_date").agg(F.sum("quantity_ordered").alias("units"))
     numbered = daily.withColumn("day_number", F.unix_date("order_date"))
     return numbered.select(*daily.columns, trailing(7), trailing(28))
+
+
+def _by_customer(order: list[str]) -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy(*order)
+
+
+def _starts_run(column: str, order: list[str]) -> Column:
+    """Whether a row is its customer's first in ``order``, or the one before has another value."""
+    rows = _by_customer(order)
+    return (F.row_number().over(rows) == 1) | ~F.lag(column).over(rows).eqNullSafe(F.col(column))

@@ -1,14 +1,17 @@
 """How much data the jobs move, and how much of it a single task takes."""
 
+import re
 from contextlib import ExitStack
 
 import pytest
 
 from tallyhouse import sizing
+from tallyhouse.analytics import check_sql as analytics_sql
+from tallyhouse.analytics import jobs as analytics
 from tallyhouse.analytics.baskets import next_purchase_rank
 from tallyhouse.explore import check_sql as explore_sql
 from tallyhouse.explore.lines import located_lines
-from tallyhouse.operators import pagerank
+from tallyhouse.operators import ordering, pagerank
 from tallyhouse.operators.frames import frame_of
 from tallyhouse.plans import check_sql as plan_sql
 from tallyhouse.plans import jobs as plans
@@ -159,3 +162,12 @@ def test_purchases_are_ranked_in_small_tasks(crowded_spark, shop, monkeypatch):
         scores = next_purchase_rank(open_tables(crowded_spark, shop).orders, iterations=1).collect()
     assert sum(row.score for row in scores) == pytest.approx(1)
     assert rows_per_task(stages) < LINES / 6
+
+
+def test_the_cube_shuffles_no_subtotals_per_customer(grown_spark, shop):
+    with recording_stages(grown_spark) as stages:
+        assert_matches_sql(analytics.sales_cube(grown_spark, shop), shop, analytics_sql.SALES_CUBE)
+    # The shop's products have two category ids, and its lines span four years.
+    sums = CUSTOMERS * 2 * 4
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= sums
+    assert rows_shuffled(stages) < 2 * sums + 2 * CUSTOMERS
