@@ -97,7 +97,7 @@ def load_feed(
                 normalize.require_regions(lines)
             store_tables(lines, output, pending, fingerprint)
     tables = open_tables(spark, output)
-    require_consistent(tables)
+    require_consistent(tables, dense_ids=True)
     tables.register_views()
     return tables
 
